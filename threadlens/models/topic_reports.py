@@ -1,0 +1,180 @@
+"""What topic models tell: the topics' shares, the best number of topics, and their history."""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import combinations
+from statistics import fmean
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadlens.concurrency import run_together
+from threadlens.functions.columns import constant
+from threadlens.models.topics import DEFAULT_SETTINGS, TopicModel, TopicSettings, fit_topics
+from threadlens.models.vocabulary import Vocabulary, build_vocabulary, tf_idf, with_terms
+from threadlens.operators.annotations import with_calendar
+from threadlens.operators.terms import StopWords
+from threadlens.sources.files import write_table
+from threadlens.sources.workspace import materialize, new_folder
+
+
+def _as_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    """A few rows that describe fitted models, as a DataFrame."""
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{fields}>>")))
+
+
+def topic_shares(mixtures: DataFrame, k: int, *keys: str) -> DataFrame:
+    """Per group and topic, the summed probability (``weight``) and its ``share`` of the group.
+
+    ``mixtures`` is the output of ``TopicModel.with_mixtures``. Documents without a vocabulary term
+    add nothing and don't count in ``n_documents``.
+    """
+    weights = F.array(*(F.sum(F.col("mixture")[topic_id]) for topic_id in range(k)))
+    return (
+        mixtures.groupBy(*keys)
+        .agg(F.count_if(F.col("n_terms") > 0).alias("n_documents"), weights.alias("weights"))
+        .where(F.col("n_documents") > 0)
+        .select(*keys, F.posexplode("weights").alias("topic_id", "weight"), "n_documents")
+        .withColumn("share", F.col("weight") / F.col("n_documents"))
+    )
+
+
+def coherences(vectors: DataFrame, vocabulary: Vocabulary, topics: list[list[str]]) -> list[float]:
+    """For each list of leading terms, the mean over its pairs of ln((both + 1) N / (first second)).
+
+    One pass counts the documents by which of a topic's few terms they hold. That gives at most 31
+    counts for five terms, from which those of all pairs follow.
+    """
+    term_ids = {term: term_id for term_id, term in enumerate(vocabulary.terms)}
+    topic_ids = [[term_ids[term] for term in terms] for terms in topics]
+    leading = F.posexplode(constant(topic_ids, "array<array<int>>")).alias("topic", "leading")
+    patterns = (
+        vectors.select(F.unwrap_udt("raw_features")["indices"].alias("present"), leading)
+        .where(F.arrays_overlap("leading", "present"))
+        .groupBy("topic", F.array_intersect("leading", "present"))
+        .count()
+    )
+    together = defaultdict(int)
+    for topic, held, documents in patterns.collect():
+        for pair in combinations(held, 2):
+            together[topic, pair] += documents
+
+    def association(topic: int, pair: tuple[int, int]) -> float:
+        apart = math.prod(vocabulary.doc_counts[term_id] for term_id in pair)
+        return math.log((together[topic, pair] + 1) * vocabulary.n_documents / apart)
+
+    return [
+        fmean([association(topic, pair) for pair in combinations(ids, 2)] or [0.0])
+        for topic, ids in enumerate(topic_ids)
+    ]
+
+
+def choose_topic_count(
+    documents: DataFrame,
+    stop_words: StopWords = None,
+    candidates: Sequence[TopicSettings] = tuple(TopicSettings(k) for k in (3, 5, 8)),
+) -> DataFrame:
+    """Every candidate's topics with their ``coherence``; the best on average is ``chosen``."""
+    spark = documents.sparkSession
+    prepared = with_terms(documents)
+    vocabulary = build_vocabulary(prepared, stop_words)
+    vectors = materialize(tf_idf(prepared, vocabulary).select("raw_features", "features"))
+    fits = [partial(fit_topics, vectors, vocabulary, settings) for settings in candidates]
+    topics = [
+        {"n_topics": model.k, "topic_id": topic_id, "top_terms": terms}
+        for model in run_together(spark, *fits)
+        for topic_id, terms in enumerate(model.leading_terms())
+    ]
+    scores = coherences(vectors, vocabulary, [topic["top_terms"] for topic in topics])
+    by_size = defaultdict(list)
+    for topic, score in zip(topics, scores):
+        by_size[topic["n_topics"]].append(score)
+    best = max(sorted(by_size), key=lambda size: fmean(by_size[size]))
+    return _as_table(
+        spark,
+        [
+            {**topic, "coherence": score, "chosen": topic["n_topics"] == best}
+            for topic, score in zip(topics, scores)
+        ],
+        "n_topics int, topic_id int, top_terms array<string>, coherence double, chosen boolean",
+    )
+
+
+def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return rows @ columns.T / np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(columns, axis=1))
+
+
+def _relation(linked: np.ndarray, topic_id: int, names: Sequence[str]) -> tuple[list[int], str]:
+    """A topic's links, named for: none, several, one that other topics share, one of its own."""
+    partners = np.flatnonzero(linked[topic_id]).tolist()
+    none, several, shared, own = names
+    if len(partners) != 1:
+        return partners, several if partners else none
+    return partners, shared if linked[:, partners[0]].sum() > 1 else own
+
+
+def trace_topics(topics_by_year: Mapping[int, np.ndarray], min_similarity: float) -> Iterator[dict]:
+    """Link each year's topics, given as term probabilities, to similar ones of the adjacent years."""
+    years = sorted(topics_by_year)
+    for earlier, year, later in zip([None, *years], years, [*years[1:], None]):
+        topics = topics_by_year[year]
+        for topic_id in range(len(topics)):
+            row = {"year": year, "topic_id": topic_id, "parent_ids": [], "child_ids": []}
+            if earlier is not None:
+                similar = _cosines(topics, topics_by_year[earlier])
+                row["similarity"] = float(similar[topic_id].max())
+                row["parent_ids"], row["origin"] = _relation(
+                    similar >= min_similarity, topic_id, ("emerged", "merged", "split", "continued")
+                )
+            if later is not None:
+                similar = _cosines(topics, topics_by_year[later])
+                row["child_ids"], row["fate"] = _relation(
+                    similar >= min_similarity, topic_id, ("fades", "splits", "merges", "continues")
+                )
+            yield row
+
+
+def topic_lineage(
+    comments: DataFrame,
+    stop_words: StopWords = None,
+    settings: TopicSettings = DEFAULT_SETTINGS,
+    min_similarity: float = 0.6,
+) -> DataFrame:
+    """Each year's own topics, with where they came from and what becomes of them.
+
+    All years share one vocabulary, so topics compare by the cosine of their term probabilities.
+    ``parent_ids`` and ``child_ids`` are the topics of the previous and next year with comments that
+    reach ``min_similarity``; ``similarity`` is that of the closest earlier topic. ``origin`` is
+    emerged, continued, split or merged, and null in the first year. ``fate`` is fades, continues,
+    splits or merges, and null in the last.
+    """
+    spark = comments.sparkSession
+    prepared = with_terms(with_calendar(comments).dropna(subset="year"))
+    vocabulary = build_vocabulary(prepared, stop_words)
+    by_year = tf_idf(prepared, vocabulary).select("year", settings.features).hint("rebalance", "year")
+    vectors = write_table(by_year, new_folder(spark, "vectors"), partition_by=["year"])
+    has_terms = F.size(F.unwrap_udt(settings.features)["indices"]) > 0
+    sizes = dict(vectors.where(has_terms).groupBy("year").count().collect())
+
+    def fit(year: int) -> TopicModel:
+        return fit_topics(vectors.where(F.col("year") == year), vocabulary, settings, sizes[year])
+
+    models = dict(zip(sizes, run_together(spark, *(partial(fit, year) for year in sizes))))
+    traced = trace_topics({year: model.term_probabilities for year, model in models.items()}, min_similarity)
+    rows = [
+        {
+            **row,
+            "top_terms": models[row["year"]].leading_terms()[row["topic_id"]],
+            "year_documents": sizes[row["year"]],
+        }
+        for row in traced
+    ]
+    return _as_table(
+        spark,
+        rows,
+        """year int, topic_id int, top_terms array<string>, year_documents bigint, origin string,
+        parent_ids array<int>, similarity double, fate string, child_ids array<int>""",
+    )
