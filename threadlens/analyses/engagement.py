@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import or_zero
+from threadlens.functions.columns import constant, or_zero
 from threadlens.functions.dates import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
@@ -45,45 +45,40 @@ def _sketched_quartiles(counter: str) -> Column:
 
 
 def _exact_quartiles(videos: DataFrame) -> Column:
-    """A constant map from each counter to its quartiles."""
+    """For each counter in turn, the array of its quartiles."""
     values = videos.unpivot([], COUNTERS, "counter", "value")
     found = exact_quantiles(histogram(values, ["counter"], "value"), ["counter"], QUARTILES)
     per_counter = [
         F.sort_array(F.collect_list(F.when(F.col("counter") == counter, F.col("value"))))
         for counter in COUNTERS
     ]
-    return found.agg(F.map_from_arrays(F.lit(list(COUNTERS)), F.array(*per_counter))).scalar()
+    return found.agg(F.array(*per_counter)).scalar()
 
 
 def engagement_summary(videos: DataFrame, exact: bool = False) -> DataFrame:
     """Count, mean, sample standard deviation, minimum, quartiles and maximum of each counter.
 
-    Quartiles are values that occur. They are approximate, in the same single pass, unless ``exact``.
+    Quartiles are values that occur. Unless ``exact``, they are approximate and cost no extra pass.
     """
-    exact_quartiles = _exact_quartiles(videos) if exact else None
-    figures = videos.agg(
-        *(
-            F.struct(
-                F.count(counter).alias("count"),
-                F.avg(counter).alias("mean"),
-                F.stddev_samp(counter).alias("stddev"),
-                F.min(counter).alias("min"),
-                F.max(counter).alias("max"),
-                (exact_quartiles[counter] if exact else _sketched_quartiles(counter)).alias("quartiles"),
-            ).alias(counter)
-            for counter in COUNTERS
-        )
-    )
-
-    def in_order(counter: str) -> Column:
-        of = F.col(counter)
-        quartiles = [F.get(of["quartiles"], at) for at in range(len(QUARTILES))]
-        column = F.array(of["count"], of["mean"], of["stddev"], of["min"], *quartiles, of["max"])
-        return column.alias(counter)
-
-    names = ["count", "mean", "stddev", "min", *(f"{percent}%" for percent in QUARTILES), "max"]
-    columns = figures.select(F.lit(names).alias("summary"), *map(in_order, COUNTERS))
-    return columns.select(F.inline(F.arrays_zip("summary", *COUNTERS)))
+    basics = [
+        F.array(F.count(name), F.avg(name), F.stddev(name), F.min(name), F.max(name)).alias(name)
+        for name in COUNTERS
+    ]
+    if exact:
+        figures = videos.agg(*basics).withColumn("quartiles", _exact_quartiles(videos))
+    else:
+        sketched = F.array(*map(_sketched_quartiles, COUNTERS))
+        figures = videos.agg(*basics, sketched.alias("quartiles"))
+
+    def figure(counter: str) -> Column:
+        quartile = F.get(F.col("quartiles")[COUNTERS.index(counter)], "at")
+        is_quartile = F.col("summary").endswith("%")
+        return F.when(is_quartile, quartile).otherwise(F.get(counter, "at")).alias(counter)
+
+    # Each line's name, and its place among either the basics or the quartiles.
+    lines = {"count": 0, "mean": 1, "stddev": 2, "min": 3, "25%": 0, "50%": 1, "75%": 2, "max": 4}
+    named = figures.select("*", F.explode(constant(lines, "map<string,int>")).alias("summary", "at"))
+    return named.select("summary", *map(figure, COUNTERS))
 
 
 def approximate_quartiles(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.columns import ColumnOrName
 from threadlens.functions.dates import instant, utc_year
+from threadlens.functions.text import holds
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import top_overall, top_per_group
 from threadlens.operators.records import current_comments, current_videos
@@ -30,7 +31,7 @@ def _bound(moment: datetime) -> Column:
 
 def _matching_videos(videos: DataFrame, query: str) -> DataFrame:
     """Current videos with every word of ``query`` in title or description, in any case."""
-    has_words = [F.col("_searched").contains(word) for word in query.lower().split()]
+    has_words = [holds("_searched", word) for word in query.lower().split()]
     flagged = (
         videos.withColumn("_searched", F.lower(F.concat_ws(" ", "title", "description")))
         .withColumn("_matches", reduce(and_, has_words, F.lit(True)))

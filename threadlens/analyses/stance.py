@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import non_empty, or_zero
+from threadlens.functions.columns import non_empty, occurrences, or_zero
 from threadlens.functions.stance import CONFLICT_STANCE, NEUTRAL, KeywordVote, label_column
+from threadlens.functions.text import holds
 from threadlens.operators.annotations import with_clean_text, with_month_start, with_stance
 from threadlens.operators.joins import lookup
 from threadlens.operators.quantiles import exact_quantiles, histogram
@@ -70,10 +71,10 @@ def stance_engagement(annotated: DataFrame) -> DataFrame:
 
 
 def _match_kind(keyword: str) -> Column:
-    text = F.col("clean_text")
-    stands_alone = text.rlike(rf"(?<![a-z])\Q{keyword}\E(?![a-z])")
+    # With the keyword first in the pattern, the search can skip ahead to its occurrences.
+    stands_alone = F.col("clean_text").rlike(rf"\Q{keyword}\E(?![a-z])(?<![a-z]\Q{keyword}\E)")
     kind = F.when(stands_alone, _WHOLE_WORD).otherwise(_INSIDE_WORD)
-    return F.when(text.contains(keyword), kind).otherwise(_NO_MATCH)
+    return F.when(holds("clean_text", keyword), kind).otherwise(_NO_MATCH)
 
 
 def stance_keyword_audit(comments: DataFrame, vote: KeywordVote = CONFLICT_STANCE) -> DataFrame:
@@ -82,36 +83,35 @@ def stance_keyword_audit(comments: DataFrame, vote: KeywordVote = CONFLICT_STANC
     Rows are first counted by the pattern of their matches, of which there are few. The vote is
     then repeated without each keyword on those patterns alone.
     """
-    sides = [side for side, _ in vote.keywords]
-    words = [word for _, word in vote.keywords]
-    matched = F.col("kind") != _NO_MATCH
+    sides, words = (F.lit(list(names)) for names in zip(*vote.keywords))
+    kinds = F.array(*(_match_kind(word) for _, word in vote.keywords))
+    position = F.col("position")
 
     def label(without: Column) -> Column:
-        voters = F.filter(
-            F.lit(sides), lambda _, at: (F.col("kinds")[at] != _NO_MATCH) & (at != without)
-        )
-        scores = [F.size(voters) - F.size(F.array_remove(voters, side)) for side in vote.sides]
-        return vote.winner(F.array(*scores))
+        voters = F.filter(sides, lambda _, at: (F.col("kinds")[at] != _NO_MATCH) & (at != without))
+        return vote.winner(F.array(*(occurrences(voters, side) for side in vote.sides)))
 
     def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count"))))
+        return F.sum(F.when(condition, F.col("count")))
 
-    patterns = (
+    counts = (
         with_clean_text(comments)
-        .groupBy(F.array(*map(_match_kind, words)).alias("kinds"))
+        .groupBy(kinds.alias("kinds"))
         .count()
-        .select("kinds", "count", F.posexplode("kinds").alias("position", "kind"))
-    )
-    listed = comments.sparkSession.range(1).select(F.posexplode(F.lit(words)).alias("position", "keyword"))
-    return (
-        listed.join(patterns, "position", "left")
-        .groupBy("keyword", F.lit(sides)[F.col("position")].alias("side"))
+        .select("kinds", "count", F.posexplode_outer("kinds").alias("position", "kind"))
+        .groupBy("position")
         .agg(
-            rows_where(matched).alias("n_matches"),
+            rows_where(F.col("kind") != _NO_MATCH).alias("n_matches"),
             rows_where(F.col("kind") == _WHOLE_WORD).alias("n_whole_word"),
-            rows_where(label(F.col("position")) != label(F.lit(-1))).alias("n_decisive"),
+            rows_where(label(without=position) != label(without=F.lit(-1))).alias("n_decisive"),
         )
     )
+    listed = (
+        comments.sparkSession.range(len(vote.keywords))
+        .toDF("position")
+        .withColumns({"keyword": words[position], "side": sides[position]})
+    )
+    return listed.join(F.broadcast(counts), "position", "left").drop("position").fillna(0)
 
 
 def stance_confusion(

@@ -14,7 +14,7 @@ from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import top_per_group
 from threadlens.operators.records import current_comments, current_videos
-from threadlens.operators.terms import StopWords, without_stop_words
+from threadlens.operators.terms import StopWords, one_row_per_term, without_stop_words
 from threadlens.sources.workspace import materialize, materialize_with_totals
 
 # A frequent-items sketch that tracks this many terms errs by under 0.03% of what it has seen.
@@ -74,16 +74,15 @@ def top_phrases(
     comments: DataFrame, stop_words: StopWords = None, lengths: Sequence[int] = (2, 3), n: int = 100
 ) -> DataFrame:
     """Per length, the ``n`` phrases in most current comments. None begins or ends in a stop word."""
-    phrase = F.array_join(F.slice("words", F.col("position") + 1, F.col("n_words")), " ")
+    ahead = F.slice("terms", F.col("position") + 1, max(lengths))
+    phrase = F.array_join(F.slice("ahead", 1, F.col("n_words")), " ")
     counts = (
-        current_comments(comments)
-        .select("comment_id", clean_words("text").alias("words"))
-        .select("*", F.posexplode("words").alias("position", "first"))
-        .transform(without_stop_words, stop_words, "first")
+        one_row_per_term(current_comments(comments), clean_words("text"), "comment_id")
+        .select("comment_id", "term", ahead.alias("ahead"))
         .withColumn("n_words", F.explode(F.lit(list(lengths))))
-        .withColumn("last", F.get("words", F.expr("position + n_words - 1")))
-        .dropna(subset="last")
-        .transform(without_stop_words, stop_words, "last")
+        .where(F.col("n_words") <= F.size("ahead"))
+        .withColumn("last", F.get("ahead", F.col("n_words") - 1))
+        .transform(without_stop_words, stop_words, "term", "last")
         # The rows are still partitioned by comment, so this first grouping needs no shuffle.
         .groupBy("comment_id", "n_words", phrase.alias("phrase"))
         .count()

@@ -21,24 +21,20 @@ def with_theme_label(comments: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def monthly_theme_share(comments: DataFrame, keywords: DataFrame) -> DataFrame:
     """For each month with comments and every theme, the current comments that mention it."""
-    dated = current_comments(with_calendar(with_theme_scores(comments, keywords))).dropna(subset="year")
-    scored = F.arrays_zip("themes", "theme_scores")
-    mentioned = F.filter(scored, lambda entry: entry["theme_scores"] > 0)["themes"]
+    scored = current_comments(with_calendar(with_theme_scores(comments, keywords)))
     # Every comment also counts under a null theme, which gives its month's total.
-    counted_under = F.array_append(mentioned, F.lit(None).cast("string"))
-    is_total = F.col("theme").isNull()
-    months = (
-        dated.select("year", "month", F.explode(counted_under).alias("theme"))
+    themes = F.array_append("themes", F.lit(None).cast("string"))
+    entries = F.arrays_zip(themes, F.array_append("theme_scores", 1))
+    mentions = F.collect_list(F.when(F.col("theme").isNotNull(), F.struct("theme", "count")))
+    return (
+        scored.dropna(subset="year")
+        .select("year", "month", F.inline(entries).alias("theme", "score"))
+        .where(F.col("score") > 0)
         .groupBy("year", "month", "theme")
         .count()
         .groupBy("year", "month")
-        .agg(
-            F.max(F.when(is_total, F.col("count"))).alias("total"),
-            F.map_from_entries(F.collect_list(F.when(~is_total, F.struct("theme", "count")))).alias("mentions"),
-        )
-    )
-    return (
-        months.withColumn("all_themes", keywords.agg(F.collect_set("theme")).scalar())
+        .agg(F.max("count").alias("total"), F.map_from_entries(mentions).alias("mentions"))
+        .withColumn("all_themes", keywords.agg(F.collect_set("theme")).scalar())
         .withColumn("theme", F.explode("all_themes"))
         .withColumn("n_mentions", or_zero(F.try_element_at("mentions", "theme")))
         .select("year", "month", "theme", "n_mentions", F.expr("n_mentions / total").alias("share"))

@@ -22,6 +22,11 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def occurrences(array: ColumnOrName, value: Column | str) -> Column:
+    """How many of the array's elements equal ``value``."""
+    return F.size(array) - F.size(F.array_remove(array, value))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 

@@ -20,12 +20,14 @@ _DURATION_UNITS = (SECONDS_PER_DAY, SECONDS_PER_HOUR, 60, 1)
 
 def written_date(text: ColumnOrName) -> Column:
     """The leading yyyy-MM-dd as written; no offset shifts it to another day."""
-    return F.regexp_substr(text, F.lit(_DATE)).try_cast("date")
+    written = as_column(text)
+    return F.when(written.rlike(_DATE), written.substr(1, 10).try_cast("date"))
 
 
 def instant(text: ColumnOrName) -> Column:
     """The timestamp of an ISO-8601 date and time that ends in Z or an offset."""
-    return F.regexp_substr(text, F.lit(_INSTANT)).try_cast("timestamp_ltz")
+    written = as_column(text)
+    return F.when(written.rlike(_INSTANT), written.try_cast("timestamp_ltz"))
 
 
 def utc_year(time: ColumnOrName) -> Column:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import ColumnOrName, as_column, or_zero
+from threadlens.functions.columns import ColumnOrName, occurrences, or_zero
+from threadlens.functions.text import holds
 
 NEUTRAL = "Neutral"
 
@@ -19,9 +20,8 @@ NEUTRAL = "Neutral"
 def sole_leader(labels: ColumnOrName, scores: ColumnOrName, neutral: str = NEUTRAL) -> Column:
     """The label that alone has the highest score, if that is above 0, and otherwise ``neutral``."""
     top = F.array_max(scores)
-    alone = F.size(F.array_remove(scores, top)) == F.size(scores) - 1
     leader = F.element_at(labels, F.array_position(scores, top).cast("int"))
-    return F.when((top > 0) & alone, leader).otherwise(neutral)
+    return F.when((top > 0) & (occurrences(scores, top) == 1), leader).otherwise(neutral)
 
 
 def label_column(label: str) -> str:
@@ -53,12 +53,12 @@ class KeywordVote:
 
     def scores(self, cleaned: ColumnOrName) -> Column:
         """For each side, how many of its keywords occur in the text; 0 for null text."""
-        text = as_column(cleaned)
-        hits = [
-            or_zero(sum((text.contains(word).cast("int") for word in sorted({*words})), F.lit(0)))
-            for words in self.sides.values()
-        ]
-        return F.array(*hits).cast("array<int>")
+
+        def found(words: Sequence[str]) -> Column:
+            hits = [holds(cleaned, word).cast("int") for word in dict.fromkeys(words)]
+            return or_zero(sum(hits, F.lit(0)))
+
+        return F.array(*map(found, self.sides.values())).cast("array<int>")
 
     def winner(self, scores: ColumnOrName) -> Column:
         return sole_leader(self.side_names, scores, self.neutral)

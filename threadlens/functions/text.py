@@ -7,7 +7,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import ColumnOrName
+from threadlens.functions.columns import ColumnOrName, as_column
 
 # Java matches a class of listed characters against one bit set, which is faster than ranges.
 _ERASED = f"[^{string.ascii_lowercase}{string.whitespace}]+"
@@ -51,6 +51,11 @@ def any_script_tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}]+|\p{So}"), 0)
 
 
+def holds(text: ColumnOrName, keyword: str) -> Column:
+    """Whether the keyword is a substring. Spark searches bytes twice as fast as strings."""
+    return as_column(text).cast("binary").contains(keyword.encode())
+
+
 def default_stop_words() -> list[str]:
     """The English stop words that ship with Spark."""
     return StopWordsRemover.loadDefaultStopWords("english")

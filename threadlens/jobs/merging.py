@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
-from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.operators.records import newer_records
 from threadlens.sources import schemas
 from threadlens.sources.versioned import REMOVED, VersionedTable
@@ -96,13 +94,13 @@ class CurrentTotals:
 class MonthlyStanceCounts:
     """Stored counts of current comments per month and stance, kept right without recounting."""
 
-    def __init__(self, spark: SparkSession, path: str, vote: KeywordVote = CONFLICT_STANCE):
-        self._vote = vote
-        self._counts = CurrentTotals(spark, path, "comment_id", "year int, month int, stance string")
+    def __init__(self, spark: SparkSession, path: str):
+        cell = "year int, month int, stance string"
+        self._counts = CurrentTotals(spark, path, "comment_id", cell)
 
-    def apply(self, comments: DataFrame) -> None:
-        """Count new comments, however old their month, and move edited ones; one row per comment."""
-        self._counts.apply(with_calendar(with_stance(comments, self._vote)))
+    def apply(self, annotated: DataFrame) -> None:
+        """Count new comments, however old their month, and move edited ones; one row for each."""
+        self._counts.apply(annotated)
 
     def read(self) -> DataFrame:
         return self._counts.totals.read().withColumnRenamed("n_records", "n_comments")

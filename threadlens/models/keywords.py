@@ -12,7 +12,7 @@ from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
 from threadlens.functions.text import clean_words
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import first_per_key, top_per_group
-from threadlens.operators.terms import StopWords, without_stop_words
+from threadlens.operators.terms import StopWords, one_row_per_term, without_stop_words
 from threadlens.sources.workspace import materialize, materialize_with_totals
 
 CONTEXT_OFFSETS = [-2, -1, 1, 2]
@@ -33,12 +33,10 @@ def _tokens(message: Column, vote: KeywordVote) -> Column:
 
 def _context_counts(comments: DataFrame, vote: KeywordVote) -> DataFrame:
     """How often each ``context`` word is near each ``term``. A pasted message counts once."""
-    nearby = F.array(*(F.get("tokens", F.col("position") + offset) for offset in CONTEXT_OFFSETS))
+    messages = comments.select(F.array_join(clean_words("text"), " ").alias("message")).distinct()
+    nearby = F.array(*(F.get("terms", F.col("position") + offset) for offset in CONTEXT_OFFSETS))
     return (
-        comments.select(F.array_join(clean_words("text"), " ").alias("message"))
-        .distinct()
-        .select(_tokens(F.col("message"), vote).alias("tokens"))
-        .select("tokens", F.posexplode_outer("tokens").alias("position", "term"))
+        one_row_per_term(messages, _tokens(F.col("message"), vote))
         .select("term", F.explode(nearby).alias("context"))
         .dropna()
         .groupBy("term", "context")

@@ -37,7 +37,8 @@ def topic_shares(mixtures: DataFrame, k: int, *keys: str) -> DataFrame:
         mixtures.groupBy(*keys)
         .agg(F.count_if(F.col("n_terms") > 0).alias("n_documents"), weights.alias("weights"))
         .where(F.col("n_documents") > 0)
-        .select(*keys, F.posexplode("weights").alias("topic_id", "weight"), "n_documents")
+        .select("*", F.posexplode("weights").alias("topic_id", "weight"))
+        .select(*keys, "topic_id", "n_documents", "weight")
         .withColumn("share", F.col("weight") / F.col("n_documents"))
     )
 

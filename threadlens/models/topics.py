@@ -19,16 +19,17 @@ from threadlens.sources.files import read_table, write_table
 
 LEADING_TERMS = 5
 
-# Smaller mini-batches are too noisy for topics to take shape within a few iterations.
-MIN_BATCH_DOCUMENTS = 5_000
+# MLlib's mini-batch size, and the least for which topics take shape within a few iterations.
+BATCH_SHARE = 0.05
+MIN_BATCH_DOCUMENTS = 2_500
 
 
 @dataclass(frozen=True)
 class TopicSettings:
     """How to fit. ``features`` may be "raw_features" to fit on plain counts.
 
-    Each iteration of the online optimizer learns from a ``subsampling_rate`` of the documents. By
-    default that is enough for all iterations together to amount to at least one full pass.
+    Each iteration of the online optimizer learns from a fresh mini-batch, a ``subsampling_rate``
+    of all documents. The default rises for a small corpus.
     """
 
     k: int = 5
@@ -38,7 +39,7 @@ class TopicSettings:
     subsampling_rate: float | None = None
 
     def rate_for(self, n_documents: int) -> float:
-        enough = max(1 / self.max_iter, MIN_BATCH_DOCUMENTS / max(n_documents, 1))
+        enough = max(BATCH_SHARE, MIN_BATCH_DOCUMENTS / max(n_documents, 1))
         return self.subsampling_rate or min(enough, 1.0)
 
 

@@ -25,7 +25,8 @@ def with_terms(documents: DataFrame, text_col: str = "text") -> DataFrame:
     Stop words may stay among them, because they never enter a vocabulary.
     """
     if "filtered_words" in documents.columns:
-        return documents.withColumn("terms", F.coalesce(F.array_compact("filtered_words"), F.array()))
+        given = F.coalesce(F.array_compact("filtered_words"), F.array())
+        return documents.withColumn("terms", given)
     return documents.withColumn("terms", clean_words(text_col))
 
 
@@ -38,6 +39,11 @@ class Vocabulary:
     doc_counts: list[int]
     n_documents: int
 
+    @property
+    def idf(self) -> list[float]:
+        """Each term's inverse document frequency, ln((N + 1) / (df + 1))."""
+        return [math.log((self.n_documents + 1) / (count + 1)) for count in self.doc_counts]
+
     @cached_property
     def counter(self) -> CountVectorizerModel:
         """Turns ``terms`` into the sparse count vector ``raw_features``."""
@@ -50,9 +56,8 @@ class Vocabulary:
     @cached_property
     def weigher(self) -> ElementwiseProduct:
         """Turns ``raw_features`` into the TF-IDF vector ``features``."""
-        idf = [math.log((self.n_documents + 1) / (count + 1)) for count in self.doc_counts]
         return ElementwiseProduct(
-            scalingVec=Vectors.dense(idf), inputCol="raw_features", outputCol="features"
+            scalingVec=Vectors.dense(self.idf), inputCol="raw_features", outputCol="features"
         )
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -71,16 +76,17 @@ def build_vocabulary(
     stop_words: StopWords = None,
     size: int = VOCABULARY_SIZE,
     min_df: int = MIN_DOCUMENTS,
+    allow_empty: bool = False,
 ) -> Vocabulary:
-    """Of the ``terms`` in at least ``min_df`` documents, the ``size`` commonest; ties by alphabet."""
-    counts = term_frequencies(documents, "terms").where(F.col("doc_count") >= min_df)
-    chosen = without_stop_words(counts, stop_words).orderBy(F.desc("term_count"), "term").take(size)
-    if not chosen:
+    """The ``size`` commonest of the ``terms`` in at least ``min_df`` documents; ties by alphabet."""
+    counts = without_stop_words(term_frequencies(documents, "terms"), stop_words)
+    ranked = counts.where(F.col("doc_count") >= min_df).orderBy(F.desc("term_count"), "term")
+    chosen = ranked.limit(size).toArrow().to_pydict()
+    if not chosen["term"] and not allow_empty:
         raise EmptyVocabularyError(
             f"The vocabulary is empty: no term but stop words occurs in {min_df} or more documents"
         )
-    terms, term_counts, doc_counts = map(list, zip(*chosen))
-    return Vocabulary(terms, term_counts, doc_counts, documents.count())
+    return Vocabulary(chosen["term"], chosen["term_count"], chosen["doc_count"], documents.count())
 
 
 def term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -89,21 +95,22 @@ def term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def tf_idf(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``raw_features`` and ``features``: count times ln((N + 1) / (df + 1)), not normalized."""
+    """Add ``raw_features`` and ``features``: each count times its term's idf, not normalized."""
     return vocabulary.weigher.transform(term_counts(documents, vocabulary))
 
 
 def document_term_matrix(documents: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFrame:
-    """The vectors of ``tf_idf`` in long form: the ``keep`` columns, term, term_count and tf_idf."""
-    counts, weights = F.unwrap_udt("raw_features"), F.unwrap_udt("features")
-    cells = F.arrays_zip(counts["indices"], counts["values"], weights["values"])
+    """One row per document and vocabulary ``term`` in it, with ``term_count`` and ``tf_idf``."""
+    counts = F.unwrap_udt("raw_features")
+    cells = F.inline(F.arrays_zip(counts["indices"], counts["values"])).alias("term_id", "count")
+    term_id, count = F.col("term_id"), F.col("count")
     return (
-        tf_idf(documents, vocabulary)
-        .select(*keep, F.inline(cells).alias("term_id", "term_count", "tf_idf"))
+        term_counts(documents, vocabulary)
+        .select(*keep, cells)
         .select(
             *keep,
-            constant(vocabulary.terms, "array<string>")[F.col("term_id")].alias("term"),
-            F.col("term_count").cast("int"),
-            "tf_idf",
+            constant(vocabulary.terms, "array<string>")[term_id].alias("term"),
+            count.cast("int").alias("term_count"),
+            (count * constant(vocabulary.idf, "array<double>")[term_id]).alias("tf_idf"),
         )
     )

@@ -5,18 +5,20 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.columns import occurrences
 from threadlens.functions.dates import written_date
 from threadlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from threadlens.functions.sentiment import LexiconColumns, mean_polarity, polarity_hits
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
 from threadlens.functions.text import clean_text, remove_stop_words, split_words, tokenize
 from threadlens.operators.terms import StopWords
-from threadlens.operators.word_lists import short_list, with_entries
+from threadlens.operators.word_lists import (
+    MAX_INLINE_KEYWORDS,
+    MAX_INLINE_WORDS,
+    short_list,
+    with_entries,
+)
 
-# Longer lists are joined to the texts. Words are found by hashing, but each keyword costs a search
-# through the text, hence its lower limit.
-MAX_INLINE_WORDS = 10_000
-MAX_INLINE_KEYWORDS = 300
 KEYWORD_PROBE_LENGTH = 8
 
 LexiconSource = Lexicon | DataFrame
@@ -37,7 +39,9 @@ def with_clean_text(rows: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.withColumn("clean_text", clean_text(text_col))
 
 
-def prepare_text(rows: DataFrame, text_col: str = "text", stop_words: StopWords = None) -> DataFrame:
+def prepare_text(
+    rows: DataFrame, text_col: str = "text", stop_words: StopWords = None
+) -> DataFrame:
     """Add ``clean_text``, its tokens ``words``, and ``filtered_words`` without the stop words."""
     tokenized = with_clean_text(rows, text_col).withColumn("words", tokenize("clean_text"))
     if isinstance(stop_words, DataFrame):
@@ -104,14 +108,13 @@ def _joined_theme_scores(cleaned: DataFrame, keywords: DataFrame) -> DataFrame:
     lengths = keywords.agg(F.collect_set(F.length(opening))).first()[0]
     text = F.col("clean_text")
     starts = F.sequence(F.lit(1), F.length(text) + 1)
-    substrings = F.transform(starts, lambda at: F.array(*(F.substring(text, at, n) for n in lengths)))
+    probes = F.transform(starts, lambda at: F.array(*(F.substring(text, at, n) for n in lengths)))
     found = F.filter("entries", lambda entry: text.contains(entry["keyword"]))["theme"]
-    scores = F.transform("themes", lambda theme: F.size("_found") - F.size(F.array_remove("_found", theme)))
     return (
-        with_entries(cleaned, F.flatten(substrings), keywords, opening)
+        with_entries(cleaned, F.flatten(probes), keywords, opening)
         .withColumn("_found", found)
         .withColumn("themes", F.array_distinct("_found"))
-        .withColumn("theme_scores", scores)
+        .withColumn("theme_scores", F.transform("themes", lambda name: occurrences("_found", name)))
         .drop("entries", "_found")
     )
 
@@ -130,4 +133,5 @@ def with_theme_scores(rows: DataFrame, keywords: DataFrame, text_col: str = "tex
     for keyword, theme in listed:
         sides[theme].append(keyword)
     vote = KeywordVote(sides)
-    return cleaned.withColumns({"themes": vote.side_names, "theme_scores": vote.scores("clean_text")})
+    scores = vote.scores("clean_text")
+    return cleaned.withColumns({"themes": vote.side_names, "theme_scores": scores})

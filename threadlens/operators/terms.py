@@ -1,20 +1,37 @@
 """Counting the terms of documents."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import ColumnOrName
 from threadlens.functions.text import default_stop_words
+from threadlens.operators.word_lists import MAX_INLINE_WORDS, short_list
 
 # A table with the column ``word``, a list of words, or None for Spark's English list.
 StopWords = DataFrame | list[str] | None
 
 
-def without_stop_words(rows: DataFrame, stop_words: StopWords, term: str = "term") -> DataFrame:
-    """The rows whose ``term`` is not a stop word."""
-    if isinstance(stop_words, DataFrame):
-        return rows.join(stop_words.select(F.col("word").alias(term)), term, "left_anti")
-    return rows.where(~F.col(term).isin(default_stop_words() if stop_words is None else stop_words))
+def without_stop_words(rows: DataFrame, stop_words: StopWords, *columns: str) -> DataFrame:
+    """The rows that have a stop word in none of ``columns``, which default to ``term``."""
+    if not isinstance(stop_words, DataFrame):
+        listed = pa.array(default_stop_words() if stop_words is None else stop_words, pa.string())
+        stop_words = rows.sparkSession.createDataFrame(pa.table({"word": listed}))
+    if short_list(stop_words, MAX_INLINE_WORDS) is not None:
+        stop_words = F.broadcast(stop_words)
+    for column in columns or ["term"]:
+        rows = rows.join(stop_words.select(F.col("word").alias(column)), column, "left_anti")
+    return rows
+
+
+def one_row_per_term(documents: DataFrame, terms: Column, *keep: str) -> DataFrame:
+    """Each non-empty ``term`` with its ``position`` in the document's array ``terms``."""
+    # A plain posexplode makes Spark add a test for emptiness that tokenizes each text again.
+    return (
+        documents.select(*keep, terms.alias("terms"))
+        .select("*", F.posexplode_outer("terms").alias("position", "term"))
+        .where(F.col("term") != "")
+    )
 
 
 def term_frequencies(documents: DataFrame, terms: ColumnOrName) -> DataFrame:
@@ -25,9 +42,7 @@ def term_frequencies(documents: DataFrame, terms: ColumnOrName) -> DataFrame:
     """
     is_first = ~F.col("term").eqNullSafe(F.get("terms", F.col("position") - 1))
     return (
-        documents.select(F.sort_array(terms).alias("terms"))
-        .select("terms", F.posexplode_outer("terms").alias("position", "term"))
-        .where(F.col("term") != "")
+        one_row_per_term(documents, F.sort_array(terms))
         .groupBy("term")
         .agg(F.count("*").alias("term_count"), F.count_if(is_first).alias("doc_count"))
     )

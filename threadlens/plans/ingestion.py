@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.jobs import collection, datasets
 from threadlens.jobs.merging import CurrentRecords, MonthlyStanceCounts
+from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.operators.records import current_comments, current_videos, last_landed
 from threadlens.sources import pages
 from threadlens.sources.files import write_table
@@ -68,7 +69,9 @@ def upsert_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly stance counts after a run's new, late and edited comments are applied."""
+    stored = with_calendar(with_stance(Tables(spark, data_dir).spread("video_comments")))
+    landed = with_calendar(with_stance(flatten_comment_pages(spark, data_dir)))
     counts = MonthlyStanceCounts(spark, new_folder(spark, "monthly-stance"))
-    counts.apply(current_comments(Tables(spark, data_dir).read("video_comments")))
-    counts.apply(last_landed(flatten_comment_pages(spark, data_dir), "comment_id"))
+    counts.apply(current_comments(stored))
+    counts.apply(last_landed(landed, "comment_id"))
     return counts.read()

@@ -26,7 +26,7 @@ def comment_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments' document-term matrix in long form, with counts and TF-IDF weights."""
     tables = Tables(spark, data_dir)
     documents = with_terms(tables.spread("video_comments"))
-    vocabulary = build_vocabulary(documents, tables.read("stop_words"))
+    vocabulary = build_vocabulary(documents, tables.read("stop_words"), allow_empty=True)
     return document_term_matrix(documents, vocabulary, "comment_id", "fetched_at")
 
 

@@ -31,7 +31,9 @@ def ingest_comments(comment_pages: DataFrame, folder: str, trigger: Trigger = No
         pages.parse_pages(comment_pages, pages.COMMENT_PAGE)
         .where(is_reject | pages.is_record())
         .select(*schemas.COMMENT.names, *place, "reason")
-        .dropDuplicates()
+        # The state remembers a record by its SHA-256 digest rather than by its whole text.
+        .withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        .dropDuplicates(["digest"])
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
