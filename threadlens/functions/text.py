@@ -47,7 +47,7 @@ def clean_words(text: ColumnOrName) -> Column:
 
 def any_script_tokens(text: ColumnOrName) -> Column:
     """Lowercased words of any script, and single symbols such as emoji; none for null."""
-    joined = F.translate(F.lower(F.coalesce(text, F.lit(""))), "'’", "")
+    joined = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "['’]", "")
     return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}]+|\p{So}"), 0)
 
 

@@ -5,15 +5,18 @@ shapes a model; the fold "test" measures it.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.errors import NoTrainingDataError
+from threadlens.functions.columns import bind
+from threadlens.functions.lexicon import DEFAULT_LEXICON
 from threadlens.functions.text import any_script_tokens
 from threadlens.models.vocabulary import Vocabulary, build_vocabulary, term_counts
 from threadlens.operators.records import current_comments
@@ -22,23 +25,34 @@ from threadlens.sources.workspace import materialize
 TONE_VALUES = {"negative": -1.0, "neutral": 0.0, "positive": 1.0}
 
 N_FEATURES = 20_000
-MAX_ITERATIONS = 30
-# The inverse variance of a Gaussian prior on the weights; it matters less as labels accumulate.
-PRIOR_PRECISION = 5.0
+MAX_ITERATIONS = 20
+# The elastic-net penalty is fixed against the summed loss, so it fades as labels accumulate.
+PENALTY = 1.0
+LASSO_SHARE = 0.5
+NEGATION_REACH = 2
 
-_TEXT_START = "^"
+_EVERY_TEXT = "^"
 
 
-def _with_ngrams(rows: DataFrame) -> DataFrame:
-    """Add as ``terms`` the distinct tokens and token pairs. Every text has at least a start mark."""
-    tokenized = rows.withColumn("_tokens", F.array_prepend(any_script_tokens("text"), _TEXT_START))
-    paired = NGram(n=2, inputCol="_tokens", outputCol="_pairs").transform(tokenized)
-    return paired.withColumn("terms", F.array_union("_tokens", "_pairs")).drop("_tokens", "_pairs")
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add the distinct tokens as ``terms``. One that closely follows a negator counts apart."""
+
+    def mark_negated(tokens: Column) -> Column:
+        def marked(token: Column, at: Column) -> Column:
+            before = (F.get(tokens, at - back) for back in range(1, NEGATION_REACH + 1))
+            negated = reduce(or_, (word.isin(*DEFAULT_LEXICON.negators) for word in before))
+            return F.when(negated, F.concat(F.lit("not "), token)).otherwise(token)
+
+        return F.transform(tokens, marked)
+
+    # The constant term keeps the vocabulary from being empty.
+    tokens = bind(any_script_tokens("text"), mark_negated)
+    return rows.withColumn("terms", F.array_union(tokens, F.lit([_EVERY_TEXT])))
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Multinomial logistic regression on the words and word pairs of the column ``text``."""
+    """Multinomial logistic regression on the words of the column ``text``."""
 
     classes: list[str]
     vocabulary: Vocabulary
@@ -49,13 +63,14 @@ class TextClassifier:
         classes = sorted(examples.agg(F.collect_set(label_col)).first()[0])
         if not classes:
             raise NoTrainingDataError(f"No comment in the training fold has a usable {label_col}")
-        prepared = _with_ngrams(examples)
+        prepared = _with_features(examples)
         vocabulary = build_vocabulary(prepared, stop_words=[], size=N_FEATURES, min_df=1)
         label = F.array_position(F.lit(classes), F.col(label_col)) - 1
         regression = LogisticRegression(
             featuresCol="raw_features",
             family="multinomial",
-            regParam=PRIOR_PRECISION / vocabulary.n_documents,
+            regParam=PENALTY / vocabulary.n_documents,
+            elasticNetParam=LASSO_SHARE,
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
@@ -64,7 +79,7 @@ class TextClassifier:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array in the order of ``classes``."""
-        scored = self.regression.transform(term_counts(_with_ngrams(rows), self.vocabulary))
+        scored = self.regression.transform(term_counts(_with_features(rows), self.vocabulary))
         return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
 
 

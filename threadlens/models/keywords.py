@@ -1,21 +1,23 @@
 """Terms that are used like the stance keywords, as candidates for the keyword lists.
 
-Each term is described by its neighbouring words, weighted by positive pointwise mutual information.
-Such counts rival trained embeddings (Levy, Goldberg and Dagan, 2015), and they need only
-aggregations and joins, so the result is exact and repeatable.
+All sides put their slogans into the same turns of phrase, so neighbouring words alone can't tell
+whose a term is. Two contexts are therefore used. The whole message shows to which side a term
+leans, and the words right beside it show how much it is used the way that side's keywords are.
+Both come from counts, so the result is repeatable.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.columns import constant
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
 from threadlens.functions.text import clean_words
 from threadlens.operators.joins import lookup
-from threadlens.operators.ranking import first_per_key, top_per_group
+from threadlens.operators.ranking import top_per_group
 from threadlens.operators.terms import StopWords, one_row_per_term, without_stop_words
-from threadlens.sources.workspace import materialize, materialize_with_totals
+from threadlens.sources.workspace import materialize
 
-CONTEXT_OFFSETS = [-2, -1, 1, 2]
+CONTEXT_OFFSETS = (-2, -1, 1, 2)
 _GLUE = "_"
 
 
@@ -23,38 +25,51 @@ def _as_token(keyword: str) -> str:
     return keyword.replace(" ", _GLUE)
 
 
-def _tokens(message: Column, vote: KeywordVote) -> Column:
-    """The message's words, with each keyword of several words glued into one token."""
+def _messages(comments: DataFrame, vote: KeywordVote) -> DataFrame:
+    """The distinct messages, so that pasting carries no weight, as ``side`` and ``tokens``.
+
+    A keyword of several words becomes one token.
+    """
+    glued = F.col("message")
     for _, keyword in vote.keywords:
         if " " in keyword:
-            message = F.replace(message, F.lit(keyword), F.lit(_as_token(keyword)))
-    return F.split(message, " ")
-
-
-def _context_counts(comments: DataFrame, vote: KeywordVote) -> DataFrame:
-    """How often each ``context`` word is near each ``term``. A pasted message counts once."""
-    messages = comments.select(F.array_join(clean_words("text"), " ").alias("message")).distinct()
-    nearby = F.array(*(F.get("terms", F.col("position") + offset) for offset in CONTEXT_OFFSETS))
+            glued = F.replace(glued, F.lit(keyword), F.lit(_as_token(keyword)))
     return (
-        one_row_per_term(messages, _tokens(F.col("message"), vote))
-        .select("term", F.explode(nearby).alias("context"))
-        .dropna()
-        .groupBy("term", "context")
-        .count()
+        comments.select(F.array_join(clean_words("text"), " ").alias("message"))
+        .distinct()
+        .withColumn("scores", vote.scores("message"))
+        .select(vote.winner("scores").alias("side"), F.split(glued, " ").alias("tokens"))
     )
 
 
-def _context_weights(comments: DataFrame, vote: KeywordVote) -> DataFrame:
-    """(term, context, weight) where the two meet more often than by chance, with the term's total."""
-    counts, totals = materialize_with_totals(_context_counts(comments, vote), all=F.sum("count"))
-    terms = counts.groupBy("term").agg(F.sum("count").alias("n_contexts"))
-    # Nearness is mutual, so a word is a context as often as it has one.
-    contexts = terms.toDF("context", "n_terms")
-    chance = F.col("n_contexts").cast("double") * F.col("n_terms") / F.lit(totals["all"])
-    weighted = lookup(lookup(counts, terms, ["term"]), contexts, ["context"]).select(
-        "term", "n_contexts", "context", F.ln(F.col("count") / chance).alias("weight")
+def _leanings(messages: DataFrame, vote: KeywordVote) -> DataFrame:
+    """Per side and term, by how many standard errors the side has more than its share of it."""
+    counts = materialize(
+        messages.where(F.col("side") != vote.neutral)
+        .select("side", F.explode(F.array_distinct("tokens")).alias("term"))
+        .groupBy("side", "term")
+        .agg(F.count("*").alias("n_messages"))
     )
-    return materialize(weighted.where(F.col("weight") > 0))
+    sizes = dict(counts.groupBy("side").sum("n_messages").collect())
+    shares = {side: size / sum(sizes.values()) for side, size in sizes.items()}
+    share = constant(shares, "map<string,double>")[F.col("side")]
+    expected = F.sum("n_messages").over(Window.partitionBy("term")) * share
+    lean = F.try_divide(F.col("n_messages") - expected, F.sqrt(expected * (1 - share)))
+    return counts.withColumn("lean", lean)
+
+
+def _neighbours(messages: DataFrame) -> DataFrame:
+    """Each occurrence of a ``term`` with the words ``nearby``."""
+    nearby = F.array(*(F.get("terms", F.col("position") + offset) for offset in CONTEXT_OFFSETS))
+    return one_row_per_term(messages, F.col("tokens")).select("term", nearby.alias("nearby"))
+
+
+def _context_shares(neighbours: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For each group of occurrences, the share of their neighbours that each ``context`` makes."""
+    contexts = neighbours.select(*keys, F.explode("nearby").alias("context")).dropna()
+    counts = materialize(contexts.groupBy(*keys, "context").count())
+    totals = counts.groupBy(*keys).agg(F.sum("count").alias("total"))
+    return lookup(counts, totals, keys).select(*keys, "context", F.expr("count / total").alias(name))
 
 
 def suggest_keywords(
@@ -62,51 +77,29 @@ def suggest_keywords(
     stop_words: StopWords = None,
     vote: KeywordVote = CONFLICT_STANCE,
     n: int = 20,
-    min_contexts: int = 20,
+    min_lean: float = 3.0,
 ) -> DataFrame:
-    """Per side, the ``n`` terms whose contexts most resemble those of its keywords.
+    """Per side, up to ``n`` terms that lean to it and that no keyword matches yet, best first.
 
-    ``similarity`` is a term's mean cosine to the side's keywords, and ``margin`` its lead over the
-    next side. A term is suggested only for its closest side, only if it was seen beside
-    ``min_contexts`` words, and not if the lists already match it.
+    ``similarity``, from 0 to 1, is the Bhattacharyya coefficient between the neighbours of the
+    term and those of the side's keywords. ``n_messages`` counts the side's messages with the term.
     """
-    weights = _context_weights(comments, vote)
-    lengths = weights.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    unit = lookup(weights, lengths, ["term"]).withColumn("weight", F.expr("weight / length"))
-
-    listed = F.array(
-        *(
-            F.struct(
-                F.lit(_as_token(keyword)).alias("token"),
-                F.lit(keyword).alias("keyword"),
-                F.lit(side).alias("side"),
-                F.lit(len(set(vote.sides[side]))).alias("side_size"),
-            )
-            for side, keyword in vote.keywords
-        )
-    )
-    keywords = (
-        unit.where(F.col("term").isin([_as_token(keyword) for _, keyword in vote.keywords]))
-        .select("term", "context", F.col("weight").alias("keyword_weight"), F.inline(listed))
-        .where(F.col("term") == F.col("token"))
-        .drop("term", "token")
-    )
+    messages = materialize(_messages(comments, vote))
     is_new = F.array_max(vote.scores(F.translate("term", _GLUE, " "))) == 0
-    candidates = without_stop_words(unit.where(F.col("n_contexts") >= min_contexts), stop_words)
-
-    closest_first = [F.desc("similarity"), "side"]
-    runner_up = F.lead("similarity", default=0.0).over(Window.partitionBy("term").orderBy(*closest_first))
-    per_side = (
-        lookup(candidates.where(is_new), keywords, ["context"])
-        .groupBy("term", "n_contexts", "side", "side_size", "keyword")
-        .agg(F.round(F.sum(F.expr("weight * keyword_weight")), 9).alias("cosine"))
-        .groupBy("term", "n_contexts", "side", "side_size")
-        .agg(
-            F.round(F.sum("cosine") / F.col("side_size"), 9).alias("similarity"),
-            F.max_by("keyword", F.struct("cosine", "keyword")).alias("nearest_keyword"),
-        )
-        .withColumn("margin", F.col("similarity") - runner_up)
+    leaning = _leanings(messages, vote).where((F.col("lean") >= min_lean) & is_new)
+    candidates = materialize(without_stop_words(leaning, stop_words))
+
+    side_of = constant({_as_token(word): side for side, word in vote.keywords}, "map<string,string>")
+    keyword_uses = _neighbours(messages).withColumn("side", F.try_element_at(side_of, "term"))
+    of_sides = _context_shares(keyword_uses.dropna(subset="side"), ["side"], "of_side")
+    candidate_uses = lookup(_neighbours(messages), candidates, ["term"])
+    of_terms = _context_shares(candidate_uses, ["side", "term"], "of_term")
+
+    similar = (
+        lookup(of_terms, of_sides, ["side", "context"])
+        .groupBy("side", "term")
+        .agg(F.round(F.sum(F.sqrt(F.col("of_term") * F.col("of_side"))), 9).alias("similarity"))
+        .join(candidates, ["side", "term"])
     )
-    closest = first_per_key(per_side, ["term"], closest_first)
-    top = top_per_group(closest, ["side"], [F.desc("similarity")], "term", n, "term_rank")
-    return top.select("side", "term_rank", "term", "similarity", "margin", "nearest_keyword", "n_contexts")
+    top = top_per_group(similar, ["side"], [F.desc("similarity")], "term", n, "term_rank")
+    return top.select("side", "term_rank", "term", "similarity", "lean", "n_messages")
