@@ -78,7 +78,9 @@ class _Draw(random.Random):
             "channel_title": self.choice([None, "", "News", "news", "News ", *"ABCDEFGH"]),
             "channel_id": self.choice([None, "", "😀", "～", *"abcdefghijkl"]),
             "tags": self.mostly(self.choices(_TAGS, k=self.randint(0, 7)), [None]),
-            **{name: self.choice(_COUNTS) for name in ("view_count", "like_count", "comment_count")},
+            "view_count": self.choice(_COUNTS),
+            "like_count": self.choice(_COUNTS),
+            "comment_count": self.choice(_COUNTS),
             "duration": self.choice(_DURATIONS),
             "definition": self.choice([None, "hd", "HD", "sd"]),
         }
@@ -115,7 +117,8 @@ class _Draw(random.Random):
         drawn = []
         for page_id in range(60):
             items = [draw_item() for _ in range(self.randint(0, 6))]
-            body = json.dumps({"items": items * 2, "nextPageToken": self.choice([None, "", "more"])})
+            token = self.choice([None, "", "more"])
+            body = json.dumps({"items": items * 2, "nextPageToken": token})
             damaged = [None, "", "<html>", "[]", "null", "{}", body[:-1], body[:-9], body + "x"]
             envelope = {
                 "search_year": self.choice([2013, 2014, 2025, 2026]),
@@ -133,7 +136,7 @@ def word_lists() -> dict[str, list[dict]]:
     return {
         "stop_words": [{"word": word} for word in STOP_WORDS],
         "sentiment_lexicon": [dict(zip(("word", "kind", "weight"), entry)) for entry in LEXICON],
-        "theme_keywords": [{"keyword": word, "theme": theme} for word, theme in THEMES + THEMES[:1]],
+        "theme_keywords": [{"keyword": word, "theme": theme} for word, theme in THEMES * 2],
     }
 
 

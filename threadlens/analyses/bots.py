@@ -12,7 +12,7 @@ from threadlens.graph.components import connected_components
 from threadlens.operators.annotations import with_calendar, with_clean_text
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import first_per_key
-from threadlens.operators.records import current_comments
+from threadlens.operators.records import current_comments, has_author
 from threadlens.operators.sequences import trailing_counts
 from threadlens.sources.workspace import materialize
 
@@ -68,12 +68,15 @@ def _campaigns(posts: DataFrame, key: str, rule: CampaignRule, *more: Column) ->
 def copy_paste_campaigns(comments: DataFrame, rule: CampaignRule = DEFAULT_RULE) -> DataFrame:
     """The messages that several authors posted under several videos, with their reach and dates."""
     cleaned = with_calendar(with_clean_text(current_comments(comments)))
-    posts = _with_message(cleaned, rule.min_words).select("digest", "message", "author", "video_id", "date")
+    messages = _with_message(cleaned, rule.min_words)
+    posts = materialize(messages.select("digest", "message", "author", "video_id", "date"))
     dates = F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    return _campaigns(materialize(posts), "message", rule, *dates)
+    return _campaigns(posts, "message", rule, *dates)
 
 
-def stance_trend_without_campaigns(annotated: DataFrame, rule: CampaignRule = DEFAULT_RULE) -> DataFrame:
+def stance_trend_without_campaigns(
+    annotated: DataFrame, rule: CampaignRule = DEFAULT_RULE
+) -> DataFrame:
     """Per month and stance, all comments and those outside campaigns (``n_organic``)."""
     cell = ["year", "month", "stance"]
     current = current_comments(_with_message(annotated, rule.min_words))
@@ -86,7 +89,9 @@ def stance_trend_without_campaigns(annotated: DataFrame, rule: CampaignRule = DE
     )
 
 
-def coordinated_author_groups(comments: DataFrame, min_words: int = DEFAULT_RULE.min_words) -> DataFrame:
+def coordinated_author_groups(
+    comments: DataFrame, min_words: int = DEFAULT_RULE.min_words
+) -> DataFrame:
     """Rings of authors linked, directly or through others, by the same message on the same day.
 
     The authors of a message are each linked to the first of them rather than to one another, which
@@ -94,25 +99,29 @@ def coordinated_author_groups(comments: DataFrame, min_words: int = DEFAULT_RULE
     """
     occasion = ["digest", "date"]
     messages = _with_message(with_calendar(with_clean_text(comments)), min_words)
-    signed = current_comments(messages).select(*occasion, non_empty("author").alias("source"))
-    posts = materialize(signed.dropna())
+    signed = current_comments(messages).where(has_author())
+    posts = materialize(signed.select(*occasion, "author").dropna())
     shared = (
         posts.groupBy(*occasion)
-        .agg(F.min("source").alias("target"), F.max("source").alias("last"))
-        .where(F.col("target") != F.col("last"))
+        .agg(F.min("author").alias("first"), F.max("author").alias("last"))
+        .where(F.col("first") != F.col("last"))
     )
-    members = connected_components(lookup(posts, shared, occasion).select("source", "target"))
+    links = lookup(posts, shared, occasion).select("author", "first").toDF("source", "target")
+    members = connected_components(links)
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["component"]).select(
         F.col("node").alias("author"), F.col("component").alias("group_id"), "group_size"
     )
 
 
-def rapid_posting_authors(comments: DataFrame, min_burst: int = 5, span_seconds: int = 600) -> DataFrame:
+def rapid_posting_authors(
+    comments: DataFrame, min_burst: int = 5, span_seconds: int = 600
+) -> DataFrame:
     """Authors who posted at least ``min_burst`` comments within ``span_seconds``."""
     timed = current_comments(comments.withColumn("time", instant("published_at")))
-    posts = materialize(timed.select(non_empty("author").alias("author"), "time", "video_id").dropna())
-    bursts = trailing_counts(posts, "author", "time", span_seconds).where(F.col("n_recent") >= min_burst)
+    posts = materialize(timed.where(has_author()).select("author", "time", "video_id").dropna())
+    recent = trailing_counts(posts, "author", "time", span_seconds)
+    bursts = recent.where(F.col("n_recent") >= min_burst)
     peaks = first_per_key(bursts, ["author"], [F.desc("n_recent"), "time"]).select(
         "author", F.col("n_recent").alias("max_burst"), F.col("time").alias("burst_end")
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import non_empty, or_zero
+from threadlens.functions.columns import or_zero
 from threadlens.functions.dates import instant
 from threadlens.graph.communities import find_communities
 from threadlens.graph.pagerank import pagerank
 from threadlens.operators.annotations import with_calendar
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import top_overall, top_per_group
-from threadlens.operators.records import current_comments, current_videos
+from threadlens.operators.records import current_comments, current_videos, has_author
 from threadlens.operators.sequences import with_previous
 from threadlens.sources.workspace import materialize
 
@@ -48,7 +48,8 @@ def yearly_channel_ranking(videos: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("year", "channel_id")
         .agg(F.sum(or_zero("view_count")).alias("total_views"), F.count("*").alias("n_videos"))
     )
-    leaders = top_per_group(totals, ["year"], [F.desc("total_views")], "channel_id", n, "channel_rank")
+    by_views = [F.desc("total_views")]
+    leaders = top_per_group(totals, ["year"], by_views, "channel_id", n, "channel_rank")
     year_views = totals.groupBy("year").agg(F.sum("total_views").alias("year_views"))
 
     leader_keys = ["year", "channel_id"]
@@ -88,7 +89,7 @@ def video_channels(videos: DataFrame) -> DataFrame:
 
 def _signed_comments(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """The current comments that have an author, each with its video's channel."""
-    signed = current_comments(comments).where(non_empty("author").isNotNull())
+    signed = current_comments(comments).where(has_author())
     return lookup(signed, video_channels(videos), ["video_id"])
 
 
@@ -100,11 +101,11 @@ def channel_audience_overlap(videos: DataFrame, comments: DataFrame, n: int = 50
     """
     if not 1 <= n <= MAX_COMPARED_CHANNELS:
         raise ValueError(f"Between 1 and {MAX_COMPARED_CHANNELS} channels can be compared, not {n}")
-    members = materialize(_signed_comments(videos, comments).select("channel_id", "author").distinct())
+    visits = _signed_comments(videos, comments).select("channel_id", "author")
+    members = materialize(visits.distinct())
     sizes = members.groupBy("channel_id").agg(F.count("*").alias("audience"))
-    largest = materialize(
-        top_overall(sizes, [F.desc("audience"), "channel_id"], n, "bit").withColumn("bit", F.col("bit") - 1)
-    )
+    ranked = top_overall(sizes, [F.desc("audience"), "channel_id"], n, "rank")
+    largest = materialize(ranked.select("channel_id", "audience", (F.col("rank") - 1).alias("bit")))
 
     def side(suffix: str) -> DataFrame:
         return F.broadcast(largest.toDF(f"channel_{suffix}", f"audience_{suffix}", f"bit_{suffix}"))
@@ -122,12 +123,13 @@ def channel_audience_overlap(videos: DataFrame, comments: DataFrame, n: int = 50
         .agg(overlaps.alias("overlaps"))
         .select("bit_a", F.posexplode("overlaps").alias("bit_b", "shared_authors"))
     )
+    either = F.col("audience_a") + F.col("audience_b") - F.col("shared_authors")
     return (
         shared.join(side("a"), "bit_a")
         .join(side("b"), "bit_b")
         .where("shared_authors > 0 AND channel_a < channel_b")
         .select("channel_a", "channel_b", "audience_a", "audience_b", "shared_authors")
-        .withColumn("jaccard", F.expr("shared_authors / (audience_a + audience_b - shared_authors)"))
+        .withColumn("jaccard", F.col("shared_authors") / either)
     )
 
 
@@ -144,7 +146,9 @@ def channel_moves(videos: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def channel_influence_rank(videos: DataFrame, comments: DataFrame, iterations: int = 20) -> DataFrame:
+def channel_influence_rank(
+    videos: DataFrame, comments: DataFrame, iterations: int = 20
+) -> DataFrame:
     """Every channel's incoming moves and its PageRank in the graph of ``channel_moves``."""
     moves = materialize(channel_moves(videos, comments))
     channels = video_channels(videos).select(F.col("channel_id").alias("node")).distinct()

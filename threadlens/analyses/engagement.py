@@ -77,12 +77,12 @@ def engagement_summary(videos: DataFrame, exact: bool = False) -> DataFrame:
 
     # Each line's name, and its place among either the basics or the quartiles.
     lines = {"count": 0, "mean": 1, "stddev": 2, "min": 3, "25%": 0, "50%": 1, "75%": 2, "max": 4}
-    named = figures.select("*", F.explode(constant(lines, "map<string,int>")).alias("summary", "at"))
-    return named.select("summary", *map(figure, COUNTERS))
+    each_line = F.explode(constant(lines, "map<string,int>")).alias("summary", "at")
+    return figures.select("*", each_line).select("summary", *map(figure, COUNTERS))
 
 
 def approximate_quartiles(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per ``metric`` column and ``percent``, the exact ``n_values`` and an approximate ``value``."""
+    """Per ``metric`` and ``percent``, the exact ``n_values`` and an approximate ``value``."""
     sketches = [
         F.struct(
             F.lit(metric).alias("metric"),

@@ -71,9 +71,11 @@ def validate_corpus(videos: DataFrame, comments: DataFrame, hits: DataFrame) ->
 
 
 def comment_coverage(hits: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
-    """Per video in any table: was it found, was it detailed, and how many comments were collected."""
+    """Per video in any table: whether it was found and detailed, and its comments collected."""
     found = hits.select("video_id", F.lit(True).alias("found"))
-    detailed = current_videos(videos).select("video_id", "comment_count", F.lit(True).alias("detailed"))
+    detailed = current_videos(videos).select(
+        "video_id", "comment_count", F.lit(True).alias("detailed")
+    )
     collected = comments.select("video_id", "comment_id").distinct()
     reported = F.when(F.col("reported_comments") > 0, F.col("reported_comments"))
     return (
@@ -90,7 +92,7 @@ def comment_coverage(hits: DataFrame, videos: DataFrame, comments: DataFrame) ->
 
 
 def cleaning_loss(comments: DataFrame) -> DataFrame:
-    """Per year, the rows with letters that cleaning keeps (plain), erases (other), both or neither."""
+    """Per year, the rows with letters that cleaning keeps (plain), erases (other), or both."""
     has_plain, has_other = F.col("plain") > 0, F.col("other") > 0
     text_class = (
         F.when(has_plain & has_other, "mixed")

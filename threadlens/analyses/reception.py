@@ -1,6 +1,6 @@
 """How audiences answer videos and channels, counting each video and comment once.
 
-Comments are reduced before they meet their videos, so that a much discussed video weighs on no join.
+Comments are reduced before they meet their videos, so a much discussed video weighs on no join.
 """
 
 from collections.abc import Sequence

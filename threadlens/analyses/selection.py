@@ -62,9 +62,14 @@ def find_videos(
 
 
 def videos_per_year(
-    videos: DataFrame, query: str, start_year: int, end_year: int, n: int = 10, order_by: Order = None
+    videos: DataFrame,
+    query: str,
+    start_year: int,
+    end_year: int,
+    n: int = 10,
+    order_by: Order = None,
 ) -> DataFrame:
-    """Up to ``n`` matches of ``query`` per UTC ``year``, newest first, numbered in ``year_rank``."""
+    """Up to ``n`` matching videos per UTC ``year``, newest first, numbered in ``year_rank``."""
     in_years = (
         _matching_videos(videos, query)
         .withColumn("year", utc_year("published_time"))

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import non_empty, occurrences, or_zero
+from threadlens.functions.columns import occurrences, or_zero
 from threadlens.functions.stance import CONFLICT_STANCE, NEUTRAL, KeywordVote, label_column
 from threadlens.functions.text import holds
 from threadlens.operators.annotations import with_clean_text, with_month_start, with_stance
 from threadlens.operators.joins import lookup
 from threadlens.operators.quantiles import exact_quantiles, histogram
 from threadlens.operators.ranking import share_within, top_per_group
-from threadlens.operators.records import current_comments
+from threadlens.operators.records import current_comments, has_author
 
 ABSENT = "Absent"
 STANCE_LABELS = tuple(CONFLICT_STANCE.labels)
@@ -136,13 +136,14 @@ def author_stance_changes(annotated: DataFrame, vote: KeywordVote = CONFLICT_STA
     per_side = F.array(*(F.count_if(F.col("stance") == side) for side in vote.sides))
     by_year = Window.partitionBy("author").orderBy("year")
     follows = F.lag("year").over(by_year) == F.col("year") - 1
+    before = F.when(follows, F.lag("to_stance").over(by_year)).otherwise(ABSENT)
     return (
         current_comments(annotated)
-        .where(F.col("year").isNotNull() & non_empty("author").isNotNull())
+        .where(F.col("year").isNotNull() & has_author())
         .groupBy("author", "year")
         .agg(per_side.alias("per_side"))
         .select("author", "year", vote.winner("per_side").alias("to_stance"))
-        .withColumn("from_stance", F.when(follows, F.lag("to_stance").over(by_year)).otherwise(ABSENT))
+        .withColumn("from_stance", before)
         .groupBy("year", "from_stance", "to_stance")
         .agg(F.count("*").alias("n_authors"))
     )
@@ -162,9 +163,10 @@ def volume_polarization_correlation(annotated: DataFrame, neutral: str = NEUTRAL
             F.avg((F.col("stance") != neutral).cast("int")).alias("polarization"),
         )
     )
-    both_vary = (F.min("volume") < F.max("volume")) & (F.min("polarization") < F.max("polarization"))
-    spread = F.stddev_pop("volume") * F.stddev_pop("polarization")
-    correlation = F.try_divide(F.covar_pop("volume", "polarization"), spread)
+    volume, sided = F.col("volume"), F.col("polarization")
+    both_vary = (F.min(volume) < F.max(volume)) & (F.min(sided) < F.max(sided))
+    spread = F.stddev_pop(volume) * F.stddev_pop(sided)
+    correlation = F.try_divide(F.covar_pop(volume, sided), spread)
     figures = [
         F.count("*").alias("n_days"),
         F.avg("polarization").alias("mean_polarization"),
@@ -187,4 +189,5 @@ def top_comments_per_stance(annotated: DataFrame, n: int = 3) -> DataFrame:
     winners = top_per_group(narrow, groups, by_likes, "comment_id", n, "like_rank")
     # The calendar bounds the winners: n for each month and stance.
     with_text = annotated.select(*fetch, "text").join(F.broadcast(winners), fetch)
-    return with_text.select(*groups, "like_rank", "comment_id", "video_id", "like_count", "text").distinct()
+    columns = [*groups, "like_rank", "comment_id", "video_id", "like_count", "text"]
+    return with_text.select(*columns).distinct()

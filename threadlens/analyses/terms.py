@@ -32,15 +32,16 @@ def stance_distinctive_terms(
     n: int = 20,
     min_comments: int = 5,
 ) -> DataFrame:
-    """Per stance, the ``n`` terms that its current comments hold most often relative to all others."""
+    """Per stance, the ``n`` terms that its current comments hold most, relative to others."""
     terms = F.explode(F.array_distinct(split_words("clean_text"))).alias("term")
+    everywhere = F.sum("n_inside").over(Window.partitionBy("term"))
     counts = (
         with_stance(current_comments(comments), vote)
         .select("stance", terms)
         .groupBy("stance", "term")
         .agg(F.count("*").alias("n_inside"))
         .transform(without_stop_words, stop_words)
-        .withColumn("n_outside", F.sum("n_inside").over(Window.partitionBy("term")) - F.col("n_inside"))
+        .withColumn("n_outside", everywhere - F.col("n_inside"))
         .where(F.col("n_inside") >= min_comments)
         .withColumn("ratio", _smoothed_ratio("n_inside", "n_outside"))
     )
@@ -51,9 +52,10 @@ def stance_distinctive_terms(
 def monthly_rising_terms(
     comments: DataFrame, stop_words: StopWords = None, n: int = 10, min_comments: int = 3
 ) -> DataFrame:
-    """Per month, the ``n`` terms whose number of current comments grew most since the month before."""
+    """Per month, the ``n`` terms whose current comments grew most since the month before."""
     terms = F.explode(F.array_distinct(clean_words("text"))).alias("term")
-    month_before = Window.partitionBy("term").orderBy(F.expr("year * 12 + month")).rangeBetween(-1, -1)
+    month_number = F.col("year") * 12 + F.col("month")
+    month_before = Window.partitionBy("term").orderBy(month_number).rangeBetween(-1, -1)
     rising = (
         current_comments(with_calendar(comments))
         .dropna(subset="year")
@@ -73,7 +75,7 @@ def monthly_rising_terms(
 def top_phrases(
     comments: DataFrame, stop_words: StopWords = None, lengths: Sequence[int] = (2, 3), n: int = 100
 ) -> DataFrame:
-    """Per length, the ``n`` phrases in most current comments. None begins or ends in a stop word."""
+    """Per length, the ``n`` phrases in most current comments; no stop word at either end."""
     ahead = F.slice("terms", F.col("position") + 1, max(lengths))
     phrase = F.array_join(F.slice("ahead", 1, F.col("n_words")), " ")
     counts = (
@@ -103,18 +105,23 @@ def video_key_terms(comments: DataFrame, stop_words: StopWords = None, n: int =
         .agg(F.count("*").alias("term_count"))
     )
     n_videos = current.agg(F.count_distinct("video_id")).scalar()
-    rarity = counts.groupBy("term").count().withColumn("idf", F.ln((n_videos + 1) / (F.col("count") + 1)))
+    idf = F.ln((n_videos + 1) / (F.count("*") + 1))
+    rarity = counts.groupBy("term").agg(idf.alias("idf"))
     weighted = lookup(counts, rarity, ["term"]).withColumn("tf_idf", F.expr("term_count * idf"))
-    top = top_per_group(weighted, ["video_id"], [F.round("tf_idf", 6).desc()], "term", n, "term_rank")
+    by_weight = [F.round("tf_idf", 6).desc()]
+    top = top_per_group(weighted, ["video_id"], by_weight, "term", n, "term_rank")
     return top.select("video_id", "term_rank", "term", "term_count", "tf_idf")
 
 
-def frequent_terms(comments: DataFrame, stop_words: StopWords = None, min_share: float = 0.0045) -> DataFrame:
+def frequent_terms(
+    comments: DataFrame, stop_words: StopWords = None, min_share: float = 0.0045
+) -> DataFrame:
     """The terms estimated at ``min_share`` or more of a year's term occurrences.
 
     Each task keeps one sketch of fixed size per year, so no term is ever shuffled.
     """
-    sketch = F.expr(f"approx_top_k(term, {min(int(2 / min_share), TRACKED_TERMS)}, {TRACKED_TERMS})")
+    candidates = min(int(2 / min_share), TRACKED_TERMS)
+    sketch = F.expr(f"approx_top_k(term, {candidates}, {TRACKED_TERMS})")
     return (
         with_calendar(comments)
         .dropna(subset="year")
@@ -143,7 +150,8 @@ def tag_pairs(videos: DataFrame, min_videos: int = 3) -> DataFrame:
         tagged=F.sum(F.when(F.size("tags") > 0, F.col("weight"))),
     )
     uses = sets.select("set_id", "weight", F.explode("tags").alias("tag"))
-    common = uses.groupBy("tag").agg(F.sum("weight").alias("videos")).where(F.col("videos") >= min_videos)
+    per_tag = uses.groupBy("tag").agg(F.sum("weight").alias("videos"))
+    common = per_tag.where(F.col("videos") >= min_videos)
     later_tags = F.slice("tags", F.col("position") + 2, F.size("tags"))
     expected = F.col("a.videos").cast("double") * F.col("b.videos") / F.lit(totals["tagged"])
     return (

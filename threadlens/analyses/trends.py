@@ -1,6 +1,7 @@
 """Time series of videos, comments and sentiment.
 
-The windows without a partition run over one row per calendar day, whatever the corpus's size.
+The broadcast and the windows without a partition hold one row per calendar day, whatever the size
+of the corpus.
 """
 
 from collections.abc import Sequence
@@ -35,8 +36,10 @@ def daily_sentiment(annotated: DataFrame) -> DataFrame:
     return annotated.groupBy("date").agg(mean).orderBy("date")
 
 
-def rolling_sentiment(annotated: DataFrame, week_days: int = 7, baseline_days: int = 28) -> DataFrame:
-    """For every day without gaps, the past week's mean sentiment beside that of the weeks before."""
+def rolling_sentiment(
+    annotated: DataFrame, week_days: int = 7, baseline_days: int = 28
+) -> DataFrame:
+    """For every calendar day, the past week's mean sentiment beside that of the weeks before."""
 
     def mean_over(days: WindowSpec) -> Column:
         return F.try_divide(F.sum("score_sum").over(days), F.sum("n_comments").over(days))
@@ -49,10 +52,11 @@ def rolling_sentiment(annotated: DataFrame, week_days: int = 7, baseline_days: i
         .withColumn("gap_end", F.date_sub(F.lead("observed").over(Window.orderBy("observed")), 1))
     )
     is_observed = F.col("date") == F.col("observed")
-    every_day = observed.withColumn(
-        "date", F.explode(F.sequence("observed", F.coalesce("gap_end", "observed")))
-    ).withColumns(
-        {name: F.when(is_observed, F.col(name)).otherwise(0) for name in ("n_comments", "score_sum")}
+    every_day = (
+        observed.withColumn("gap_end", F.coalesce("gap_end", "observed"))
+        .withColumn("date", F.explode(F.sequence("observed", "gap_end")))
+        .withColumn("n_comments", F.when(is_observed, F.col("n_comments")).otherwise(0))
+        .withColumn("score_sum", F.when(is_observed, F.col("score_sum")))
     )
     return every_day.select(
         "date",

@@ -1,18 +1,20 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Two phases alternate: nodes move between communities, then whole communities move as nodes of the
-contracted graph, which merges them. In a sweep all nodes choose their move at once. Such moves can
+Two phases alternate: nodes move between communities, then whole communities move as nodes of a
+coarser graph, which merges them. In a sweep all nodes choose their move at once. Such moves can
 spoil one another, so a sweep counts only if modularity rose and is otherwise retried with fewer.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.columns import or_zero
 from threadlens.operators.joins import lookup
-from threadlens.sources.workspace import materialize, materialize_with_totals
+from threadlens.sources.workspace import materialize, materialize_with_totals, scratch_folder
 
 # Holding back most moves into lighter communities keeps two nodes from trading places.
 LIGHTER_MOVE_CHANCE = 0.3
@@ -20,45 +22,51 @@ _NOISE = 1e-12
 _DRAWS = 2**32
 
 
+def _tie(node: str, neighbour: str, weight: Column) -> Column:
+    ends = F.col(node).alias("node"), F.col(neighbour).alias("neighbour")
+    return F.struct(*ends, weight.alias("weight"))
+
+
+def _summed(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+
+
 @dataclass(frozen=True)
 class _Graph:
     """Each edge in both directions, and a loop on every node, as (node, neighbour, weight)."""
 
     ties: DataFrame
     total_weight: float
+    scratch: str
 
     @classmethod
-    def undirected(cls, edges: DataFrame) -> "_Graph":
-        ends = [("source", "target"), ("target", "source")]
-        ties = [
-            F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"), weight.alias("weight"))
-            for node, other in ends
-            for neighbour, weight in [(other, F.col("weight")), (node, F.lit(0))]
-        ]
-        summed = _summed(edges.select(F.inline(F.array(*ties))))
-        stored, totals = materialize_with_totals(summed, weight=F.sum("weight"))
-        return cls(stored, float(totals["weight"] or 1))
+    def undirected(cls, edges: DataFrame, scratch: str) -> "_Graph":
+        ties = F.array(
+            _tie("source", "target", F.col("weight")),
+            _tie("target", "source", F.col("weight")),
+            _tie("source", "source", F.lit(0)),
+            _tie("target", "target", F.lit(0)),
+        )
+        summed = _summed(edges.select(F.inline(ties)))
+        stored, totals = materialize_with_totals(summed, scratch, weight=F.sum("weight"))
+        return cls(stored, float(totals["weight"] or 1), scratch)
 
     def singletons(self) -> DataFrame:
         strengths = self.ties.groupBy("node").agg(F.sum("weight").alias("strength"))
         return strengths.withColumn("community", F.xxhash64("node"))
 
-    def contracted(self, members: DataFrame) -> "_Graph":
+    def coarsened(self, members: DataFrame) -> "_Graph":
         """The graph whose nodes are the communities of ``members``."""
         ties = self.ties
         for end in ("node", "neighbour"):
             communities = members.select(F.col("node").alias(end), "community")
             ties = lookup(ties, communities, [end]).drop(end).withColumnRenamed("community", end)
-        return _Graph(materialize(_summed(ties)), self.total_weight)
-
-
-def _summed(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        return replace(self, ties=materialize(_summed(ties), self.scratch))
 
 
 @dataclass(frozen=True)
 class _Sweep:
-    """A grouping as (node, strength, community), with each node's best ``target`` and its ``gain``."""
+    """A grouping as (node, strength, community), with each node's best move and its ``gain``."""
 
     members: DataFrame
     modularity: float
@@ -67,39 +75,45 @@ class _Sweep:
     best_node: object
 
 
-def _sweep(graph: _Graph, members: DataFrame) -> _Sweep:
-    """Measure a grouping and find for each node the move that would raise modularity most."""
-    total = graph.total_weight
+def _options(graph: _Graph, members: DataFrame) -> DataFrame:
+    """The communities that each node is tied to; thanks to its loop, its home is among them.
+
+    ``appeal`` is by how much its ties to the other members exceed chance. ``surplus`` counts the
+    node itself as a member too, and adds up to modularity over all homes.
+    """
     sizes = members.groupBy("community").agg(F.sum("strength").alias("size"))
     neighbours = lookup(members, sizes, ["community"]).withColumnRenamed("node", "neighbour")
-    # Through its loop, every node sees its own community among the options.
-    options = (
+    is_loop = F.col("node") == F.col("neighbour")
+    tied = (
         lookup(graph.ties, neighbours, ["neighbour"])
-        .withColumn("is_loop", F.col("node") == F.col("neighbour"))
         .groupBy("node", "community", "size")
         .agg(
-            F.max("is_loop").alias("is_home"),
-            F.sum("weight").alias("weight"),
-            F.sum(F.when(F.col("is_loop"), 0).otherwise(F.col("weight"))).alias("pull"),
+            F.max(is_loop).alias("is_home"),
+            F.sum("weight").alias("to_all"),
+            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("to_others"),
         )
     )
-    home, strength = F.col("is_home"), F.col("strength")
-    others = F.col("size") - F.when(home, strength).otherwise(0)
-    option = F.struct((F.col("pull") - strength / total * others).alias("appeal"), "size", "community")
-    alone = F.struct(
-        F.lit(0.0).alias("appeal"),
-        F.lit(0).alias("size"),
-        F.xxhash64("node", "home.community").alias("community"),
+    chance = F.col("strength") / graph.total_weight
+    others = F.col("size") - F.when(F.col("is_home"), F.col("strength")).otherwise(0)
+    return lookup(tied, members.select("node", "strength"), ["node"]).withColumns(
+        {
+            "appeal": F.col("to_others") - chance * others,
+            "surplus": F.col("to_all") - chance * F.col("size"),
+        }
     )
+
+
+def _sweep(graph: _Graph, members: DataFrame) -> _Sweep:
+    """Measure a grouping and find each node's best move; a null ``target`` means to stand alone."""
+    is_home, option = F.col("is_home"), F.struct("appeal", "size", "community")
     choices = (
-        lookup(options, members.select("node", "strength"), ["node"])
+        _options(graph, members)
         .groupBy("node", "strength")
         .agg(
-            F.max(F.when(home, option)).alias("home"),
-            F.max(F.when(~home, option)).alias("away"),
-            F.sum(F.when(home, F.col("weight") - strength / total * F.col("size"))).alias("surplus"),
+            F.max(F.when(is_home, option)).alias("home"),
+            F.max(F.when(~is_home & (F.col("appeal") > 0), option)).alias("away"),
+            F.sum(F.when(is_home, F.col("surplus"))).alias("surplus"),
         )
-        .withColumn("away", F.greatest("away", alone))
         .select(
             "node",
             "strength",
@@ -107,14 +121,16 @@ def _sweep(graph: _Graph, members: DataFrame) -> _Sweep:
             "surplus",
             F.col("away.community").alias("target"),
             (F.col("away.size") > F.col("home.size")).alias("is_heavier"),
-            (F.greatest(F.col("away.appeal") - F.col("home.appeal"), F.lit(0.0)) / total).alias("gain"),
+            (or_zero("away.appeal") - F.col("home.appeal")).alias("advantage"),
         )
+        .withColumn("gain", 2 * F.greatest("advantage", F.lit(0.0)) / graph.total_weight)
     )
     stored, totals = materialize_with_totals(
         choices,
-        modularity=F.coalesce(F.sum("surplus") / total, F.lit(0.0)),
-        best_gain=F.coalesce(F.max("gain"), F.lit(0.0)),
-        total_gain=F.coalesce(F.sum("gain"), F.lit(0.0)),
+        graph.scratch,
+        modularity=or_zero(F.sum("surplus") / graph.total_weight),
+        best_gain=or_zero(F.max("gain")),
+        total_gain=or_zero(F.sum("gain")),
         best_node=F.max_by("node", F.struct("gain", "node")),
     )
     return _Sweep(stored, **totals)
@@ -122,47 +138,49 @@ def _sweep(graph: _Graph, members: DataFrame) -> _Sweep:
 
 def _moved(sweep: _Sweep, chance: float, attempt: int) -> DataFrame:
     """The grouping after the best move and, by a repeatable draw, a part of the other good ones."""
-    draw = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_DRAWS)) / _DRAWS
+    fresh_number = F.xxhash64("node", F.lit(attempt))
+    draw = F.pmod(fresh_number, F.lit(_DRAWS)) / _DRAWS
     drawn = draw < chance * F.when(F.col("is_heavier"), 1.0).otherwise(LIGHTER_MOVE_CHANCE)
     moves = (F.col("gain") > _NOISE) & (drawn | (F.col("node") == F.lit(sweep.best_node)))
-    community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+    community = F.when(moves, F.coalesce("target", fresh_number)).otherwise(F.col("community"))
     return sweep.members.select("node", "strength", community.alias("community"))
 
 
-def _improve(graph: _Graph, members: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
-    """Sweep until no single move, and no sweep, gains more than ``tolerance``; tell if any moved."""
+def _improve(
+    graph: _Graph, members: DataFrame, tolerance: float, attempts: Iterator[int]
+) -> tuple[DataFrame, bool]:
+    """Sweep until neither a move nor a sweep gains more than ``tolerance``; tell if any moved."""
     first = current = _sweep(graph, members)
     chance, last_rise = 1.0, 1.0
-    for attempt in count():
-        if max(current.best_gain, min(current.total_gain, last_rise)) <= tolerance:
-            break
-        trial = _sweep(graph, _moved(current, chance, attempt))
-        if trial.modularity > current.modularity:
+    while current.best_gain > tolerance or min(chance * current.total_gain, last_rise) > tolerance:
+        trial = _sweep(graph, _moved(current, chance, next(attempts)))
+        if trial.modularity > current.modularity + _NOISE:
             current, last_rise = trial, trial.modularity - current.modularity
         else:
             chance /= 2
-            last_rise = min(last_rise, chance * current.total_gain)
     return current.members.select("node", "strength", "community"), current is not first
 
 
+def _relabelled(members: DataFrame, old_and_new: DataFrame) -> DataFrame:
+    labelled = lookup(members, old_and_new.toDF("community", "label"), ["community"])
+    return labelled.select("node", "strength", F.col("label").alias("community"))
+
+
 def find_communities(edges: DataFrame, tolerance: float = 0.008) -> DataFrame:
     """Each ``node`` of the weighted edges with its ``strength`` and its ``community``'s least node.
 
     Direction is ignored. In the result, neither moving one node nor merging two communities raises
     modularity by more than ``tolerance``.
     """
-    graph = _Graph.undirected(edges)
-    members = graph.singletons()
-    while True:
-        members, _ = _improve(graph, members, tolerance)
-        coarse = graph.contracted(members)
-        merged, any_merged = _improve(coarse, coarse.singletons(), tolerance)
-        if not any_merged:
-            break
-        members = _relabelled(members, merged.select("node", "community"))
-    return _relabelled(members, members.groupBy("community").agg(F.min("node")))
-
-
-def _relabelled(members: DataFrame, old_and_new: DataFrame) -> DataFrame:
-    labelled = lookup(members, old_and_new.toDF("community", "label"), ["community"])
-    return labelled.select("node", "strength", F.col("label").alias("community"))
+    attempts = count()
+    with scratch_folder(edges.sparkSession) as scratch:
+        graph = _Graph.undirected(edges, scratch)
+        members = graph.singletons()
+        while True:
+            members, _ = _improve(graph, members, tolerance, attempts)
+            coarse = graph.coarsened(members)
+            merged, any_merged = _improve(coarse, coarse.singletons(), tolerance, attempts)
+            if not any_merged:
+                least_nodes = members.groupBy("community").agg(F.min("node"))
+                return materialize(_relabelled(members, least_nodes))
+            members = _relabelled(members, merged.select("node", "community"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.joins import lookup
-from threadlens.sources.workspace import materialize, materialize_with_totals
+from threadlens.sources.workspace import materialize, materialize_with_totals, scratch_folder
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Each node's ``least`` neighbour or itself, and whether it is yet the root or a leaf of a star."""
+    """The ``least`` of each node and its neighbours, and whether it is a star's root or leaf."""
     ends = F.array(
         F.struct(F.col("high").alias("node"), F.lit(True).alias("looks_down")),
         F.struct(F.col("low").alias("node"), F.lit(False).alias("looks_down")),
@@ -35,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, least, ["high"]).select(attached.alias("high"), F.col("least").alias("low"))
+    return lookup(edges, least, ["high"]).select(attached, "least").toDF("high", "low")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,11 +43,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    while True:
-        edges = materialize(edges.distinct())
-        nodes, totals = materialize_with_totals(
-            _neighbourhoods(edges), unsettled=F.count_if(~F.col("in_star"))
-        )
-        if not totals["unsettled"]:
-            return nodes.select("node", F.col("least").alias("component"))
-        edges = _small_star(_large_star(edges, nodes).distinct())
+    with scratch_folder(links.sparkSession) as scratch:
+        while True:
+            edges = materialize(edges.distinct(), scratch)
+            nodes, totals = materialize_with_totals(
+                _neighbourhoods(edges), scratch, unsettled=F.count_if(~F.col("in_star"))
+            )
+            if not totals["unsettled"]:
+                return materialize(nodes.select("node", F.col("least").alias("component")))
+            edges = _small_star(_large_star(edges, nodes).distinct())

@@ -22,26 +22,30 @@ def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
     along_edges = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
     )
-    from_pool = nodes.select(F.col("node").alias("target"), F.lit(1 / max(totals["n"], 1)).alias("share"))
+    even_share = F.lit(1 / max(totals["n"], 1))
+    from_pool = nodes.select(F.col("node").alias("target"), even_share.alias("share"))
     to_nodes = stack(along_edges, from_pool)
 
     # The part of a node's rank that it will spread evenly enters the pool as the node receives it.
     spread = F.when(F.col("sent").isNull(), 1.0).otherwise(1 - damping)
+    receivers = nodes.select(F.col("node").alias("target"), spread.alias("spread"))
     to_pool = (
-        lookup(to_nodes, nodes.select(F.col("node").alias("target"), spread.alias("spread")), ["target"])
+        lookup(to_nodes, receivers, ["target"])
         .groupBy("source")
         .agg(F.sum(F.col("share") * F.col("spread")).alias("share"))
     )
     return materialize(stack(to_nodes, to_pool))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each ``node``'s ``rank`` after exactly ``iterations`` from an even start; ranks sum to 1.
 
     ``edges`` has a ``weight`` and joins only the distinct, non-null ``nodes``.
     """
     transitions = _transitions(nodes, edges, damping)
-    ranks = transitions.where(F.col("source").isNull()).select("target", F.col("share").alias("rank"))
+    ranks = transitions.where(F.isnull("source")).select("target", F.col("share").alias("rank"))
     for done in range(1, iterations + 1):
         ranks = (
             lookup(transitions, ranks.withColumnRenamed("target", "source"), ["source"])

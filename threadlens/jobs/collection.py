@@ -40,10 +40,11 @@ def _first_distinct(items: DataFrame, chain: list[str], id_column: str, n: int)
 
 
 def select_corpus(run: RawPages, quotas: Quotas = DEFAULT_QUOTAS) -> Corpus:
-    """The run's videos and comments within the quotas. A video without details keeps its comments."""
+    """The videos and comments within the quotas. A video without details keeps its comments."""
     searches = run.search.where(F.col("search_year").between(quotas.first_year, quotas.last_year))
     hits = pages.flatten_search_pages(searches)
-    kept_hits = _first_distinct(hits, ["search_phrase", "search_year"], "video_id", quotas.videos_per_search)
+    search = ["search_phrase", "search_year"]
+    kept_hits = _first_distinct(hits, search, "video_id", quotas.videos_per_search)
     selected = materialize(kept_hits.select("video_id").distinct())
 
     details = last_landed(pages.flatten_video_pages(run.videos), "video_id")
@@ -85,7 +86,9 @@ def corpus_inventory(corpus: Corpus) -> DataFrame:
     )
 
 
-def comment_fetch_states(search_pages: DataFrame, comment_pages: DataFrame, quota: int) -> DataFrame:
+def comment_fetch_states(
+    search_pages: DataFrame, comment_pages: DataFrame, quota: int
+) -> DataFrame:
     """Per video that was found or asked for, the ``state`` of its comments and where to go on."""
     good_page = F.when(F.col("good_page"), F.struct("page_no", "page_id", "next_page_token"))
     progress = pages.parse_pages(comment_pages, pages.COMMENT_PAGE).select(

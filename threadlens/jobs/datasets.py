@@ -11,15 +11,11 @@ from threadlens.sources import schemas
 from threadlens.sources.files import JSON_ARRAYS, JSON_LINES, append_table, read_table, write_table
 
 
-def _write_by_year(rows: DataFrame, path: str) -> DataFrame:
-    """Rebalancing gives a quiet year few files and spreads a busy one over many tasks."""
-    return write_table(rows.hint("rebalance", "year"), path, partition_by=["year"])
-
-
 def import_video_files(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
     """Store the collector's JSON array files of videos as Parquet, in folders by ``year``."""
     videos = read_table(spark, source_path, schemas.VIDEO, JSON_ARRAYS)
-    return _write_by_year(videos.withColumn("year", F.year(written_date("published_at"))), table_path)
+    year = F.year(written_date("published_at"))
+    return write_table(videos.withColumn("year", year), table_path, partition_by=["year"])
 
 
 def export_comments(comments: DataFrame, path: str) -> DataFrame:
@@ -34,7 +30,7 @@ def write_annotated_comments(
     annotated = annotate_comments(comments, lexicon).select(
         "video_id", "comment_id", "fetched_at", "date", "year", "month", "stance", "sentiment_score"
     )
-    return _write_by_year(annotated, path)
+    return write_table(annotated, path, partition_by=["year"])
 
 
 def append_comment_batches(table_path: str, *batches: DataFrame) -> DataFrame:

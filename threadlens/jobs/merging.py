@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from threadlens.operators.joins import stack
 from threadlens.operators.records import newer_records
 from threadlens.sources import schemas
 from threadlens.sources.versioned import REMOVED, VersionedTable
-from threadlens.sources.workspace import materialize
+from threadlens.sources.workspace import materialize, scratch_folder
 
 
 class CurrentRecords:
@@ -67,26 +68,28 @@ class CurrentTotals:
     def apply(self, records: DataFrame) -> None:
         """Take in records, one per key, with ``fetched_at`` and the group and amount columns."""
         figures = [*self._groups, *self._amounts]
-        entries = records.withColumn("n_records", F.lit(1)).select(self._key, "fetched_at", *figures)
-        if self.ledger.next_version() > 0:
-            entries = materialize(entries)
-        known = self.ledger.read_matching(entries.select(self._key))
-        self.ledger.commit(newer_records(known, entries, self._key, figures))
+        counted = records.withColumn("n_records", F.lit(1))
+        entries = counted.select(self._key, "fetched_at", *figures)
+        with scratch_folder(records.sparkSession) as scratch:
+            entries = materialize(entries, scratch)
+            known = self.ledger.read_matching(entries.select(self._key))
+            self.ledger.commit(newer_records(known, entries, self._key, figures))
         for version in range(self.totals.next_version(), self.ledger.next_version()):
             self._carry_over(self.ledger.changes(version))
 
     def _carry_over(self, changes: DataFrame) -> None:
+        added = changes.select(*self._groups, *self._amounts)
         withdrawn = changes.dropna(subset="replaced").select(
             *(f"replaced.{group}" for group in self._groups),
             *((-F.col(f"replaced.{amount}")).alias(amount) for amount in self._amounts),
         )
-        differences = changes.select(*self._groups, *self._amounts).unionByName(withdrawn)
+        differences = stack(added, withdrawn).withColumn("changed", F.lit(True))
+        sums = [F.sum(amount).alias(amount) for amount in self._amounts]
         updated = (
-            differences.withColumn("_changed", F.lit(True))
-            .unionByName(self.totals.read(), allowMissingColumns=True)
+            stack(differences, self.totals.read())
             .groupBy(*self._groups)
-            .agg(*(F.sum(amount).alias(amount) for amount in self._amounts), F.max("_changed").alias("_changed"))
-            .where("_changed")
+            .agg(*sums, F.max("changed").alias("changed"))
+            .where("changed")
         )
         self.totals.commit(updated.withColumn(REMOVED, F.col("n_records") == 0))
 

@@ -14,7 +14,7 @@ from threadlens.functions.lexicon import DEFAULT_LEXICON
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote, label_column
 from threadlens.jobs.collection import DEFAULT_QUOTAS, Quotas, collect_corpus
 from threadlens.operators.annotations import LexiconSource, annotate_comments
-from threadlens.operators.joins import stack
+from threadlens.operators.joins import append_batches
 from threadlens.sources.corpus import Corpus, CorpusFolder
 from threadlens.sources.files import write_table
 from threadlens.sources.pages import RawPages
@@ -39,17 +39,17 @@ def run_analysis(
     Each dataset is parsed, and each comment scored, only once: the tables are drawn from narrow
     copies without the texts.
     """
-    needed = [name for name in ("published_at", "channel_title", "view_count") if name in corpus.videos.columns]
-    texts = _rows_with(corpus.comments, "text", "comment analyses")
-    scored = annotate_comments(texts, lexicon, vote)
+    with_text = _rows_with(corpus.comments, "text", "comment analyses")
+    scored = annotate_comments(with_text, lexicon, vote)
     videos, annotated = run_together(
-        texts.sparkSession,
-        lambda: materialize(corpus.videos.select(*needed)),
+        scored.sparkSession,
+        lambda: materialize(corpus.videos.drop("title", "description", "tags")),
         lambda: materialize(scored.select("date", "year", "month", "stance", "sentiment_score")),
     )
+    all_comments = annotated if "text" in corpus.comments.columns else corpus.comments
     dated_videos = _rows_with(videos, "published_at", "monthly video counts")
     return {
-        "counts": quality.corpus_counts(videos, annotated if texts is corpus.comments else corpus.comments),
+        "counts": quality.corpus_counts(videos, all_comments),
         "monthly_videos": trends.monthly_video_counts(dated_videos),
         "stance": stance.stance_distribution(annotated),
         "top_stance": stance.dominant_stance(annotated),
@@ -105,20 +105,28 @@ def collect_and_report(
     return analyze_corpus(spark, corpus_dir, output_dir, lexicon)
 
 
-def as_long_table(results: Mapping[str, DataFrame], vote: KeywordVote = CONFLICT_STANCE) -> DataFrame:
+def as_long_table(
+    results: Mapping[str, DataFrame], vote: KeywordVote = CONFLICT_STANCE
+) -> DataFrame:
     """All of the report's figures as rows of (section, period, label, value)."""
-    month = month_label("year", "month").alias("period")
-    by_label = [F.col(label_column(label)).alias(label) for label in vote.labels]
+    month, day = month_label("year", "month"), F.col("date").cast("string")
+    none = F.lit(None).cast("string")
+    per_label = [(F.lit(label), label_column(label)) for label in vote.labels]
+    # Each section's period, and the label and value of every figure in one of its rows.
     sections = {
-        "counts": results["counts"].toDF("videos", "comments").unpivot([], None, "label", "value"),
-        "monthly_videos": results["monthly_videos"].select(month, F.col("count").alias("value")),
-        "stance": results["stance"].toDF("label", "value"),
-        "top_stance": results["top_stance"].toDF("label", "value"),
-        "monthly_stance": (
-            results["monthly_stance"].select(month, *by_label).unpivot("period", None, "label", "value")
-        ),
-        "daily_sentiment": results["daily_sentiment"].selectExpr("string(date) period", "sentiment_score value"),
-        "top_channels": results["top_channels"].selectExpr("channel_title label", "total_views value"),
+        "counts": (none, [(F.lit("videos"), "n_videos"), (F.lit("comments"), "n_comments")]),
+        "monthly_videos": (month, [(none, "count")]),
+        "stance": (none, [("stance", "count")]),
+        "top_stance": (none, [("stance", "count")]),
+        "monthly_stance": (month, per_label),
+        "daily_sentiment": (day, [(none, "sentiment_score")]),
+        "top_channels": (none, [("channel_title", "total_views")]),
     }
-    rows = stack(*(part.withColumn("section", F.lit(name)) for name, part in sections.items()))
-    return rows.select("section", "period", "label", F.col("value").cast("double"))
+
+    def section(name: str) -> DataFrame:
+        period, figures = sections[name]
+        cells = [F.struct(*pair).cast("struct<label: string, value: double>") for pair in figures]
+        return results[name].select(F.lit(name), period, F.inline(F.array(*cells)))
+
+    columns = ["section", "period", "label", "value"]
+    return append_batches(*(section(name).toDF(*columns) for name in sections))

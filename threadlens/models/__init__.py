@@ -1 +1 @@
-"""Models learned from the corpus: topics, stance, sentiment, related keywords and expected views."""
+"""Learned models: topics, stance, sentiment, related keywords and expected views."""

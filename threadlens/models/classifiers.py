@@ -112,10 +112,13 @@ def learn_stance(comments: DataFrame, labels: DataFrame) -> Learned:
     model = TextClassifier.fit(judged.where(_in_fold("train")), "hand_stance")
 
     def predict(rows: DataFrame) -> DataFrame:
-        confidence = F.array_max("probabilities")
-        best = F.array_position("probabilities", confidence).cast("int")
-        predicted = {"predicted_stance": F.element_at(F.lit(model.classes), best), "confidence": confidence}
-        return model.with_probabilities(rows).withColumns(predicted).drop("text", "probabilities")
+        best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
+        return (
+            model.with_probabilities(rows)
+            .withColumn("predicted_stance", F.element_at(F.lit(model.classes), best))
+            .withColumn("confidence", F.array_max("probabilities"))
+            .drop("text", "probabilities")
+        )
 
     is_right = (F.col("predicted_stance") == F.col("hand_stance")).cast("int")
     accuracy = predict(judged.where(_in_fold("test"))).agg(F.avg(is_right)).first()[0]
@@ -131,17 +134,19 @@ def rightly_ordered_share(scored: DataFrame) -> float | None:
     if polar.select("hand_tone").distinct().count() < 2:
         return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="sentiment_score", numBins=0)
-    return evaluator.evaluate(polar.withColumn("label", (F.col("hand_tone") == "positive").cast("int")))
+    is_positive = (F.col("hand_tone") == "positive").cast("int")
+    return evaluator.evaluate(polar.withColumn("label", is_positive))
 
 
 def learn_sentiment(comments: DataFrame, labels: DataFrame) -> Learned:
-    """Each comment's expected tone as ``sentiment_score``. The quality is ``rightly_ordered_share``."""
+    """Each comment's expected tone as ``sentiment_score``, judged by ``rightly_ordered_share``."""
     judged = _judged(comments, labels.where(F.col("hand_tone").isin(*TONE_VALUES)), "hand_tone")
     model = TextClassifier.fit(judged.where(_in_fold("train")), "hand_tone")
+    values = [TONE_VALUES[tone] for tone in model.classes]
+    expected_tone = sum(F.col("probabilities")[at] * value for at, value in enumerate(values))
 
     def score(rows: DataFrame) -> DataFrame:
-        parts = (F.col("probabilities")[at] * TONE_VALUES[tone] for at, tone in enumerate(model.classes))
-        scored = model.with_probabilities(rows).withColumn("sentiment_score", sum(parts))
+        scored = model.with_probabilities(rows).withColumn("sentiment_score", expected_tone)
         return scored.drop("text", "probabilities")
 
     quality = rightly_ordered_share(score(judged.where(_in_fold("test"))))

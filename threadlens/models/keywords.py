@@ -69,7 +69,8 @@ def _context_shares(neighbours: DataFrame, keys: list[str], name: str) -> DataFr
     contexts = neighbours.select(*keys, F.explode("nearby").alias("context")).dropna()
     counts = materialize(contexts.groupBy(*keys, "context").count())
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("total"))
-    return lookup(counts, totals, keys).select(*keys, "context", F.expr("count / total").alias(name))
+    share = F.col("count") / F.col("total")
+    return lookup(counts, totals, keys).select(*keys, "context", share.alias(name))
 
 
 def suggest_keywords(
@@ -89,8 +90,9 @@ def suggest_keywords(
     leaning = _leanings(messages, vote).where((F.col("lean") >= min_lean) & is_new)
     candidates = materialize(without_stop_words(leaning, stop_words))
 
-    side_of = constant({_as_token(word): side for side, word in vote.keywords}, "map<string,string>")
-    keyword_uses = _neighbours(messages).withColumn("side", F.try_element_at(side_of, "term"))
+    side_of = {_as_token(keyword): side for side, keyword in vote.keywords}
+    side = F.try_element_at(constant(side_of, "map<string,string>"), "term")
+    keyword_uses = _neighbours(messages).withColumn("side", side)
     of_sides = _context_shares(keyword_uses.dropna(subset="side"), ["side"], "of_side")
     candidate_uses = lookup(_neighbours(messages), candidates, ["term"])
     of_terms = _context_shares(candidate_uses, ["side", "term"], "of_term")

@@ -23,7 +23,8 @@ from threadlens.sources.workspace import materialize, new_folder
 
 def _as_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
     """A few rows that describe fitted models, as a DataFrame."""
-    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{fields}>>")))
+    listed = constant(rows, f"array<struct<{fields}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
 
 
 def topic_shares(mixtures: DataFrame, k: int, *keys: str) -> DataFrame:
@@ -105,7 +106,8 @@ def choose_topic_count(
 
 
 def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return rows @ columns.T / np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(columns, axis=1))
+    lengths = np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(columns, axis=1))
+    return rows @ columns.T / lengths
 
 
 def _relation(linked: np.ndarray, topic_id: int, names: Sequence[str]) -> tuple[list[int], str]:
@@ -118,7 +120,7 @@ def _relation(linked: np.ndarray, topic_id: int, names: Sequence[str]) -> tuple[
 
 
 def trace_topics(topics_by_year: Mapping[int, np.ndarray], min_similarity: float) -> Iterator[dict]:
-    """Link each year's topics, given as term probabilities, to similar ones of the adjacent years."""
+    """Link each year's topics, given as term probabilities, to the like in adjacent years."""
     years = sorted(topics_by_year)
     for earlier, year, later in zip([None, *years], years, [*years[1:], None]):
         topics = topics_by_year[year]
@@ -155,8 +157,8 @@ def topic_lineage(
     spark = comments.sparkSession
     prepared = with_terms(with_calendar(comments).dropna(subset="year"))
     vocabulary = build_vocabulary(prepared, stop_words)
-    by_year = tf_idf(prepared, vocabulary).select("year", settings.features).hint("rebalance", "year")
-    vectors = write_table(by_year, new_folder(spark, "vectors"), partition_by=["year"])
+    weighted = tf_idf(prepared, vocabulary).select("year", settings.features)
+    vectors = write_table(weighted, new_folder(spark, "vectors"), partition_by=["year"])
     has_terms = F.size(F.unwrap_udt(settings.features)["indices"]) > 0
     sizes = dict(vectors.where(has_terms).groupBy("year").count().collect())
 
@@ -164,14 +166,14 @@ def topic_lineage(
         return fit_topics(vectors.where(F.col("year") == year), vocabulary, settings, sizes[year])
 
     models = dict(zip(sizes, run_together(spark, *(partial(fit, year) for year in sizes))))
-    traced = trace_topics({year: model.term_probabilities for year, model in models.items()}, min_similarity)
+    topics_by_year = {year: model.term_probabilities for year, model in models.items()}
     rows = [
         {
             **row,
             "top_terms": models[row["year"]].leading_terms()[row["topic_id"]],
             "year_documents": sizes[row["year"]],
         }
-        for row in traced
+        for row in trace_topics(topics_by_year, min_similarity)
     ]
     return _as_table(
         spark,

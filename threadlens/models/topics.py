@@ -85,12 +85,13 @@ class TopicModel:
         # Terms that every document holds weigh 0, which leaves all topics equally likely.
         weightless = (F.col("n_terms") > 0) & (F.array_max("_inferred") == 0)
         mixture = F.when(weightless, F.lit([1 / self.k] * self.k)).otherwise(F.col("_inferred"))
+        top_topic = F.array_position("mixture", F.col("probability")).cast("int") - 1
         return (
             self.stages.transform(with_terms(documents, text_col))
             .withColumns({"n_terms": n_terms, "_inferred": vector_to_array("topicDistribution")})
             .withColumn("mixture", mixture)
             .withColumn("probability", F.when(F.col("n_terms") > 0, F.array_max("mixture")))
-            .withColumn("top_topic", (F.array_position("mixture", F.col("probability")) - 1).cast("int"))
+            .withColumn("top_topic", top_topic)
             .drop("raw_features", "features", "topicDistribution", "_inferred")
         )
 
@@ -120,7 +121,7 @@ def discover_topics(
     stop_words: StopWords = None,
     settings: TopicSettings = DEFAULT_SETTINGS,
 ) -> TopicModel:
-    """Build the vocabulary and fit a model, from ``filtered_words`` if given, else from the text."""
+    """Build a vocabulary and fit a model, on ``filtered_words`` if given, else on the text."""
     prepared = with_terms(documents, text_col)
     vocabulary = build_vocabulary(prepared, stop_words)
     return fit_topics(tf_idf(prepared, vocabulary), vocabulary, settings)
@@ -152,7 +153,7 @@ def load_topic_model(path: str) -> TopicModel:
 
 
 def score_with_saved_model(documents: DataFrame, path: str, text_col: str = "text") -> DataFrame:
-    """``with_mixtures`` by the model at ``path``, plus the ``n_unknown_terms`` that it never saw."""
+    """``with_mixtures`` by the model at ``path``, plus ``n_unknown_terms``, which it lacks."""
     spark = documents.sparkSession
     stop_words = read_table(spark, f"{path}/stop_words", schemas.TABLES["stop_words"])
     scored = load_topic_model(path).with_mixtures(prepare_text(documents, text_col, stop_words))

@@ -19,38 +19,35 @@ TRAIT_PRIOR_VIDEOS = 200
 CHANNEL_PRIOR_VIDEOS = 1
 
 
-def _traits() -> Column:
-    """What is known of a video apart from its channel and counters, as labelled tokens."""
+def _magnitude(amount: Column) -> Column:
+    return F.floor(F.log2(F.greatest(amount, F.lit(0)) + 1)).cast("string")
 
-    def magnitude(amount: Column) -> Column:
-        return F.floor(F.log2(F.greatest(amount, F.lit(0)) + 1))
 
-    def labelled(label: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.concat_ws(":", F.lit(label), F.trim(F.lower(value))))
+def _labelled(label: str, values: Column) -> Column:
+    return F.transform(values, lambda value: F.concat_ws(":", F.lit(label), F.trim(F.lower(value))))
 
+
+def _traits() -> Column:
+    """What is known of a video apart from its channel and counters, as labelled tokens."""
     age_days = F.unix_seconds("fetched_at") / SECONDS_PER_DAY - F.unix_date("date")
     return F.array_distinct(
         F.concat(
-            labelled("length", F.array(magnitude(duration_seconds("duration")).cast("string"))),
-            labelled("age", F.array(magnitude(age_days).cast("string"))),
-            labelled("definition", F.array("definition")),
-            labelled("title", any_script_tokens("title")),
-            labelled("tag", F.coalesce("tags", F.array())),
+            _labelled("length", F.array(_magnitude(duration_seconds("duration")))),
+            _labelled("age", F.array(_magnitude(age_days))),
+            _labelled("definition", F.array("definition")),
+            _labelled("title", any_script_tokens("title")),
+            _labelled("tag", F.coalesce("tags", F.array())),
         )
     )
 
 
-def _channel_effects(videos: DataFrame, unexplained: Column) -> DataFrame:
-    effect = F.sum(unexplained) / (F.count("*") + CHANNEL_PRIOR_VIDEOS)
-    return videos.dropna(subset="channel_id").groupBy("channel_id").agg(effect.alias("channel_effect"))
-
-
-def _with_effects(videos: DataFrame, effects: DataFrame) -> DataFrame:
-    return lookup(videos, effects, ["channel_id"], "left").fillna(0.0, "channel_effect")
+def _channel_effects(videos: DataFrame, mean: float) -> DataFrame:
+    effect = F.sum(F.col("log_views") - mean) / (F.count("*") + CHANNEL_PRIOR_VIDEOS)
+    return videos.dropna(subset="channel_id").groupBy("channel_id").agg(effect.alias("effect"))
 
 
 def expected_video_views(videos: DataFrame, first_scored_year: int = 2025) -> DataFrame:
-    """For current videos from ``first_scored_year`` on: ln(views), its expectation and the surprise.
+    """For current videos from ``first_scored_year`` on: ln(views), its expectation, the surprise.
 
     The expectation adds a channel's effect to a ridge regression on length, age, picture quality,
     title words and tags. Both are learned from earlier videos only; a new channel has no effect.
@@ -59,25 +56,27 @@ def expected_video_views(videos: DataFrame, first_scored_year: int = 2025) -> Da
     described, totals = materialize_with_totals(
         with_calendar(current_videos(videos))
         .where(F.col("year").isNotNull() & (F.col("view_count") > 0))
-        .select("video_id", "channel_id", "year", F.ln("view_count").alias("log_views"), _traits().alias("terms")),
+        .withColumns({"log_views": F.ln("view_count"), "terms": _traits()})
+        .select("video_id", "channel_id", "year", "log_views", "terms"),
         mean=F.avg(F.when(is_earlier, F.col("log_views"))),
     )
     if totals["mean"] is None:
         raise NoTrainingDataError(f"No video with views is dated before {first_scored_year}")
-    earlier = described.where(is_earlier)
-    effects = _channel_effects(earlier, F.col("log_views") - totals["mean"])
 
-    traits = build_vocabulary(earlier, stop_words=[], size=N_TRAITS, min_df=1)
-    examples = _with_effects(earlier, effects).withColumn("label", F.expr("log_views - channel_effect"))
+    effects = _channel_effects(described.where(is_earlier), totals["mean"])
+    traits = build_vocabulary(described.where(is_earlier), stop_words=[], size=N_TRAITS, min_df=1)
+    known = lookup(described, effects, ["channel_id"], "left").fillna(0.0, "effect")
+    vectors = term_counts(known, traits)
     regression = LinearRegression(
         featuresCol="raw_features",
         regParam=TRAIT_PRIOR_VIDEOS / traits.n_documents,
         standardization=False,
-    ).fit(term_counts(examples, traits))
-
-    recent = term_counts(_with_effects(described.where(~is_earlier), effects), traits)
-    return (
-        regression.transform(recent)
-        .select("video_id", "log_views", F.expr("prediction + channel_effect").alias("expected_log_views"))
-        .withColumn("surprise", F.expr("log_views - expected_log_views"))
+    ).fit(vectors.where(is_earlier).withColumn("label", F.col("log_views") - F.col("effect")))
+
+    expected = F.col("prediction") + F.col("effect")
+    return regression.transform(vectors.where(~is_earlier)).select(
+        "video_id",
+        "log_views",
+        expected.alias("expected_log_views"),
+        (F.col("log_views") - expected).alias("surprise"),
     )

@@ -78,7 +78,7 @@ def build_vocabulary(
     min_df: int = MIN_DOCUMENTS,
     allow_empty: bool = False,
 ) -> Vocabulary:
-    """The ``size`` commonest of the ``terms`` in at least ``min_df`` documents; ties by alphabet."""
+    """The ``size`` commonest ``terms`` of at least ``min_df`` documents; ties by alphabet."""
     counts = without_stop_words(term_frequencies(documents, "terms"), stop_words)
     ranked = counts.where(F.col("doc_count") >= min_df).orderBy(F.desc("term_count"), "term")
     chosen = ranked.limit(size).toArrow().to_pydict()

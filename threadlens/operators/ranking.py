@@ -47,7 +47,8 @@ def top_per_group(
 
 def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows, numbered from 1. Only those rows meet in one task."""
-    return rows.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(n)
+    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def share_within(amount: str, *keys: str) -> Column:

@@ -6,12 +6,16 @@ that are used afterwards, and not the text.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.ranking import first_per_key
 
 
+def has_author() -> Column:
+    return F.col("author") != ""
+
+
 def current_videos(videos: DataFrame) -> DataFrame:
     """Each video's row with the latest ``fetched_at``."""
     return first_per_key(videos, ["video_id"], [F.desc("fetched_at")])

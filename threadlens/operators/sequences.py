@@ -11,7 +11,9 @@ from threadlens.functions.dates import MICROS_PER_SECOND
 SPANS_PER_BUCKET = 6
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
     """Add ``previous``: the ``carry`` columns of the key's preceding row, null for its first row.
 
     ``order`` must be unique within a key. The rows are cut into ranges of equal size, whatever

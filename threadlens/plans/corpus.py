@@ -52,8 +52,9 @@ def annotate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_video_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the videos as the collector's JSON array files and import those as a table by year."""
+    videos = Tables(spark, data_dir).read("videos").select(*schemas.VIDEO.names)
     files = new_folder(spark, "video-files")
-    write_table(Tables(spark, data_dir).read("videos").select(*schemas.VIDEO.names), files, JSON_ARRAYS)
+    write_table(videos, files, JSON_ARRAYS)
     return datasets.import_video_files(spark, files, new_folder(spark, "videos"))
 
 

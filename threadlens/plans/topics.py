@@ -52,10 +52,10 @@ def score_landed_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame
     model_path = new_folder(spark, "topic-model")
     topics.save_topic_model(_comment_model(tables), tables.read("stop_words"), model_path)
     landed = flatten_comment_pages(tables.spread("comment_pages"))
-    scored = topics.score_with_saved_model(landed, model_path).select(
-        "page_id", "item_pos", "comment_id", "n_terms", "n_unknown_terms", "top_topic", "probability"
-    )
-    return write_table(scored, new_folder(spark, "scored-comments"))
+    scored = topics.score_with_saved_model(landed, model_path)
+    scores = ["n_terms", "n_unknown_terms", "top_topic", "probability"]
+    stored = scored.select("page_id", "item_pos", "comment_id", *scores)
+    return write_table(stored, new_folder(spark, "scored-comments"))
 
 
 def video_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,14 @@ def _as_json_arrays(rows: DataFrame) -> DataFrame:
 def write_table(
     rows: DataFrame, path: str, fmt: str = PARQUET, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write the rows to a folder in place of its earlier content, and return them as stored."""
+    """Write the rows to a folder in place of its earlier content, and return them as stored.
+
+    With ``partition_by`` the rows are rebalanced first, so that a small partition gets few files
+    and a large one many writers.
+    """
     _check_format(fmt)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     if fmt == JSON_ARRAYS:
         if partition_by:
             raise ValueError("JSON array files can't be written in partition folders")

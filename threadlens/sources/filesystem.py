@@ -1,6 +1,9 @@
 """The few file operations that Spark has no call for, on any file system that it can reach."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -39,15 +42,33 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def row_groups(self, enough: int) -> int:
-        """The row groups of the Parquet files here, counted until there are ``enough``."""
-        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
-        input_file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+    def _data_files(self) -> Iterator:
         files = self._files.listFiles(self._path, True)
-        found = 0
-        while found < enough and files.hasNext():
+        while files.hasNext():
             status = files.next()
             if not status.getPath().getName().startswith(("_", ".")):
-                with closing(reader.open(input_file.fromStatus(status, self._settings))) as parquet:
-                    found += parquet.getRowGroups().size()
-        return found
+                yield status
+
+    def count_files(self, enough: int) -> int:
+        """The data files here or below, counted until there are ``enough``."""
+        return sum(1 for _ in islice(self._data_files(), enough))
+
+    def row_groups_per_file(self) -> int:
+        """The row groups of the first Parquet file here, taken as typical."""
+        first = next(self._data_files(), None)
+        if first is None:
+            return 0
+        input_file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(input_file.fromStatus(first, self._settings))) as parquet:
+            return parquet.getRowGroups().size()
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder of a new name below this one, and remove it when the block ends."""
+        made = self / f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(made._path)
+        try:
+            yield made.path
+        finally:
+            self._files.delete(made._path, True)

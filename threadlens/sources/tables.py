@@ -33,9 +33,9 @@ class Tables:
         cores is therefore dealt out to all cores first; a larger table is never shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        rows = self.read(name)
-        enough = cores // 2
-        return rows.repartition(cores) if self.location(name).row_groups(enough) < enough else rows
+        files = self.location(name)
+        readers = files.count_files(enough=cores) * files.row_groups_per_file()
+        return self.read(name).repartition(cores) if 2 * readers < cores else self.read(name)
 
     def raw_pages(self) -> RawPages:
         return RawPages(

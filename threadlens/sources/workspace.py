@@ -6,11 +6,13 @@ which the choice between a broadcast and a shuffle rests.
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from threadlens.errors import NoSharedFolderError
+from threadlens.sources.filesystem import Location
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -24,21 +26,31 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below the shared folder, grouped with this application's other paths."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/threadlens-{application}/{purpose}-{uuid.uuid4().hex}"
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_root(spark)}/threadlens-{spark.sparkContext.applicationId}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def new_folder(spark: SparkSession, purpose: str, below: str | None = None) -> str:
+    """An unused path, by default in this application's part of the shared folder."""
+    return f"{below or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A folder for the tables of a loop or a micro-batch, removed when the block ends."""
+    return Location(spark, _application_folder(spark)).temporary_folder()
+
+
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute the rows once and return them as a table that is cheap to read many times."""
-    path = new_folder(rows.sparkSession, "step")
+    path = new_folder(rows.sparkSession, "step", scratch)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with_totals(
+    rows: DataFrame, scratch: str | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning aggregates that are taken while the rows are written."""
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed), observation.get
+    return materialize(observed, scratch), observation.get

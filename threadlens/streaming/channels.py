@@ -26,7 +26,8 @@ def follow_channel_totals(videos: DataFrame, folder: str, trigger: Trigger = Non
     channels = CurrentTotals(
         videos.sparkSession, folder, "video_id", "channel_title string", ["views", "n_with_views"]
     )
-    amounts = {"views": or_zero("view_count"), "n_with_views": F.col("view_count").isNotNull().cast("int")}
+    has_views = F.col("view_count").isNotNull()
+    amounts = {"views": or_zero("view_count"), "n_with_views": has_views.cast("int")}
 
     def apply(batch: DataFrame, _: int) -> None:
         channels.apply(current_videos(batch).withColumns(amounts))
@@ -67,14 +68,16 @@ def follow_channel_activity(
     trigger: Trigger = None,
 ) -> StreamingJob:
     """Keep the sliding windows in which a channel drew at least ``min_comments`` comment rows."""
+    keys = ["channel_id", "window_start"]
     timed = comments.withColumn("time", instant("published_at")).dropna(subset="time")
     busy = (
         _with_channel(timed, videos)
         .groupBy("channel_id", F.window("time", length, step))
         .agg(F.count("*").alias("n_comments"), F.sum(or_zero("like_count")).alias("total_likes"))
         .where(F.col("n_comments") >= min_comments)
-        .select("channel_id", F.col("window.start").alias("window_start"), "n_comments", "total_likes")
+        .withColumn("window_start", F.col("window.start"))
+        .select(*keys, "n_comments", "total_likes")
     )
-    table = VersionedTable(comments.sparkSession, folder, busy.schema, ["channel_id", "window_start"])
+    table = VersionedTable(comments.sparkSession, folder, busy.schema, keys)
     query = start(busy, folder, partial(commit_once, table), trigger, growing_state=True)
     return StreamingJob(query, table.read)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadlens.sources import pages, schemas
 from threadlens.sources.versioned import VersionedTable
+from threadlens.streaming.repeats import first_arrivals
 from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
 
 
@@ -27,14 +28,14 @@ def ingest_comments(comment_pages: DataFrame, folder: str, trigger: Trigger = No
     is_reject = F.col("reason").isNotNull()
     # Only rejects keep their place in a page: it sets them apart, while records are alike without.
     place = [F.when(is_reject, F.col(name)).alias(name) for name in ("page_id", "item_pos")]
-    unseen = (
+    items = (
         pages.parse_pages(comment_pages, pages.COMMENT_PAGE)
         .where(is_reject | pages.is_record())
         .select(*schemas.COMMENT.names, *place, "reason")
-        # The state remembers a record by its SHA-256 digest rather than by its whole text.
-        .withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-        .dropDuplicates(["digest"])
     )
+    # The state remembers a record by its SHA-256 digest rather than by its whole text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    unseen = first_arrivals(items.withColumn("digest", digest), ["digest"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -36,7 +36,7 @@ class StreamingJob:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those in force at its start."""
+    """Apply the settings that the session leaves open. A query keeps those it starts with."""
     open_settings = [name for name in settings if spark.conf.get(name, None) is None]
     for name in open_settings:
         spark.conf.set(name, settings[name])

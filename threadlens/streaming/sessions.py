@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.dates import MICROS_PER_SECOND, instant
 from threadlens.sources.versioned import REMOVED, VersionedTable
-from threadlens.sources.workspace import materialize
+from threadlens.sources.workspace import materialize, scratch_folder
+from threadlens.streaming.repeats import first_arrivals
 from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
 
-SESSION_SCHEMA = "video_id string, session_start timestamp_ltz, session_end timestamp_ltz, n_comments bigint"
+SESSION_KEY = ("video_id", "session_start")
+SESSION_SCHEMA = (
+    "video_id string, session_start timestamp_ltz, session_end timestamp_ltz, n_comments bigint"
+)
 
 
 def _fragments(events: DataFrame, gap_micros: int) -> DataFrame:
@@ -33,17 +37,18 @@ def _fragments(events: DataFrame, gap_micros: int) -> DataFrame:
 
 
 def _session_changes(stored: DataFrame, fragments: DataFrame, gap_micros: int) -> DataFrame:
-    """The sessions that the fragments begin, extend or join, and the stored ones that they absorb."""
+    """The sessions that the fragments begin, extend or join, and the stored ones absorbed."""
     in_time = Window.partitionBy("video_id").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("session_start") - F.unix_micros(reached)
+    latest_opening = F.max(F.when(F.col("opens"), F.col("session_start"))).over(in_time)
     session = Window.partitionBy("video_id", "merged_start")
     absorbed = ~F.col("is_new") & (F.col("session_start") != F.col("merged_start"))
     return (
         fragments.withColumn("is_new", F.lit(True))
         .unionByName(stored.withColumn("is_new", F.lit(False)))
         .withColumn("opens", F.coalesce(pause > gap_micros, F.lit(True)))
-        .withColumn("merged_start", F.max(F.when(F.col("opens"), F.col("session_start"))).over(in_time))
+        .withColumn("merged_start", latest_opening)
         .withColumns(
             {
                 "session_end": F.max("session_end").over(session),
@@ -61,13 +66,14 @@ def follow_discussion_sessions(
 ) -> StreamingJob:
     """Keep each video's sessions: runs of distinct comments at most ``gap_seconds`` apart."""
     gap_micros = gap_seconds * MICROS_PER_SECOND
-    table = VersionedTable(comments.sparkSession, folder, SESSION_SCHEMA, ["video_id", "session_start"])
+    table = VersionedTable(comments.sparkSession, folder, SESSION_SCHEMA, SESSION_KEY)
     events = comments.select("video_id", "comment_id", instant("published_at").alias("time"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fragments = materialize(_fragments(batch, gap_micros))
-        stored = table.read_matching(fragments.select("video_id").distinct())
-        commit_once(table, _session_changes(stored, fragments, gap_micros), batch_id)
+        with scratch_folder(batch.sparkSession) as scratch:
+            fragments = materialize(_fragments(batch, gap_micros), scratch)
+            stored = table.read_matching(fragments.select("video_id").distinct())
+            commit_once(table, _session_changes(stored, fragments, gap_micros), batch_id)
 
-    unseen = events.dropna(subset="time").dropDuplicates()
+    unseen = first_arrivals(events.dropna(subset="time"), events.columns)
     return StreamingJob(start(unseen, folder, merge, trigger, growing_state=True), table.read)

@@ -16,7 +16,8 @@ def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that are in a folder or land there later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
@@ -25,10 +26,10 @@ def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
     A stream takes whole files. A table of too few is first cut into more in the shared folder.
     """
     spark = tables.spark
-    rows, path = tables.read(name), tables.location(name).path
-    n_files = len(rows.inputFiles())
+    stored = tables.location(name)
+    path, n_files = stored.path, stored.count_files(enough=batches * MAX_FILES_PER_BATCH)
     if n_files < batches:
         n_files = batches * math.ceil(spark.sparkContext.defaultParallelism / 2)
         path = new_folder(spark, name)
-        rows.repartition(n_files).write.parquet(path)
-    return watch_folder(spark, path, schemas.TABLES[name], min(n_files // batches, MAX_FILES_PER_BATCH))
+        tables.read(name).repartition(n_files).write.parquet(path)
+    return watch_folder(spark, path, schemas.TABLES[name], n_files // batches)

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from threadlens.analyses.stance import monthly_stance_counts
 from threadlens.functions.lexicon import DEFAULT_LEXICON
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
-from threadlens.operators.annotations import LexiconSource, with_calendar, with_sentiment, with_stance
+from threadlens.operators.annotations import (
+    LexiconSource,
+    with_calendar,
+    with_sentiment,
+    with_stance,
+)
 from threadlens.sources.versioned import VersionedTable
+from threadlens.streaming.repeats import first_arrivals
 from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
 
 
@@ -18,18 +24,22 @@ def follow_monthly_stance(
 ) -> StreamingJob:
     """Keep the ``count`` of rows per month and stance, repeats included."""
     counts = monthly_stance_counts(with_calendar(with_stance(comments, vote)))
-    table = VersionedTable(comments.sparkSession, folder, counts.schema, ["year", "month", "stance"])
+    cell = ["year", "month", "stance"]
+    table = VersionedTable(comments.sparkSession, folder, counts.schema, cell)
     return StreamingJob(start(counts, folder, partial(commit_once, table), trigger), table.read)
 
 
 def follow_daily_sentiment(
-    comments: DataFrame, folder: str, lexicon: LexiconSource = DEFAULT_LEXICON, trigger: Trigger = None
+    comments: DataFrame,
+    folder: str,
+    lexicon: LexiconSource = DEFAULT_LEXICON,
+    trigger: Trigger = None,
 ) -> StreamingJob:
     """Keep each day's ``n_records`` and mean ``sentiment_score``, counting a fetch only once."""
     schema = "date date, n_records bigint, score_sum double, sentiment_score double"
     table = VersionedTable(comments.sparkSession, folder, schema, ["date"])
     fetches = comments.select("comment_id", "fetched_at", "published_at", "text")
-    unseen = fetches.dropDuplicates(["comment_id", "fetched_at"])
+    unseen = first_arrivals(fetches, ["comment_id", "fetched_at"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
         scored = with_calendar(with_sentiment(batch, lexicon))
