@@ -3,6 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_corpus import odd_tables, word_lists
+from tests.support import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,3 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), word_lists())

@@ -3,12 +3,32 @@
 import pytest
 
 from tests.support import assert_same_table, run_sql
+from threadlens.errors import EmptyVocabularyError
 from threadlens.plans.catalog import named_queries, sql_statements
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
 
 
+def check(spark, folder: str, name: str) -> None:
+    assert_same_table(QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_corpus(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+    check(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows(spark, odd_dir, name):
+    check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - {"comment_vocabulary"}))
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, empty_dir, name)
+
+
+def test_an_empty_vocabulary_stops_the_query(spark, empty_dir):
+    with pytest.raises(EmptyVocabularyError, match="vocabulary is empty"):
+        QUERIES["comment_vocabulary"](spark, empty_dir)

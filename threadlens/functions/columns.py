@@ -22,6 +22,10 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def array_sum(array: ColumnOrName) -> Column:
+    return F.aggregate(array, F.lit(0.0), lambda total, value: total + value)
+
+
 def occurrences(array: ColumnOrName, value: Column | str) -> Column:
     """How many of the array's elements equal ``value``."""
     return F.size(array) - F.size(F.array_remove(array, value))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import ColumnOrName, bind, constant, or_zero
+from threadlens.functions.columns import ColumnOrName, array_sum, bind, constant, or_zero
 from threadlens.functions.lexicon import DEFAULT_LEXICON, INTENSIFIER, NEGATOR, POLARITY, Lexicon
 from threadlens.functions.text import split_words
 
@@ -80,8 +80,7 @@ def polarity_hits(cleaned: ColumnOrName, lexicon: LexiconColumns) -> Column:
 
 def mean_polarity(hits: ColumnOrName) -> Column:
     """The mean of ``polarity_hits``, 0 without any."""
-    total = F.aggregate(hits, F.lit(0.0), lambda so_far, hit: so_far + hit)
-    return or_zero(F.try_divide(total, F.size(hits)))
+    return or_zero(F.try_divide(array_sum(hits), F.size(hits)))
 
 
 def sentiment_score(cleaned: ColumnOrName, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.errors import NoTrainingDataError
-from threadlens.functions.columns import bind
+from threadlens.functions.columns import array_sum, bind, constant
 from threadlens.functions.lexicon import DEFAULT_LEXICON
 from threadlens.functions.text import any_script_tokens
 from threadlens.models.vocabulary import Vocabulary, build_vocabulary, term_counts
@@ -52,11 +52,15 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Multinomial logistic regression on the words of the column ``text``."""
+    """Multinomial logistic regression on the words of the column ``text``.
+
+    Only the fitted numbers are kept: one intercept per class, and one weight per class and term.
+    """
 
     classes: list[str]
     vocabulary: Vocabulary
-    regression: LogisticRegressionModel
+    weights: list[list[float]]
+    intercepts: list[float]
 
     @classmethod
     def fit(cls, examples: DataFrame, label_col: str) -> "TextClassifier":
@@ -75,12 +79,27 @@ class TextClassifier:
             maxIter=MAX_ITERATIONS,
         )
         vectors = term_counts(prepared, vocabulary).select("raw_features", label.alias("label"))
-        return cls(classes, vocabulary, regression.fit(materialize(vectors)))
+        fitted = regression.fit(materialize(vectors))
+        # A lone class gets an infinite intercept.
+        intercepts = np.nan_to_num(fitted.interceptVector.toArray()).tolist()
+        return cls(classes, vocabulary, fitted.coefficientMatrix.toArray().tolist(), intercepts)
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array in the order of ``classes``."""
-        scored = self.regression.transform(term_counts(_with_features(rows), self.vocabulary))
-        return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+
+        def logit(weights: list[float], intercept: float) -> Column:
+            weight = constant(weights, "array<double>")
+            return F.aggregate("term_ids", F.lit(intercept), lambda total, at: total + weight[at])
+
+        counted = term_counts(_with_features(rows), self.vocabulary)
+        odds = F.transform("logits", lambda value: F.exp(value - F.array_max("logits")))
+        return (
+            counted.withColumn("term_ids", F.unwrap_udt("raw_features")["indices"])
+            .withColumn("logits", F.array(*map(logit, self.weights, self.intercepts)))
+            .withColumn("odds", odds)
+            .withColumn("probabilities", F.transform("odds", lambda one: one / array_sum("odds")))
+            .select(*rows.columns, "probabilities")
+        )
 
 
 @dataclass(frozen=True)

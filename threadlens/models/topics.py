@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import constant
+from threadlens.functions.columns import array_sum, constant
 from threadlens.models.vocabulary import Vocabulary, build_vocabulary, tf_idf, with_terms
 from threadlens.operators.annotations import prepare_text
 from threadlens.operators.terms import StopWords
@@ -80,8 +80,7 @@ class TopicModel:
 
         A document without vocabulary terms has a mixture of zeros and no top topic.
         """
-        counts = F.unwrap_udt("raw_features")["values"]
-        n_terms = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count).cast("int")
+        n_terms = array_sum(F.unwrap_udt("raw_features")["values"]).cast("int")
         # Terms that every document holds weigh 0, which leaves all topics equally likely.
         weightless = (F.col("n_terms") > 0) & (F.array_max("_inferred") == 0)
         mixture = F.when(weightless, F.lit([1 / self.k] * self.k)).otherwise(F.col("_inferred"))
@@ -122,6 +121,8 @@ def discover_topics(
     settings: TopicSettings = DEFAULT_SETTINGS,
 ) -> TopicModel:
     """Build a vocabulary and fit a model, on ``filtered_words`` if given, else on the text."""
+    if "filtered_words" in documents.columns and stop_words is None:
+        stop_words = []
     prepared = with_terms(documents, text_col)
     vocabulary = build_vocabulary(prepared, stop_words)
     return fit_topics(tf_idf(prepared, vocabulary), vocabulary, settings)

@@ -9,7 +9,7 @@ import uuid
 from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from threadlens.errors import NoSharedFolderError
 from threadlens.sources.filesystem import Location
@@ -50,7 +50,9 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
 def materialize_with_totals(
     rows: DataFrame, scratch: str | None = None, **totals: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also returning aggregates that are taken while the rows are written."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed, scratch), observation.get
+    """``materialize``, also returning the named aggregates over the written rows."""
+    # An Observation would save this scan, but in Spark 4.1 it leaves the session unable to apply
+    # two-class MLlib models.
+    stored = materialize(rows, scratch)
+    named = [total.alias(name) for name, total in totals.items()]
+    return stored, stored.agg(*named).first().asDict()
