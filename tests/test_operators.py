@@ -2,13 +2,13 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, frame, moment, rows, session_settings
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import lookup, salted_lookup
 from threadlens.operators.quantiles import exact_quantiles, histogram
 from threadlens.operators.ranking import top_per_group
 from threadlens.operators.sequences import trailing_counts, with_previous
@@ -112,3 +112,16 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark, how):
     grouped = spark.range(30_000).groupBy(F.col("id").alias("key")).count()
     with session_settings(spark, TINY_SKEW_LIMITS):
         assert "skew=true" in executed_plan(lookup(facts, grouped, ["key"], how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_lookup_deals_out_identical_rows(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(0, 30_000, numPartitions=32).select(key.alias("key"))
+    grouped = spark.range(0, 30_000, 2).groupBy(F.col("id").alias("key")).count()
+    no_help = {**TINY_SKEW_LIMITS, "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, no_help):
+        joined = salted_lookup(facts, grouped, ["key"], how)
+        assert rows(joined) == rows(facts.join(grouped, "key", how))
+        loads = Counter(rows(joined.select(F.spark_partition_id())))
+    assert max(loads.values()) < 5_000

@@ -74,7 +74,9 @@ def test_top_rows_need_no_full_sort(plan_of, name):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_groups_are_cut_before_every_shuffle_of_a_quota(plan_of):
-    plan = plan_of("cap_comments").toString()
-    assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)) == 3
-    assert plan.count("Exchange") == 3
+@pytest.mark.parametrize(("partitions", "shuffles"), [("8", 2), ("50000", 3)])
+def test_groups_are_cut_before_every_shuffle_of_a_quota(spark, plan_of, partitions, shuffles):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        plan = plan_of("cap_comments").toString()
+    assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)) == shuffles
+    assert plan.count("Exchange") == shuffles

@@ -10,7 +10,7 @@ from threadlens.functions.dates import instant
 from threadlens.functions.text import split_words
 from threadlens.graph.components import connected_components
 from threadlens.operators.annotations import with_calendar, with_clean_text
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import first_per_key
 from threadlens.operators.records import current_comments, has_author
 from threadlens.operators.sequences import trailing_counts
@@ -53,7 +53,7 @@ def _campaigns(posts: DataFrame, key: str, rule: CampaignRule, *more: Column) ->
     enough = F.col("count") >= max(rule.min_authors, rule.min_videos)
     repeated = posts.groupBy("digest").count().where(enough).select("digest")
     return (
-        lookup(posts, repeated, ["digest"], "left_semi")
+        salted_lookup(posts, repeated, ["digest"], "left_semi")
         .groupBy(key)
         .agg(
             F.count("*").alias("n_comments"),
@@ -83,7 +83,7 @@ def stance_trend_without_campaigns(
     posts = materialize(current.select("digest", "author", "video_id", *cell))
     campaigns = _campaigns(posts, "digest", rule).select("digest", F.lit(True).alias("pasted"))
     return (
-        lookup(posts, campaigns, ["digest"], "left")
+        salted_lookup(posts, campaigns, ["digest"], "left")
         .groupBy(*cell)
         .agg(F.count("*").alias("n_comments"), F.count_if(F.isnull("pasted")).alias("n_organic"))
     )
@@ -106,10 +106,10 @@ def coordinated_author_groups(
         .agg(F.min("author").alias("first"), F.max("author").alias("last"))
         .where(F.col("first") != F.col("last"))
     )
-    links = lookup(posts, shared, occasion).select("author", "first").toDF("source", "target")
-    members = connected_components(links)
+    links = salted_lookup(posts, shared, occasion).select("author", "first")
+    members = connected_components(links.toDF("source", "target"))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, ["component"]).select(
+    return salted_lookup(members, sizes, ["component"]).select(
         F.col("node").alias("author"), F.col("component").alias("group_id"), "group_size"
     )
 
@@ -126,7 +126,7 @@ def rapid_posting_authors(
         "author", F.col("n_recent").alias("max_burst"), F.col("time").alias("burst_end")
     )
     return (
-        lookup(posts, peaks, ["author"])
+        salted_lookup(posts, peaks, ["author"])
         .groupBy("author", "max_burst", "burst_end")
         .agg(F.count("*").alias("n_comments"), F.count_distinct("video_id").alias("n_videos"))
     )

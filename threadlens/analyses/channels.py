@@ -8,7 +8,7 @@ from threadlens.functions.dates import instant
 from threadlens.graph.communities import find_communities
 from threadlens.graph.pagerank import pagerank
 from threadlens.operators.annotations import with_calendar
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import top_overall, top_per_group
 from threadlens.operators.records import current_comments, current_videos, has_author
 from threadlens.operators.sequences import with_previous
@@ -90,7 +90,7 @@ def video_channels(videos: DataFrame) -> DataFrame:
 def _signed_comments(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """The current comments that have an author, each with its video's channel."""
     signed = current_comments(comments).where(has_author())
-    return lookup(signed, video_channels(videos), ["video_id"])
+    return salted_lookup(signed, video_channels(videos), ["video_id"], keys_like=comments)
 
 
 def channel_audience_overlap(videos: DataFrame, comments: DataFrame, n: int = 50) -> DataFrame:

@@ -14,7 +14,7 @@ from threadlens.functions.dates import (
     seconds_between,
     utc_year,
 )
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.quantiles import exact_quantiles, histogram
 from threadlens.operators.ranking import share_within
 from threadlens.operators.records import current_comments, current_videos
@@ -148,10 +148,11 @@ def comment_delay_profile(videos: DataFrame, comments: DataFrame) -> DataFrame:
     delay = seconds_between("video_time", "time")
     classes = [F.when(delay < end, name) for name, end in DELAY_CLASSES.items()]
     return (
-        lookup(
+        salted_lookup(
             written.select("video_id", "time").dropna(),
             published.select("video_id", "video_time").dropna(),
             ["video_id"],
+            keys_like=comments,
         )
         .groupBy(
             utc_year("video_time").alias("video_year"),

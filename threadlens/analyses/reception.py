@@ -13,7 +13,7 @@ from threadlens.analyses.stance import STANCE_LABELS, stance_counts, stance_sums
 from threadlens.functions.columns import non_empty
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote, label_column
 from threadlens.operators.annotations import with_calendar, with_stance
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import share_within
 from threadlens.operators.records import current_comments, current_videos
 
@@ -49,7 +49,7 @@ def channel_audience_stance(
         .agg(*stance_counts(labels))
     )
     return (
-        lookup(per_author, video_channels(videos), ["video_id"], "left")
+        salted_lookup(per_author, video_channels(videos), ["video_id"], "left", keys_like=annotated)
         .groupBy("channel_id", "year")
         .agg(*stance_sums(labels), F.count_distinct("author").alias("n_authors"))
     )

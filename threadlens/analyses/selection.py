@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.columns import ColumnOrName
 from threadlens.functions.dates import instant, utc_year
 from threadlens.functions.text import holds
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import top_overall, top_per_group
 from threadlens.operators.records import current_comments, current_videos
 from threadlens.sources import schemas
@@ -93,4 +93,4 @@ def enrich_hits(hits: DataFrame, videos: DataFrame) -> DataFrame:
 
 def comments_for_videos(comments: DataFrame, hits: DataFrame) -> DataFrame:
     """The comment rows of the videos among the hits, however often a video was found."""
-    return lookup(comments, hits.select("video_id").distinct(), ["video_id"], "left_semi")
+    return salted_lookup(comments, hits.select("video_id").distinct(), ["video_id"], "left_semi")

@@ -9,7 +9,7 @@ from threadlens.functions.columns import occurrences, or_zero
 from threadlens.functions.stance import CONFLICT_STANCE, NEUTRAL, KeywordVote, label_column
 from threadlens.functions.text import holds
 from threadlens.operators.annotations import with_clean_text, with_month_start, with_stance
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import lookup, salted_lookup
 from threadlens.operators.quantiles import exact_quantiles, histogram
 from threadlens.operators.ranking import share_within, top_per_group
 from threadlens.operators.records import current_comments, has_author
@@ -120,7 +120,7 @@ def stance_confusion(
     """Current comments per hand label and voted label; where both agree, recall and precision."""
     judged = hand_labels.select("comment_id", "hand_stance").dropna()
     return (
-        with_stance(current_comments(comments.join(judged, "comment_id")), vote)
+        with_stance(current_comments(salted_lookup(comments, judged, ["comment_id"])), vote)
         .groupBy("hand_stance", F.col("stance").alias("rule_stance"))
         .agg(F.count("*").alias("n_comments"))
         .withColumn("share_of_hand", share_within("n_comments", "hand_stance"))

@@ -7,7 +7,7 @@ adds edges, shortens long chains geometrically, and here builds no list of a nod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import lookup, salted_lookup
 from threadlens.sources.workspace import materialize, materialize_with_totals, scratch_folder
 
 
@@ -28,7 +28,7 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to the least of its neighbourhood."""
     least = nodes.select(F.col("node").alias("low"), "least")
-    return lookup(edges, least, ["low"]).select("high", F.col("least").alias("low"))
+    return salted_lookup(edges, least, ["low"]).select("high", F.col("least").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.concurrency import run_together
 from threadlens.functions.columns import non_empty, or_zero
-from threadlens.operators.joins import lookup, stack
+from threadlens.operators.joins import salted_lookup, stack
 from threadlens.operators.ranking import first_per_key, top_per_group
 from threadlens.operators.records import last_landed
 from threadlens.sources import pages, schemas
@@ -49,7 +49,8 @@ def select_corpus(run: RawPages, quotas: Quotas = DEFAULT_QUOTAS) -> Corpus:
 
     details = last_landed(pages.flatten_video_pages(run.videos), "video_id")
     videos = details.join(selected, "video_id", "left_semi")
-    threads = pages.flatten_comment_pages(lookup(run.comments, selected, ["video_id"], "left_semi"))
+    wanted_pages = salted_lookup(run.comments, selected, ["video_id"], "left_semi")
+    threads = pages.flatten_comment_pages(wanted_pages)
     comments = _first_distinct(threads, ["video_id"], "comment_id", quotas.comments_per_video)
     return Corpus(videos.select(*schemas.VIDEO.names), comments.select(*schemas.COMMENT.names))
 

@@ -9,7 +9,7 @@ from threadlens.functions.dates import SECONDS_PER_DAY, duration_seconds
 from threadlens.functions.text import any_script_tokens
 from threadlens.models.vocabulary import build_vocabulary, term_counts
 from threadlens.operators.annotations import with_calendar
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.records import current_videos
 from threadlens.sources.workspace import materialize_with_totals
 
@@ -65,7 +65,7 @@ def expected_video_views(videos: DataFrame, first_scored_year: int = 2025) -> Da
 
     effects = _channel_effects(described.where(is_earlier), totals["mean"])
     traits = build_vocabulary(described.where(is_earlier), stop_words=[], size=N_TRAITS, min_df=1)
-    known = lookup(described, effects, ["channel_id"], "left").fillna(0.0, "effect")
+    known = salted_lookup(described, effects, ["channel_id"], "left").fillna(0.0, "effect")
     vectors = term_counts(known, traits)
     regression = LinearRegression(
         featuresCol="raw_features",

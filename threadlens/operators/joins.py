@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.skew import hot_keys, salt
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one key may be very common, to a ``table`` with few rows per key.
+    """Join ``rows`` to a ``table`` with few rows per key. Null keys match each other.
 
-    Null keys match each other. Spark broadcasts the table if it measures it as small. Otherwise
-    adaptive execution splits a common key's partition over many tasks, but only if both sides come
-    straight from a shuffle, and a table that was just grouped by the key would be joined in place.
-    Matching on the key's hash as well gives it the shuffle that makes the split possible.
+    Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits an
+    oversized partition over many tasks, but only if both sides come straight from a shuffle, and a
+    table that was just grouped by the key would be joined in place. Matching on the key's hash as
+    well gives it the shuffle that makes the split possible.
     """
     renamed = {key: f"_table_{key}" for key in keys}
     condition = [
@@ -23,6 +25,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` where a key may hold a large part of all rows.
+
+    Adaptive execution goes by compressed bytes and so overlooks masses of near-identical rows.
+    Here the hot keys are counted first, in ``keys_like`` if that is cheaper to read than ``rows``.
+    Their rows are dealt out over several tasks, and only their rows of the table are repeated.
+    """
+    hot = hot_keys(rows if keys_like is None else keys_like, keys)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    parts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    parts = F.coalesce(F.try_element_at(parts_of, F.xxhash64(*keys)), F.lit(1))
+    dealt = rows.withColumn("_salt", salt(parts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return lookup(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def append_batches(*batches: DataFrame) -> DataFrame:
     """All rows of the batches, repeats too, with columns matched by name."""
     return reduce(DataFrame.unionByName, batches)

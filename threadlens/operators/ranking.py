@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import ColumnOrName
+from threadlens.operators.skew import salt, shuffle_width
 
-# Spark cuts each group to n rows per task before it shuffles. Up to this n that is reduction
-# enough; beyond it, a huge group's survivors from all tasks could still swamp one task.
-MAX_UNSALTED_ROWS = 50
+MAX_ROWS_PER_TASK = 1_000_000
 SALTS = 256
 
 
@@ -35,13 +34,17 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
-    ``tiebreak`` must be unique within a group. It settles ties, in ascending order, and for a
-    large ``n`` it splits each group into parts that are cut separately before the final ranking.
+    ``tiebreak`` must be unique within a group, and settles ties in ascending order.
+
+    Up to a certain ``n``, Spark cuts each group to ``n`` rows per task before it shuffles. Beyond
+    that, or if the survivors of all tasks together are still too many for one, a salted pass first
+    leaves at most ``SALTS`` times ``n`` rows of a group.
     """
-    full_order = [*order, tiebreak]
-    if n > MAX_UNSALTED_ROWS:
-        salt = F.pmod(F.xxhash64(tiebreak), F.lit(SALTS))
-        rows = _ranked(rows, [*keys, salt], full_order, n, rank).drop(rank)
+    spark, full_order = rows.sparkSession, [*order, tiebreak]
+    cut_early = n <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if not cut_early or n * shuffle_width(spark) > MAX_ROWS_PER_TASK:
+        salted = rows.withColumn("_salt", salt(SALTS))
+        rows = _ranked(salted, [*keys, "_salt"], full_order, n, rank).drop("_salt", rank)
     return _ranked(rows, keys, full_order, n, rank)
 
 

@@ -10,6 +10,7 @@ from threadlens.functions.columns import or_zero
 from threadlens.functions.dates import instant
 from threadlens.jobs.merging import CurrentTotals
 from threadlens.operators.records import current_videos
+from threadlens.operators.skew import salt
 from threadlens.sources.versioned import VersionedTable
 from threadlens.sources.workspace import materialize_with_totals
 from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
@@ -52,10 +53,9 @@ def _with_channel(comments: DataFrame, videos: DataFrame) -> DataFrame:
     channels, totals = materialize_with_totals(video_channels(videos), bytes=or_zero(size))
     if totals["bytes"] <= MAX_BROADCAST_BYTES:
         return comments.join(F.broadcast(channels), "video_id")
-    salt = F.pmod(F.hash("comment_id"), F.lit(JOIN_SALTS))
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
     salted = channels.withColumn("salt", every_salt).hint("merge")
-    return comments.withColumn("salt", salt).join(salted, ["video_id", "salt"])
+    return comments.withColumn("salt", salt(JOIN_SALTS)).join(salted, ["video_id", "salt"])
 
 
 def follow_channel_activity(
