@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import non_empty
+from threadlens.functions.columns import digest, non_empty
 from threadlens.functions.dates import instant
 from threadlens.functions.text import split_words
 from threadlens.graph.components import connected_components
@@ -30,15 +30,12 @@ DEFAULT_RULE = CampaignRule()
 
 
 def _with_message(cleaned: DataFrame, min_words: int) -> DataFrame:
-    """Add ``message``, the words joined by single spaces, and its SHA-256 ``digest``.
-
-    Both are null for shorter texts. Shuffles compare the digest and so leave the text behind.
-    """
+    """Add ``message``, the words joined by single spaces, and its ``digest``; null if short."""
     message = F.when(F.size("_words") >= min_words, F.array_join("_words", " "))
     return (
         cleaned.withColumn("_words", split_words("clean_text"))
         .withColumn("message", message)
-        .withColumn("digest", F.unhex(F.sha2("message", 256)))
+        .withColumn("digest", digest("message"))
         .drop("_words")
     )
 

@@ -8,7 +8,7 @@ from threadlens.functions.dates import instant
 from threadlens.graph.communities import find_communities
 from threadlens.graph.pagerank import pagerank
 from threadlens.operators.annotations import with_calendar
-from threadlens.operators.joins import salted_lookup
+from threadlens.operators.joins import lookup, salted_lookup
 from threadlens.operators.ranking import top_overall, top_per_group
 from threadlens.operators.records import current_comments, current_videos, has_author
 from threadlens.operators.sequences import with_previous
@@ -168,3 +168,19 @@ def channel_communities(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """Groups of channels within which commenters move more than between them."""
     communities = find_communities(channel_moves(videos, comments))
     return communities.withColumnsRenamed({"node": "channel_id", "community": "community_id"})
+
+
+def channel_title_conflicts(videos: DataFrame) -> DataFrame:
+    """Where a ranking by title misleads: titles that channels share, and renamed channels.
+
+    One row per such pair of title and channel id, with the video rows and views behind it.
+    """
+    pairs = materialize(
+        videos.dropna(subset=["channel_title", "channel_id"])
+        .groupBy("channel_title", "channel_id")
+        .agg(F.count("*").alias("video_count"), F.sum("view_count").alias("total_views"))
+    )
+    per_title = pairs.groupBy("channel_title").agg(F.count("*").alias("channels_with_title"))
+    per_channel = pairs.groupBy("channel_id").agg(F.count("*").alias("titles_of_channel"))
+    counted = lookup(lookup(pairs, per_title, ["channel_title"]), per_channel, ["channel_id"])
+    return counted.where("channels_with_title > 1 OR titles_of_channel > 1")

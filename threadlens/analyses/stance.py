@@ -1,18 +1,19 @@
-"""How stances are distributed, how they move over time, and how far the keyword vote holds up."""
+"""How stances are distributed, how they move over time, and which keywords drive them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import occurrences, or_zero
+from threadlens.functions.columns import digest, occurrences, or_zero
 from threadlens.functions.stance import CONFLICT_STANCE, NEUTRAL, KeywordVote, label_column
 from threadlens.functions.text import holds
-from threadlens.operators.annotations import with_clean_text, with_month_start, with_stance
-from threadlens.operators.joins import lookup, salted_lookup
+from threadlens.operators.annotations import with_clean_text, with_month_start
+from threadlens.operators.joins import lookup
 from threadlens.operators.quantiles import exact_quantiles, histogram
 from threadlens.operators.ranking import share_within, top_per_group
 from threadlens.operators.records import current_comments, has_author
+from threadlens.operators.sequences import with_previous
 
 ABSENT = "Absent"
 STANCE_LABELS = tuple(CONFLICT_STANCE.labels)
@@ -114,20 +115,6 @@ def stance_keyword_audit(comments: DataFrame, vote: KeywordVote = CONFLICT_STANC
     return listed.join(F.broadcast(counts), "position", "left").drop("position").fillna(0)
 
 
-def stance_confusion(
-    comments: DataFrame, hand_labels: DataFrame, vote: KeywordVote = CONFLICT_STANCE
-) -> DataFrame:
-    """Current comments per hand label and voted label; where both agree, recall and precision."""
-    judged = hand_labels.select("comment_id", "hand_stance").dropna()
-    return (
-        with_stance(current_comments(salted_lookup(comments, judged, ["comment_id"])), vote)
-        .groupBy("hand_stance", F.col("stance").alias("rule_stance"))
-        .agg(F.count("*").alias("n_comments"))
-        .withColumn("share_of_hand", share_within("n_comments", "hand_stance"))
-        .withColumn("share_of_rule", share_within("n_comments", "rule_stance"))
-    )
-
-
 def author_stance_changes(annotated: DataFrame, vote: KeywordVote = CONFLICT_STANCE) -> DataFrame:
     """Authors per year, stance in the year before ("Absent" without comments) and stance now.
 
@@ -191,3 +178,21 @@ def top_comments_per_stance(annotated: DataFrame, n: int = 3) -> DataFrame:
     with_text = annotated.select(*fetch, "text").join(F.broadcast(winners), fetch)
     columns = [*groups, "like_rank", "comment_id", "video_id", "like_count", "text"]
     return with_text.select(*columns).distinct()
+
+
+def comment_edits(annotated: DataFrame) -> DataFrame:
+    """Each fetch that found a comment's text changed, with its stance before and after."""
+    state = ["fetched_at", "digest", "stance"]
+    fetches = annotated.withColumn("digest", digest("text")).select("comment_id", *state).distinct()
+    edited = F.col("previous").isNotNull() & ~F.col("digest").eqNullSafe(F.col("previous.digest"))
+    return (
+        with_previous(fetches, "comment_id", ["fetched_at"], state)
+        .where(edited)
+        .select(
+            "comment_id",
+            "fetched_at",
+            F.col("previous.fetched_at").alias("previous_fetched_at"),
+            F.col("previous.stance").alias("previous_stance"),
+            "stance",
+        )
+    )

@@ -22,6 +22,11 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def digest(text: ColumnOrName) -> Column:
+    """The text's SHA-256, which can stand in for it in a shuffle or in stream state."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def array_sum(array: ColumnOrName) -> Column:
     return F.aggregate(array, F.lit(0.0), lambda total, value: total + value)
 

@@ -130,3 +130,18 @@ def plan_comment_fetches(
     states = materialize(comment_fetch_states(search_pages, comment_pages, quota))
     write_table(states.where(F.col("state").isin(*UNFINISHED_STATES)), work_list_path)
     return states
+
+
+def collection_health(run: RawPages) -> DataFrame:
+    """Per kind of page and ``outcome``, the pages and items concerned.
+
+    An outcome is "accepted", "empty_page" or a reason for rejection. A page with both good and bad
+    items counts under each of their outcomes.
+    """
+    outcome = F.coalesce("reason", F.when(pages.is_record(), "accepted").otherwise("empty_page"))
+    kinds = [parsed.withColumn("source", F.lit(layout.source)) for parsed, layout in run.parsed()]
+    return (
+        stack(*kinds)
+        .groupBy("source", outcome.alias("outcome"))
+        .agg(F.count_distinct("page_id").alias("n_pages"), F.count("item_pos").alias("n_items"))
+    )

@@ -19,8 +19,7 @@ from threadlens.functions.columns import array_sum, bind, constant
 from threadlens.functions.lexicon import DEFAULT_LEXICON
 from threadlens.functions.text import any_script_tokens
 from threadlens.models.vocabulary import Vocabulary, build_vocabulary, term_counts
-from threadlens.operators.joins import salted_lookup
-from threadlens.operators.records import current_comments
+from threadlens.operators.records import current_comments, judged_comments
 from threadlens.sources.workspace import materialize
 
 TONE_VALUES = {"negative": -1.0, "neutral": 0.0, "positive": 1.0}
@@ -117,7 +116,7 @@ def _in_fold(name: str) -> Column:
 
 
 def _judged(comments: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
-    judged = current_comments(salted_lookup(comments, labels, ["comment_id"]))
+    judged = judged_comments(comments, labels)
     return materialize(judged.select("comment_id", "text", "fold", label_col))
 
 

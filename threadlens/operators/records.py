@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import first_per_key
 
 
@@ -26,6 +27,11 @@ def current_comments(comments: DataFrame) -> DataFrame:
     return first_per_key(comments, ["comment_id"], [F.desc("fetched_at")])
 
 
+def judged_comments(comments: DataFrame, labels: DataFrame) -> DataFrame:
+    """The current comments that have a row in ``labels``, with that row's columns."""
+    return current_comments(salted_lookup(comments, labels, ["comment_id"]))
+
+
 def last_landed(items: DataFrame, key: str) -> DataFrame:
     """Each record's latest item among flattened pages; of equally late ones, the last landed."""
     order = [F.desc("fetched_at"), F.desc("page_id"), F.desc("item_pos")]

@@ -37,3 +37,8 @@ def channel_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of channels within which commenters move more than between them."""
     tables = Tables(spark, data_dir)
     return channels.channel_communities(tables.read("videos"), tables.read("video_comments"))
+
+
+def channel_title_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The namesakes that the ranking by title merges, and the renamed channels that it splits."""
+    return channels.channel_title_conflicts(Tables(spark, data_dir).read("videos"))

@@ -75,3 +75,8 @@ def refresh_monthly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     counts.apply(current_comments(stored))
     counts.apply(last_landed(landed, "comment_id"))
     return counts.read()
+
+
+def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a run's pages and items were accepted, empty, or lost to each kind of fault."""
+    return collection.collection_health(Tables(spark, data_dir).raw_pages())

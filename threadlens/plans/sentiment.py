@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.analyses import reception, trends
+from threadlens.analyses import accuracy, reception, trends
 from threadlens.functions.sentiment import Scorer, external_score, word_balance_scorer
 from threadlens.functions.text import clean_text
 from threadlens.operators.annotations import annotate_comments, with_calendar, with_sentiment
@@ -44,3 +44,9 @@ def video_reception(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     annotated = annotate_comments(tables.spread("video_comments"), tables.read("sentiment_lexicon"))
     return reception.video_reception(tables.read("videos"), annotated)
+
+
+def sentiment_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrix of the lexicon's polarity against the hand-labelled tone."""
+    names = "video_comments", "comment_labels", "sentiment_lexicon"
+    return accuracy.tone_confusion(*map(Tables(spark, data_dir).read, names))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.analyses import reception, stance
+from threadlens.analyses import accuracy, reception, stance
 from threadlens.functions.stance import CONFLICT_STANCE
 from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.sources.tables import Tables
@@ -76,7 +76,7 @@ def stance_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stance_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of the keyword vote against the hand labels."""
     tables = Tables(spark, data_dir)
-    return stance.stance_confusion(tables.read("video_comments"), tables.read("comment_labels"))
+    return accuracy.stance_confusion(tables.read("video_comments"), tables.read("comment_labels"))
 
 
 def author_stance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +92,8 @@ def volume_polarization_correlation(spark: SparkSession, data_dir: str) -> DataF
 def top_comments_per_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most liked comments of each month and stance."""
     return stance.top_comments_per_stance(_labelled(spark, data_dir))
+
+
+def comment_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that were edited between two fetches, and whether that changed their stance."""
+    return stance.comment_edits(_labelled(spark, data_dir))

@@ -12,6 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.joins import append_batches
+
 HTTP_OK = 200
 HTTP_FORBIDDEN = 403
 
@@ -127,6 +129,11 @@ class RawPages:
     videos: DataFrame
     comments: DataFrame
 
+    def parsed(self) -> list[tuple[DataFrame, PageLayout]]:
+        """The result of ``parse_pages`` for each kind of page, with its layout."""
+        kinds = (self.search, SEARCH_PAGE), (self.videos, VIDEO_PAGE), (self.comments, COMMENT_PAGE)
+        return [(parse_pages(pages, layout), layout) for pages, layout in kinds]
+
 
 def _parse_body(item_schema: str) -> Column:
     """The body inside an outer object, whose last field is reached only if the body ends cleanly.
@@ -234,12 +241,6 @@ def rejects(parsed: DataFrame, layout: PageLayout) -> DataFrame:
     )
 
 
-def all_rejects(pages: RawPages) -> DataFrame:
+def all_rejects(run: RawPages) -> DataFrame:
     """Everything that ingestion rejects of a run, as (source, page_id, item_pos, reason)."""
-    kinds = [
-        (pages.search, SEARCH_PAGE),
-        (pages.videos, VIDEO_PAGE),
-        (pages.comments, COMMENT_PAGE),
-    ]
-    found = [rejects(parse_pages(rows, layout), layout) for rows, layout in kinds]
-    return reduce(DataFrame.unionByName, found)
+    return append_batches(*(rejects(parsed, layout) for parsed, layout in run.parsed()))

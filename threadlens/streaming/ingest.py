@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.columns import digest
 from threadlens.sources import pages, schemas
 from threadlens.sources.versioned import VersionedTable
 from threadlens.streaming.repeats import first_arrivals
@@ -33,9 +34,8 @@ def ingest_comments(comment_pages: DataFrame, folder: str, trigger: Trigger = No
         .where(is_reject | pages.is_record())
         .select(*schemas.COMMENT.names, *place, "reason")
     )
-    # The state remembers a record by its SHA-256 digest rather than by its whole text.
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    unseen = first_arrivals(items.withColumn("digest", digest), ["digest"])
+    identified = items.withColumn("digest", digest(F.to_json(F.struct("*"))))
+    unseen = first_arrivals(identified, ["digest"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
