@@ -106,7 +106,7 @@ def coordinated_author_groups(
     links = salted_lookup(posts, shared, occasion).select("author", "first")
     members = connected_components(links.toDF("source", "target"))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return salted_lookup(members, sizes, ["component"]).select(
+    return salted_lookup(members, sizes, ["component"], "left").select(
         F.col("node").alias("author"), F.col("component").alias("group_id"), "group_size"
     )
 

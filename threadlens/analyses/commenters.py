@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.dates import month_label
 from threadlens.operators.annotations import with_calendar
 from threadlens.operators.records import has_author
+from threadlens.operators.skew import for_sketching
 
 # A HyperLogLog sketch with 2^14 registers takes at most 16 KB and errs by about 0.8%.
 SKETCH_BITS = 14
@@ -14,7 +15,7 @@ SKETCH_BITS = 14
 def monthly_commenter_sketches(comments: DataFrame) -> DataFrame:
     """Per month, the rows with an author (``n_rows``) and a sketch of those ``authors``."""
     return (
-        with_calendar(comments)
+        with_calendar(for_sketching(comments))
         .where(F.col("year").isNotNull() & has_author())
         .groupBy("year", "month")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("author", SKETCH_BITS).alias("authors"))

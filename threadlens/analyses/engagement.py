@@ -19,6 +19,7 @@ from threadlens.operators.quantiles import exact_quantiles, histogram
 from threadlens.operators.ranking import share_within
 from threadlens.operators.records import current_comments, current_videos
 from threadlens.operators.sequences import with_previous
+from threadlens.operators.skew import for_sketching
 
 COUNTERS = ("view_count", "like_count", "comment_count")
 QUARTILES = (25, 50, 75)
@@ -68,7 +69,7 @@ def engagement_summary(videos: DataFrame, exact: bool = False) -> DataFrame:
         figures = videos.agg(*basics).withColumn("quartiles", _exact_quartiles(videos))
     else:
         sketched = F.array(*map(_sketched_quartiles, COUNTERS))
-        figures = videos.agg(*basics, sketched.alias("quartiles"))
+        figures = for_sketching(videos).agg(*basics, sketched.alias("quartiles"))
 
     def figure(counter: str) -> Column:
         quartile = F.get(F.col("quartiles")[COUNTERS.index(counter)], "at")
@@ -92,7 +93,8 @@ def approximate_quartiles(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
         for metric in metrics
     ]
     return (
-        rows.agg(F.array(*sketches).alias("metrics"))
+        for_sketching(rows)
+        .agg(F.array(*sketches).alias("metrics"))
         .select(F.inline("metrics"))
         .select("*", F.posexplode(F.lit(list(QUARTILES))).alias("position", "percent"))
         .select("metric", "percent", "n_values", F.get("quartiles", "position").alias("value"))

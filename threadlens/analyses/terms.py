@@ -14,6 +14,7 @@ from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import top_per_group
 from threadlens.operators.records import current_comments, current_videos
+from threadlens.operators.skew import salt
 from threadlens.operators.terms import StopWords, one_row_per_term, without_stop_words
 from threadlens.sources.workspace import materialize, materialize_with_totals
 
@@ -107,7 +108,8 @@ def video_key_terms(comments: DataFrame, stop_words: StopWords = None, n: int =
     n_videos = current.agg(F.count_distinct("video_id")).scalar()
     idf = F.ln((n_videos + 1) / (F.count("*") + 1))
     rarity = counts.groupBy("term").agg(idf.alias("idf"))
-    weighted = lookup(counts, rarity, ["term"]).withColumn("tf_idf", F.expr("term_count * idf"))
+    tf_idf = F.col("term_count") * F.col("idf")
+    weighted = lookup(counts, rarity, ["term"], "left").withColumn("tf_idf", tf_idf)
     by_weight = [F.round("tf_idf", 6).desc()]
     top = top_per_group(weighted, ["video_id"], by_weight, "term", n, "term_rank")
     return top.select("video_id", "term_rank", "term", "term_count", "tf_idf")
@@ -118,17 +120,22 @@ def frequent_terms(
 ) -> DataFrame:
     """The terms estimated at ``min_share`` or more of a year's term occurrences.
 
-    Each task keeps one sketch of fixed size per year, so no term is ever shuffled.
+    Each task keeps one sketch of fixed size per year, so no term is ever shuffled. The sketches
+    are merged in two steps, because a year's are too many for one task.
     """
     candidates = min(int(2 / min_share), TRACKED_TERMS)
-    sketch = F.expr(f"approx_top_k(term, {candidates}, {TRACKED_TERMS})")
+    sketch = F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {candidates})")
     return (
         with_calendar(comments)
         .dropna(subset="year")
-        .select("year", F.explode(clean_words("text")).alias("term"))
+        .withColumn("salt", salt())
+        .select("year", "salt", F.explode(clean_words("text")).alias("term"))
         .transform(without_stop_words, stop_words)
+        .groupBy("year", "salt")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_terms"))
         .groupBy("year")
-        .agg(sketch.alias("frequent"), F.count("*").alias("year_terms"))
+        .agg(frequent.alias("frequent"), F.sum("n_terms").alias("year_terms"))
         .select("year", F.inline("frequent").alias("term", "estimated_count"), "year_terms")
         .where(F.col("estimated_count") >= min_share * F.col("year_terms"))
     )

@@ -28,14 +28,14 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to the least of its neighbourhood."""
     least = nodes.select(F.col("node").alias("low"), "least")
-    return salted_lookup(edges, least, ["low"]).select("high", F.col("least").alias("low"))
+    return salted_lookup(edges, least, ["low"], "left").select("high", "least").toDF("high", "low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, least, ["high"]).select(attached, "least").toDF("high", "low")
+    return lookup(edges, least, ["high"], "left").select(attached, "least").toDF("high", "low")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

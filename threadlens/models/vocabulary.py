@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.errors import EmptyVocabularyError
-from threadlens.functions.columns import constant
+from threadlens.functions.columns import constant, non_empty
 from threadlens.functions.text import clean_words
 from threadlens.operators.terms import StopWords, term_frequencies, without_stop_words
 
@@ -79,14 +79,24 @@ def build_vocabulary(
     allow_empty: bool = False,
 ) -> Vocabulary:
     """The ``size`` commonest ``terms`` of at least ``min_df`` documents; ties by alphabet."""
-    counts = without_stop_words(term_frequencies(documents, "terms"), stop_words)
-    ranked = counts.where(F.col("doc_count") >= min_df).orderBy(F.desc("term_count"), "term")
-    chosen = ranked.limit(size).toArrow().to_pydict()
-    if not chosen["term"] and not allow_empty:
+    # The empty string is no term. Added to every document, it counts them in the same pass.
+    counts = term_frequencies(documents, F.array_append("terms", ""))
+    is_term = F.col("term") != ""
+    ranked = (
+        without_stop_words(counts.withColumn("word", non_empty("term")), stop_words, "word")
+        .where(~is_term | (F.col("doc_count") >= min_df))
+        .orderBy(is_term, F.desc("term_count"), "term")
+        .limit(size + 1)
+        .toArrow()
+        .to_pydict()
+    )
+    chosen = [ranked[column][1:] for column in ("term", "term_count", "doc_count")]
+    vocabulary = Vocabulary(*chosen, n_documents=sum(ranked["doc_count"][:1]))
+    if not vocabulary.terms and not allow_empty:
         raise EmptyVocabularyError(
             f"The vocabulary is empty: no term but stop words occurs in {min_df} or more documents"
         )
-    return Vocabulary(chosen["term"], chosen["term_count"], chosen["doc_count"], documents.count())
+    return vocabulary
 
 
 def term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -9,7 +9,6 @@ from threadlens.functions.columns import ColumnOrName
 from threadlens.operators.skew import salt, shuffle_width
 
 MAX_ROWS_PER_TASK = 1_000_000
-SALTS = 256
 
 
 def _ranked(
@@ -38,12 +37,12 @@ def top_per_group(
 
     Up to a certain ``n``, Spark cuts each group to ``n`` rows per task before it shuffles. Beyond
     that, or if the survivors of all tasks together are still too many for one, a salted pass first
-    leaves at most ``SALTS`` times ``n`` rows of a group.
+    leaves at most ``n`` rows of a group for each salt.
     """
     spark, full_order = rows.sparkSession, [*order, tiebreak]
     cut_early = n <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if not cut_early or n * shuffle_width(spark) > MAX_ROWS_PER_TASK:
-        salted = rows.withColumn("_salt", salt(SALTS))
+        salted = rows.withColumn("_salt", salt())
         rows = _ranked(salted, [*keys, "_salt"], full_order, n, rank).drop("_salt", rank)
     return _ranked(rows, keys, full_order, n, rank)
 

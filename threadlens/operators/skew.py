@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and dealing their rows out."""
+"""Keeping any one task from receiving too much: hot keys, salts and the number of sketches."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 100
+MAX_SKETCHES = 4_096
+SALTS = 256
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -15,7 +17,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt(parts: Column | int) -> Column:
+def salt(parts: Column | int = SALTS) -> Column:
     """A number below ``parts`` that depends on the partition a row is in.
 
     Unlike a hash it also separates identical rows, and unlike a random number it comes out the
@@ -24,13 +26,18 @@ def salt(parts: Column | int) -> Column:
     return F.spark_partition_id() % parts
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """A scan of narrow columns in few enough tasks that one task can merge all their sketches."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that fill more than a partition, with the partitions each one needs.
 
     This takes one pass over the key columns with a sketch of fixed size.
     """
     commonest = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS})")
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    hashes = for_sketching(rows).select(F.xxhash64(*keys).alias("key_hash"))
     counts, total = hashes.agg(commonest, F.count("*")).first()
     width = shuffle_width(rows.sparkSession)
     return {key: math.ceil(width * n / total) for key, n in counts if width * n > total}

@@ -25,12 +25,12 @@ def without_stop_words(rows: DataFrame, stop_words: StopWords, *columns: str) ->
 
 
 def one_row_per_term(documents: DataFrame, terms: Column, *keep: str) -> DataFrame:
-    """Each non-empty ``term`` with its ``position`` in the document's array ``terms``."""
+    """Each ``term`` with its ``position`` in the document's array ``terms``."""
     # A plain posexplode makes Spark add a test for emptiness that tokenizes each text again.
     return (
         documents.select(*keep, terms.alias("terms"))
         .select("*", F.posexplode_outer("terms").alias("position", "term"))
-        .where(F.col("term") != "")
+        .where(F.col("term").isNotNull())
     )
 
 

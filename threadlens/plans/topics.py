@@ -62,7 +62,8 @@ def video_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's leading topic among five learned from titles and descriptions."""
     tables = Tables(spark, data_dir)
     text = F.concat_ws(" ", "title", "description").alias("text")
-    documents = materialize(current_videos(tables.read("videos")).select("video_id", text))
+    videos = current_videos(tables.read("videos"))
+    documents = materialize(videos.select("video_id", text), spread=True)
     model = topics.discover_topics(documents, "text", tables.read("stop_words"))
     topic_terms = model.leading_terms_of(F.col("top_topic")).alias("topic_terms")
     mixtures = model.with_mixtures(documents)

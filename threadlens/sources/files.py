@@ -42,6 +42,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = PA
     return _reader(spark, fmt).schema(schema).load(path).select(*schema.names)
 
 
+def read_spread(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet for work that is heavy per row, such as cleaning text.
+
+    A row group is read by one task. A table with too few of them to occupy half the cores is
+    therefore dealt out to all cores first; a larger table is never shuffled.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    rows, files = read_table(spark, path, schema), Location(spark, path)
+    if 2 * files.count_files(enough=cores) * files.row_groups_per_file() >= cores:
+        return rows
+    # Dealing by position in the file spares the sort that precedes a plain repartition.
+    return rows.repartition(cores, rows.metadataColumn("_metadata")["row_index"])
+
+
 def drop_if_absent(rows: DataFrame, field: str, path: str, fmt: str) -> DataFrame:
     """Drop a declared column of ``read_table`` if no record at ``path`` has that field.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.errors import MissingInputError
 from threadlens.sources import schemas
+from threadlens.sources.files import read_spread
 from threadlens.sources.filesystem import Location
 from threadlens.sources.pages import RawPages
 
@@ -27,15 +28,8 @@ class Tables:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.location(name).path)
 
     def spread(self, name: str) -> DataFrame:
-        """Read a table for work that is heavy per row, such as cleaning text.
-
-        A Parquet row group is read by one task. A table with too few of them to occupy half the
-        cores is therefore dealt out to all cores first; a larger table is never shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        files = self.location(name)
-        readers = files.count_files(enough=cores) * files.row_groups_per_file()
-        return self.read(name).repartition(cores) if 2 * readers < cores else self.read(name)
+        """``read`` for work that is heavy per row: even a small table then occupies all cores."""
+        return read_spread(self.spark, self.location(name).path, schemas.TABLES[name])
 
     def raw_pages(self) -> RawPages:
         return RawPages(

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from threadlens.errors import NoSharedFolderError
+from threadlens.sources.files import read_spread, read_table
 from threadlens.sources.filesystem import Location
 
 
@@ -40,11 +41,11 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Location(spark, _application_folder(spark)).temporary_folder()
 
 
-def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, scratch: str | None = None, spread: bool = False) -> DataFrame:
     """Compute the rows once and return them as a table that is cheap to read many times."""
     path = new_folder(rows.sparkSession, "step", scratch)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (read_spread if spread else read_table)(rows.sparkSession, path, rows.schema)
 
 
 def materialize_with_totals(
