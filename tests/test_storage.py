@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import comment, frame, moment, rows, table, video, write_tables
-from threadlens.errors import MissingInputError, NoSharedFolderError
+from threadlens.errors import MissingInputError, NoSharedFolderError, OccupiedOutputError
 from threadlens.jobs import datasets
 from threadlens.sources import files, schemas
 from threadlens.sources.filesystem import Location
@@ -29,6 +29,13 @@ def test_writing_replaces_earlier_output_and_changes_no_value(spark, tmp_path, f
     assert rows(files.write_table(videos, str(tmp_path), fmt)) == rows(videos)
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("precious")
+    with pytest.raises(OccupiedOutputError, match="thesis.txt"):
+        files.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_array_files_each_hold_one_indented_array(spark, tmp_path):
     files.write_table(table(spark, "videos", VIDEOS), str(tmp_path), files.JSON_ARRAYS)
     contents = [path.read_text("utf-8") for path in tmp_path.glob("part-*")]

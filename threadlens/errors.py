@@ -9,6 +9,10 @@ class MissingInputError(ThreadlensError):
     """A table, file or declared column that a job needs is absent or only partly written."""
 
 
+class OccupiedOutputError(ThreadlensError):
+    """An output folder holds files that are not the output of an earlier run."""
+
+
 class NoSharedFolderError(ThreadlensError):
     """The session runs on a cluster but names no folder that all executors can reach."""
 

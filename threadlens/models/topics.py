@@ -15,7 +15,7 @@ from threadlens.models.vocabulary import Vocabulary, build_vocabulary, tf_idf, w
 from threadlens.operators.annotations import prepare_text
 from threadlens.operators.terms import StopWords
 from threadlens.sources import schemas
-from threadlens.sources.files import read_table, write_table
+from threadlens.sources.files import read_table
 
 LEADING_TERMS = 5
 
@@ -143,9 +143,9 @@ def topic_terms(model: TopicModel, n: int = LEADING_TERMS) -> DataFrame:
 
 
 def save_topic_model(model: TopicModel, stop_words: DataFrame, path: str) -> None:
-    """Store everything that scoring needs: vocabulary, term weights, topics and stop words."""
-    model.stages.write().overwrite().save(f"{path}/stages")
-    write_table(stop_words.select("word"), f"{path}/stop_words")
+    """Store all that scoring needs in a new folder: vocabulary, weights, topics and stop words."""
+    model.stages.save(f"{path}/stages")
+    stop_words.select("word").write.parquet(f"{path}/stop_words")
 
 
 def load_topic_model(path: str) -> TopicModel:

@@ -1,5 +1,6 @@
 """Datasets as Parquet, JSON Lines or the collector's files of one indented JSON array each."""
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadlens.errors import MissingInputError
+from threadlens.errors import MissingInputError, OccupiedOutputError
 from threadlens.sources.filesystem import Location
 
 PARQUET = "parquet"
@@ -16,6 +17,8 @@ JSON_ARRAYS = "json-array"
 FORMATS = (PARQUET, JSON_LINES, JSON_ARRAYS)
 
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_WRITTEN_BY_SPARK = re.compile(r"_|\.?part-|\.spark-|\._|\w+=")
+_INSPECTED_ENTRIES = 1_000
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -80,15 +83,23 @@ def _as_json_arrays(rows: DataFrame) -> DataFrame:
     return records.toDF("record").mapInArrow(enclose, "value string")
 
 
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    names = Location(spark, path).names(enough=_INSPECTED_ENTRIES)
+    foreign = [name for name in names if not _WRITTEN_BY_SPARK.match(name)]
+    if foreign:
+        raise OccupiedOutputError(f"Won't replace {path}: {foreign[0]} is not earlier output")
+
+
 def write_table(
     rows: DataFrame, path: str, fmt: str = PARQUET, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write the rows to a folder in place of its earlier content, and return them as stored.
+    """Write the rows to a folder in place of earlier output, and return them as stored.
 
     With ``partition_by`` the rows are rebalanced first, so that a small partition gets few files
     and a large one many writers.
     """
     _check_format(fmt)
+    _check_replaceable(rows.sparkSession, path)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     if fmt == JSON_ARRAYS:

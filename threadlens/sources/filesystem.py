@@ -28,11 +28,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+    def names(self, enough: int | None = None) -> list[str]:
+        """The names in this folder, or ``enough`` of them; none if it doesn't exist."""
+        listed = self._files.listStatus(self._path) if self.exists() else []
+        return [status.getPath().getName() for status in islice(listed, enough)]
 
     def write_text(self, text: str) -> None:
         with closing(self._files.create(self._path, True)) as stream:

@@ -4,12 +4,14 @@ Each step writes only its changed rows, to a folder of its own, and counts from
 marker file exists. A job that stops midway thus leaves the table as it was, and a step costs what
 it changes, not what the table holds. One job at a time may write to a table.
 
-    <path>/changes-000007/          rows added, replaced or removed by step 7
-    <path>/snapshot-000007/         all rows after step 7; spares readers the earlier steps
-    <path>/_commits/changes-000007  marker
+    <path>/000007-changes-<id>/           rows added, replaced or removed by step 7
+    <path>/000007-snapshot-<id>/          all rows after step 7; spares readers the earlier steps
+    <path>/_commits/000007-changes-<id>   marker
 """
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,15 @@ _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
 
-def _folder(kind: str, version: int) -> str:
-    return f"{kind}-{version:06d}"
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    folder: str
+
+    @classmethod
+    def parse(cls, folder: str) -> "_Commit":
+        version, kind, _ = folder.split("-")
+        return cls(int(version), kind, folder)
 
 
 class VersionedTable:
@@ -45,27 +54,21 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
-        self._commits = Location(spark, f"{path}/_commits")
+        self._markers = Location(spark, f"{path}/_commits")
 
-    def _newest(self) -> dict[str, int]:
-        """The highest committed version of each kind of folder, -1 for none."""
-        newest = {_CHANGES: -1, _SNAPSHOT: -1}
-        for name in self._commits.names():
-            kind, _, version = name.partition("-")
-            if kind in newest:
-                newest[kind] = max(newest[kind], int(version))
-        return newest
+    def _commits(self, kind: str) -> list[_Commit]:
+        commits = map(_Commit.parse, self._markers.names())
+        return sorted(commit for commit in commits if commit.kind == kind)
 
     def next_version(self) -> int:
         """The number of committed steps, which is also the number of the next one."""
-        return self._newest()[_CHANGES] + 1
+        return len(self._commits(_CHANGES))
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now, oldest first. Readers need no others."""
-        newest = self._newest()
-        start = [_folder(_SNAPSHOT, newest[_SNAPSHOT])] if newest[_SNAPSHOT] >= 0 else []
-        later = range(newest[_SNAPSHOT] + 1, newest[_CHANGES] + 1)
-        return start + [_folder(_CHANGES, version) for version in later]
+        snapshot = self._commits(_SNAPSHOT)[-1:]
+        first_needed = snapshot[0].version + 1 if snapshot else 0
+        return [commit.folder for commit in snapshot + self._commits(_CHANGES)[first_needed:]]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         bookkeeping = [StructField(REMOVED, BooleanType()), StructField(_VERSION, LongType())]
@@ -80,8 +83,9 @@ class VersionedTable:
             removed.alias(REMOVED),
             F.lit(version).cast("bigint").alias(_VERSION),
         )
-        stored.write.mode("overwrite").parquet(f"{self.path}/{_folder(kind, version)}")
-        (self._commits / _folder(kind, version)).write_text("")
+        folder = f"{version:06d}-{kind}-{uuid.uuid4().hex}"
+        stored.write.parquet(f"{self.path}/{folder}")
+        (self._markers / folder).write_text("")
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
@@ -98,7 +102,7 @@ class VersionedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one step added or replaced."""
-        return self._present(self._scan([_folder(_CHANGES, version)]))
+        return self._present(self._scan([self._commits(_CHANGES)[version].folder]))
 
     def read(self) -> DataFrame:
         """All current rows. The oldest folder isn't shuffled while later changes are small."""

@@ -56,15 +56,20 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch's new and changed rows to ``handle_batch``, saving progress in ``folder``.
 
-    State that grows with the data is kept in RocksDB rather than on the executors' heaps.
+    Unless the session says otherwise, state is split into one partition per core, and state that
+    grows with the data is kept in RocksDB rather than on the executors' heaps.
     """
+    spark = stream.sparkSession
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if growing_state:
+        settings |= _STATE_ON_DISK
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{folder}/_progress")
         .trigger(**(trigger or {"availableNow": True}))
     )
-    with _defaults(stream.sparkSession, _STATE_ON_DISK if growing_state else {}):
+    with _defaults(spark, settings):
         return writer.start()
 
 
