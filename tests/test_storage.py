@@ -128,12 +128,13 @@ def step(spark, *changes):
 @pytest.mark.parametrize("snapshot_every", [2, 20])
 def test_versioned_table_follows_its_steps(spark, tmp_path, snapshot_every):
     stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
-    assert rows(stored.read()) == []
+    reader = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert rows(reader.read()) == []
     stored.commit(step(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
     stored.commit(step(spark, ("a", 2), ("b", None), (None, 2)))
     stored.commit(step(spark))
     stored.commit(step(spark, ("a", None), ("b", 4), ("d", 4)))
-    assert rows(stored.read()) == [(None, 2), ("b", 4), ("c", 1), ("d", 4)]
+    assert rows(reader.read()) == [(None, 2), ("b", 4), ("c", 1), ("d", 4)]
     wanted = frame(spark, "key string", [("a",), ("b",), (None,)])
     assert rows(stored.read_matching(wanted)) == [(None, 2), ("b", 4)]
     assert len(stored.live_folders()) <= snapshot_every

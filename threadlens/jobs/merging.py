@@ -71,7 +71,9 @@ class CurrentTotals:
         counted = records.withColumn("n_records", F.lit(1))
         entries = counted.select(self._key, "fetched_at", *figures)
         with scratch_folder(records.sparkSession) as scratch:
-            entries = materialize(entries, scratch)
+            # The entries are read twice, unless the ledger is still empty.
+            if self.ledger.next_version() > 0:
+                entries = materialize(entries, scratch)
             known = self.ledger.read_matching(entries.select(self._key))
             self.ledger.commit(newer_records(known, entries, self._key, figures))
         for version in range(self.totals.next_version(), self.ledger.next_version()):

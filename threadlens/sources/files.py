@@ -17,7 +17,7 @@ JSON_ARRAYS = "json-array"
 FORMATS = (PARQUET, JSON_LINES, JSON_ARRAYS)
 
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_WRITTEN_BY_SPARK = re.compile(r"_|\.?part-|\.spark-|\._|\w+=")
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|\w+=")
 _INSPECTED_ENTRIES = 1_000
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 

@@ -33,6 +33,12 @@ class Location:
         listed = self._files.listStatus(self._path) if self.exists() else []
         return [status.getPath().getName() for status in islice(listed, enough)]
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        matches = self._java("org.apache.hadoop.fs.GlobFilter")(pattern)
+        listed = self._files.listStatus(self._path, matches) if self.exists() else []
+        return [status.getPath().getName() for status in listed]
+
     def write_text(self, text: str) -> None:
         with closing(self._files.create(self._path, True)) as stream:
             stream.write(text.encode())

@@ -55,10 +55,15 @@ class VersionedTable:
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
         self._markers = Location(spark, f"{path}/_commits")
+        self._known = set(map(_Commit.parse, self._markers.names()))
 
     def _commits(self, kind: str) -> list[_Commit]:
-        commits = map(_Commit.parse, self._markers.names())
-        return sorted(commit for commit in commits if commit.kind == kind)
+        """The commits of a kind, oldest first. Only those since the last look are fetched."""
+        version = max((commit.version for commit in self._known), default=0)
+        while found := self._markers.names_like(f"{version:06d}-*"):
+            self._known.update(map(_Commit.parse, found))
+            version += 1
+        return sorted(commit for commit in self._known if commit.kind == kind)
 
     def next_version(self) -> int:
         """The number of committed steps, which is also the number of the next one."""
