@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -12,17 +13,17 @@ from tests.support import (
     moment,
     page,
     rows,
+    run_sql,
     search_item,
     table,
     video,
     video_item,
+    write_file,
 )
 from threadlens.cli import main
 from threadlens.errors import MissingInputError
-from threadlens.jobs import collection, report
-from threadlens.jobs.merging import CurrentRecords, CurrentTotals, MonthlyStanceCounts
-from threadlens.operators.annotations import with_calendar, with_stance
-from threadlens.plans.catalog import named_queries
+from threadlens.jobs import collection, merging, report
+from threadlens.plans.catalog import named_queries, sql_statements
 from threadlens.sources import corpus
 from threadlens.sources.corpus import CorpusFolder
 from threadlens.sources.filesystem import Location
@@ -131,29 +132,30 @@ def test_absent_fields_skip_analyses_but_null_fields_do_not(spark, tmp_path):
 
 STORED = [comment(name, "Gaza", fetched_at=moment(days=1)) for name in ("edited", "tied", "stale")]
 LANDED = [
-    comment("edited", None, fetched_at=moment(days=2), published_at=None),
-    comment("tied", "IDF", fetched_at=moment(days=1)),
-    comment("stale", "IDF"),
-    comment("late", "IDF", published_at="2015-03-01T00:00:00Z"),
+    page(1, [comment_item("edited", "", publishedAt="unknown")], fetched_at=moment(days=2)),
+    page(2, [comment_item("tied", "IDF")], fetched_at=moment(days=1)),
+    page(3, [comment_item("stale", "IDF"), comment_item("late", "IDF", publishedAt="2015-03-01")]),
 ]
 
 
-def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
-    def merge():
-        records = CurrentRecords.of_comments(spark, str(tmp_path))
-        records.start_with(table(spark, "video_comments", STORED))
-        return records, lambda: rows(records.merge(table(spark, "video_comments", LANDED)))
+def merged(spark, job, folder, landed):
+    stored = table(spark, "video_comments", STORED)
+    return job(str(folder), table(spark, "comment_pages", landed), stored)
+
 
-    records, finish = merge()
+def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
+    upsert = partial(merged, spark, merging.upsert_comments, tmp_path)
+    before = rows(upsert([]))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Location, "write_text", stop)
-        finish()
-    assert column(records.table.read(), "outcome") == ["kept"] * 3
-
-    records, finish = merge()
-    assert finish() == finish()
-    assert rows(records.table.read(), "comment_id", "text", "outcome") == [
-        ("edited", None, "updated"),
+        upsert(LANDED)
+    assert rows(upsert([])) == before
+    assert [row[-1] for row in before] == ["kept"] * 3
+
+    once, twice = upsert(LANDED), upsert(LANDED)
+    assert rows(once) == rows(twice)
+    assert rows(twice, "comment_id", "text", "outcome") == [
+        ("edited", "", "updated"),
         ("late", "IDF", "inserted"),
         ("stale", "Gaza", "kept"),
         ("tied", "Gaza", "kept"),
@@ -161,19 +163,27 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
 
 
 def test_stance_counts_catch_up_after_a_stop(spark, tmp_path, monkeypatch):
-    counts = MonthlyStanceCounts(spark, str(tmp_path))
-
-    def apply(records):
-        counts.apply(with_calendar(with_stance(table(spark, "video_comments", records))))
-        return rows(counts.read())
-
-    before = apply(STORED)
+    refresh = partial(merged, spark, merging.refresh_monthly_stance, tmp_path)
+    assert rows(refresh([])) == [(2024, 1, "Pro-Palestine", 3)]
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(CurrentTotals, "_carry_over", stop)
-        apply(LANDED)
-    assert rows(counts.read()) == before == [(2024, 1, "Pro-Palestine", 3)]
+        patch.setattr(merging.CurrentTotals, "_carry_over", stop)
+        refresh(LANDED)
     after = [(None, None, "Neutral", 1), (2015, 3, "Pro-Israel", 1), (2024, 1, "Pro-Palestine", 2)]
-    assert apply(LANDED) == apply(LANDED) == after
+    assert rows(refresh(LANDED)) == rows(refresh(LANDED)) == after
+
+
+def test_command_line_merges_a_run(spark, odd_dir, tmp_path):
+    assert main(["merge", f"--pages={odd_dir}", f"--start={odd_dir}", f"--output={tmp_path}"]) == 0
+    stored = merging.upsert_videos(f"{tmp_path}/videos", table(spark, "video_pages", []))
+    assert rows(stored) == rows(run_sql(odd_dir, sql_statements()["upsert_videos"]))
+
+
+def test_command_line_follows_a_landing_folder(spark, tmp_path, capsys):
+    write_file(tmp_path / "landing" / "first.parquet", "video_comments", STORED)
+    folders = [f"--landing={tmp_path}/landing", f"--output={tmp_path}/result"]
+    assert main(["follow", "activity", *folders]) == 1
+    assert main(["follow", "stance", *folders]) == 0
+    assert "|2024|    1|Pro-Palestine|    3|" in capsys.readouterr().out
 
 
 def test_command_line_analyses_the_collectors_array_files(spark, tmp_path, capsys):

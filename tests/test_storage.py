@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import comment, frame, moment, rows, table, video, write_tables
+from tests.support import comment, frame, moment, rows, table, video, write_file, write_tables
 from threadlens.errors import MissingInputError, NoSharedFolderError, OccupiedOutputError
 from threadlens.jobs import datasets
 from threadlens.sources import files, schemas
@@ -95,6 +95,12 @@ def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
     assert "Repartition" not in many.spread("videos")._jdf.queryExecution().toString()
 
 
+def test_bookkeeping_files_are_not_data_files(spark, tmp_path):
+    write_file(tmp_path / "_table" / "year=2024" / "part.parquet", "videos", VIDEOS)
+    write_file(tmp_path / "_table" / "_spark_metadata" / "0", "videos", VIDEOS)
+    assert Location(spark, f"{tmp_path}/_table").count_files(enough=5) == 1
+
+
 def fake_session(master: str, configured: str | None):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": configured}, sparkContext=context)

@@ -1,4 +1,4 @@
-"""The command line: collect a corpus, write the report, or run a named query."""
+"""The command line: collect, report, merge a run, follow a stream, or run a named query."""
 
 import argparse
 import logging
@@ -8,14 +8,26 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from threadlens.errors import ThreadlensError
+from threadlens.errors import MissingInputError, ThreadlensError
 from threadlens.functions.lexicon import DEFAULT_LEXICON
-from threadlens.jobs import collection, report
+from threadlens.jobs import collection, merging, report
 from threadlens.operators.annotations import LexiconSource
 from threadlens.plans.catalog import named_queries
 from threadlens.sources import files, schemas
 from threadlens.sources.corpus import read_corpus
 from threadlens.sources.tables import Tables
+from threadlens.streaming import channels, ingest, sessions, trends
+from threadlens.streaming.sources import watch_folder
+
+# Each stream's job, and the table whose kind of rows it takes.
+_STREAMS = {
+    "comments": (ingest.ingest_comments, "comment_pages"),
+    "stance": (trends.follow_monthly_stance, "video_comments"),
+    "sentiment": (trends.follow_daily_sentiment, "video_comments"),
+    "channels": (channels.follow_channel_totals, "videos"),
+    "activity": (channels.follow_channel_activity, "video_comments"),
+    "sessions": (sessions.follow_discussion_sessions, "video_comments"),
+}
 
 
 def _session() -> SparkSession:
@@ -56,6 +68,33 @@ def _analyze(options: argparse.Namespace) -> None:
     report.write_report(corpus, options.output, _lexicon(options))
 
 
+def _merge(options: argparse.Namespace) -> None:
+    landed = Tables(_session(), options.pages)
+    merges = [
+        ("videos", merging.upsert_videos, "video_pages", "videos"),
+        ("comments", merging.upsert_comments, "comment_pages", "video_comments"),
+        ("monthly_stance", merging.refresh_monthly_stance, "comment_pages", "video_comments"),
+    ]
+    for name, merge, pages, table in merges:
+        stored = Tables(_session(), options.start).read(table) if options.start else None
+        merge(f"{options.output}/{name}", landed.read(pages), stored)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    job, table = _STREAMS[options.stream]
+    arguments = {"folder": options.output}
+    if options.every:
+        arguments["trigger"] = {"processingTime": options.every}
+    if options.stream == "sentiment":
+        arguments["lexicon"] = _lexicon(options)
+    if options.stream == "activity":
+        if not options.videos:
+            raise MissingInputError("The activity stream needs --videos")
+        arguments["videos"] = files.read_table(_session(), options.videos, schemas.FETCHED_VIDEO)
+    arriving = watch_folder(_session(), options.landing, schemas.TABLES[table])
+    job(arriving, **arguments).final_result().show(truncate=60)
+
+
 def _query(options: argparse.Namespace) -> None:
     result = named_queries()[options.name](_session(), options.data)
     if options.output:
@@ -77,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         collecting.add_argument(flag, type=int, default=quota.default, help="default %(default)s")
 
     reporting = argparse.ArgumentParser(add_help=False)
-    reporting.add_argument("--output", required=True, help="folder for the report's tables")
+    reporting.add_argument("--output", required=True, help="folder for the result tables")
     reporting.add_argument("--lexicon", help="Parquet table of (word, kind, weight)")
 
     parser = argparse.ArgumentParser(prog="threadlens", description=__doc__)
@@ -100,6 +139,17 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--comments", required=True, help="file or folder of comments")
     analyze.add_argument("--format", choices=files.FORMATS, default=files.JSON_ARRAYS)
 
+    merge = command("merge", _merge, "merge a run into the current records and stance counts")
+    merge.add_argument("--pages", required=True, help="folder with the run's page tables")
+    merge.add_argument("--output", required=True, help="folder of the tables to merge into")
+    merge.add_argument("--start", help="folder with stored tables to begin from, the first time")
+
+    follow = command("follow", _follow, "keep a result current as files land", reporting)
+    follow.add_argument("stream", choices=_STREAMS)
+    follow.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    follow.add_argument("--videos", help="Parquet table of videos, for the activity stream")
+
     query = command("query", _query, "run a named query")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the command list")
     query.add_argument("--data", required=True, help="folder with the stored tables")

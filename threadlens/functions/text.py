@@ -1,7 +1,7 @@
 """Cleaning and splitting of English text."""
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
@@ -56,6 +56,16 @@ def holds(text: ColumnOrName, keyword: str) -> Column:
     return as_column(text).cast("binary").contains(keyword.encode())
 
 
+def substrings(cleaned: ColumnOrName, lengths: Sequence[int]) -> Column:
+    """All substrings of these lengths in cleaned text, cut from its bytes to need no scanning."""
+    data = as_column(cleaned).cast("binary")
+
+    def starting_at(position: Column) -> Column:
+        return F.array(*(F.substring(data, position, length).cast("string") for length in lengths))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(data) + 1), starting_at))
+
+
 def default_stop_words() -> list[str]:
     """The English stop words that ship with Spark."""
     return StopWordsRemover.loadDefaultStopWords("english")

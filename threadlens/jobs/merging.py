@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
+from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.operators.joins import stack
-from threadlens.operators.records import newer_records
+from threadlens.operators.records import (
+    current_comments,
+    current_videos,
+    last_landed,
+    newer_records,
+)
 from threadlens.sources import schemas
+from threadlens.sources.pages import flatten_comment_pages, flatten_video_pages
 from threadlens.sources.versioned import REMOVED, VersionedTable
 from threadlens.sources.workspace import materialize, scratch_folder
 
@@ -24,14 +32,6 @@ class CurrentRecords:
         with_outcome = StructType([*schema, StructField("outcome", StringType())])
         self.table = VersionedTable(spark, path, with_outcome, [key])
 
-    @classmethod
-    def of_videos(cls, spark: SparkSession, path: str) -> "CurrentRecords":
-        return cls(spark, path, schemas.FETCHED_VIDEO, "video_id")
-
-    @classmethod
-    def of_comments(cls, spark: SparkSession, path: str) -> "CurrentRecords":
-        return cls(spark, path, schemas.FETCHED_COMMENT, "comment_id")
-
     def start_with(self, records: DataFrame) -> None:
         """Write the first rows, one per key, as "kept"; nothing happens if the table has begun."""
         if self.table.next_version() == 0:
@@ -96,16 +96,40 @@ class CurrentTotals:
         self.totals.commit(updated.withColumn(REMOVED, F.col("n_records") == 0))
 
 
-class MonthlyStanceCounts:
-    """Stored counts of current comments per month and stance, kept right without recounting."""
+def upsert_videos(path: str, video_pages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Merge a run's details into the current videos at ``path``, which start as ``stored``."""
+    videos = CurrentRecords(video_pages.sparkSession, path, schemas.FETCHED_VIDEO, "video_id")
+    if stored is not None:
+        videos.start_with(current_videos(stored))
+    return videos.merge(last_landed(flatten_video_pages(video_pages), "video_id"))
+
 
-    def __init__(self, spark: SparkSession, path: str):
-        cell = "year int, month int, stance string"
-        self._counts = CurrentTotals(spark, path, "comment_id", cell)
+def upsert_comments(
+    path: str, comment_pages: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """Merge a run's comments into the current comments at ``path``, which start as ``stored``."""
+    spark = comment_pages.sparkSession
+    comments = CurrentRecords(spark, path, schemas.FETCHED_COMMENT, "comment_id")
+    if stored is not None:
+        comments.start_with(current_comments(stored))
+    return comments.merge(last_landed(flatten_comment_pages(comment_pages), "comment_id"))
 
-    def apply(self, annotated: DataFrame) -> None:
-        """Count new comments, however old their month, and move edited ones; one row for each."""
-        self._counts.apply(annotated)
 
-    def read(self) -> DataFrame:
-        return self._counts.totals.read().withColumnRenamed("n_records", "n_comments")
+def refresh_monthly_stance(
+    path: str,
+    comment_pages: DataFrame,
+    stored: DataFrame | None = None,
+    vote: KeywordVote = CONFLICT_STANCE,
+) -> DataFrame:
+    """Apply a run to the monthly stance counts at ``path``, which start as those of ``stored``.
+
+    A new comment counts however old its month is, and an edited one moves between cells. Only the
+    cells concerned are written, and no earlier text is read again.
+    """
+    cell = "year int, month int, stance string"
+    counts = CurrentTotals(comment_pages.sparkSession, path, "comment_id", cell)
+    if stored is not None and counts.ledger.next_version() == 0:
+        counts.apply(current_comments(with_calendar(with_stance(stored, vote))))
+    landed = with_calendar(with_stance(flatten_comment_pages(comment_pages), vote))
+    counts.apply(last_landed(landed, "comment_id"))
+    return counts.totals.read().withColumnRenamed("n_records", "n_comments")

@@ -10,7 +10,13 @@ from threadlens.functions.dates import written_date
 from threadlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from threadlens.functions.sentiment import LexiconColumns, mean_polarity, polarity_hits
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
-from threadlens.functions.text import clean_text, remove_stop_words, split_words, tokenize
+from threadlens.functions.text import (
+    clean_text,
+    remove_stop_words,
+    split_words,
+    substrings,
+    tokenize,
+)
 from threadlens.operators.terms import StopWords
 from threadlens.operators.word_lists import (
     MAX_INLINE_KEYWORDS,
@@ -107,11 +113,9 @@ def _joined_theme_scores(cleaned: DataFrame, keywords: DataFrame) -> DataFrame:
     opening = F.substring("keyword", 1, KEYWORD_PROBE_LENGTH)
     lengths = keywords.agg(F.collect_set(F.length(opening))).first()[0]
     text = F.col("clean_text")
-    starts = F.sequence(F.lit(1), F.length(text) + 1)
-    probes = F.transform(starts, lambda at: F.array(*(F.substring(text, at, n) for n in lengths)))
     found = F.filter("entries", lambda entry: text.contains(entry["keyword"]))["theme"]
     return (
-        with_entries(cleaned, F.flatten(probes), keywords, opening)
+        with_entries(cleaned, substrings(text, lengths), keywords, opening)
         .withColumn("_found", found)
         .withColumn("themes", F.array_distinct("_found"))
         .withColumn("theme_scores", F.transform("themes", lambda name: occurrences("_found", name)))

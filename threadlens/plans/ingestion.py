@@ -2,10 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.jobs import collection, datasets
-from threadlens.jobs.merging import CurrentRecords, MonthlyStanceCounts
-from threadlens.operators.annotations import with_calendar, with_stance
-from threadlens.operators.records import current_comments, current_videos, last_landed
+from threadlens.jobs import collection, datasets, merging
 from threadlens.sources import pages
 from threadlens.sources.files import write_table
 from threadlens.sources.tables import Tables
@@ -55,26 +52,23 @@ def append_comment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's current record after a run's details are merged into the stored ones."""
-    videos = CurrentRecords.of_videos(spark, new_folder(spark, "current-videos"))
-    videos.start_with(current_videos(Tables(spark, data_dir).read("videos")))
-    return videos.merge(last_landed(flatten_video_pages(spark, data_dir), "video_id"))
+    tables = Tables(spark, data_dir)
+    landed, stored = tables.read("video_pages"), tables.read("videos")
+    return merging.upsert_videos(new_folder(spark, "current-videos"), landed, stored)
 
 
 def upsert_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's latest text and likes after a run is merged into the stored comments."""
-    comments = CurrentRecords.of_comments(spark, new_folder(spark, "current-comments"))
-    comments.start_with(current_comments(Tables(spark, data_dir).read("video_comments")))
-    return comments.merge(last_landed(flatten_comment_pages(spark, data_dir), "comment_id"))
+    tables = Tables(spark, data_dir)
+    landed, stored = tables.read("comment_pages"), tables.read("video_comments")
+    return merging.upsert_comments(new_folder(spark, "current-comments"), landed, stored)
 
 
 def refresh_monthly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly stance counts after a run's new, late and edited comments are applied."""
-    stored = with_calendar(with_stance(Tables(spark, data_dir).spread("video_comments")))
-    landed = with_calendar(with_stance(flatten_comment_pages(spark, data_dir)))
-    counts = MonthlyStanceCounts(spark, new_folder(spark, "monthly-stance"))
-    counts.apply(current_comments(stored))
-    counts.apply(last_landed(landed, "comment_id"))
-    return counts.read()
+    tables = Tables(spark, data_dir)
+    landed, stored = tables.spread("comment_pages"), tables.spread("video_comments")
+    return merging.refresh_monthly_stance(new_folder(spark, "monthly-stance"), landed, stored)
 
 
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no call for, on any file system that it can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -48,10 +49,12 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def _data_files(self) -> Iterator:
+        """The files that Spark would read: no name on the way to them starts with _ or a dot."""
+        root = self._files.makeQualified(self._path).toUri().getPath()
         files = self._files.listFiles(self._path, True)
         while files.hasNext():
             status = files.next()
-            if not status.getPath().getName().startswith(("_", ".")):
+            if not re.search("/[_.]", status.getPath().toUri().getPath().removeprefix(root)):
                 yield status
 
     def count_files(self, enough: int) -> int:
