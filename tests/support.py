@@ -75,6 +75,10 @@ def frame(spark: SparkSession, ddl: str, tuples: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow(schema, (dict(zip(schema.names, row)) for row in tuples)))
 
 
+def texts(spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
+    return frame(spark, "text string", zip(values))
+
+
 def write_file(path: Path, name: str, records: Iterable[dict]) -> None:
     """Write the records as one Parquet file with the schema of a stored table."""
     path.parent.mkdir(parents=True, exist_ok=True)

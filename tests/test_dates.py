@@ -2,7 +2,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from tests.support import frame, in_order, session_settings
+from tests.support import frame, in_order, session_settings, texts
 from threadlens.functions.dates import duration_seconds, instant, utc_year, written_date
 from threadlens.operators.annotations import with_calendar, with_month_start
 
@@ -34,13 +34,12 @@ DURATIONS = {
 )
 def test_parsing_never_fails(spark, parse, cases, ansi):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        texts = frame(spark, "text string", [(text,) for text in cases])
-        assert dict(in_order(texts.select("text", parse("text")))) == cases
+        assert dict(in_order(texts(spark, cases).select("text", parse("text")))) == cases
 
 
 def test_utc_year_ignores_the_session_time_zone(spark):
-    texts = frame(spark, "text string", [("2023-12-31T23:59:59Z",), ("1969-12-31T23:59:59.5Z",)])
-    assert in_order(texts.select(utc_year(instant("text")))) == [(2023,), (1969,)]
+    times = texts(spark, ["2023-12-31T23:59:59Z", "1969-12-31T23:59:59.5Z"])
+    assert in_order(times.select(utc_year(instant("text")))) == [(2023,), (1969,)]
 
 
 def test_calendar_fields(spark):

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_same_table, run_sql
+from threadlens.analyses import tags
 from threadlens.errors import EmptyVocabularyError
 from threadlens.plans.catalog import named_queries, sql_statements
 
@@ -29,6 +30,11 @@ def test_on_empty_tables(spark, empty_dir, name):
     check(spark, empty_dir, name)
 
 
+def test_tag_lists_cut_into_blocks_give_the_same_pairs(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(tags, "TAGS_PER_BLOCK", 2)
+    check(spark, odd_dir, "tag_pairs")
+
+
 def test_an_empty_vocabulary_stops_the_query(spark, empty_dir):
     with pytest.raises(EmptyVocabularyError, match="vocabulary is empty"):
         QUERIES["comment_vocabulary"](spark, empty_dir)

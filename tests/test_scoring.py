@@ -5,7 +5,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.odd_corpus import LEXICON
-from tests.support import assert_same_table, frame, in_order, rows, run_sql, sql_rows
+from tests.support import assert_same_table, in_order, rows, run_sql, sql_rows, texts
 from threadlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from threadlens.functions.sentiment import external_score, sentiment_score, word_balance_scorer
 from threadlens.functions.stance import KeywordVote, stance_label
@@ -46,10 +46,6 @@ POLARITIES = {
 }
 
 
-def texts(spark, values):
-    return frame(spark, "text string", [(value,) for value in values])
-
-
 def test_keyword_vote(spark):
     labelled = with_stance(texts(spark, [case[0] for case in STANCES]))
     assert in_order(labelled.select("text", "side_scores", "stance")) == STANCES

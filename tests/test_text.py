@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
 
-from tests.support import frame, in_order
+from tests.support import in_order, texts
 from threadlens.functions.text import (
     any_script_tokens,
     clean_text,
@@ -30,10 +30,6 @@ PIECES = st.sampled_from([*string.whitespace, "The", "news", "don't", "É", "7",
 TEXTS = st.lists(st.lists(PIECES, max_size=8).map("".join), min_size=30, max_size=60)
 
 
-def texts(spark, values):
-    return frame(spark, "text string", [(value,) for value in values])
-
-
 def test_prepared_text(spark):
     assert in_order(prepare_text(texts(spark, [case[0] for case in PREPARED]))) == PREPARED
 

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import IDF
 
-from tests.support import column, comment, frame, rows, sql_rows, table
+from tests.support import column, comment, frame, rows, sql_rows, table, texts
 from threadlens.errors import EmptyVocabularyError
-from threadlens.models import topic_reports, topics
+from threadlens.models import topics
+from threadlens.models.lineage import topic_lineage, trace_topics
 from threadlens.models.vocabulary import build_vocabulary, tf_idf
 from threadlens.plans import topics as queries
 
@@ -79,19 +80,19 @@ def test_given_filtered_words_are_used_as_they_are(spark):
 
 
 def test_terms_in_every_document_leave_all_topics_equally_likely(spark):
-    copies = frame(spark, "text string", zip(["same words"] * 3))
+    copies = texts(spark, ["same words"] * 3)
     fitted = topics.discover_topics(copies, settings=topics.TopicSettings(k=2, max_iter=1))
     assert rows(fitted.with_mixtures(copies), "mixture", "top_topic") == [([0.5, 0.5], 0)] * 3
 
 
 def test_no_shared_term_stops_the_fit(spark):
     with pytest.raises(EmptyVocabularyError):
-        topics.discover_topics(frame(spark, "text string", zip(["the one", "the other", None])))
+        topics.discover_topics(texts(spark, ["the one", "the other", None]))
 
 
 def test_a_saved_model_scores_like_the_fitted_one(spark, model, tmp_path):
     topics.save_topic_model(model, frame(spark, "word string", [("the",)]), str(tmp_path))
-    fresh = frame(spark, "text string", zip(["The wave, the  reef, a yacht", "tractor", None]))
+    fresh = texts(spark, ["The wave, the  reef, a yacht", "tractor", None])
     scored = topics.score_with_saved_model(fresh, str(tmp_path))
     assert rows(scored, "text", "mixture") == rows(model.with_mixtures(fresh), "text", "mixture")
     sea = next(at for at, terms in enumerate(model.leading_terms()) if terms[0] in SEA)
@@ -176,7 +177,7 @@ def test_videos_of_a_topic_share_its_terms(spark, odd_dir):
 def test_lineage_names_continuing_splitting_merging_and_fading():
     a, b, c, d, e = np.eye(5)
     years = {2020: [a + b, c, d], 2021: [a, b, c], 2023: [a + b, c, e]}
-    traced = topic_reports.trace_topics({year: np.array(of) for year, of in years.items()}, 0.6)
+    traced = trace_topics({year: np.array(of) for year, of in years.items()}, 0.6)
     assert [(row.get("origin"), row["parent_ids"], row.get("fate")) for row in traced] == [
         (None, [], "splits"),
         (None, [], "continues"),
@@ -197,7 +198,7 @@ def test_lineage_of_planted_topics(spark):
         for published_at, themes in years.items()
         for text in planted_texts(*themes)
     ]
-    lineage = topic_reports.topic_lineage(table(spark, "video_comments", written), None, TWO_TOPICS)
+    lineage = topic_lineage(table(spark, "video_comments", written), None, TWO_TOPICS)
     theme_of = {word: words[0] for words in (SEA, FARM, SKY) for word in words}
     found = rows(lineage, "year", "top_terms", "origin", "fate")
     assert {(year, theme_of[terms[0]], origin, fate) for year, terms, origin, fate in found} == {

@@ -36,11 +36,24 @@ def top_channels(videos: DataFrame, k: int = 10, key: str = "channel_title") ->
     return top.select("channel_rank", key, "total_views", "video_count")
 
 
+def _previous_ranks(totals: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each leader's rank in the year before: the channels that stood at or ahead of its place."""
+    place = F.struct((-F.col("total_views")).alias("fewer_views"), "channel_id").alias("place")
+    year_before = totals.select((F.col("year") + 1).alias("year"), "channel_id", place)
+    own_places = year_before.join(F.broadcast(leaders), ["year", "channel_id"], "left_semi")
+    to_beat = own_places.select("year", F.col("place").alias("leader"))
+    return (
+        year_before.join(F.broadcast(to_beat), "year")
+        .where(F.col("place") <= F.col("leader"))
+        .groupBy("year", F.col("leader.channel_id").alias("channel_id"))
+        .agg(F.count("*").cast("int").alias("previous_rank"))
+    )
+
+
 def yearly_channel_ranking(videos: DataFrame, n: int = 10) -> DataFrame:
     """Each publication year's ``n`` most viewed channels, with their share and last year's rank.
 
-    No year's channels are sorted as a whole: a leader's earlier rank is the number of channels
-    that then stood at or ahead of its place. Every broadcast holds at most ``n`` rows per year.
+    No year's channels are sorted as a whole, and every broadcast holds at most ``n`` rows per year.
     """
     totals = materialize(
         current_videos(with_calendar(videos))
@@ -51,25 +64,9 @@ def yearly_channel_ranking(videos: DataFrame, n: int = 10) -> DataFrame:
     by_views = [F.desc("total_views")]
     leaders = top_per_group(totals, ["year"], by_views, "channel_id", n, "channel_rank")
     year_views = totals.groupBy("year").agg(F.sum("total_views").alias("year_views"))
-
-    leader_keys = ["year", "channel_id"]
-    year_before = totals.select(
-        (F.col("year") + 1).alias("year"),
-        "channel_id",
-        F.struct((-F.col("total_views")).alias("fewer_views"), "channel_id").alias("place"),
-    )
-    leader_places = year_before.join(F.broadcast(leaders), leader_keys, "left_semi").select(
-        "year", F.col("place").alias("leader")
-    )
-    previous_ranks = (
-        year_before.join(F.broadcast(leader_places), "year")
-        .where(F.col("place") <= F.col("leader"))
-        .groupBy("year", F.col("leader.channel_id").alias("channel_id"))
-        .agg(F.count("*").cast("int").alias("previous_rank"))
-    )
     return (
         leaders.join(F.broadcast(year_views), "year")
-        .join(F.broadcast(previous_ranks), leader_keys, "left")
+        .join(F.broadcast(_previous_ranks(totals, leaders)), ["year", "channel_id"], "left")
         .select(
             "year",
             "channel_rank",
@@ -93,12 +90,28 @@ def _signed_comments(videos: DataFrame, comments: DataFrame) -> DataFrame:
     return salted_lookup(signed, video_channels(videos), ["video_id"], keys_like=comments)
 
 
-def channel_audience_overlap(videos: DataFrame, comments: DataFrame, n: int = 50) -> DataFrame:
-    """The commenters shared by each two of the ``n`` channels with most commenters.
+def _shared_authors(memberships: DataFrame, n_bits: int) -> DataFrame:
+    """From rows of (author, bit), the ``shared_authors`` of each ``bit_a`` and ``bit_b``.
 
-    An author's channels among these are folded into the bits of one number. Summing the bits per
-    channel gives its overlap with all others, so no author is expanded into pairs of channels.
+    An author's channels are folded into the bits of one number. Summing the bits per channel gives
+    its overlap with all others, so no author is expanded into pairs of channels.
     """
+    overlaps = F.array(*(F.expr(f"sum(bit_get(channels, {bit}) * count)") for bit in range(n_bits)))
+    return (
+        memberships.groupBy("author")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("channels"))
+        .groupBy("channels")
+        .count()
+        .withColumn("bit_a", F.explode(F.sequence(F.lit(0), F.lit(n_bits - 1))))
+        .where(F.bit_get("channels", "bit_a") == 1)
+        .groupBy("bit_a")
+        .agg(overlaps.alias("overlaps"))
+        .select("bit_a", F.posexplode("overlaps").alias("bit_b", "shared_authors"))
+    )
+
+
+def channel_audience_overlap(videos: DataFrame, comments: DataFrame, n: int = 50) -> DataFrame:
+    """The commenters shared by each two of the ``n`` channels with most commenters."""
     if not 1 <= n <= MAX_COMPARED_CHANNELS:
         raise ValueError(f"Between 1 and {MAX_COMPARED_CHANNELS} channels can be compared, not {n}")
     visits = _signed_comments(videos, comments).select("channel_id", "author")
@@ -110,22 +123,10 @@ def channel_audience_overlap(videos: DataFrame, comments: DataFrame, n: int = 50
     def side(suffix: str) -> DataFrame:
         return F.broadcast(largest.toDF(f"channel_{suffix}", f"audience_{suffix}", f"bit_{suffix}"))
 
-    overlaps = F.array(*(F.expr(f"sum(bit_get(channels, {bit}) * count)") for bit in range(n)))
-    shared = (
-        members.join(F.broadcast(largest), "channel_id")
-        .groupBy("author")
-        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("channels"))
-        .groupBy("channels")
-        .count()
-        .withColumn("bit_a", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-        .where(F.bit_get("channels", "bit_a") == 1)
-        .groupBy("bit_a")
-        .agg(overlaps.alias("overlaps"))
-        .select("bit_a", F.posexplode("overlaps").alias("bit_b", "shared_authors"))
-    )
     either = F.col("audience_a") + F.col("audience_b") - F.col("shared_authors")
     return (
-        shared.join(side("a"), "bit_a")
+        _shared_authors(members.join(F.broadcast(largest), "channel_id"), n)
+        .join(side("a"), "bit_a")
         .join(side("b"), "bit_b")
         .where("shared_authors > 0 AND channel_a < channel_b")
         .select("channel_a", "channel_b", "audience_a", "audience_b", "shared_authors")

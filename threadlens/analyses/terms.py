@@ -1,4 +1,4 @@
-"""The words, phrases and tags of the discussion.
+"""The words and phrases of the discussion.
 
 Terms are the words of the cleaned text without the stop words.
 """
@@ -13,10 +13,10 @@ from threadlens.functions.text import clean_words, split_words
 from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import top_per_group
-from threadlens.operators.records import current_comments, current_videos
+from threadlens.operators.records import current_comments
 from threadlens.operators.skew import salt
 from threadlens.operators.terms import StopWords, one_row_per_term, without_stop_words
-from threadlens.sources.workspace import materialize, materialize_with_totals
+from threadlens.sources.workspace import materialize
 
 # A frequent-items sketch that tracks this many terms errs by under 0.03% of what it has seen.
 TRACKED_TERMS = 10_000
@@ -139,36 +139,3 @@ def frequent_terms(
         .select("year", F.inline("frequent").alias("term", "estimated_count"), "year_terms")
         .where(F.col("estimated_count") >= min_share * F.col("year_terms"))
     )
-
-
-def tag_pairs(videos: DataFrame, min_videos: int = 3) -> DataFrame:
-    """Tags found together on at least ``min_videos`` current videos, with their lift over chance.
-
-    As in frequent-itemset mining, candidates are narrowed before any pair is formed: videos with
-    equal tags collapse into one weighted set, and tags too rare to be in a result leave the sets.
-    """
-    normalized = F.transform("tags", lambda tag: F.trim(F.lower(tag)))
-    tag_set = F.sort_array(F.array_distinct(F.filter(normalized, lambda tag: tag != "")))
-    sets, totals = materialize_with_totals(
-        current_videos(videos)
-        .groupBy(tag_set.alias("tags"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("set_id", F.monotonically_increasing_id()),
-        tagged=F.sum(F.when(F.size("tags") > 0, F.col("weight"))),
-    )
-    uses = sets.select("set_id", "weight", F.explode("tags").alias("tag"))
-    per_tag = uses.groupBy("tag").agg(F.sum("weight").alias("videos"))
-    common = per_tag.where(F.col("videos") >= min_videos)
-    later_tags = F.slice("tags", F.col("position") + 2, F.size("tags"))
-    expected = F.col("a.videos").cast("double") * F.col("b.videos") / F.lit(totals["tagged"])
-    return (
-        lookup(uses, common, ["tag"])
-        .groupBy("set_id", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("tag", "videos"))).alias("tags"))
-        .select("weight", "tags", F.posexplode("tags").alias("position", "a"))
-        .select("weight", "a", F.explode(later_tags).alias("b"))
-        .groupBy(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"))
-        .agg(F.sum("weight").alias("n_videos"), F.max(expected).alias("expected"))
-        .where(F.col("n_videos") >= min_videos)
-        .select("tag_a", "tag_b", "n_videos", F.expr("n_videos / expected").alias("lift"))
-    )

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import array_sum, constant
@@ -142,6 +142,29 @@ def topic_terms(model: TopicModel, n: int = LEADING_TERMS) -> DataFrame:
     )
 
 
+def topic_shares(mixtures: DataFrame, k: int, *keys: str) -> DataFrame:
+    """Per group and topic, the summed probability (``weight``) and its ``share`` of the group.
+
+    ``mixtures`` is the output of ``TopicModel.with_mixtures``. Documents without a vocabulary term
+    add nothing and don't count in ``n_documents``.
+    """
+    weights = F.array(*(F.sum(F.col("mixture")[topic_id]) for topic_id in range(k)))
+    return (
+        mixtures.groupBy(*keys)
+        .agg(F.count_if(F.col("n_terms") > 0).alias("n_documents"), weights.alias("weights"))
+        .where(F.col("n_documents") > 0)
+        .select("*", F.posexplode("weights").alias("topic_id", "weight"))
+        .select(*keys, "topic_id", "n_documents", "weight")
+        .withColumn("share", F.col("weight") / F.col("n_documents"))
+    )
+
+
+def topics_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    """One given row for each topic of some fitted models, as a DataFrame."""
+    listed = constant(rows, f"array<struct<{fields}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+
+
 def save_topic_model(model: TopicModel, stop_words: DataFrame, path: str) -> None:
     """Store all that scoring needs in a new folder: vocabulary, weights, topics and stop words."""
     model.stages.save(f"{path}/stages")

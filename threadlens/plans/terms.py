@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.analyses import terms, themes
+from threadlens.analyses import tags, terms, themes
 from threadlens.models.vocabulary import build_vocabulary, document_term_matrix, with_terms
 from threadlens.operators.annotations import prepare_text
 from threadlens.sources.tables import Tables
@@ -77,4 +77,4 @@ def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that publishers use together, and how much more often than by chance."""
-    return terms.tag_pairs(Tables(spark, data_dir).read("videos"))
+    return tags.tag_pairs(Tables(spark, data_dir).read("videos"))

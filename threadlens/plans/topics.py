@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.models import topic_reports, topics
+from threadlens.models import lineage, topic_count, topics
 from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.operators.records import current_comments, current_videos
 from threadlens.sources.files import write_table
@@ -34,7 +34,7 @@ def topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     model = _comment_model(tables)
     mixtures = model.with_mixtures(tables.spread("video_comments"))
-    shares = topic_reports.topic_shares(mixtures, model.k)
+    shares = topics.topic_shares(mixtures, model.k)
     return shares.withColumn("top_terms", model.leading_terms_of(F.col("topic_id")))
 
 
@@ -43,7 +43,7 @@ def monthly_topic_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     model = _comment_model(tables)
     mixtures = model.with_mixtures(with_calendar(with_stance(tables.spread("video_comments"))))
-    return topic_reports.topic_shares(mixtures, model.k, "year", "month", "stance").drop("weight")
+    return topics.topic_shares(mixtures, model.k, "year", "month", "stance").drop("weight")
 
 
 def score_landed_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +74,10 @@ def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models of 3, 5 and 8 topics, and which has leading terms that occur together most."""
     tables = Tables(spark, data_dir)
     comments, stop_words = tables.spread("video_comments"), tables.read("stop_words")
-    return topic_reports.choose_topic_count(comments, stop_words)
+    return topic_count.choose_topic_count(comments, stop_words)
 
 
 def topic_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's own topics, and how they continue, split, merge and fade."""
     tables = Tables(spark, data_dir)
-    return topic_reports.topic_lineage(tables.spread("video_comments"), tables.read("stop_words"))
+    return lineage.topic_lineage(tables.spread("video_comments"), tables.read("stop_words"))

@@ -15,7 +15,7 @@ from threadlens.sources.versioned import VersionedTable
 from threadlens.sources.workspace import materialize_with_totals
 from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 JOIN_SALTS = 16
 
 
