@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on a large corpus."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -80,3 +81,8 @@ def test_groups_are_cut_before_every_shuffle_of_a_quota(spark, plan_of, partitio
         plan = plan_of("cap_comments").toString()
     assert len(re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)) == shuffles
     assert plan.count("Exchange") == shuffles
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert re.findall(r"(?m)^\| `(\w+)`", guide) == list(QUERIES)
