@@ -1,5 +1,8 @@
 """Every query with an exact result returns what its SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from tests.support import assert_same_table, run_sql
@@ -9,25 +12,32 @@ from threadlens.plans.catalog import named_queries, sql_statements
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
+CASES = [
+    case
+    for case in product(["data_dir", "odd_dir", "empty_dir"], STATEMENTS)
+    if case != ("empty_dir", "comment_vocabulary")
+]
 
 
 def check(spark, folder: str, name: str) -> None:
     assert_same_table(QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_corpus(spark, data_dir, name):
-    check(spark, data_dir, name)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The finished comparison of every selected case. One such small query leaves cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["corpus"], item.callspec.params["name"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (corpus, name): pool.submit(check, spark, request.getfixturevalue(corpus), name)
+            for corpus, name in cases
+        }
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - {"comment_vocabulary"}))
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize(("corpus", "name"), CASES)
+def test_query_matches_its_sql(comparisons, corpus, name):
+    comparisons[corpus, name].result()
 
 
 def test_tag_lists_cut_into_blocks_give_the_same_pairs(spark, odd_dir, monkeypatch):

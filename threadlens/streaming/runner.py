@@ -1,5 +1,6 @@
 """Starting a stream whose batches each take effect exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _STATE_ON_DISK = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ def start(
         .option("checkpointLocation", f"{folder}/_progress")
         .trigger(**(trigger or {"availableNow": True}))
     )
-    with _defaults(spark, settings):
+    with _STARTING, _defaults(spark, settings):
         return writer.start()
 
 
