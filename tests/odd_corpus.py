@@ -26,9 +26,9 @@ _PIECES = [
     *"Gaza IDF I.D.F. midfield zionist GENOCIDE preoccupation #FreePalestine".split(),
     *"good GREAT bad terrible very slightly not don't the a is news aid said map 2023".split(),
     *["free palestine", "stand with Israel", "right to defend", "the map", "not very bad"],
-    *["café", "سلام", "שלום", "😀", "K", "𝒜", '"quoted"', "back\\slash", "\x00", " "],
+    *["café", "سلام", "שלום", "😀", "\u212a", "𝒜", '"quoted"', "back\\slash", "\x00", "\u2028"],
 ]
-_GAPS = [" "] * 12 + ["  ", "\t", "\n", "\r\n", "\x0b", "\x0c", " ", ", ", "-", ""]
+_GAPS = [" "] * 12 + ["  ", "\t", "\n", "\r\n", "\x0b", "\x0c", "\u00a0", ", ", "-", ""]
 _PASTED = "Share this very good news today"
 _TEXTS = [None, "", " ", " \n ", "123", "share THIS very  good news, today!", "one two three four"]
 _BAD_TIMES = [

@@ -47,6 +47,13 @@ def test_a_bad_item_is_dropped_alone_and_keeps_its_position(spark):
     assert rejected(spark, pages.SEARCH_PAGE, [page(1, items)]) == expected
 
 
+def test_a_body_cut_off_anywhere_is_bad_json(spark):
+    body = json.dumps({"items": [comment_item("c"), ["odd"]], "nextPageToken": "more", "n": 12})
+    records = [page(length, body=body[:length]) for length in range(len(body))]
+    expected = [(length, None, "bad_json") for length in range(len(body))]
+    assert rejected(spark, pages.COMMENT_PAGE, records) == expected
+
+
 def test_video_defaults_and_counters(spark):
     junk = ["", "1.2K", " 5", "5.0", "٣", "9223372036854775808"]
     items = [

@@ -16,7 +16,7 @@ from threadlens.sources.versioned import REMOVED, VersionedTable
 from threadlens.sources.workspace import materialize, new_folder, scratch_folder
 
 VIDEOS = [
-    video("a", title=' "q"\\\r\n \x00😀 ', tags=["b", "", None, "b"], view_count=2**62),
+    video("a", title=' "q"\\\r\n\u2028\x00😀 ', tags=["b", "", None, "b"], view_count=2**62),
     video("b", title="", tags=[], published_at="unknown", fetched_at=moment(microseconds=1)),
     *[video("c", title=None, tags=None, view_count=None)] * 2,
 ]

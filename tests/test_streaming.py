@@ -16,12 +16,14 @@ from tests.support import (
     video,
     write_file,
 )
+from threadlens.errors import ProgressMismatchError
 from threadlens.plans.catalog import sql_statements
 from threadlens.plans.streams import stream_channel_activity
 from threadlens.sources import schemas
 from threadlens.sources.tables import Tables
 from threadlens.sources.versioned import VersionedTable
 from threadlens.streaming import channels, ingest, sessions, trends
+from threadlens.streaming.runner import commit_once
 from threadlens.streaming.sources import replay, watch_folder
 
 # Each query's input table and job, and the fixed tables that the job takes as arguments.
@@ -92,6 +94,16 @@ def test_ingestion_quarantines_what_the_batch_job_would(spark, odd_dir, tmp_path
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_progress_that_does_not_fit_the_table_stops_the_stream(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for batch_id in (0, 1, 1):
+        commit_once(table, spark.range(1), batch_id)
+    for batch_id in (0, 3):
+        with pytest.raises(ProgressMismatchError):
+            commit_once(table, spark.range(1), batch_id)
+    assert table.read().count() == 2
+
+
 def test_a_late_comment_joins_two_sessions(spark, tmp_path):
     def at(*minutes):
         return [comment(f"c{minute}", published_at=stamp(minutes=minute)) for minute in minutes]

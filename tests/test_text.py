@@ -20,13 +20,13 @@ PREPARED = [
     (" news ", " news ", ["", "news"], ["", "news"]),
     ("I don't know", "i dont know", ["i", "dont", "know"], ["dont", "know"]),
     ("cease-fire\ncafé", "ceasefire\ncaf", ["ceasefire", "caf"], ["ceasefire", "caf"]),
-    ("no break\x0bİDF", "nobreak\x0bidf", ["nobreak", "idf"], ["nobreak", "idf"]),
+    ("no\u00a0break\x0bİDF", "nobreak\x0bidf", ["nobreak", "idf"], ["nobreak", "idf"]),
     ("2023", "", [""], [""]),
     ("سلام שלום", " ", [], []),
     (None, None, None, None),
 ]
 
-PIECES = st.sampled_from([*string.whitespace, "The", "news", "don't", "É", "7", " ", "😀"])
+PIECES = st.sampled_from([*string.whitespace, "The", "news", "don't", "É", "7", "\u00a0", "😀"])
 TEXTS = st.lists(st.lists(PIECES, max_size=8).map("".join), min_size=30, max_size=60)
 
 

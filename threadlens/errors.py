@@ -17,6 +17,10 @@ class NoSharedFolderError(ThreadlensError):
     """The session runs on a cluster but names no folder that all executors can reach."""
 
 
+class ProgressMismatchError(ThreadlensError):
+    """A stream's saved progress and its result table don't belong together."""
+
+
 class EmptyVocabularyError(ThreadlensError):
     """No term occurs in enough documents to build a vocabulary."""
 

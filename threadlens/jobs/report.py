@@ -93,6 +93,7 @@ def collect_and_report(
     output_dir: str,
     run: RawPages | None = None,
     lexicon: LexiconSource = DEFAULT_LEXICON,
+    vote: KeywordVote = CONFLICT_STANCE,
     quotas: Quotas = DEFAULT_QUOTAS,
     resume: bool = False,
 ) -> dict[str, DataFrame]:
@@ -102,7 +103,7 @@ def collect_and_report(
     """
     if run is not None and (not resume or CorpusFolder(spark, corpus_dir).problem()):
         collect_corpus(run, corpus_dir, quotas)
-    return analyze_corpus(spark, corpus_dir, output_dir, lexicon)
+    return analyze_corpus(spark, corpus_dir, output_dir, lexicon, vote)
 
 
 def as_long_table(

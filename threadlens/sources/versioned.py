@@ -59,11 +59,13 @@ class VersionedTable:
 
     def _commits(self, kind: str) -> list[_Commit]:
         """The commits of a kind, oldest first. Only those since the last look are fetched."""
-        version = max((commit.version for commit in self._known), default=0)
+        known = set(self._known)
+        version = max((commit.version for commit in known), default=0)
         while found := self._markers.names_like(f"{version:06d}-*"):
-            self._known.update(map(_Commit.parse, found))
+            known.update(map(_Commit.parse, found))
             version += 1
-        return sorted(commit for commit in self._known if commit.kind == kind)
+        self._known = known
+        return sorted(commit for commit in known if commit.kind == kind)
 
     def next_version(self) -> int:
         """The number of committed steps, which is also the number of the next one."""

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from threadlens.errors import ProgressMismatchError
 from threadlens.sources.versioned import VersionedTable
 
 # Arguments of ``DataStreamWriter.trigger``. None processes what has arrived and then ends.
@@ -77,8 +78,13 @@ def start(
 
 def commit_once(table: VersionedTable, changes: DataFrame, batch_id: int) -> None:
     """Commit a batch as the table's step of the same number, unless that happened before a stop."""
-    if batch_id >= table.next_version():
+    steps = table.next_version()
+    if batch_id == steps:
         table.commit(changes)
-    else:
+    elif batch_id == steps - 1:
         # Spark saves a batch's state only as its rows are consumed.
         changes.write.format("noop").mode("append").save()
+    else:
+        raise ProgressMismatchError(
+            f"The stream is at batch {batch_id}, but {table.path} has taken {steps} batches"
+        )
