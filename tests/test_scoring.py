@@ -58,6 +58,11 @@ def test_vote_between_any_number_of_sides(spark):
     assert in_order(labels) == [("Cats",), ("Undecided",), ("Dogs",), ("Undecided",)]
 
 
+def test_a_side_may_have_hundreds_of_keywords(spark):
+    vote = KeywordVote({"Many": [f"<{number}>" for number in range(600)]})
+    assert in_order(texts(spark, ["<0> <599> <600>"]).select(vote.scores("text"))) == [([2],)]
+
+
 def test_a_lone_side_needs_a_keyword_to_win(spark):
     votes = [stance_label("text", KeywordVote(sides)) for sides in ({"Cats": ["cat"]}, {})]
     labels = texts(spark, ["cat", "dog"]).select(*votes)
@@ -88,7 +93,6 @@ def test_default_and_empty_lexicons(spark):
 )
 def test_lists_too_long_to_inline_give_the_same_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(annotations, "MAX_INLINE_WORDS", 2)
-    monkeypatch.setattr(annotations, "MAX_INLINE_KEYWORDS", 2)
     monkeypatch.setattr(terms, "MAX_INLINE_WORDS", 2)
     expected = run_sql(odd_dir, sql_statements()[name])
     assert_same_table(named_queries()[name](spark, odd_dir), expected)

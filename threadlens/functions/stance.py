@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import ColumnOrName, occurrences, or_zero
-from threadlens.functions.text import holds
+from threadlens.functions.columns import ColumnOrName, as_column, bind, constant, occurrences
 
 NEUTRAL = "Neutral"
 
@@ -49,16 +48,20 @@ class KeywordVote:
     @property
     def side_names(self) -> Column:
         """The sides as an array, in the order of ``scores``."""
-        return F.lit(list(self.sides)).cast("array<string>")
+        return constant(list(self.sides), "array<string>")
 
     def scores(self, cleaned: ColumnOrName) -> Column:
         """For each side, how many of its keywords occur in the text; 0 for null text."""
+        lists = [list(dict.fromkeys(words)) for words in self.sides.values()]
+        keywords = constant(lists, "array<array<string>>").cast("array<array<binary>>")
 
-        def found(words: Sequence[str]) -> Column:
-            hits = [holds(cleaned, word).cast("int") for word in dict.fromkeys(words)]
-            return or_zero(sum(hits, F.lit(0)))
+        # Looping over a constant keeps the plan small for lists of any length.
+        def per_side(text: Column) -> Column:
+            return F.transform(
+                keywords, lambda words: F.size(F.filter(words, lambda word: text.contains(word)))
+            )
 
-        return F.array(*map(found, self.sides.values())).cast("array<int>")
+        return bind(as_column(cleaned).cast("binary"), per_side)
 
     def winner(self, scores: ColumnOrName) -> Column:
         return sole_leader(self.side_names, scores, self.neutral)
@@ -82,4 +85,4 @@ CONFLICT_STANCE = KeywordVote(
 
 def stance_label(text: ColumnOrName, vote: KeywordVote = CONFLICT_STANCE) -> Column:
     """The vote's label for the lowercased text. Ties and null text are neutral."""
-    return vote.winner(vote.scores(F.lower(text)))
+    return bind(vote.scores(F.lower(text)), vote.winner)

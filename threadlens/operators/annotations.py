@@ -18,12 +18,7 @@ from threadlens.functions.text import (
     tokenize,
 )
 from threadlens.operators.terms import StopWords
-from threadlens.operators.word_lists import (
-    MAX_INLINE_KEYWORDS,
-    MAX_INLINE_WORDS,
-    short_list,
-    with_entries,
-)
+from threadlens.operators.word_lists import MAX_INLINE_WORDS, short_list, with_entries
 
 KEYWORD_PROBE_LENGTH = 8
 
@@ -130,7 +125,7 @@ def with_theme_scores(rows: DataFrame, keywords: DataFrame, text_col: str = "tex
     """
     cleaned = with_clean_text(rows, text_col)
     keywords = keywords.select("keyword", "theme")
-    listed = short_list(keywords, MAX_INLINE_KEYWORDS)
+    listed = short_list(keywords, MAX_INLINE_WORDS)
     if listed is None:
         return _joined_theme_scores(cleaned, keywords)
     sides = defaultdict(list)

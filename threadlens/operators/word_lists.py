@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from threadlens.operators.joins import lookup
 from threadlens.sources.workspace import materialize
 
-# Words are found by hashing, but each keyword costs a search through the text.
 MAX_INLINE_WORDS = 10_000
-MAX_INLINE_KEYWORDS = 300
 
 
 def short_list(table: DataFrame, max_rows: int) -> list[Row] | None:
