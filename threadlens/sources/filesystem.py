@@ -40,9 +40,12 @@ class Location:
         listed = self._files.listStatus(self._path, matches) if self.exists() else []
         return [status.getPath().getName() for status in listed]
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._files.create(self._path, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
