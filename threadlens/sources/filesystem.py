@@ -47,9 +47,12 @@ class Location:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
 
     def _data_files(self) -> Iterator:
         """The files that Spark would read: no name on the way to them starts with _ or a dot."""
