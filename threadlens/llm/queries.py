@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.errors import MissingInputError
+from threadlens.llm.context_mixing import fit_mixing_model, score_by_mixing
+from threadlens.llm.impact_search import build_index, quantise, search_index
 from threadlens.llm.jaccard import jaccard_components
 from threadlens.llm.language import fit_profiles, identify_language
 from threadlens.llm.packing import cut_documents, pack_pieces
 from threadlens.llm.quality import fit_quality, score_quality
-from threadlens.llm.tables import in_fold, read
+from threadlens.llm.segmentation import load_piece_model, sample_segmentations
+from threadlens.llm.tables import in_fold, one_per_id, read
 from threadlens.llm.toxicity import fit_toxicity, score_toxicity
+from threadlens.llm.unigram import unigram_scores
 
 GOOD_FROM = 0.7
 TOXIC_FROM = 0.5
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -69,3 +74,28 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's pieces in sequences of 4,096 tokens."""
     return packing_manifest(read(spark, data_dir, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sampled segmentations of every document, each checked by decoding it."""
+    model = load_piece_model(spark, tokenizer_file(PIECE_MODEL))
+    return sample_segmentations(read(spark, data_dir, "documents"), model)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products, at 256 steps per unit, of every fiftieth embedding."""
+    vector = quantise(F.col("embedding"), 256).alias("vector")
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", vector)
+    return search_index(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's unigram and context-mixing scores, learned without a held-out seventh."""
+    docs = one_per_id(read(spark, data_dir, "documents"), "doc_id", "text")
+    docs = docs.select("doc_id", in_fold(2, 7).alias("held_out"), "text")
+    training = docs.where("not held_out")
+    baseline = unigram_scores(docs, training)
+    scored = score_by_mixing(docs, fit_mixing_model(training)).drop("text")
+    return scored.join(baseline, "doc_id").select(
+        "doc_id", "held_out", *baseline.columns[1:], "score", "bits_per_byte"
+    )

@@ -15,9 +15,9 @@ SCHEMAS = {
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``. Even a small table of documents occupies all cores."""
-    reader = read_spread if name == "documents" else read_table
+def read(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<name>.parquet``. With ``spread``, even a few documents occupy all cores."""
+    reader = read_spread if spread and name == "documents" else read_table
     return reader(spark, f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name]))
 
 
