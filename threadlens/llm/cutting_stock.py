@@ -49,52 +49,64 @@ def _fullest_pattern(sizes: list[int], supply: list[int], capacity: int) -> list
     return pattern[::-1]
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
-    """Patterns and their fractional numbers of bins, where each pattern uses up one size."""
-    patterns, bins = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
-    # Slightly unequal demands keep the simplex method from cycling.
-    left = demand - np.random.default_rng(0).uniform(0, 1e-3, len(sizes))
-    remaining = np.arange(len(sizes))
-    for step, pattern in enumerate(patterns):
-        supply = np.ceil(left[remaining]).clip(1, capacity).astype(int)
-        pattern[remaining] = _fullest_pattern(sizes[remaining].tolist(), supply.tolist(), capacity)
+class _Basis:
+    """As many patterns as sizes, each with a fractional number of bins, and their inverse."""
+
+    def __init__(self, sizes: np.ndarray, demand: np.ndarray, capacity: int):
+        """Start greedily: each pattern is used until one of its sizes runs out."""
+        self.patterns, self.inverse = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes))
+        # Slightly unequal demands keep the simplex method from cycling.
+        self.bins = demand - np.random.default_rng(0).uniform(0, 1e-3, len(sizes))
+        left = np.arange(len(sizes))
+        while len(left):
+            supply = np.ceil(self.bins[left]).clip(1, capacity).astype(int)
+            pattern = np.zeros(len(sizes))
+            pattern[left] = _fullest_pattern(sizes[left].tolist(), supply.tolist(), capacity)
+            left = left[left != self.enter(pattern)]
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Use the pattern instead of the first one that it makes needless; return its place."""
         held = np.flatnonzero(pattern)
-        scarcest = held[(left[held] / pattern[held]).argmin()]
-        bins[step] = left[scarcest] / pattern[scarcest]
-        left, remaining = left - bins[step] * pattern, remaining[remaining != scarcest]
-    return patterns, bins
+        change = (self.inverse[:, held] * pattern[held]).sum(axis=1)
+        shrinking = np.flatnonzero(change >= min(_TINY, change.max()))
+        leaving = shrinking[(self.bins[shrinking] / change[shrinking]).argmin()]
+        row, step = self.inverse[leaving] / change[leaving], self.bins[leaving] / change[leaving]
+        moved = np.flatnonzero(np.abs(change) > 1e-12)
+        self.inverse[moved] -= change[moved, None] * row
+        self.bins -= step * change
+        self.inverse[leaving], self.bins[leaving], self.patterns[leaving] = row, step, pattern
+        return leaving
+
+    def holds(self, demand: np.ndarray) -> bool:
+        return np.allclose(self.bins.clip(0) @ self.patterns, demand, rtol=1e-6, atol=0.01)
 
 
 def relax(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, and fractional numbers of bins of each that hold the demand in fewest bins.
 
     This is the revised simplex method, with the knapsack offering new columns. Every basis on the
-    way holds the demand, so the limit on pricings can cost bins but never items.
+    way holds the demand, so the limit on pricings can cost bins but never items. If rounding errors
+    spoil a basis, the one before it is the result.
     """
-    patterns, bins = _greedy_basis(sizes, demand, capacity)
-    inverse, bound = np.linalg.inv(patterns.T), sizes @ demand / capacity
+    basis, bound = _Basis(sizes, demand, capacity), sizes @ demand / capacity
     for _ in range(_MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
+        patterns, bins, prices = basis.patterns.copy(), basis.bins.copy(), basis.inverse.sum(axis=0)
         offers = price_patterns(sizes, prices, capacity)
-        bound = max(bound, bins.sum() / (offers @ prices).max())
+        bound = max(bound, bins.sum() / max(1, (offers * prices).sum(axis=1).max()))
         offers = np.minimum(offers, demand)
         offer, held = np.nonzero(offers)
-        gains, amounts = offers @ prices - 1, offers[offer, held]
+        gains, amounts = (offers * prices).sum(axis=1) - 1, offers[offer, held]
         if gains.max() <= _TINY or bins.sum() <= max(bound * (1 + GAP), np.ceil(bound - 0.01)):
             break
         worthwhile = max(_TINY, gains.max() / 100)
-        while gains[entering := gains.argmax()] > worthwhile:
-            used = np.flatnonzero(offers[entering])
-            change = inverse[:, used] @ offers[entering, used]
-            shrinking = np.flatnonzero(change > _TINY)
-            leaving = shrinking[(bins[shrinking] / change[shrinking]).argmin()]
-            row, step = inverse[leaving] / change[leaving], bins[leaving] / change[leaving]
-            moved = np.flatnonzero(np.abs(change) > 1e-12)
-            inverse[moved] -= change[moved, None] * row
-            bins -= step * change
-            inverse[leaving], bins[leaving], patterns[leaving] = row, step, offers[entering]
+        for _ in offers:
+            if gains[entering := gains.argmax()] <= worthwhile:
+                break
+            row = basis.inverse[basis.enter(offers[entering])]
             gains -= gains[entering] * np.bincount(offer, amounts * row[held])
-    return patterns.astype(np.int64), bins
+        if not basis.holds(demand):
+            break
+    return patterns, bins
 
 
 def plan_bins(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
