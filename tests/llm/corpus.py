@@ -23,6 +23,14 @@ def prose(chance: random.Random, words: int, language: str = "north") -> str:
     return " ".join(word + "." * (chance.random() < 0.1) for word in made)
 
 
+def abusive(chance: random.Random, text: str) -> str:
+    """The text with a few invented insults, which no word list holds."""
+    words = text.split()
+    for ending in chance.choices(["ak", "ul", "et", "im", "os"], k=chance.randint(2, 4)):
+        words.insert(chance.randint(0, len(words)), chance.choice(["grubb", "snarf"]) + ending)
+    return " ".join(words)
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     layout = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(layout.names, row)) for row in rows]
