@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import from_lists, owners, runs, to_lists
+from threadlens.llm.tables import collect_heaviest
 from threadlens.llm.tasks import ROW_BITS, Columns, deal, map_chunks, map_groups, parts_for
 from threadlens.operators.joins import salted_lookup
 from threadlens.sources.workspace import materialize
@@ -50,19 +51,16 @@ def _rarity(documents: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(documents)).astype(np.int64)
 
 
-def _common_columns(sets: DataFrame) -> pd.DataFrame:
+def _common_columns(sets: DataFrame, scratch: str) -> pd.DataFrame:
     """The columns that could overfill a bucket. Any beyond the limit are counted like the rest."""
-    return (
+    seen = (
         sets.select("doc_id", F.inline("sightings"))
         .groupBy("column")
         .agg(F.sum("documents").alias("documents"), F.min("doc_id").alias("leader"))
         .where(F.col("documents") >= _COMMON_IN_CORPUS)
-        .orderBy(F.desc("documents"), "column")
-        .limit(MAX_COMMON_COLUMNS)
-        .toArrow()
-        .to_pandas()
-        .set_index("column")
     )
+    common = collect_heaviest(materialize(seen, scratch), F.col("documents"), MAX_COMMON_COLUMNS)
+    return common.set_index("column")
 
 
 def _column_groups(doc_ids: np.ndarray, rarities: np.ndarray, leaders: np.ndarray) -> pa.Table:
@@ -144,7 +142,7 @@ def candidate_blocks(
     scratch: str,
 ) -> DataFrame:
     """The ``blocks`` of each of the distinct sets that may be similar to another."""
-    common = texts.sparkSession.sparkContext.broadcast(_common_columns(sets))
+    common = texts.sparkSession.sparkContext.broadcast(_common_columns(sets, scratch))
     buckets = parts_for(texts, sets.agg(F.sum("n_shingles")).first()[0] or 0, BUCKET_ENTRIES)
     cells = map_chunks(
         texts,

@@ -1,5 +1,6 @@
 """The stored tables of a training corpus, and the ways in which operators select their rows."""
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +49,18 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     return rows.join(side, ids.columns, "left_semi" if keep else "left_anti")
 
 
+def collect_heaviest(rows: DataFrame, weight: Column, at_most: int) -> pd.DataFrame:
+    """The heaviest of some stored rows of positive weight, cut between two narrow weight classes.
+
+    A sort with a limit would bring ``at_most`` rows of every partition together in one task.
+    """
+    level = F.floor(16 * F.log2(weight))
+    levels, taken = sorted(rows.groupBy(level).count().collect()), 0
+    while levels and taken + levels[-1][1] <= at_most:
+        taken += levels.pop()[1]
+    return (rows.where(level > levels[-1][0]) if levels else rows).toArrow().to_pandas()
+
+
 def labelled_examples(
     texts: DataFrame, labels: DataFrame, label_col: str, max_examples: int
 ) -> DataFrame:
