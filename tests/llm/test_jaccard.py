@@ -68,6 +68,13 @@ def test_groups_and_link_counts_equal_brute_force(spark, n, threshold, panel_row
     assert found == brute_force(texts, n, threshold)
 
 
+@pytest.mark.parametrize("panel_rows", [4, 60])
+def test_skipping_settled_tiles_finds_the_same_groups(spark, panel_rows):
+    texts = tangled_texts(panel_rows)
+    kept = by_id(drop_near_duplicates(documents(spark, texts), panel_rows=panel_rows))
+    assert kept.keys() == {component for _, component, _ in brute_force(texts).values()}
+
+
 def test_odd_texts_long_texts_and_the_threshold_itself(spark):
     words = [f"w{n}x" for n in range(15)]
     # 8 of 10 shingles link, and 8 of 11 don't.

@@ -2,8 +2,7 @@
 
 With A the 0/1 matrix of documents by shingles, A times its transpose holds all overlaps. Equal
 rows are merged, the rest are put into the blocks outside which no overlap can be large enough
-(``jaccard_blocks``), and each block is multiplied in tiles of bounded size. A tile returns one row
-per document, never its pairs.
+(``jaccard_blocks``), and each block is multiplied in tiles of bounded size (``jaccard_tiles``).
 """
 
 from fractions import Fraction
@@ -17,17 +16,14 @@ from pyspark.sql import functions as F
 
 from threadlens.graph.components import connected_components
 from threadlens.llm.arrays import mix, to_binaries, to_lists, totals
-from threadlens.llm.incidence import overlaps
 from threadlens.llm.jaccard_blocks import SIGHTINGS, Shingler, candidate_blocks, sightings
+from threadlens.llm.jaccard_tiles import PANEL_ROWS, BlockedProduct
 from threadlens.llm.tables import filter_by_ids, one_per_id
-from threadlens.llm.tasks import Columns, map_chunks, map_groups, text_or_empty
+from threadlens.llm.tasks import Columns, map_chunks, text_or_empty
 from threadlens.llm.words import shingle_sets, words_of
 from threadlens.operators.joins import salted_lookup
 from threadlens.sources.workspace import materialize, scratch_folder
 
-PANEL_ROWS = 768
-PANEL_ENTRIES = 500_000
-
 
 def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle_sets(words_of(pc.ascii_lower(texts)), n)
@@ -50,93 +46,13 @@ def _matrix_rows(chunk: pa.RecordBatch, shingler: Shingler) -> Columns:
     return {"doc_id": chunk["doc_id"], "shingles": to_lists(shingles.view(np.int64), sizes)}
 
 
-def _tile_seats(members: DataFrame, panel_rows: int) -> DataFrame:
-    """Cut each block into panels, and seat each set in the tiles (``low``, ``high``) of its own."""
-    seats = members.withColumn("block", F.explode("blocks"))
-    load = F.greatest(F.count("*") / panel_rows, F.sum("n_shingles") / PANEL_ENTRIES)
-    blocks = seats.groupBy("block").agg(F.least(F.ceil(load), F.count("*")).alias("panels"))
-    earlier = F.filter("blocks", lambda block: block < F.col("block"))
-    return (
-        salted_lookup(seats.withColumn("earlier", earlier).drop("blocks"), blocks, ["block"])
-        .withColumn("panel", F.pmod(F.xxhash64("doc_id"), "panels"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
-        .withColumns({"low": F.least("panel", "other"), "high": F.greatest("panel", "other")})
-        .drop("panels", "other")
-    )
-
-
-def _least_connected(n: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes, the least node that the edges connect it to."""
-    root = np.arange(n)
-    while len(first):
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[first] != root[second]
-        first, second = root[first[apart]], root[second[apart]]
-    return root
-
-
-def _partners_by_size(sizes: np.ndarray, others: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each size, how many of the others are neither too small nor too large to be similar."""
-    part, whole = threshold.as_integer_ratio()
-    others = np.sort(others)
-    too_small = np.searchsorted(others * whole, sizes * part)
-    return np.searchsorted(others * part, sizes * whole, "right") - too_small
-
-
-def _link_tile(tile: pa.Table, threshold: Fraction) -> Columns:
-    """Each linked set's number of links in this tile, and the least set that they lead to."""
-    tile = tile.sort_by("doc_id")
-    ids, sizes, copies, panel = (
-        np.asarray(tile[name]) for name in ("doc_id", "n_shingles", "copies", "panel")
-    )
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(panel == low), np.flatnonzero(panel == high)
-    itself = int(low == high)
-    left = left[_partners_by_size(sizes[left], sizes[right], threshold) > itself]
-    right = right[_partners_by_size(sizes[right], sizes[left], threshold) > itself]
-
-    shared = overlaps(tile["shingles"].take(left), tile["shingles"].take(right))
-    union = sizes[left, None] + sizes[right] - shared
-    linked = shared * threshold.denominator >= union * threshold.numerator
-    if len(pc.list_flatten(tile["earlier"])):
-        # A pair that meets in several blocks counts in the first of them.
-        linked &= overlaps(tile["earlier"].take(left), tile["earlier"].take(right)) == 0
-    in_left, in_right = np.nonzero(np.triu(linked, 1) if itself else linked)
-    first, second = left[in_left], right[in_right]
-
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, first, copies[second])
-    np.add.at(links, second, copies[first])
-    least, found = ids[_least_connected(len(ids), first, second)], links > 0
-    return {"source": ids[found], "target": least[found], "links": links[found]}
-
-
-def jaccard_components(
-    docs: DataFrame,
-    n: int = 5,
-    threshold: float = 0.8,
-    text_col: str = "text",
-    panel_rows: int = PANEL_ROWS,
+def _join(
+    docs: DataFrame, n: int, threshold: float, text_col: str, panel_rows: int, count_links: bool
 ) -> DataFrame:
-    """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
-
-    A set holds the distinct runs of ``n`` words, with A to Z in lower case, compared by 64-bit
-    hashes. A shorter text has its whole sequence as one shingle. The result has ``doc_id``,
-    ``n_shingles``, ``component_id`` (the least id that links lead to) and ``n_links`` (the other
-    documents that are linked directly, copies included).
-
-    Null, empty and blank texts have no shingles and no links. Long texts count in full, and a
-    similarity equal to the threshold links. Rows without an id are left out, and rows that share an
-    id are one document with the greatest of their texts. Other columns are ignored, and an empty
-    table gives an empty result.
-    """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     bound, shingler = Fraction(threshold).limit_denominator(10**6), partial(_shingles, n=n)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(text_col))
-    texts = one_per_id(texts, "doc_id", "text")
 
     with scratch_folder(docs.sparkSession) as scratch:
         described = map_chunks(
@@ -156,38 +72,58 @@ def jaccard_components(
             partial(_matrix_rows, shingler=shingler),
             "doc_id long, shingles array<long>",
         )
-        multiplied = map_groups(
-            matrix.join(_tile_seats(members, panel_rows), "doc_id"),
-            ["block", "low", "high"],
-            partial(_link_tile, threshold=bound),
-            "source long, target long, links long",
-        )
-        links = materialize(multiplied, scratch)
-
-        components = connected_components(links).toDF("doc_id", "least")
-        outcomes = (
-            distinct_sets.join(components, "doc_id", "left")
-            .join(links.groupBy("source").sum("links").toDF("doc_id", "links"), "doc_id", "left")
-            .select(
-                "digest",
-                F.coalesce("least", "doc_id").alias("least"),
-                (F.zeroifnull("links") + F.col("copies") - 1).alias("links"),
-            )
-        )
-        return materialize(
-            salted_lookup(sets.drop("sightings"), outcomes, ["digest"], "left").select(
-                "doc_id",
-                "n_shingles",
-                F.coalesce("least", "doc_id").alias("component_id"),
-                F.zeroifnull("links").alias("n_links"),
-            )
-        )
+        product = BlockedProduct(matrix, members, bound, panel_rows, scratch)
+        results = {"component_id": F.coalesce("least", "first_copy", "doc_id")}
+        if count_links:
+            links = product.all_links()
+            degrees = links.groupBy("source").sum("links").toDF("doc_id", "links")
+            found = connected_components(links).toDF("doc_id", "least").join(degrees, "doc_id")
+            results["n_links"] = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
+        else:
+            found = product.components().toDF("doc_id", "least")
+
+        outcomes = distinct_sets.drop("n_shingles").join(found, "doc_id", "left")
+        outcomes = outcomes.withColumnRenamed("doc_id", "first_copy")
+        joined = salted_lookup(sets.drop("sightings"), outcomes, ["digest"], "left")
+        return materialize(joined.withColumns(results).select("doc_id", "n_shingles", *results))
+
+
+def jaccard_components(
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    text_col: str = "text",
+    panel_rows: int = PANEL_ROWS,
+) -> DataFrame:
+    """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
+
+    A set holds the distinct runs of ``n`` words, with A to Z in lower case, compared by 64-bit
+    hashes. A shorter text has its whole sequence as one shingle. The result has ``doc_id``,
+    ``n_shingles``, ``component_id`` (the least id that links lead to) and ``n_links`` (the other
+    documents that are linked directly, copies included).
+
+    Null, empty and blank texts have no shingles and no links. Long texts count in full, and a
+    similarity equal to the threshold links. Rows without an id are left out, and rows that share an
+    id are one document with the greatest of their texts. Other columns are ignored, and an empty
+    table gives an empty result.
+    """
+    texts = one_per_id(docs.select("doc_id", text_col), "doc_id", text_col)
+    return _join(texts, n, threshold, text_col, panel_rows, count_links=True)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, text_col: str = "text"
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    text_col: str = "text",
+    panel_rows: int = PANEL_ROWS,
 ) -> DataFrame:
-    """The row with the least id of each group of ``jaccard_components``, with all its columns."""
-    components = jaccard_components(docs, n, threshold, text_col)
+    """The row with the least id of each group of ``jaccard_components``, with all its columns.
+
+    Counting a group's links takes a product of all its distinct sets. Finding the group doesn't, so
+    this stays about linear even if near copies of one text make up much of the corpus.
+    """
+    docs = one_per_id(docs, "doc_id", text_col)
+    components = _join(docs, n, threshold, text_col, panel_rows, count_links=False)
     repeats = components.where("doc_id != component_id").select("doc_id")
-    return filter_by_ids(one_per_id(docs, "doc_id", text_col), repeats, keep=False)
+    return filter_by_ids(docs, repeats, keep=False)
