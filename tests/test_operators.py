@@ -125,3 +125,12 @@ def test_salted_lookup_deals_out_identical_rows(spark, how):
         assert rows(joined) == rows(facts.join(grouped, "key", how))
         loads = Counter(rows(joined.select(F.spark_partition_id())))
     assert max(loads.values()) < 5_000
+
+
+@pytest.mark.parametrize("join", [lookup, salted_lookup])
+def test_integer_keys_of_any_width_match_and_other_mixtures_raise(spark, join):
+    narrow = frame(spark, "key int", [(1,), (1,), (2,), (None,)])
+    wide = frame(spark, "key bigint, name string", [(1, "one"), (2**32 + 2, "far"), (None, "none")])
+    assert rows(join(narrow, wide, ["key"])) == [(None, "none"), (1, "one"), (1, "one")]
+    with pytest.raises(TypeError, match="bigint.*string"):
+        join(narrow, frame(spark, "key string", [("1",)]), ["key"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.records import current_videos
 from threadlens.sources.workspace import materialize_with_totals
 
@@ -28,7 +28,7 @@ def _tiles(sets: DataFrame, min_videos: int) -> DataFrame:
     uses = sets.select("set_id", "weight", n_blocks, F.explode("tags").alias("tag"))
     per_tag = uses.groupBy("tag").agg(F.sum("weight").alias("videos"))
     return (
-        lookup(uses, per_tag.where(F.col("videos") >= min_videos), ["tag"])
+        salted_lookup(uses, per_tag.where(F.col("videos") >= min_videos), ["tag"])
         .withColumn("block", F.pmod(F.hash("tag"), "n_blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .groupBy("set_id", "weight", F.least("block", "partner"), F.greatest("block", "partner"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.joins import lookup, salted_lookup
+from threadlens.operators.skew import HotKeys, hot_keys
 from threadlens.sources.workspace import materialize, materialize_with_totals, scratch_folder
 
 
@@ -31,11 +32,12 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return salted_lookup(edges, least, ["low"], "left").select("high", "least").toDF("high", "low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, least, ["high"], "left").select(attached, "least").toDF("high", "low")
+    joined = lookup(edges, least, ["high"], "left", hubs)
+    return joined.select(attached, "least").toDF("high", "low")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,4 +53,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
             if not totals["unsettled"]:
                 return materialize(nodes.select("node", F.col("least").alias("component")))
-            edges = _small_star(_large_star(edges, nodes).distinct())
+            edges = _small_star(_large_star(edges, nodes).distinct(), hot_keys(edges, ["high"]))

@@ -6,23 +6,40 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.skew import hot_keys, salt
+from threadlens.operators.skew import HotKeys, hot_keys, key_hash, key_types, parts_of, salt
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key. Null keys match each other.
 
+    Integers match whatever their width; keys of otherwise different types raise a TypeError. The
+    rows of ``hot`` keys are dealt out over several tasks, with their rows of the table repeated.
+
     Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits an
     oversized partition over many tasks, but only if both sides come straight from a shuffle, and a
     table that was just grouped by the key would be joined in place. Matching on the key's hash as
     well gives it the shuffle that makes the split possible.
     """
+    if (own := key_types(rows, keys)) != (other := key_types(table, keys)):
+        raise TypeError(f"The keys {list(keys)} have the types {own} here and {other} in the table")
+    if hot:
+        salts = F.sequence(F.lit(0), parts_of(table, keys, hot) - 1)
+        rows = rows.withColumn("_salt", salt(parts_of(rows, keys, hot)))
+        table, keys = table.withColumn("_salt", F.explode(salts)), [*keys, "_salt"]
     renamed = {key: f"_table_{key}" for key in keys}
+    table = table.withColumnsRenamed(renamed)
     condition = [
-        F.xxhash64(*renamed) == F.xxhash64(*renamed.values()),
+        key_hash(rows, keys) == key_hash(table, list(renamed.values())),
         *(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()),
     ]
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    joined = rows.join(table, condition, how).drop(*renamed.values())
+    return joined.drop("_salt") if hot else joined
 
 
 def salted_lookup(
@@ -36,16 +53,8 @@ def salted_lookup(
 
     Adaptive execution goes by compressed bytes and so overlooks masses of near-identical rows.
     Here the hot keys are counted first, in ``keys_like`` if that is cheaper to read than ``rows``.
-    Their rows are dealt out over several tasks, and only their rows of the table are repeated.
     """
-    hot = hot_keys(rows if keys_like is None else keys_like, keys)
-    if not hot:
-        return lookup(rows, table, keys, how)
-    parts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    parts = F.coalesce(F.try_element_at(parts_of, F.xxhash64(*keys)), F.lit(1))
-    dealt = rows.withColumn("_salt", salt(parts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return lookup(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    return lookup(rows, table, keys, how, hot_keys(rows if keys_like is None else keys_like, keys))
 
 
 def append_batches(*batches: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 100
 MAX_SKETCHES = 4_096
 SALTS = 256
+_TRACKED_KEYS = 10_000
+_INTEGERS = ("tinyint", "smallint", "int")
+
+# The hashes of the hot keys, each with the number of partitions that it needs.
+HotKeys = dict[int, int]
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -31,13 +36,40 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCHES)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that fill more than a partition, with the partitions each one needs.
+def key_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys' types, with integers of any width as bigint."""
+    types = dict(rows.dtypes)
+    return ["bigint" if types[key] in _INTEGERS else types[key] for key in keys]
+
+
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that doesn't depend on the width of an integer."""
+    return F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, key_types(rows, keys))))
+
 
-    This takes one pass over the key columns with a sketch of fixed size.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that fill more than a partition.
+
+    This takes one pass over the key columns with sketches of fixed size, merged in two steps.
     """
-    commonest = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS})")
-    hashes = for_sketching(rows).select(F.xxhash64(*keys).alias("key_hash"))
-    counts, total = hashes.agg(commonest, F.count("*")).first()
+    sketch = F.expr(f"approx_top_k_accumulate(key_hash, {_TRACKED_KEYS})")
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_KEYS})"
+    found = (
+        rows.select(key_hash(rows, keys).alias("key_hash"), salt().alias("salt"))
+        .groupBy("salt")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_estimate({merged}, {MAX_HOT_KEYS})"), F.sum("n"))
+        .collect()
+    )
     width = shuffle_width(rows.sparkSession)
-    return {key: math.ceil(width * n / total) for key, n in counts if width * n > total}
+    shares = {key: n / total for _, counts, total in found for key, n in counts}
+    return {key: math.ceil(width * share) for key, share in shares.items() if width * share > 1}
+
+
+def parts_of(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
+    """The number of partitions that a row's key needs."""
+    if not hot:
+        return F.lit(1)
+    needed = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(F.try_element_at(needed, key_hash(rows, keys)), F.lit(1))
