@@ -15,6 +15,9 @@ DATES = {
 INSTANTS = {
     "2023-12-31T20:00:00-08:00": datetime(2024, 1, 1, 4, tzinfo=UTC),
     "2023-06-01T05:30:00+0530": datetime(2023, 6, 1, tzinfo=UTC),
+    "2023-06-01T10:00Z": datetime(2023, 6, 1, 10, tzinfo=UTC),
+    "2023-06-01T10:00+02:00": datetime(2023, 6, 1, 8, tzinfo=UTC),
+    **dict.fromkeys(["2023-06-01T10:00", "2023-06-01T10:00.5Z", "2023-06-01T10Z"]),
     "2023-06-01T00:00:00.25Z": datetime(2023, 6, 1, microsecond=250_000, tzinfo=UTC),
     **dict.fromkeys(["2023-06-01T00:00:00", "2023-06-01", "2023-06-01T00:00:00Z\n", "now", None]),
     **dict.fromkeys(["2023-02-30T00:00:00Z", "2023-06-01T00:61:00Z", "2023-06-01T00:00:00+99:00"]),

@@ -13,7 +13,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
-_INSTANT = _DATE + r"T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_INSTANT = _DATE + r"T\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_SECONDS_AT = len("yyyy-MM-ddTHH:mm:")
 _DURATION = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?\z"
 _DURATION_UNITS = (SECONDS_PER_DAY, SECONDS_PER_HOUR, 60, 1)
 
@@ -25,9 +26,11 @@ def written_date(text: ColumnOrName) -> Column:
 
 
 def instant(text: ColumnOrName) -> Column:
-    """The timestamp of an ISO-8601 date and time that ends in Z or an offset."""
+    """The timestamp of an ISO-8601 date and time, to the minute or finer, with Z or an offset."""
     written = as_column(text)
-    return F.when(written.rlike(_INSTANT), written.try_cast("timestamp_ltz"))
+    has_seconds = written.substr(_SECONDS_AT, 1) == ":"
+    whole = F.when(has_seconds, written).otherwise(F.overlay(written, F.lit(":00"), _SECONDS_AT, 0))
+    return F.when(written.rlike(_INSTANT), whole.try_cast("timestamp_ltz"))
 
 
 def utc_year(time: ColumnOrName) -> Column:
