@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import IDF
 
-from tests.support import column, comment, frame, rows, sql_rows, table, texts
+from tests.support import column, comment, frame, rows, sql_rows, table, texts, write_tables
 from threadlens.errors import EmptyVocabularyError
 from threadlens.models import topics
 from threadlens.models.lineage import topic_lineage, trace_topics
@@ -72,6 +72,12 @@ def test_the_seed_decides_the_model(planted, model):
     assert not np.allclose(other.term_probabilities, model.term_probabilities)
 
 
+def test_a_large_corpus_is_fitted_at_the_full_rate(spark):
+    documents = texts(spark, planted_texts(SEA, FARM) * 260)
+    fitted = topics.discover_topics(documents, settings=replace(TWO_TOPICS, max_iter=1))
+    assert documents.count() > 50_000 and fitted.lda.getSubsamplingRate() == 1
+
+
 def test_given_filtered_words_are_used_as_they_are(spark):
     words = [["Kept", "the", "", None], ["Kept", "the", ""], None]
     documents = frame(spark, "filtered_words array<string>", zip(words))
@@ -208,3 +214,16 @@ def test_lineage_of_planted_topics(spark):
         (2021, "star", "emerged", None),
     }
     assert column(lineage, "year_documents") == [200] * 4
+
+
+def test_five_unchanged_themes_continue_and_a_thin_year_is_flagged(spark, tmp_path):
+    draw = random.Random(8)
+    themes = [[theme + letter for letter in "abcdefgh"] for theme in SEA[:5]]
+    written = [
+        comment("c", " ".join(draw.choices(draw.choice(themes), k=8)), published_at=f"{year}-06-01")
+        for year, n_comments in {2020: 900, 2021: 600, 2022: 1_500, 2023: 15}.items()
+        for _ in range(n_comments)
+    ]
+    lineage = queries.topic_lineage(spark, write_tables(tmp_path, {"video_comments": written}))
+    assert column(lineage.where("year in (2021, 2022)"), "origin") == ["continued"] * 10
+    assert column(lineage.where("thin_year"), "year") == [2023] * 5

@@ -19,7 +19,12 @@ from threadlens.models.vocabulary import build_vocabulary, tf_idf, with_terms
 from threadlens.operators.annotations import with_calendar
 from threadlens.operators.terms import StopWords
 from threadlens.sources.files import write_table
-from threadlens.sources.workspace import new_folder
+from threadlens.sources.workspace import new_folder, scratch_folder
+
+# With fewer documents per topic, a year's topics say more about the fit than about the year.
+ENOUGH_PER_TOPIC = 100
+_ORIGINS = ("emerged", "merged", "split", "continued")
+_FATES = ("fades", "splits", "merges", "continues")
 
 
 def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -27,6 +32,12 @@ def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return rows @ columns.T / lengths
 
 
+def _links(similar: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Similar topics of which one is the other's closest; kindred neighbours aren't linked."""
+    closest = (similar == similar.max(axis=0)) | (similar == similar.max(axis=1, keepdims=True))
+    return closest & (similar >= min_similarity)
+
+
 def _relation(linked: np.ndarray, topic_id: int, names: Sequence[str]) -> tuple[list[int], str]:
     """A topic's links, named for: none, several, one that other topics share, one of its own."""
     partners = np.flatnonzero(linked[topic_id]).tolist()
@@ -46,14 +57,11 @@ def trace_topics(topics_by_year: Mapping[int, np.ndarray], min_similarity: float
             if earlier is not None:
                 similar = _cosines(topics, topics_by_year[earlier])
                 row["similarity"] = float(similar[topic_id].max())
-                row["parent_ids"], row["origin"] = _relation(
-                    similar >= min_similarity, topic_id, ("emerged", "merged", "split", "continued")
-                )
+                linked = _links(similar, min_similarity)
+                row["parent_ids"], row["origin"] = _relation(linked, topic_id, _ORIGINS)
             if later is not None:
-                similar = _cosines(topics, topics_by_year[later])
-                row["child_ids"], row["fate"] = _relation(
-                    similar >= min_similarity, topic_id, ("fades", "splits", "merges", "continues")
-                )
+                linked = _links(_cosines(topics, topics_by_year[later]), min_similarity)
+                row["child_ids"], row["fate"] = _relation(linked, topic_id, _FATES)
             yield row
 
 
@@ -67,34 +75,40 @@ def topic_lineage(
 
     All years share one vocabulary, so topics compare by the cosine of their term probabilities.
     ``parent_ids`` and ``child_ids`` are the topics of the previous and next year with comments that
-    reach ``min_similarity``; ``similarity`` is that of the closest earlier topic. ``origin`` is
-    emerged, continued, split or merged, and null in the first year. ``fate`` is fades, continues,
-    splits or merges, and null in the last.
+    reach ``min_similarity``, if one of the two is the other's closest; ``similarity`` is that of
+    the closest earlier topic. ``origin`` is emerged, continued, split or merged, and null in the
+    first year. ``fate`` is fades, continues, splits or merges, and null in the last. ``thin_year``
+    marks a year with too few documents for its topics to be trusted.
     """
     spark = comments.sparkSession
     prepared = with_terms(with_calendar(comments).dropna(subset="year"))
     vocabulary = build_vocabulary(prepared, stop_words)
     weighted = tf_idf(prepared, vocabulary).select("year", settings.features)
-    vectors = write_table(weighted, new_folder(spark, "vectors"), partition_by=["year"])
     has_terms = F.size(F.unwrap_udt(settings.features)["indices"]) > 0
-    sizes = dict(vectors.where(has_terms).groupBy("year").count().collect())
+    with scratch_folder(spark) as scratch:
+        path = new_folder(spark, "vectors", scratch)
+        vectors = write_table(weighted, path, partition_by=["year"])
+        sizes = dict(vectors.where(has_terms).groupBy("year").count().collect())
 
-    def fit(year: int) -> TopicModel:
-        return fit_topics(vectors.where(F.col("year") == year), vocabulary, settings, sizes[year])
+        def fit(year: int) -> TopicModel:
+            return fit_topics(vectors.where(F.col("year") == year), vocabulary, settings)
 
-    models = dict(zip(sizes, run_together(spark, *(partial(fit, year) for year in sizes))))
+        years = sorted(sizes, key=sizes.get, reverse=True)
+        models = dict(zip(years, run_together(spark, *(partial(fit, year) for year in years))))
     topics_by_year = {year: model.term_probabilities for year, model in models.items()}
     rows = [
         {
             **row,
             "top_terms": models[row["year"]].leading_terms()[row["topic_id"]],
             "year_documents": sizes[row["year"]],
+            "thin_year": sizes[row["year"]] < ENOUGH_PER_TOPIC * settings.k,
         }
         for row in trace_topics(topics_by_year, min_similarity)
     ]
     return topics_table(
         spark,
         rows,
-        """year int, topic_id int, top_terms array<string>, year_documents bigint, origin string,
-        parent_ids array<int>, similarity double, fate string, child_ids array<int>""",
+        """year int, topic_id int, top_terms array<string>, year_documents bigint,
+        thin_year boolean, origin string, parent_ids array<int>, similarity double, fate string,
+        child_ids array<int>""",
     )

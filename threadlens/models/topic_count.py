@@ -15,7 +15,7 @@ from threadlens.functions.columns import constant
 from threadlens.models.topics import TopicSettings, fit_topics, topics_table
 from threadlens.models.vocabulary import Vocabulary, build_vocabulary, tf_idf, with_terms
 from threadlens.operators.terms import StopWords
-from threadlens.sources.workspace import materialize
+from threadlens.sources.workspace import materialize, scratch_folder
 
 CANDIDATES = (TopicSettings(k=3), TopicSettings(k=5), TopicSettings(k=8))
 
@@ -59,14 +59,16 @@ def choose_topic_count(
     spark = documents.sparkSession
     prepared = with_terms(documents)
     vocabulary = build_vocabulary(prepared, stop_words)
-    vectors = materialize(tf_idf(prepared, vocabulary).select("raw_features", "features"))
-    fits = [partial(fit_topics, vectors, vocabulary, settings) for settings in candidates]
-    topics = [
-        {"n_topics": model.k, "topic_id": topic_id, "top_terms": terms}
-        for model in run_together(spark, *fits)
-        for topic_id, terms in enumerate(model.leading_terms())
-    ]
-    scores = coherences(vectors, vocabulary, [topic["top_terms"] for topic in topics])
+    weighted = tf_idf(prepared, vocabulary).select("raw_features", "features")
+    with scratch_folder(spark) as scratch:
+        vectors = materialize(weighted, scratch)
+        fits = [partial(fit_topics, vectors, vocabulary, settings) for settings in candidates]
+        topics = [
+            {"n_topics": model.k, "topic_id": topic_id, "top_terms": terms}
+            for model in run_together(spark, *fits)
+            for topic_id, terms in enumerate(model.leading_terms())
+        ]
+        scores = coherences(vectors, vocabulary, [topic["top_terms"] for topic in topics])
     by_size = defaultdict(list)
     for topic, score in zip(topics, scores):
         by_size[topic["n_topics"]].append(score)

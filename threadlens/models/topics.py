@@ -19,28 +19,15 @@ from threadlens.sources.files import read_table
 
 LEADING_TERMS = 5
 
-# MLlib's mini-batch size, and the least for which topics take shape within a few iterations.
-BATCH_SHARE = 0.05
-MIN_BATCH_DOCUMENTS = 2_500
-
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """How to fit. ``features`` may be "raw_features" to fit on plain counts.
-
-    Each iteration of the online optimizer learns from a fresh mini-batch, a ``subsampling_rate``
-    of all documents. The default rises for a small corpus.
-    """
+    """How to fit. ``features`` may be "raw_features" to fit on plain counts."""
 
     k: int = 5
     max_iter: int = 10
     seed: int = 42
     features: str = "features"
-    subsampling_rate: float | None = None
-
-    def rate_for(self, n_documents: int) -> float:
-        enough = max(BATCH_SHARE, MIN_BATCH_DOCUMENTS / max(n_documents, 1))
-        return self.subsampling_rate or min(enough, 1.0)
 
 
 DEFAULT_SETTINGS = TopicSettings()
@@ -96,18 +83,15 @@ class TopicModel:
 
 
 def fit_topics(
-    vectors: DataFrame,
-    vocabulary: Vocabulary,
-    settings: TopicSettings = DEFAULT_SETTINGS,
-    n_documents: int | None = None,
+    vectors: DataFrame, vocabulary: Vocabulary, settings: TopicSettings = DEFAULT_SETTINGS
 ) -> TopicModel:
-    """Fit on the output of ``tf_idf``. Give ``n_documents`` if it is only a part of the corpus."""
+    """Fit on the output of ``tf_idf``. Every iteration runs at the full size of the corpus."""
     lda = LDA(
         k=settings.k,
         maxIter=settings.max_iter,
         seed=settings.seed,
         featuresCol=settings.features,
-        subsamplingRate=settings.rate_for(n_documents or vocabulary.n_documents),
+        subsamplingRate=1.0,
         learningOffset=1.0,
     )
     stages = [vocabulary.counter, vocabulary.weigher, lda.fit(vectors.select(settings.features))]

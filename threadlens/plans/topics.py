@@ -25,8 +25,8 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's mixture of the five topics, and its leading topic."""
     tables = Tables(spark, data_dir)
-    mixtures = _comment_model(tables).with_mixtures(current_comments(tables.read("video_comments")))
-    return mixtures.select("comment_id", "n_terms", "mixture", "top_topic")
+    mixtures = _comment_model(tables).with_mixtures(tables.spread("video_comments"))
+    return current_comments(mixtures).select("comment_id", "n_terms", "mixture", "top_topic")
 
 
 def topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
