@@ -2,12 +2,13 @@
 
 import math
 import random
+from itertools import product
 from statistics import fmean, mode
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column, comment, rows, sql_rows, table, video
+from tests.support import column, comment, frame, rows, sql_rows, table, texts, video
 from threadlens.analyses.engagement import COUNTERS
 from threadlens.errors import NoTrainingDataError
 from threadlens.functions.stance import KeywordVote
@@ -85,17 +86,26 @@ def test_one_training_label_is_enough_and_none_is_an_error(spark):
         classifiers.learn_sentiment(comments, labels)
 
 
+def test_the_rarest_of_very_many_words_reaches_the_model(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    examples = [(" ".join(words), side) for side in "AB" * 6] + [("yes", "A"), ("zed", "B")] * 9
+    labelled = frame(spark, "text string, side string", examples)
+    model = classifiers.TextClassifier.fit(labelled, "side")
+    chances = dict(rows(model.with_probabilities(texts(spark, ["yes", "zed"]))))
+    assert len(words) > 20_000 and chances["yes"][0] > 0.7 and chances["zed"][1] > 0.7
+
+
 def test_words_used_like_a_sides_keywords_are_suggested_for_it(spark):
     draw = random.Random(2)
     slogans = [["hot tea", "oolong", "sencha", "oolongs"], ["coffee", "mocha", "latte"]]
     fillers = [first + second for first in "bcdfg" for second in ("ab", "ed", "ig", "om", "ut")]
-    texts = [
+    written = [
         "{} give me {} and {} today {}".format(first, *draw.sample(words, 2), last)
         for words in slogans
         for first in fillers
         for last in fillers[:8]
     ]
-    comments = table(spark, "video_comments", [comment("c", text) for text in [*texts, None, ""]])
+    comments = table(spark, "video_comments", [comment("c", t) for t in [*written, None, ""]])
     vote = KeywordVote({"Tea": ["hot tea", "oolong"], "Coffee": ["coffee", "unused"]})
     assert rows(keywords.suggest_keywords(comments, vote=vote), "side", "term") == [
         ("Coffee", "latte"),

@@ -4,6 +4,7 @@ Hand labels are a table of (comment_id, hand_stance, hand_tone, fold). Only the
 shapes a model; the fold "test" measures it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -18,24 +19,21 @@ from threadlens.errors import NoTrainingDataError
 from threadlens.functions.columns import array_sum, bind, constant
 from threadlens.functions.lexicon import DEFAULT_LEXICON
 from threadlens.functions.text import any_script_tokens
-from threadlens.models.vocabulary import Vocabulary, build_vocabulary, term_counts
+from threadlens.models.vocabulary import HASH_WIDTH, hashed_terms
 from threadlens.operators.records import current_comments, judged_comments
-from threadlens.sources.workspace import materialize
+from threadlens.sources.workspace import materialize, scratch_folder
 
 TONE_VALUES = {"negative": -1.0, "neutral": 0.0, "positive": 1.0}
 
-N_FEATURES = 20_000
 MAX_ITERATIONS = 20
 # The elastic-net penalty is fixed against the summed loss, so it fades as labels accumulate.
 PENALTY = 1.0
 LASSO_SHARE = 0.5
 NEGATION_REACH = 2
 
-_EVERY_TEXT = "^"
 
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add the distinct tokens as ``terms``. One that closely follows a negator counts apart."""
+def _with_features(rows: DataFrame, width: int) -> DataFrame:
+    """Hash all tokens into ``raw_features``. One that closely follows a negator counts apart."""
 
     def mark_negated(tokens: Column) -> Column:
         def marked(token: Column, at: Column) -> Column:
@@ -45,44 +43,45 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
         return F.transform(tokens, marked)
 
-    # The constant term keeps the vocabulary from being empty.
     tokens = bind(any_script_tokens("text"), mark_negated)
-    return rows.withColumn("terms", F.array_union(tokens, F.lit([_EVERY_TEXT])))
+    return hashed_terms(rows.withColumn("terms", tokens), width)
 
 
 @dataclass(frozen=True)
 class TextClassifier:
     """Multinomial logistic regression on the words of the column ``text``.
 
-    Only the fitted numbers are kept: one intercept per class, and one weight per class and term.
+    Every word is hashed to one of ``width`` places; raise that when the labelled comments hold many
+    more distinct words. Only the fitted numbers are kept: per class, an intercept and a weight for
+    each place.
     """
 
     classes: list[str]
-    vocabulary: Vocabulary
+    width: int
     weights: list[list[float]]
     intercepts: list[float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, label_col: str) -> "TextClassifier":
-        classes = sorted(examples.agg(F.collect_set(label_col)).first()[0])
+    def fit(cls, examples: DataFrame, label_col: str, width: int = HASH_WIDTH) -> "TextClassifier":
+        sizes = dict(examples.groupBy(label_col).count().collect())
+        classes = sorted(sizes)
         if not classes:
             raise NoTrainingDataError(f"No comment in the training fold has a usable {label_col}")
-        prepared = _with_features(examples)
-        vocabulary = build_vocabulary(prepared, stop_words=[], size=N_FEATURES, min_df=1)
         label = F.array_position(F.lit(classes), F.col(label_col)) - 1
         regression = LogisticRegression(
             featuresCol="raw_features",
             family="multinomial",
-            regParam=PENALTY / vocabulary.n_documents,
+            regParam=PENALTY / sum(sizes.values()),
             elasticNetParam=LASSO_SHARE,
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
-        vectors = term_counts(prepared, vocabulary).select("raw_features", label.alias("label"))
-        fitted = regression.fit(materialize(vectors))
+        vectors = _with_features(examples, width).select("raw_features", label.alias("label"))
+        with scratch_folder(examples.sparkSession) as scratch:
+            fitted = regression.fit(materialize(vectors, scratch))
         # A lone class gets an infinite intercept.
         intercepts = np.nan_to_num(fitted.interceptVector.toArray()).tolist()
-        return cls(classes, vocabulary, fitted.coefficientMatrix.toArray().tolist(), intercepts)
+        return cls(classes, width, fitted.coefficientMatrix.toArray().tolist(), intercepts)
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array in the order of ``classes``."""
@@ -91,7 +90,7 @@ class TextClassifier:
             weight = constant(weights, "array<double>")
             return F.aggregate("term_ids", F.lit(intercept), lambda total, at: total + weight[at])
 
-        counted = term_counts(_with_features(rows), self.vocabulary)
+        counted = _with_features(rows, self.width)
         odds = F.transform("logits", lambda value: F.exp(value - F.array_max("logits")))
         return (
             counted.withColumn("term_ids", F.unwrap_udt("raw_features")["indices"])
@@ -115,33 +114,43 @@ def _in_fold(name: str) -> Column:
     return F.col("fold") == name
 
 
-def _judged(comments: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
-    judged = judged_comments(comments, labels)
-    return materialize(judged.select("comment_id", "text", "fold", label_col))
-
-
-def _whole_corpus(comments: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
-    joined = current_comments(comments).join(labels, "comment_id", "left")
-    return joined.select("comment_id", "text", "fold", label_col)
-
-
-def learn_stance(comments: DataFrame, labels: DataFrame) -> Learned:
+def _learn(
+    comments: DataFrame,
+    labels: DataFrame,
+    label_col: str,
+    usable: Column,
+    width: int,
+    outputs: Callable[[list[str]], dict[str, Column]],
+    quality: Callable[[DataFrame], float | None],
+) -> Learned:
+    """Fit on the ``usable`` labels, and derive the ``outputs`` from the classes' probabilities."""
+    judged = judged_comments(comments, labels.where(usable)).select("text", "fold", label_col)
+    with scratch_folder(comments.sparkSession) as scratch:
+        judged = materialize(judged, scratch)
+        model = TextClassifier.fit(judged.where(_in_fold("train")), label_col, width)
+        derived = outputs(model.classes)
+        tested = model.with_probabilities(judged.where(_in_fold("test"))).withColumns(derived)
+        test_quality = quality(tested)
+    # Every fetch is scored, so that the scores and not the texts are shuffled to find the latest.
+    current = current_comments(model.with_probabilities(comments).withColumns(derived))
+    results = current.join(labels, "comment_id", "left")
+    return Learned(model, results.select("comment_id", "fold", label_col, *derived), test_quality)
+
+
+def learn_stance(comments: DataFrame, labels: DataFrame, width: int = HASH_WIDTH) -> Learned:
     """Each comment's ``predicted_stance`` and its ``confidence``. The quality is the accuracy."""
-    judged = _judged(comments, labels.dropna(subset="hand_stance"), "hand_stance")
-    model = TextClassifier.fit(judged.where(_in_fold("train")), "hand_stance")
 
-    def predict(rows: DataFrame) -> DataFrame:
-        best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
-        return (
-            model.with_probabilities(rows)
-            .withColumn("predicted_stance", F.element_at(F.lit(model.classes), best))
-            .withColumn("confidence", F.array_max("probabilities"))
-            .drop("text", "probabilities")
-        )
+    def prediction(classes: list[str]) -> dict[str, Column]:
+        confidence = F.array_max("probabilities")
+        best = F.array_position("probabilities", confidence).cast("int")
+        return {"predicted_stance": F.element_at(F.lit(classes), best), "confidence": confidence}
+
+    def accuracy(tested: DataFrame) -> float | None:
+        is_right = F.col("predicted_stance") == F.col("hand_stance")
+        return tested.agg(F.avg(is_right.cast("int"))).first()[0]
 
-    is_right = (F.col("predicted_stance") == F.col("hand_stance")).cast("int")
-    accuracy = predict(judged.where(_in_fold("test"))).agg(F.avg(is_right)).first()[0]
-    return Learned(model, predict(_whole_corpus(comments, labels, "hand_stance")), accuracy)
+    usable = F.col("hand_stance").isNotNull()
+    return _learn(comments, labels, "hand_stance", usable, width, prediction, accuracy)
 
 
 def rightly_ordered_share(scored: DataFrame) -> float | None:
@@ -157,16 +166,12 @@ def rightly_ordered_share(scored: DataFrame) -> float | None:
     return evaluator.evaluate(polar.withColumn("label", is_positive))
 
 
-def learn_sentiment(comments: DataFrame, labels: DataFrame) -> Learned:
+def learn_sentiment(comments: DataFrame, labels: DataFrame, width: int = HASH_WIDTH) -> Learned:
     """Each comment's expected tone as ``sentiment_score``, judged by ``rightly_ordered_share``."""
-    judged = _judged(comments, labels.where(F.col("hand_tone").isin(*TONE_VALUES)), "hand_tone")
-    model = TextClassifier.fit(judged.where(_in_fold("train")), "hand_tone")
-    values = [TONE_VALUES[tone] for tone in model.classes]
-    expected_tone = sum(F.col("probabilities")[at] * value for at, value in enumerate(values))
 
-    def score(rows: DataFrame) -> DataFrame:
-        scored = model.with_probabilities(rows).withColumn("sentiment_score", expected_tone)
-        return scored.drop("text", "probabilities")
+    def expected_tone(tones: list[str]) -> dict[str, Column]:
+        parts = (F.col("probabilities")[at] * TONE_VALUES[tone] for at, tone in enumerate(tones))
+        return {"sentiment_score": sum(parts)}
 
-    quality = rightly_ordered_share(score(judged.where(_in_fold("test"))))
-    return Learned(model, score(_whole_corpus(comments, labels, "hand_tone")), quality)
+    known = F.col("hand_tone").isin(*TONE_VALUES)
+    return _learn(comments, labels, "hand_tone", known, width, expected_tone, rightly_ordered_share)

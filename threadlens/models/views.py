@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from threadlens.errors import NoTrainingDataError
 from threadlens.functions.dates import SECONDS_PER_DAY, duration_seconds
 from threadlens.functions.text import any_script_tokens
-from threadlens.models.vocabulary import build_vocabulary, term_counts
+from threadlens.models.vocabulary import HASH_WIDTH, hashed_terms
 from threadlens.operators.annotations import with_calendar
 from threadlens.operators.joins import salted_lookup
 from threadlens.operators.records import current_videos
 from threadlens.sources.workspace import materialize_with_totals
 
-N_TRAITS = 1_000
 # The effects of traits and channels are pulled towards 0 as if by this many ordinary videos.
 TRAIT_PRIOR_VIDEOS = 200
 CHANNEL_PRIOR_VIDEOS = 1
@@ -46,11 +45,14 @@ def _channel_effects(videos: DataFrame, mean: float) -> DataFrame:
     return videos.dropna(subset="channel_id").groupBy("channel_id").agg(effect.alias("effect"))
 
 
-def expected_video_views(videos: DataFrame, first_scored_year: int = 2025) -> DataFrame:
+def expected_video_views(
+    videos: DataFrame, first_scored_year: int = 2025, width: int = HASH_WIDTH
+) -> DataFrame:
     """For current videos from ``first_scored_year`` on: ln(views), its expectation, the surprise.
 
     The expectation adds a channel's effect to a ridge regression on length, age, picture quality,
-    title words and tags. Both are learned from earlier videos only; a new channel has no effect.
+    title words and tags, each hashed to one of ``width`` places. Both are learned from earlier
+    videos only; a new channel has no effect.
     """
     is_earlier = F.col("year") < first_scored_year
     described, totals = materialize_with_totals(
@@ -59,17 +61,17 @@ def expected_video_views(videos: DataFrame, first_scored_year: int = 2025) -> Da
         .withColumns({"log_views": F.ln("view_count"), "terms": _traits()})
         .select("video_id", "channel_id", "year", "log_views", "terms"),
         mean=F.avg(F.when(is_earlier, F.col("log_views"))),
+        n_earlier=F.count_if(is_earlier),
     )
     if totals["mean"] is None:
         raise NoTrainingDataError(f"No video with views is dated before {first_scored_year}")
 
     effects = _channel_effects(described.where(is_earlier), totals["mean"])
-    traits = build_vocabulary(described.where(is_earlier), stop_words=[], size=N_TRAITS, min_df=1)
     known = salted_lookup(described, effects, ["channel_id"], "left").fillna(0.0, "effect")
-    vectors = term_counts(known, traits)
+    vectors = hashed_terms(known, width)
     regression = LinearRegression(
         featuresCol="raw_features",
-        regParam=TRAIT_PRIOR_VIDEOS / traits.n_documents,
+        regParam=TRAIT_PRIOR_VIDEOS / totals["n_earlier"],
         standardization=False,
     ).fit(vectors.where(is_earlier).withColumn("label", F.col("log_views") - F.col("effect")))
 

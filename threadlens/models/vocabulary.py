@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from threadlens.operators.terms import StopWords, term_frequencies, without_stop
 
 VOCABULARY_SIZE = 5_000
 MIN_DOCUMENTS = 2
+HASH_WIDTH = 1 << 16
 
 
 def with_terms(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -47,11 +48,7 @@ class Vocabulary:
     @cached_property
     def counter(self) -> CountVectorizerModel:
         """Turns ``terms`` into the sparse count vector ``raw_features``."""
-        # CountVectorizerModel.from_vocabulary would call into the JVM once for every term.
-        jvm = SparkSession.active()._jvm
-        terms = jvm.java.util.regex.Pattern.compile("\0").split("\0".join(self.terms))
-        model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-        return model.setInputCol("terms").setOutputCol("raw_features")
+        return CountVectorizerModel.from_vocabulary(self.terms, "terms", "raw_features")
 
     @cached_property
     def weigher(self) -> ElementwiseProduct:
@@ -104,6 +101,15 @@ def term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.counter.transform(documents)
 
 
+def hashed_terms(documents: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
+    """Add ``raw_features``, which marks each of the ``terms`` at one of ``width`` hashed places.
+
+    Unlike a vocabulary, this leaves no term out, however many there are.
+    """
+    hasher = HashingTF(numFeatures=width, binary=True, inputCol="terms", outputCol="raw_features")
+    return hasher.transform(documents)
+
+
 def tf_idf(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``raw_features`` and ``features``: each count times its term's idf, not normalized."""
     return vocabulary.weigher.transform(term_counts(documents, vocabulary))
