@@ -3,6 +3,7 @@
 Terms are the words of the cleaned text without the stop words.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
 from threadlens.functions.text import clean_words, split_words
 from threadlens.operators.annotations import with_calendar, with_stance
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import top_per_group
 from threadlens.operators.records import current_comments
 from threadlens.operators.skew import salt
 from threadlens.operators.terms import StopWords, one_row_per_term, without_stop_words
 from threadlens.sources.workspace import materialize
 
-# A frequent-items sketch that tracks this many terms errs by under 0.03% of what it has seen.
-TRACKED_TERMS = 10_000
+# A frequent-items sketch of this many terms per possible result errs by under 7% of the threshold.
+TRACKED_PER_RESULT = 45
+# Spark's limit for such a sketch.
+MAX_TRACKED_TERMS = 1_000_000
 
 
 def _smoothed_ratio(count: str, other_count: str) -> Column:
@@ -109,7 +112,7 @@ def video_key_terms(comments: DataFrame, stop_words: StopWords = None, n: int =
     idf = F.ln((n_videos + 1) / (F.count("*") + 1))
     rarity = counts.groupBy("term").agg(idf.alias("idf"))
     tf_idf = F.col("term_count") * F.col("idf")
-    weighted = lookup(counts, rarity, ["term"], "left").withColumn("tf_idf", tf_idf)
+    weighted = salted_lookup(counts, rarity, ["term"], "left").withColumn("tf_idf", tf_idf)
     by_weight = [F.round("tf_idf", 6).desc()]
     top = top_per_group(weighted, ["video_id"], by_weight, "term", n, "term_rank")
     return top.select("video_id", "term_rank", "term", "term_count", "tf_idf")
@@ -120,11 +123,14 @@ def frequent_terms(
 ) -> DataFrame:
     """The terms estimated at ``min_share`` or more of a year's term occurrences.
 
-    Each task keeps one sketch of fixed size per year, so no term is ever shuffled. The sketches
-    are merged in two steps, because a year's are too many for one task.
+    Each task keeps one sketch per year, sized by ``min_share``, so no term is ever shuffled. The
+    sketches are merged in two steps, because a year's are too many for one task.
     """
-    candidates = min(int(2 / min_share), TRACKED_TERMS)
-    sketch = F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})")
+    least_share = TRACKED_PER_RESULT / MAX_TRACKED_TERMS
+    if min_share < least_share:
+        raise ValueError(f"No sketch can hold all terms below a share of {least_share}")
+    candidates = math.ceil(2 / min_share)
+    sketch = F.expr(f"approx_top_k_accumulate(term, {round(TRACKED_PER_RESULT / min_share)})")
     frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {candidates})")
     return (
         with_calendar(comments)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from threadlens.functions.columns import constant
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
 from threadlens.functions.text import clean_words
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import top_per_group
 from threadlens.operators.terms import StopWords, one_row_per_term, without_stop_words
-from threadlens.sources.workspace import materialize
+from threadlens.sources.workspace import materialize, scratch_folder
 
 CONTEXT_OFFSETS = (-2, -1, 1, 2)
 _GLUE = "_"
@@ -42,13 +42,14 @@ def _messages(comments: DataFrame, vote: KeywordVote) -> DataFrame:
     )
 
 
-def _leanings(messages: DataFrame, vote: KeywordVote) -> DataFrame:
+def _leanings(messages: DataFrame, vote: KeywordVote, scratch: str) -> DataFrame:
     """Per side and term, by how many standard errors the side has more than its share of it."""
     counts = materialize(
         messages.where(F.col("side") != vote.neutral)
         .select("side", F.explode(F.array_distinct("tokens")).alias("term"))
         .groupBy("side", "term")
-        .agg(F.count("*").alias("n_messages"))
+        .agg(F.count("*").alias("n_messages")),
+        scratch,
     )
     sizes = dict(counts.groupBy("side").sum("n_messages").collect())
     shares = {side: size / sum(sizes.values()) for side, size in sizes.items()}
@@ -64,13 +65,13 @@ def _neighbours(messages: DataFrame) -> DataFrame:
     return one_row_per_term(messages, F.col("tokens")).select("term", nearby.alias("nearby"))
 
 
-def _context_shares(neighbours: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _context_shares(neighbours: DataFrame, keys: list[str], name: str, scratch: str) -> DataFrame:
     """For each group of occurrences, the share of their neighbours that each ``context`` makes."""
     contexts = neighbours.select(*keys, F.explode("nearby").alias("context")).dropna()
-    counts = materialize(contexts.groupBy(*keys, "context").count())
+    counts = materialize(contexts.groupBy(*keys, "context").count(), scratch)
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("total"))
     share = F.col("count") / F.col("total")
-    return lookup(counts, totals, keys).select(*keys, "context", share.alias(name))
+    return salted_lookup(counts, totals, keys).select(*keys, "context", share.alias(name))
 
 
 def suggest_keywords(
@@ -85,23 +86,27 @@ def suggest_keywords(
     ``similarity``, from 0 to 1, is the Bhattacharyya coefficient between the neighbours of the
     term and those of the side's keywords. ``n_messages`` counts the side's messages with the term.
     """
-    messages = materialize(_messages(comments, vote))
     is_new = F.array_max(vote.scores(F.translate("term", _GLUE, " "))) == 0
-    leaning = _leanings(messages, vote).where((F.col("lean") >= min_lean) & is_new)
-    candidates = materialize(without_stop_words(leaning, stop_words))
-
     side_of = {_as_token(keyword): side for side, keyword in vote.keywords}
     side = F.try_element_at(constant(side_of, "map<string,string>"), "term")
-    keyword_uses = _neighbours(messages).withColumn("side", side)
-    of_sides = _context_shares(keyword_uses.dropna(subset="side"), ["side"], "of_side")
-    candidate_uses = lookup(_neighbours(messages), candidates, ["term"])
-    of_terms = _context_shares(candidate_uses, ["side", "term"], "of_term")
-
-    similar = (
-        lookup(of_terms, of_sides, ["side", "context"])
-        .groupBy("side", "term")
-        .agg(F.round(F.sum(F.sqrt(F.col("of_term") * F.col("of_side"))), 9).alias("similarity"))
-        .join(candidates, ["side", "term"])
-    )
-    top = top_per_group(similar, ["side"], [F.desc("similarity")], "term", n, "term_rank")
-    return top.select("side", "term_rank", "term", "similarity", "lean", "n_messages")
+    similarity = F.round(F.sum(F.sqrt(F.col("of_term") * F.col("of_side"))), 9)
+
+    with scratch_folder(comments.sparkSession) as scratch:
+        messages = materialize(_messages(comments, vote), scratch)
+        leaning = _leanings(messages, vote, scratch).where((F.col("lean") >= min_lean) & is_new)
+        candidates = materialize(without_stop_words(leaning, stop_words), scratch)
+
+        keyword_uses = _neighbours(messages).withColumn("side", side).dropna(subset="side")
+        of_sides = _context_shares(keyword_uses, ["side"], "of_side", scratch)
+        candidate_uses = salted_lookup(_neighbours(messages), candidates, ["term"])
+        of_terms = _context_shares(candidate_uses, ["side", "term"], "of_term", scratch)
+
+        similar = (
+            salted_lookup(of_terms, of_sides, ["side", "context"])
+            .groupBy("side", "term")
+            .agg(similarity.alias("similarity"))
+            .join(candidates, ["side", "term"])
+        )
+        top = top_per_group(similar, ["side"], [F.desc("similarity")], "term", n, "term_rank")
+        columns = ["side", "term_rank", "term", "similarity", "lean", "n_messages"]
+        return materialize(top.select(*columns))
