@@ -12,6 +12,8 @@ BAD_BODIES = [
     *[None, "", " ", "null", "7", '"text"', "<html></html>", f"[{GOOD}]"],
     *[GOOD[:-1], GOOD[:-2], GOOD[:40], GOOD + "}", GOOD + " junk", GOOD + GOOD, GOOD + ","],
     *[GOOD.replace('"', "'"), '{"items": [tru], "more": 1}', '{"items": [], "n": NaN}'],
+    *[GOOD + ',"x":1', GOOD + ',"closed":true} <html>', '{},"page":' + GOOD, "[]"],
+    *[f"{GOOD},{GOOD}", GOOD + ",7", GOOD + '],"x":[1', GOOD + "]}", GOOD + ',{"x":[1'],
 ]
 EMPTY_BODIES = ["{}", ' {"items": []}\n', '{"items": null}', '{"items": 3}', '{"error": {}}']
 
@@ -21,11 +23,13 @@ def rejected(spark, layout, records):
     return rows(pages.rejects(parsed, layout), "page_id", "item_pos", "reason")
 
 
-def test_only_a_complete_json_object_is_a_page(spark):
+@pytest.mark.parametrize("layout", [pages.SEARCH_PAGE, pages.VIDEO_PAGE, pages.COMMENT_PAGE])
+def test_only_a_complete_json_object_is_a_page(spark, layout):
     records = [page(number, body=body) for number, body in enumerate(BAD_BODIES + EMPTY_BODIES)]
     expected = [(number, None, "bad_json") for number in range(len(BAD_BODIES))]
-    assert rejected(spark, pages.COMMENT_PAGE, records) == expected
-    assert pages.flatten_comment_pages(table(spark, "comment_pages", records)).isEmpty()
+    assert rejected(spark, layout, records) == expected
+    parsed = pages.parse_pages(table(spark, layout.source, records), layout)
+    assert pages.records(parsed, layout).isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """From a collection run's raw pages to the saved corpus and the next run's work list."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from threadlens.operators.records import last_landed
 from threadlens.sources import pages, schemas
 from threadlens.sources.corpus import Corpus, CorpusFolder
 from threadlens.sources.files import write_table
-from threadlens.sources.pages import RawPages
-from threadlens.sources.workspace import materialize
+from threadlens.sources.pages import ParsedPages, RawPages
+from threadlens.sources.workspace import materialize, scratch_folder
 
 UNFINISHED_STATES = ("resume", "failed", "not_started")
 
@@ -39,35 +40,39 @@ def _first_distinct(items: DataFrame, chain: list[str], id_column: str, n: int)
     return top_per_group(first_seen, chain, service_order, id_column, n, "position")
 
 
-def select_corpus(run: RawPages, quotas: Quotas = DEFAULT_QUOTAS) -> Corpus:
+def _select_corpus(run: ParsedPages, quotas: Quotas, scratch: str) -> Corpus:
     """The videos and comments within the quotas. A video without details keeps its comments."""
-    searches = run.search.where(F.col("search_year").between(quotas.first_year, quotas.last_year))
-    hits = pages.flatten_search_pages(searches)
+    hits, details, threads = (pages.records(parsed, layout) for parsed, layout in run)
+    hits = hits.where(F.col("search_year").between(quotas.first_year, quotas.last_year))
     search = ["search_phrase", "search_year"]
     kept_hits = _first_distinct(hits, search, "video_id", quotas.videos_per_search)
-    selected = materialize(kept_hits.select("video_id").distinct())
+    selected = materialize(kept_hits.select("video_id").distinct(), scratch)
 
-    details = last_landed(pages.flatten_video_pages(run.videos), "video_id")
-    videos = details.join(selected, "video_id", "left_semi")
-    wanted_pages = salted_lookup(run.comments, selected, ["video_id"], "left_semi")
-    threads = pages.flatten_comment_pages(wanted_pages)
-    comments = _first_distinct(threads, ["video_id"], "comment_id", quotas.comments_per_video)
+    videos = last_landed(details, "video_id").join(selected, "video_id", "left_semi")
+    wanted = salted_lookup(threads, selected, ["video_id"], "left_semi")
+    comments = _first_distinct(wanted, ["video_id"], "comment_id", quotas.comments_per_video)
     return Corpus(videos.select(*schemas.VIDEO.names), comments.select(*schemas.COMMENT.names))
 
 
 def quarantine_pages(run: RawPages, path: str) -> DataFrame:
     """Store everything that ingestion rejects, in place of earlier output, and return it."""
-    return write_table(pages.all_rejects(run), path)
+    return write_table(pages.all_rejects(run.parsed()), path)
 
 
 def collect_corpus(run: RawPages, corpus_dir: str, quotas: Quotas = DEFAULT_QUOTAS) -> Corpus:
-    """Save the run's corpus, and its rejects under ``quarantine``, in place of earlier output."""
-    spark = run.search.sparkSession
-    saved, _ = run_together(
-        spark,
-        lambda: CorpusFolder(spark, corpus_dir).save(*select_corpus(run, quotas)),
-        lambda: quarantine_pages(run, f"{corpus_dir}/quarantine"),
-    )
+    """Save the run's corpus, and its rejects under ``quarantine``, in place of earlier output.
+
+    Each page is parsed once, where it is read; records and rejects both come from that result.
+    """
+    spark, (kinds, layouts) = run.search.sparkSession, zip(*run.parsed())
+    with scratch_folder(spark) as scratch:
+        stored = run_together(spark, *(partial(materialize, kind, scratch) for kind in kinds))
+        parsed = list(zip(stored, layouts))
+        saved, _ = run_together(
+            spark,
+            lambda: CorpusFolder(spark, corpus_dir).save(*_select_corpus(parsed, quotas, scratch)),
+            lambda: write_table(pages.all_rejects(parsed), f"{corpus_dir}/quarantine"),
+        )
     return saved
 
 

@@ -4,6 +4,7 @@
 A bad page or item never stops a job and never takes its neighbours with it.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,7 @@ from threadlens.operators.joins import append_batches
 
 HTTP_OK = 200
 HTTP_FORBIDDEN = 403
+HTTP_NOT_FOUND = 404
 
 COMMENTS_DISABLED = "comments_disabled"
 REQUEST_FAILED = "request_failed"
@@ -23,6 +25,7 @@ BAD_JSON = "bad_json"
 MISSING_FIELD = "missing_field"
 BAD_COUNTER = "bad_counter"
 
+_FENCE = f"fence_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -121,6 +124,10 @@ COMMENT_PAGE = PageLayout(
 )
 
 
+# The result of ``parse_pages`` for the search, video and comment pages, each with its layout.
+ParsedPages = list[tuple[DataFrame, PageLayout]]
+
+
 @dataclass(frozen=True)
 class RawPages:
     """The responses of one collection run, one row per page."""
@@ -129,52 +136,52 @@ class RawPages:
     videos: DataFrame
     comments: DataFrame
 
-    def parsed(self) -> list[tuple[DataFrame, PageLayout]]:
-        """The result of ``parse_pages`` for each kind of page, with its layout."""
+    def parsed(self) -> ParsedPages:
         kinds = (self.search, SEARCH_PAGE), (self.videos, VIDEO_PAGE), (self.comments, COMMENT_PAGE)
         return [(parse_pages(pages, layout), layout) for pages, layout in kinds]
 
 
-def _parse_body(item_schema: str) -> Column:
-    """The body inside an outer object, whose last field is reached only if the body ends cleanly.
+def _fenced_body() -> Column:
+    """The body as the first element of a list whose second element is a fence.
 
-    Alone, Spark's parser would accept a body that has other text after its closing brace.
+    Spark's parsers ignore whatever follows a complete value. The fence comes second only if the
+    body is one value and nothing more, and no body can imitate it, as its name is drawn at random.
     """
-    schema = (
-        f"page struct<nextPageToken: string, items: array<{item_schema}>>,"
-        " closed boolean, irregular string"
-    )
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"closed":true}'))
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    return F.concat(F.lit(f'{{"{_FENCE}":['), "body", F.lit(f',{{"{_FENCE}":true}}]}}'))
 
 
 def _open_pages(pages: DataFrame, layout: PageLayout) -> DataFrame:
     """One row per item, or one without an item for a bad or empty page."""
-    status, parsed = F.col("http_status"), F.col("parsed")
-    regular = parsed["irregular"].isNull()
-    well_formed = regular | F.try_parse_json("body").isNotNull()
-    complete = parsed["closed"].isNotNull() & parsed["page"].isNotNull() & well_formed
+    fields = f"nextPageToken: string, items: array<{layout.item_schema}>, {_FENCE}: boolean"
+    schema = f"{_FENCE} array<struct<{fields}>>, irregular string"
+    status, regular = F.col("http_status"), F.col("parsed.irregular").isNull()
+    page, fence = (F.get(f"parsed.{_FENCE}", place) for place in (0, 1))
+
+    # A value of the wrong type spoils the whole list, so such a page is read again item by item.
+    untyped = F.try_parse_json(_fenced_body())
+    is_fenced = F.try_variant_get(untyped, f"$.{_FENCE}[1].{_FENCE}", "boolean").isNotNull()
+    loose = F.from_json("body", "nextPageToken string, items array<string>", _STRICT_JSON)
+    one_by_one = F.transform(
+        loose["items"], lambda item: F.from_json(item, layout.item_schema, _STRICT_JSON)
+    )
+
+    complete = F.when(regular, page.isNotNull() & fence[_FENCE].isNotNull()).otherwise(
+        F.col("body").rlike(r"^\s*\{") & is_fenced
+    )
     fault = (
         F.when(status == HTTP_FORBIDDEN, layout.forbidden_reason)
         .when(~status.eqNullSafe(HTTP_OK), REQUEST_FAILED)
         .when(~complete, BAD_JSON)
     )
-    # A value of the wrong type spoils the whole list, so such a page is read again item by item.
-    one_by_one = F.transform(
-        _parse_body("string")["page"]["items"],
-        lambda item: F.from_json(item, layout.item_schema, _STRICT_JSON),
-    )
-    items = F.when(regular, parsed["page"]["items"]).otherwise(one_by_one)
+    of_good_page = F.when(F.col("page_fault").isNotNull(), None)
+    token = of_good_page.when(regular, page["nextPageToken"]).otherwise(loose["nextPageToken"])
+    items = of_good_page.when(regular, page["items"]).otherwise(one_by_one)
+    parsed = F.when(status == HTTP_OK, F.from_json(_fenced_body(), schema, _STRICT_JSON))
     return (
-        pages.withColumn("parsed", F.when(status == HTTP_OK, _parse_body(layout.item_schema)))
+        pages.withColumn("parsed", parsed)
         .withColumn("page_fault", fault)
-        .select(
-            "page_id",
-            *layout.envelope,
-            "page_fault",
-            parsed["page"]["nextPageToken"].alias("next_page_token"),
-            F.when(F.col("page_fault").isNull(), items).alias("items"),
-        )
+        .withColumns({"next_page_token": token, "items": items})
+        .select("page_id", *layout.envelope, "page_fault", "next_page_token", "items")
         .select("*", F.posexplode_outer("items").alias("item_pos", "item"))
     )
 
@@ -215,23 +222,28 @@ def is_record() -> Column:
     return F.col("item_pos").isNotNull() & F.col("reason").isNull()
 
 
-def _records(pages: DataFrame, layout: PageLayout) -> DataFrame:
-    return parse_pages(pages, layout).where(is_record()).select(*layout.columns)
+def records(parsed: DataFrame, layout: PageLayout) -> DataFrame:
+    """The accepted items among the rows of ``parse_pages``."""
+    return parsed.where(is_record()).select(*layout.columns)
+
+
+def _flatten(pages: DataFrame, layout: PageLayout) -> DataFrame:
+    return records(parse_pages(pages, layout), layout)
 
 
 def flatten_search_pages(pages: DataFrame) -> DataFrame:
     """One search hit per accepted item, with its place in the service's order."""
-    return _records(pages, SEARCH_PAGE)
+    return _flatten(pages, SEARCH_PAGE)
 
 
 def flatten_video_pages(pages: DataFrame) -> DataFrame:
     """One twelve-field video record per accepted item."""
-    return _records(pages, VIDEO_PAGE)
+    return _flatten(pages, VIDEO_PAGE)
 
 
 def flatten_comment_pages(pages: DataFrame) -> DataFrame:
     """One top-level comment per accepted item, tagged with the video that was asked for."""
-    return _records(pages, COMMENT_PAGE)
+    return _flatten(pages, COMMENT_PAGE)
 
 
 def rejects(parsed: DataFrame, layout: PageLayout) -> DataFrame:
@@ -241,6 +253,6 @@ def rejects(parsed: DataFrame, layout: PageLayout) -> DataFrame:
     )
 
 
-def all_rejects(run: RawPages) -> DataFrame:
+def all_rejects(run: ParsedPages) -> DataFrame:
     """Everything that ingestion rejects of a run, as (source, page_id, item_pos, reason)."""
-    return append_batches(*(rejects(parsed, layout) for parsed, layout in run.parsed()))
+    return append_batches(*(rejects(parsed, layout) for parsed, layout in run))
