@@ -6,7 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import comment, frame, moment, rows, table, video, write_file, write_tables
+from tests.support import (
+    comment,
+    frame,
+    moment,
+    rows,
+    session_settings,
+    table,
+    video,
+    write_file,
+    write_tables,
+)
 from threadlens.errors import MissingInputError, NoSharedFolderError, OccupiedOutputError
 from threadlens.jobs import datasets
 from threadlens.sources import files, schemas
@@ -29,11 +39,22 @@ def test_writing_replaces_earlier_output_and_changes_no_value(spark, tmp_path, f
     assert rows(files.write_table(videos, str(tmp_path), fmt)) == rows(videos)
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "thesis.txt").write_text("precious")
-    with pytest.raises(OccupiedOutputError, match="thesis.txt"):
-        files.write_table(spark.range(1), str(tmp_path))
-    assert (tmp_path / "thesis.txt").exists()
+@pytest.mark.parametrize("name", ["thesis.txt", "part-one.txt", "year=2020/thesis.txt"])
+def test_a_folder_that_the_library_did_not_write_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("precious")
+    for _ in range(2):
+        with pytest.raises(OccupiedOutputError, match=name.split("/")[0]):
+            files.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).exists()
+
+
+def test_a_failed_write_can_be_repeated(spark, tmp_path):
+    files.write_table(spark.range(1), str(tmp_path))
+    failing = spark.range(1).selectExpr("if(id < 0, id, raise_error('on purpose')) id")
+    with pytest.raises(Exception, match="on purpose"):
+        files.write_table(failing, str(tmp_path))
+    assert rows(files.write_table(spark.range(2), str(tmp_path))) == [(0,), (1,)]
 
 
 def test_array_files_each_hold_one_indented_array(spark, tmp_path):
@@ -131,9 +152,9 @@ def step(spark, *changes):
     return frame(spark, SCHEMA, changes).withColumn(REMOVED, F.isnull("value"))
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 20])
-def test_versioned_table_follows_its_steps(spark, tmp_path, snapshot_every):
-    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
+@pytest.mark.parametrize(("merge_every", "bucket_by"), [(2, ["key"]), (20, [])])
+def test_versioned_table_follows_its_steps(spark, tmp_path, merge_every, bucket_by):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every, bucket_by)
     reader = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
     assert rows(reader.read()) == []
     stored.commit(step(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
@@ -143,7 +164,42 @@ def test_versioned_table_follows_its_steps(spark, tmp_path, snapshot_every):
     assert rows(reader.read()) == [(None, 2), ("b", 4), ("c", 1), ("d", 4)]
     wanted = frame(spark, "key string", [("a",), ("b",), (None,)])
     assert rows(stored.read_matching(wanted)) == [(None, 2), ("b", 4)]
-    assert len(stored.live_folders()) <= snapshot_every
+    assert len(stored.live_folders()) <= merge_every
+
+
+def test_a_merge_of_recent_steps_keeps_removals_and_spares_older_rows(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=2)
+    for change in [("a", 1), ("b", 1), ("c", 1), ("d", 1), ("a", None), ("b", 2)]:
+        stored.commit(step(spark, change))
+    assert [folder[:13] for folder in stored.live_folders()] == ["000003-000000", "000005-000004"]
+    assert rows(stored.read()) == [("b", 2), ("c", 1), ("d", 1)]
+    assert rows(stored.changes(3)) == [("d", 1)]
+
+
+def test_an_appended_table_is_merged_too_and_can_be_replaced(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, merge_every=2)
+    for _ in range(5):
+        stored.commit(step(spark, ("a", 1)))
+    assert (len(stored.live_folders()), rows(stored.read())) == (2, [("a", 1)] * 5)
+    stored.replace(step(spark, ("b", 1)))
+    for _ in range(2):
+        stored.commit(step(spark, ("c", 1)))
+    assert rows(stored.read()) == [("b", 1), ("c", 1), ("c", 1)]
+
+
+def test_matching_rows_are_read_from_their_own_buckets_only(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), "id bigint", ["id"], bucket_by=["id"])
+    many_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with session_settings(spark, many_files):
+        stored.commit(spark.range(200_000))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matching = stored.read_matching(spark.range(12))
+        assert len(matching.collect()) == 12
+    scan = matching._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 200_000 / 4
 
 
 def test_a_step_counts_only_once_it_is_marked(spark, tmp_path, monkeypatch):

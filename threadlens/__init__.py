@@ -1,3 +1,3 @@
 """Analytics for the videos on a news topic and the comments under them, built on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

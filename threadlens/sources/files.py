@@ -1,7 +1,7 @@
 """Datasets as Parquet, JSON Lines or the collector's files of one indented JSON array each."""
 
-import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,8 +17,8 @@ JSON_ARRAYS = "json-array"
 FORMATS = (PARQUET, JSON_LINES, JSON_ARRAYS)
 
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|\w+=")
-_INSPECTED_ENTRIES = 1_000
+_OWNER_MARK = "_THREADLENS_TABLE"
+_OWNER_NOTE = "Everything in this folder is replaced when the table is written again.\n"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -83,11 +83,19 @@ def _as_json_arrays(rows: DataFrame) -> DataFrame:
     return records.toDF("record").mapInArrow(enclose, "value string")
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    names = Location(spark, path).names(enough=_INSPECTED_ENTRIES)
-    foreign = [name for name in names if not _WRITTEN_BY_SPARK.match(name)]
-    if foreign:
-        raise OccupiedOutputError(f"Won't replace {path}: {foreign[0]} is not earlier output")
+@contextmanager
+def _owned(folder: Location) -> Iterator[None]:
+    """Refuse a folder that holds files but no mark, and mark it after a write, failed or not."""
+    mark = folder / _OWNER_MARK
+    # A write that was killed has removed the mark and left only Spark's staging folder.
+    if not mark.exists() and (foreign := set(folder.names(enough=2)) - {"_temporary"}):
+        raise OccupiedOutputError(
+            f"Won't replace {folder.path}: it holds {min(foreign)} and no file {_OWNER_MARK}"
+        )
+    try:
+        yield
+    finally:
+        mark.write_text(_OWNER_NOTE)
 
 
 def write_table(
@@ -95,11 +103,11 @@ def write_table(
 ) -> DataFrame:
     """Write the rows to a folder in place of earlier output, and return them as stored.
 
-    With ``partition_by`` the rows are rebalanced first, so that a small partition gets few files
-    and a large one many writers.
+    The folder must be new or empty, or bear the mark that this function leaves. With
+    ``partition_by`` the rows are rebalanced first, so that a small partition gets few files and a
+    large one many writers.
     """
     _check_format(fmt)
-    _check_replaceable(rows.sparkSession, path)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     if fmt == JSON_ARRAYS:
@@ -108,7 +116,9 @@ def write_table(
         writer = _as_json_arrays(rows).write.format("text").option("maxRecordsPerFile", 1)
     else:
         writer = rows.write.format(fmt).partitionBy(*partition_by).options(**_LOSSLESS_JSON)
-    writer.options(partitionOverwriteMode="static", **_MARK_SUCCESS).mode("overwrite").save(path)
+    writer = writer.options(partitionOverwriteMode="static", **_MARK_SUCCESS)
+    with _owned(Location(rows.sparkSession, path)):
+        writer.mode("overwrite").save(path)
     return read_table(rows.sparkSession, path, rows.schema, fmt)
 
 

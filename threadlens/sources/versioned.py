@@ -1,45 +1,51 @@
 """A Parquet table that changes in whole steps.
 
 Each step writes only its changed rows, to a folder of its own, and counts from the moment that its
-marker file exists. A job that stops midway thus leaves the table as it was, and a step costs what
-it changes, not what the table holds. One job at a time may write to a table.
+marker file exists. A job that stops midway thus leaves the table as it was. Every 16 steps are
+merged into one folder, every 16 of those again, and so on, which keeps both the folders of a read
+and the rewrites of a row logarithmic in the number of steps. One job at a time may write.
 
-    <path>/000007-changes-<id>/           rows added, replaced or removed by step 7
-    <path>/000007-snapshot-<id>/          all rows after step 7; spares readers the earlier steps
-    <path>/_commits/000007-changes-<id>   marker
+    <path>/000007-000007-<id>/           rows added, replaced or removed by step 7
+    <path>/000031-000016-<id>/           the steps 16 to 31, merged
+    <path>/_commits/000007-000007-<id>   marker
 """
 
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import first_per_key
+from threadlens.operators.skew import key_hash
 from threadlens.sources.filesystem import Location
 
 REMOVED = "_removed"
+BUCKETS = 4_096
 _VERSION = "_version"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_BUCKET = "_bucket"
 
 
 class _Commit(NamedTuple):
-    version: int
-    kind: str
+    last: int
+    first: int
     folder: str
 
     @classmethod
     def parse(cls, folder: str) -> "_Commit":
-        version, kind, _ = folder.split("-")
-        return cls(int(version), kind, folder)
+        last, first, _ = folder.split("-")
+        return cls(int(last), int(first), folder)
 
 
 class VersionedTable:
-    """With ``keys``, a row replaces the earlier one with its key. Without, rows are appended."""
+    """With ``keys``, a row replaces the earlier one with its key. Without, rows are appended.
+
+    With ``bucket_by``, rows are stored together by a hash of those key columns, so that
+    ``read_matching`` skips the row groups of all other buckets.
+    """
 
     def __init__(
         self,
@@ -47,50 +53,61 @@ class VersionedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str] = (),
-        snapshot_every: int = 20,
+        merge_every: int = 16,
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._merge_every = merge_every
+        self._bucket_by = bucket_by
         self._markers = Location(spark, f"{path}/_commits")
         self._known = set(map(_Commit.parse, self._markers.names()))
 
-    def _commits(self, kind: str) -> list[_Commit]:
-        """The commits of a kind, oldest first. Only those since the last look are fetched."""
+    def _commits(self) -> list[_Commit]:
+        """All commits, oldest first. Only those since the last look are fetched."""
         known = set(self._known)
-        version = max((commit.version for commit in known), default=0)
+        version = max((commit.last for commit in known), default=0)
         while found := self._markers.names_like(f"{version:06d}-*"):
             known.update(map(_Commit.parse, found))
             version += 1
         self._known = known
-        return sorted(commit for commit in known if commit.kind == kind)
+        return sorted(known)
 
     def next_version(self) -> int:
         """The number of committed steps, which is also the number of the next one."""
-        return len(self._commits(_CHANGES))
+        return max((commit.last + 1 for commit in self._commits()), default=0)
 
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Readers need no others."""
-        snapshot = self._commits(_SNAPSHOT)[-1:]
-        first_needed = snapshot[0].version + 1 if snapshot else 0
-        return [commit.folder for commit in snapshot + self._commits(_CHANGES)[first_needed:]]
+    def live_folders(self, first: int = 0) -> list[str]:
+        """The folders that a reader needs for the steps from ``first`` on, oldest first."""
+        widest = {commit.last: commit for commit in reversed(self._commits())}
+        folders, last = [], max(widest, default=-1)
+        while last >= first:
+            folders.insert(0, widest[last].folder)
+            last = widest[last].first - 1
+        return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        bookkeeping = [StructField(REMOVED, BooleanType()), StructField(_VERSION, LongType())]
+        bookkeeping = StructType.fromDDL(f"{REMOVED} boolean, {_VERSION} bigint, {_BUCKET} int")
         reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows if folders else rows.limit(0)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+    def _bucket(self, rows: DataFrame) -> Column:
+        return F.pmod(key_hash(rows, self._bucket_by), BUCKETS).cast("int")
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         stored = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
             removed.alias(REMOVED),
-            F.lit(version).cast("bigint").alias(_VERSION),
+            F.lit(last).cast("bigint").alias(_VERSION),
         )
-        folder = f"{version:06d}-{kind}-{uuid.uuid4().hex}"
+        if self._bucket_by:
+            stored = stored.withColumn(_BUCKET, self._bucket(stored))
+            stored = stored.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+        folder = f"{last:06d}-{first:06d}-{uuid.uuid4().hex}"
         stored.write.parquet(f"{self.path}/{folder}")
         (self._markers / folder).write_text("")
 
@@ -102,14 +119,24 @@ class VersionedTable:
 
     def commit(self, changes: DataFrame) -> None:
         """Apply one step: at most one row per key, which is removed where ``REMOVED`` is true."""
-        version = self.next_version()
-        self._write(_CHANGES, version, changes)
-        if self.keys and len(self.live_folders()) > self._snapshot_every:
-            self._write(_SNAPSHOT, version, self.read())
+        version, steps = self.next_version(), 1
+        self._write(version, version, changes)
+        while (version + 1) % (steps * self._merge_every) == 0:
+            steps *= self._merge_every
+        if steps > 1:
+            folders = self.live_folders(version + 1 - steps)
+            first, rows = _Commit.parse(folders[0]).first, self._scan(folders)
+            merged = self._newest_rows(rows) if self.keys else rows.hint("rebalance")
+            self._write(first, version, merged if first else self._present(merged))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Apply one step after which the table holds these rows and no others."""
+        self._write(0, self.next_version(), rows)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one step added or replaced."""
-        return self._present(self._scan([self._commits(_CHANGES)[version].folder]))
+        step = max(commit for commit in self._commits() if commit.last == version)
+        return self._present(self._scan([step.folder]))
 
     def read(self) -> DataFrame:
         """All current rows. The oldest folder isn't shuffled while later changes are small."""
@@ -123,5 +150,10 @@ class VersionedTable:
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which holds some of the key columns."""
         folders = self.live_folders()
-        matching = lookup(self._scan(folders), wanted, wanted.columns, "left_semi")
+        stored = self._scan(folders)
+        if self._bucket_by and folders:
+            buckets = wanted.agg(F.collect_set(self._bucket(wanted))).first()[0]
+            listed = ", ".join(map(str, buckets or [-1]))
+            stored = stored.where(f"{_BUCKET} IN ({listed})")
+        matching = lookup(stored, wanted, wanted.columns, "left_semi")
         return self._present(matching if len(folders) <= 1 else self._newest_rows(matching))
