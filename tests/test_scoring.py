@@ -93,6 +93,7 @@ def test_default_and_empty_lexicons(spark):
 )
 def test_lists_too_long_to_inline_give_the_same_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(annotations, "MAX_INLINE_WORDS", 2)
+    monkeypatch.setattr(annotations, "MAX_INLINE_SUBSTRINGS", 2)
     monkeypatch.setattr(terms, "MAX_INLINE_WORDS", 2)
     expected = run_sql(odd_dir, sql_statements()[name])
     assert_same_table(named_queries()[name](spark, odd_dir), expected)

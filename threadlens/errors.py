@@ -27,3 +27,7 @@ class EmptyVocabularyError(ThreadlensError):
 
 class NoTrainingDataError(ThreadlensError):
     """A model has no example to learn from."""
+
+
+class ScorerError(ThreadlensError):
+    """The sentiment scorer that the user supplies can't be found, or has failed on a text."""

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadlens.errors import ScorerError
 from threadlens.functions.columns import ColumnOrName, array_sum, bind, constant, or_zero
 from threadlens.functions.lexicon import DEFAULT_LEXICON, INTENSIFIER, NEGATOR, POLARITY, Lexicon
 from threadlens.functions.text import split_words
@@ -95,6 +96,8 @@ def external_score(cleaned: ColumnOrName, scorer: Scorer) -> Column:
     returns anything but a number from -1 to 1, the job fails: a broken scorer must not pass for a
     neutral audience.
     """
+    if not callable(scorer):
+        raise ScorerError(f"The sentiment scorer is missing: {scorer!r} is not a function")
 
     def checked(text: str) -> float:
         score = scorer(text)

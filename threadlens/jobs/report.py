@@ -4,13 +4,16 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.analyses import channels, quality, stance, trends
 from threadlens.concurrency import run_together
+from threadlens.errors import ScorerError
 from threadlens.functions.dates import month_label
 from threadlens.functions.lexicon import DEFAULT_LEXICON
+from threadlens.functions.sentiment import Scorer
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote, label_column
 from threadlens.jobs.collection import DEFAULT_QUOTAS, Quotas, collect_corpus
 from threadlens.operators.annotations import LexiconSource, annotate_comments
@@ -18,7 +21,7 @@ from threadlens.operators.joins import append_batches
 from threadlens.sources.corpus import Corpus, CorpusFolder
 from threadlens.sources.files import write_table
 from threadlens.sources.pages import RawPages
-from threadlens.sources.workspace import materialize
+from threadlens.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,20 +35,32 @@ def _rows_with(rows: DataFrame, column: str, analyses: str) -> DataFrame:
 
 
 def run_analysis(
-    corpus: Corpus, lexicon: LexiconSource = DEFAULT_LEXICON, vote: KeywordVote = CONFLICT_STANCE
+    corpus: Corpus,
+    lexicon: LexiconSource = DEFAULT_LEXICON,
+    vote: KeywordVote = CONFLICT_STANCE,
+    scorer: Scorer | None = None,
+    scratch: str | None = None,
 ) -> dict[str, DataFrame]:
     """The report's tables by name. A skipped analysis gives an empty table.
 
     Each dataset is parsed, and each comment scored, only once: the tables are drawn from narrow
-    copies without the texts.
+    copies without the texts, which are kept in ``scratch`` if given. A ``scorer`` takes the place
+    of the lexicon, and its failure stops the analysis before there is any result.
     """
     with_text = _rows_with(corpus.comments, "text", "comment analyses")
-    scored = annotate_comments(with_text, lexicon, vote)
-    videos, annotated = run_together(
-        scored.sparkSession,
-        lambda: materialize(corpus.videos.drop("title", "description", "tags")),
-        lambda: materialize(scored.select("date", "year", "month", "stance", "sentiment_score")),
-    )
+    scored = annotate_comments(with_text, lexicon, vote, scorer=scorer)
+    narrow = [
+        corpus.videos.drop("title", "description", "tags"),
+        scored.select("date", "year", "month", "stance", "sentiment_score"),
+    ]
+    try:
+        copies = (partial(materialize, rows, scratch) for rows in narrow)
+        videos, annotated = run_together(scored.sparkSession, *copies)
+    except PythonException as error:
+        if scorer is None:
+            raise
+        reason = str(error).strip().splitlines()[-1]
+        raise ScorerError(f"The sentiment scorer failed: {reason}") from error
     all_comments = annotated if "text" in corpus.comments.columns else corpus.comments
     dated_videos = _rows_with(videos, "published_at", "monthly video counts")
     return {
@@ -64,14 +79,17 @@ def write_report(
     output_dir: str,
     lexicon: LexiconSource = DEFAULT_LEXICON,
     vote: KeywordVote = CONFLICT_STANCE,
+    scorer: Scorer | None = None,
 ) -> dict[str, DataFrame]:
     """Write each table of ``run_analysis`` to its own folder and show the earliest video months.
 
     Empty tables are written too, so that no earlier run's figures outlive a skipped analysis.
     """
-    results = run_analysis(corpus, lexicon, vote)
-    writes = [partial(write_table, rows, f"{output_dir}/{name}") for name, rows in results.items()]
-    written = dict(zip(results, run_together(corpus.videos.sparkSession, *writes)))
+    spark = corpus.videos.sparkSession
+    with scratch_folder(spark) as scratch:
+        results = run_analysis(corpus, lexicon, vote, scorer, scratch)
+        writes = [partial(write_table, results[name], f"{output_dir}/{name}") for name in results]
+        written = dict(zip(results, run_together(spark, *writes)))
     trends.first_periods(written["monthly_videos"], ["year", "month"]).show()
     return written
 
@@ -82,9 +100,19 @@ def analyze_corpus(
     output_dir: str,
     lexicon: LexiconSource = DEFAULT_LEXICON,
     vote: KeywordVote = CONFLICT_STANCE,
+    scorer: Scorer | None = None,
 ) -> dict[str, DataFrame]:
     """``write_report`` for the corpus in ``corpus_dir``, which must be completely saved."""
-    return write_report(CorpusFolder(spark, corpus_dir).read(), output_dir, lexicon, vote)
+    return write_report(CorpusFolder(spark, corpus_dir).read(), output_dir, lexicon, vote, scorer)
+
+
+def analyze_with_scorer(
+    spark: SparkSession, corpus_dir: str, output_dir: str, scorer: Scorer
+) -> dict[str, DataFrame]:
+    """``analyze_corpus`` for a caller who must never fall back to the lexicon unawares."""
+    if scorer is None:
+        raise ScorerError("The sentiment scorer is missing")
+    return analyze_corpus(spark, corpus_dir, output_dir, scorer=scorer)
 
 
 def collect_and_report(
@@ -96,6 +124,7 @@ def collect_and_report(
     vote: KeywordVote = CONFLICT_STANCE,
     quotas: Quotas = DEFAULT_QUOTAS,
     resume: bool = False,
+    scorer: Scorer | None = None,
 ) -> dict[str, DataFrame]:
     """Collect the ``run`` into ``corpus_dir``, if one is given, then analyse what is saved there.
 
@@ -103,7 +132,7 @@ def collect_and_report(
     """
     if run is not None and (not resume or CorpusFolder(spark, corpus_dir).problem()):
         collect_corpus(run, corpus_dir, quotas)
-    return analyze_corpus(spark, corpus_dir, output_dir, lexicon, vote)
+    return analyze_corpus(spark, corpus_dir, output_dir, lexicon, vote, scorer)
 
 
 def as_long_table(

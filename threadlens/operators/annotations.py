@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from threadlens.functions.columns import occurrences
 from threadlens.functions.dates import written_date
 from threadlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
-from threadlens.functions.sentiment import LexiconColumns, mean_polarity, polarity_hits
+from threadlens.functions.sentiment import (
+    LexiconColumns,
+    Scorer,
+    external_score,
+    mean_polarity,
+    polarity_hits,
+)
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
 from threadlens.functions.text import (
     clean_text,
@@ -18,7 +24,12 @@ from threadlens.functions.text import (
     tokenize,
 )
 from threadlens.operators.terms import StopWords
-from threadlens.operators.word_lists import MAX_INLINE_WORDS, short_list, with_entries
+from threadlens.operators.word_lists import (
+    MAX_INLINE_SUBSTRINGS,
+    MAX_INLINE_WORDS,
+    short_list,
+    with_entries,
+)
 
 KEYWORD_PROBE_LENGTH = 8
 
@@ -60,10 +71,16 @@ def _add_stance(cleaned: DataFrame, vote: KeywordVote) -> DataFrame:
     return scored.withColumn("stance", vote.winner("side_scores"))
 
 
+def inline_if_short(lexicon: LexiconSource) -> LexiconSource:
+    """A ``Lexicon``, which scores a text in place, unless the table is long enough to join."""
+    if isinstance(lexicon, Lexicon):
+        return lexicon
+    listed = short_list(lexicon.select("word", "kind", "weight"), MAX_INLINE_WORDS)
+    return lexicon if listed is None else Lexicon.from_entries(listed)
+
+
 def _add_sentiment(cleaned: DataFrame, lexicon: LexiconSource) -> DataFrame:
-    if isinstance(lexicon, DataFrame):
-        listed = short_list(lexicon.select("word", "kind", "weight"), MAX_INLINE_WORDS)
-        lexicon = lexicon if listed is None else Lexicon.from_entries(listed)
+    lexicon = inline_if_short(lexicon)
     if isinstance(lexicon, Lexicon):
         columns = LexiconColumns.constant(lexicon)
     else:
@@ -98,9 +115,18 @@ def annotate_comments(
     lexicon: LexiconSource = DEFAULT_LEXICON,
     vote: KeywordVote = CONFLICT_STANCE,
     text_col: str = "text",
+    scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Add the calendar fields, the sentiment and the stance, cleaning each text once."""
-    return with_calendar(_add_stance(with_sentiment(comments, lexicon, text_col), vote))
+    """Add the calendar fields, the sentiment and the stance, cleaning each text once.
+
+    A ``scorer`` takes the place of the lexicon; there is then no column ``n_hits``.
+    """
+    cleaned = with_clean_text(comments, text_col)
+    if scorer is None:
+        scored = _add_sentiment(cleaned, lexicon)
+    else:
+        scored = cleaned.withColumn("sentiment_score", external_score("clean_text", scorer))
+    return with_calendar(_add_stance(scored, vote))
 
 
 def _joined_theme_scores(cleaned: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -125,7 +151,7 @@ def with_theme_scores(rows: DataFrame, keywords: DataFrame, text_col: str = "tex
     """
     cleaned = with_clean_text(rows, text_col)
     keywords = keywords.select("keyword", "theme")
-    listed = short_list(keywords, MAX_INLINE_WORDS)
+    listed = short_list(keywords, MAX_INLINE_SUBSTRINGS)
     if listed is None:
         return _joined_theme_scores(cleaned, keywords)
     sides = defaultdict(list)

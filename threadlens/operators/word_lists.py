@@ -7,6 +7,9 @@ from threadlens.operators.joins import lookup
 from threadlens.sources.workspace import materialize
 
 MAX_INLINE_WORDS = 10_000
+# A whole word is found by its hash, but each substring takes a scan of the text. From about this
+# many on, the join is faster.
+MAX_INLINE_SUBSTRINGS = 1_000
 
 
 def short_list(table: DataFrame, max_rows: int) -> list[Row] | None:
