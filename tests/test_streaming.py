@@ -12,6 +12,7 @@ from tests.support import (
     moment,
     rows,
     run_sql,
+    session_settings,
     stamp,
     video,
     write_file,
@@ -23,7 +24,7 @@ from threadlens.sources import schemas
 from threadlens.sources.tables import Tables
 from threadlens.sources.versioned import VersionedTable
 from threadlens.streaming import channels, ingest, sessions, trends
-from threadlens.streaming.runner import commit_once
+from threadlens.streaming.runner import StreamSettings, commit_once
 from threadlens.streaming.sources import replay, watch_folder
 
 # Each query's input table and job, and the fixed tables that the job takes as arguments.
@@ -125,8 +126,19 @@ def test_a_title_that_loses_its_last_video_is_removed(spark, tmp_path):
     assert rows(feed.land([renamed])) == rows(feed.land([first])) == [(None, None, 1)]
 
 
-def test_too_many_videos_to_broadcast_give_the_same_activity(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(channels, "MAX_BROADCAST_BYTES", 0)
+def test_too_many_videos_to_broadcast_give_the_same_activity(spark, odd_dir):
     expected = run_sql(odd_dir, sql_statements()["stream_channel_activity"])
     assert expected.num_rows > 0
-    assert_same_table(stream_channel_activity(spark, odd_dir), expected)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_table(stream_channel_activity(spark, odd_dir), expected)
+
+
+def test_only_scores_reach_the_state_in_the_chosen_partitions(spark, odd_dir, tmp_path, capsys):
+    comments, settings = replay(Tables(spark, odd_dir), "video_comments"), StreamSettings(None, 3)
+    job = trends.follow_daily_sentiment(comments, str(tmp_path), settings=settings)
+    job.final_result()
+    assert job.query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    job.query.explain()
+    [thinning] = [line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line]
+    assert "sentiment_score" in thinning and "text" not in thinning

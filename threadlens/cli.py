@@ -2,14 +2,16 @@
 
 import argparse
 import logging
+import pkgutil
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from threadlens.errors import MissingInputError, ThreadlensError
+from threadlens.errors import MissingInputError, ScorerError, ThreadlensError
 from threadlens.functions.lexicon import DEFAULT_LEXICON
+from threadlens.functions.sentiment import Scorer
 from threadlens.jobs import collection, merging, report
 from threadlens.operators.annotations import LexiconSource
 from threadlens.plans.catalog import named_queries
@@ -17,6 +19,7 @@ from threadlens.sources import files, schemas
 from threadlens.sources.corpus import read_corpus
 from threadlens.sources.tables import Tables
 from threadlens.streaming import channels, ingest, sessions, trends
+from threadlens.streaming.runner import StreamSettings
 from threadlens.streaming.sources import watch_folder
 
 # Each stream's job, and the table whose kind of rows it takes.
@@ -46,6 +49,13 @@ def _lexicon(options: argparse.Namespace) -> LexiconSource:
     return files.read_table(_session(), options.lexicon, schemas.TABLES["sentiment_lexicon"])
 
 
+def _scorer(options: argparse.Namespace) -> Scorer | None:
+    try:
+        return pkgutil.resolve_name(options.scorer) if options.scorer else None
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ScorerError(f"The sentiment scorer {options.scorer} is missing: {error}") from error
+
+
 def _collect(options: argparse.Namespace) -> None:
     run = Tables(_session(), options.pages).raw_pages()
     collection.collect_corpus(run, options.corpus, _quotas(options))
@@ -60,12 +70,13 @@ def _report(options: argparse.Namespace) -> None:
         lexicon=_lexicon(options),
         quotas=_quotas(options),
         resume=options.resume,
+        scorer=_scorer(options),
     )
 
 
 def _analyze(options: argparse.Namespace) -> None:
     corpus = read_corpus(_session(), options.videos, options.comments, options.format)
-    report.write_report(corpus, options.output, _lexicon(options))
+    report.write_report(corpus, options.output, _lexicon(options), scorer=_scorer(options))
 
 
 def _merge(options: argparse.Namespace) -> None:
@@ -82,9 +93,9 @@ def _merge(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     job, table = _STREAMS[options.stream]
-    arguments = {"folder": options.output}
-    if options.every:
-        arguments["trigger"] = {"processingTime": options.every}
+    trigger = {"processingTime": options.every} if options.every else None
+    settings = StreamSettings(trigger, options.state_partitions)
+    arguments = {"folder": options.output, "settings": settings}
     if options.stream == "sentiment":
         arguments["lexicon"] = _lexicon(options)
     if options.stream == "activity":
@@ -119,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("--output", required=True, help="folder for the result tables")
     reporting.add_argument("--lexicon", help="Parquet table of (word, kind, weight)")
 
+    scoring = argparse.ArgumentParser(add_help=False, parents=[reporting])
+    scoring.add_argument("--scorer", help="module:function to score texts in place of a lexicon")
+
     parser = argparse.ArgumentParser(prog="threadlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -130,11 +144,11 @@ def _parser() -> argparse.ArgumentParser:
     collect = command("collect", _collect, "save a corpus from raw pages", collecting)
     collect.add_argument("--pages", required=True, help="folder with the three page tables")
 
-    whole = command("report", _report, "collect if asked, then analyse", collecting, reporting)
+    whole = command("report", _report, "collect if asked, then analyse", collecting, scoring)
     whole.add_argument("--pages", help="first collect from the page tables in this folder")
     whole.add_argument("--resume", action="store_true", help="keep a completely saved corpus")
 
-    analyze = command("analyze", _analyze, "analyse video and comment files", reporting)
+    analyze = command("analyze", _analyze, "analyse video and comment files", scoring)
     analyze.add_argument("--videos", required=True, help="file or folder of videos")
     analyze.add_argument("--comments", required=True, help="file or folder of comments")
     analyze.add_argument("--format", choices=files.FORMATS, default=files.JSON_ARRAYS)
@@ -148,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=_STREAMS)
     follow.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    follow.add_argument("--state-partitions", type=int, help="fixed for good at the first start")
     follow.add_argument("--videos", help="Parquet table of videos, for the activity stream")
 
     query = command("query", _query, "run a named query")

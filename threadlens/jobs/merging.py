@@ -62,8 +62,10 @@ class CurrentTotals:
         figures = ", ".join([groups, *(f"{amount} bigint" for amount in self._amounts)])
         entry = f"fetched_at timestamp_ltz, {figures}"
         ledger_schema = f"{key} string, {entry}, replaced struct<{entry}>"
-        self.ledger = VersionedTable(spark, f"{path}/ledger", ledger_schema, [key])
-        self.totals = VersionedTable(spark, f"{path}/totals", figures, self._groups)
+        self.ledger = VersionedTable(spark, f"{path}/ledger", ledger_schema, [key], bucket_by=[key])
+        self.totals = VersionedTable(
+            spark, f"{path}/totals", figures, self._groups, bucket_by=self._groups
+        )
 
     def apply(self, records: DataFrame) -> None:
         """Take in records, one per key, with ``fetched_at`` and the group and amount columns."""
@@ -85,14 +87,10 @@ class CurrentTotals:
             *(f"replaced.{group}" for group in self._groups),
             *((-F.col(f"replaced.{amount}")).alias(amount) for amount in self._amounts),
         )
-        differences = stack(added, withdrawn).withColumn("changed", F.lit(True))
+        differences = stack(added, withdrawn)
+        so_far = self.totals.read_matching(differences.select(*self._groups).distinct())
         sums = [F.sum(amount).alias(amount) for amount in self._amounts]
-        updated = (
-            stack(differences, self.totals.read())
-            .groupBy(*self._groups)
-            .agg(*sums, F.max("changed").alias("changed"))
-            .where("changed")
-        )
+        updated = stack(differences, so_far).groupBy(*self._groups).agg(*sums)
         self.totals.commit(updated.withColumn(REMOVED, F.col("n_records") == 0))
 
 

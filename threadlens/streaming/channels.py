@@ -1,7 +1,5 @@
 """Channel totals and channel activity, kept current as videos and comments arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +8,14 @@ from threadlens.functions.columns import or_zero
 from threadlens.functions.dates import instant
 from threadlens.jobs.merging import CurrentTotals
 from threadlens.operators.records import current_videos
-from threadlens.operators.skew import salt
 from threadlens.sources.versioned import VersionedTable
-from threadlens.sources.workspace import materialize_with_totals
-from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
-
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-JOIN_SALTS = 16
+from threadlens.sources.workspace import materialize, new_folder, scratch_folder
+from threadlens.streaming.runner import CATCH_UP, StreamingJob, StreamSettings, commit_once, start
 
 
-def follow_channel_totals(videos: DataFrame, folder: str, trigger: Trigger = None) -> StreamingJob:
+def follow_channel_totals(
+    videos: DataFrame, folder: str, settings: StreamSettings = CATCH_UP
+) -> StreamingJob:
     """Keep views and videos per channel title, each video counting by its latest fetch.
 
     A video that changes title moves between totals, and a title without videos is removed.
@@ -41,21 +37,7 @@ def follow_channel_totals(videos: DataFrame, folder: str, trigger: Trigger = Non
         )
 
     counters = videos.select("video_id", "fetched_at", "channel_title", "view_count")
-    return StreamingJob(start(counters, folder, apply, trigger), read)
-
-
-def _with_channel(comments: DataFrame, videos: DataFrame) -> DataFrame:
-    """Join a stream to its videos' channels: by broadcast if they are few, else on a salted key.
-
-    A stateful query runs without adaptive execution, so both choices are made here.
-    """
-    size = F.sum(F.octet_length("video_id") + F.octet_length("channel_id"))
-    channels, totals = materialize_with_totals(video_channels(videos), bytes=or_zero(size))
-    if totals["bytes"] <= MAX_BROADCAST_BYTES:
-        return comments.join(F.broadcast(channels), "video_id")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
-    salted = channels.withColumn("salt", every_salt).hint("merge")
-    return comments.withColumn("salt", salt(JOIN_SALTS)).join(salted, ["video_id", "salt"])
+    return StreamingJob(start(counters, folder, apply, settings), read)
 
 
 def follow_channel_activity(
@@ -65,19 +47,39 @@ def follow_channel_activity(
     min_comments: int = 10,
     length: str = "24 hours",
     step: str = "6 hours",
-    trigger: Trigger = None,
+    settings: StreamSettings = CATCH_UP,
 ) -> StreamingJob:
-    """Keep the sliding windows in which a channel drew at least ``min_comments`` comment rows."""
-    keys = ["channel_id", "window_start"]
-    timed = comments.withColumn("time", instant("published_at")).dropna(subset="time")
-    busy = (
-        _with_channel(timed, videos)
-        .groupBy("channel_id", F.window("time", length, step))
-        .agg(F.count("*").alias("n_comments"), F.sum(or_zero("like_count")).alias("total_likes"))
-        .where(F.col("n_comments") >= min_comments)
-        .withColumn("window_start", F.col("window.start"))
-        .select(*keys, "n_comments", "total_likes")
+    """Keep the sliding windows in which a channel drew at least ``min_comments`` comment rows.
+
+    A batch is first reduced to one row per video and window, so no video is a hot key. It then
+    reads only the buckets that hold its videos' channels and its windows' counts so far.
+    """
+    spark, keys = comments.sparkSession, ["channel_id", "window_start"]
+    schema = "channel_id string, window_start timestamp_ltz, n_comments bigint, total_likes bigint"
+    table = VersionedTable(spark, folder, schema, keys, bucket_by=["window_start"])
+    known, path = video_channels(videos), new_folder(spark, "video-channels")
+    channels = VersionedTable(spark, path, known.schema, ["video_id"], bucket_by=["video_id"])
+    channels.replace(known)
+    sums = [F.sum(name).alias(name) for name in ("n_comments", "total_likes")]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_video = batch.groupBy("video_id", F.window("time", length, step)).agg(*sums)
+        with scratch_folder(spark) as scratch:
+            per_video = materialize(per_video, scratch)
+            added = materialize(
+                per_video.join(channels.read_matching(per_video.select("video_id")), "video_id")
+                .groupBy("channel_id", F.col("window.start").alias("window_start"))
+                .agg(*sums),
+                scratch,
+            )
+            so_far = table.read_matching(added.select(*keys))
+            commit_once(table, added.unionByName(so_far).groupBy(*keys).agg(*sums), batch_id)
+
+    timed = comments.select(
+        "video_id",
+        instant("published_at").alias("time"),
+        F.lit(1).alias("n_comments"),
+        or_zero("like_count").alias("total_likes"),
     )
-    table = VersionedTable(comments.sparkSession, folder, busy.schema, keys)
-    query = start(busy, folder, partial(commit_once, table), trigger, growing_state=True)
-    return StreamingJob(query, table.read)
+    query = start(timed, folder, add, settings)
+    return StreamingJob(query, lambda: table.read().where(F.col("n_comments") >= min_comments))

@@ -7,7 +7,7 @@ from threadlens.functions.columns import digest
 from threadlens.sources import pages, schemas
 from threadlens.sources.versioned import VersionedTable
 from threadlens.streaming.repeats import first_arrivals
-from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
+from threadlens.streaming.runner import CATCH_UP, StreamingJob, StreamSettings, commit_once, start
 
 
 def ingested_comments(spark: SparkSession, folder: str) -> VersionedTable:
@@ -19,7 +19,9 @@ def quarantine(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/quarantine", schema)
 
 
-def ingest_comments(comment_pages: DataFrame, folder: str, trigger: Trigger = None) -> StreamingJob:
+def ingest_comments(
+    comment_pages: DataFrame, folder: str, settings: StreamSettings = CATCH_UP
+) -> StreamingJob:
     """Append each distinct comment record to a table, and bad pages and items to a quarantine.
 
     Records that retries repeat are stored once, however far apart; versions that differ all stay.
@@ -45,4 +47,4 @@ def ingest_comments(comment_pages: DataFrame, folder: str, trigger: Trigger = No
         finally:
             batch.unpersist()
 
-    return StreamingJob(start(unseen, folder, store, trigger, growing_state=True), comments.read)
+    return StreamingJob(start(unseen, folder, store, settings, growing_state=True), comments.read)

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from threadlens.errors import ProgressMismatchError
 from threadlens.sources.versioned import VersionedTable
 
-# Arguments of ``DataStreamWriter.trigger``. None processes what has arrived and then ends.
-Trigger = Mapping[str, Any] | None
+MIN_CLUSTER_PARTITIONS = 200
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -25,6 +25,29 @@ _STATE_ON_DISK = {
 _STARTING = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a stream runs.
+
+    ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; without it, the stream takes
+    what has arrived and then ends. ``state_partitions`` is fixed for good at the first start. Its
+    default is the session's shuffle width if that is set, and else the number of cores, but 200 at
+    least on a cluster, whose executors may not all be there yet.
+    """
+
+    trigger: Mapping[str, Any] | None = None
+    state_partitions: int | None = None
+
+    def partitions(self, spark: SparkSession) -> int:
+        context = spark.sparkContext
+        least = 1 if context.master.startswith("local") else MIN_CLUSTER_PARTITIONS
+        chosen = self.state_partitions or spark.conf.get(_PARTITIONS, None)
+        return int(chosen or max(least, context.defaultParallelism))
+
+
+CATCH_UP = StreamSettings()
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """A running query, and a way to ``read`` its result as of the last finished batch."""
@@ -38,42 +61,46 @@ class StreamingJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those it starts with."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment. A query keeps those that it starts with."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start(
     stream: DataFrame,
     folder: str,
     handle_batch: Callable[[DataFrame, int], None],
-    trigger: Trigger = None,
+    settings: StreamSettings = CATCH_UP,
     growing_state: bool = False,
 ) -> StreamingQuery:
     """Hand each batch's new and changed rows to ``handle_batch``, saving progress in ``folder``.
 
-    Unless the session says otherwise, state is split into one partition per core, and state that
-    grows with the data is kept in RocksDB rather than on the executors' heaps.
+    Unless the session says otherwise, state that grows with the data is kept in RocksDB rather than
+    on the executors' heaps.
     """
     spark = stream.sparkSession
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if growing_state:
-        settings |= _STATE_ON_DISK
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{folder}/_progress")
-        .trigger(**(trigger or {"availableNow": True}))
+        .trigger(**(settings.trigger or {"availableNow": True}))
     )
-    with _STARTING, _defaults(spark, settings):
-        return writer.start()
+    with _STARTING:
+        values = {_PARTITIONS: str(settings.partitions(spark))}
+        if growing_state:
+            values |= {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        with _configured(spark, values):
+            return writer.start()
 
 
 def commit_once(table: VersionedTable, changes: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from threadlens.functions.dates import MICROS_PER_SECOND, instant
 from threadlens.sources.versioned import REMOVED, VersionedTable
 from threadlens.sources.workspace import materialize, scratch_folder
 from threadlens.streaming.repeats import first_arrivals
-from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
+from threadlens.streaming.runner import CATCH_UP, StreamingJob, StreamSettings, commit_once, start
 
 SESSION_KEY = ("video_id", "session_start")
 SESSION_SCHEMA = (
@@ -62,11 +62,13 @@ def _session_changes(stored: DataFrame, fragments: DataFrame, gap_micros: int) -
 
 
 def follow_discussion_sessions(
-    comments: DataFrame, folder: str, gap_seconds: int = 1_800, trigger: Trigger = None
+    comments: DataFrame, folder: str, gap_seconds: int = 1_800, settings: StreamSettings = CATCH_UP
 ) -> StreamingJob:
     """Keep each video's sessions: runs of distinct comments at most ``gap_seconds`` apart."""
     gap_micros = gap_seconds * MICROS_PER_SECOND
-    table = VersionedTable(comments.sparkSession, folder, SESSION_SCHEMA, SESSION_KEY)
+    table = VersionedTable(
+        comments.sparkSession, folder, SESSION_SCHEMA, SESSION_KEY, bucket_by=["video_id"]
+    )
     events = comments.select("video_id", "comment_id", instant("published_at").alias("time"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -76,4 +78,4 @@ def follow_discussion_sessions(
             commit_once(table, _session_changes(stored, fragments, gap_micros), batch_id)
 
     unseen = first_arrivals(events.dropna(subset="time"), events.columns)
-    return StreamingJob(start(unseen, folder, merge, trigger, growing_state=True), table.read)
+    return StreamingJob(start(unseen, folder, merge, settings, growing_state=True), table.read)

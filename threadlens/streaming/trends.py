@@ -6,43 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.analyses.stance import monthly_stance_counts
-from threadlens.functions.lexicon import DEFAULT_LEXICON
+from threadlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from threadlens.functions.stance import CONFLICT_STANCE, KeywordVote
 from threadlens.operators.annotations import (
     LexiconSource,
+    inline_if_short,
     with_calendar,
     with_sentiment,
     with_stance,
 )
 from threadlens.sources.versioned import VersionedTable
 from threadlens.streaming.repeats import first_arrivals
-from threadlens.streaming.runner import StreamingJob, Trigger, commit_once, start
+from threadlens.streaming.runner import CATCH_UP, StreamingJob, StreamSettings, commit_once, start
 
 
 def follow_monthly_stance(
-    comments: DataFrame, folder: str, vote: KeywordVote = CONFLICT_STANCE, trigger: Trigger = None
+    comments: DataFrame,
+    folder: str,
+    vote: KeywordVote = CONFLICT_STANCE,
+    settings: StreamSettings = CATCH_UP,
 ) -> StreamingJob:
     """Keep the ``count`` of rows per month and stance, repeats included."""
     counts = monthly_stance_counts(with_calendar(with_stance(comments, vote)))
     cell = ["year", "month", "stance"]
     table = VersionedTable(comments.sparkSession, folder, counts.schema, cell)
-    return StreamingJob(start(counts, folder, partial(commit_once, table), trigger), table.read)
+    return StreamingJob(start(counts, folder, partial(commit_once, table), settings), table.read)
 
 
 def follow_daily_sentiment(
     comments: DataFrame,
     folder: str,
     lexicon: LexiconSource = DEFAULT_LEXICON,
-    trigger: Trigger = None,
+    settings: StreamSettings = CATCH_UP,
 ) -> StreamingJob:
-    """Keep each day's ``n_records`` and mean ``sentiment_score``, counting a fetch only once."""
+    """Keep each day's ``n_records`` and mean ``sentiment_score``, counting a fetch only once.
+
+    Texts are scored where they are read, and only dates and scores go on to the state. A lexicon
+    that is long enough to need a join is applied after the repeats are dropped instead.
+    """
     schema = "date date, n_records bigint, score_sum double, sentiment_score double"
     table = VersionedTable(comments.sparkSession, folder, schema, ["date"])
-    fetches = comments.select("comment_id", "fetched_at", "published_at", "text")
-    unseen = first_arrivals(fetches, ["comment_id", "fetched_at"])
+    lexicon, fetch = inline_if_short(lexicon), ["comment_id", "fetched_at"]
+    fetches = with_calendar(comments).select(*fetch, "date", "text")
+    if in_place := isinstance(lexicon, Lexicon):
+        fetches = with_sentiment(fetches, lexicon).select(*fetch, "date", "sentiment_score")
+    unseen = first_arrivals(fetches, fetch)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        scored = with_calendar(with_sentiment(batch, lexicon))
+        scored = batch if in_place else with_sentiment(batch, lexicon)
         days = (
             scored.selectExpr("date", "1L n_records", "sentiment_score score_sum")
             .unionByName(table.read().drop("sentiment_score"))
@@ -52,5 +63,5 @@ def follow_daily_sentiment(
         )
         commit_once(table, days, batch_id)
 
-    query = start(unseen, folder, add, trigger, growing_state=True)
+    query = start(unseen, folder, add, settings, growing_state=True)
     return StreamingJob(query, lambda: table.read().drop("score_sum"))
