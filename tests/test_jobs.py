@@ -3,8 +3,10 @@
 import json
 from dataclasses import replace
 from functools import partial
+from statistics import fmean
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     column,
@@ -15,19 +17,23 @@ from tests.support import (
     rows,
     run_sql,
     search_item,
+    sql_rows,
     table,
     video,
     video_item,
     write_file,
 )
 from threadlens.cli import main
-from threadlens.errors import MissingInputError
-from threadlens.jobs import collection, merging, report
+from threadlens.errors import MissingInputError, ScorerError
+from threadlens.functions.sentiment import word_balance_scorer
+from threadlens.jobs import collection, merging, purge, report
 from threadlens.plans.catalog import named_queries, sql_statements
 from threadlens.sources import corpus
 from threadlens.sources.corpus import CorpusFolder
 from threadlens.sources.filesystem import Location
 from threadlens.sources.pages import RawPages
+from threadlens.sources.tables import Tables
+from threadlens.sources.workspace import new_folder
 
 TIGHT = collection.Quotas(2024, 2024, videos_per_search=2, comments_per_video=2)
 
@@ -70,6 +76,46 @@ def test_collection_keeps_to_its_quotas_and_replaces_earlier_output(spark, run,
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 4
 
 
+def test_each_page_is_parsed_once_and_no_body_is_shuffled(spark, odd_dir, tmp_path, monkeypatch):
+    plans, begin_write = [], DataFrameWriter.__init__
+
+    def note_plan(writer, written):
+        plans.append(written._jdf.queryExecution().executedPlan().toString())
+        begin_write(writer, written)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    collection.collect_corpus(Tables(spark, odd_dir).raw_pages(), str(tmp_path))
+    parsing = [plan for plan in plans if "body#" in plan]
+    assert [(plan.count("FileScan"), "Exchange" in plan) for plan in parsing] == [(1, False)] * 3
+
+
+def test_a_finished_report_leaves_nothing_in_the_shared_folder(spark, run, tmp_path):
+    shared = Location(spark, new_folder(spark, "any").rpartition("/")[0])
+    before = set(shared.names())
+    report.collect_and_report(spark, f"{tmp_path}/corpus", f"{tmp_path}/report", run)
+    assert set(shared.names()) == before
+
+
+def test_a_scorer_drives_the_trend_and_its_failure_spares_the_last_report(spark, tmp_path):
+    written = [comment("a", "Gaza!"), comment("b", "No 1."), comment("c", None)]
+    folders = spark, f"{tmp_path}/corpus", f"{tmp_path}/report"
+    datasets = table(spark, "videos", []), table(spark, "video_comments", written)
+    CorpusFolder(*folders[:2]).save(*datasets)
+    results = report.analyze_with_scorer(*folders, {"gaza": 1, "no ": -0.5, "": 0.25}.get)
+    assert column(results["daily_sentiment"], "sentiment_score") == [0.25]
+    assert rows(results["stance"]) == [("Neutral", 2), ("Pro-Palestine", 1)]
+
+    for scorer, message in [(None, "is missing"), (len, "returned"), (float, "failed.*convert")]:
+        with pytest.raises(ScorerError, match=message):
+            report.analyze_with_scorer(*folders, scorer)
+    assert column(results["daily_sentiment"], "sentiment_score") == [0.25]
+
+    paths = [f"--corpus={folders[1]}", f"--output={folders[2]}"]
+    assert main(["report", *paths, "--scorer=nowhere:score"]) == 1
+    assert main(["report", *paths, "--scorer=builtins:str.isalpha"]) == 0
+    assert column(spark.read.parquet(f"{folders[2]}/daily_sentiment"), "sentiment_score") == [1 / 3]
+
+
 def test_the_work_list_holds_the_unfinished_videos(spark, run, tmp_path):
     states = collection.plan_comment_fetches(run.search, run.comments, str(tmp_path))
     assert rows(spark.read.parquet(str(tmp_path))) == [
@@ -172,6 +218,51 @@ def test_stance_counts_catch_up_after_a_stop(spark, tmp_path, monkeypatch):
     assert rows(refresh(LANDED)) == rows(refresh(LANDED)) == after
 
 
+@pytest.mark.parametrize("stopped_at", ["comment_labels", "video_comments"])
+def test_a_purge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch, stopped_at):
+    answers = {"gone": [200, 404, 500, None], "back": [404, 200], "closed": [404, 403]}
+    statuses = [(name, status) for name, sequence in answers.items() for status in sequence]
+    landed = [page(n, video_id=name, http_status=code) for n, (name, code) in enumerate(statuses)]
+    written = [("lost", "gone"), ("moved", "gone"), ("moved", "back")]
+    records = {
+        "videos": [video("gone"), video("Gone"), video("closed"), video("closed")],
+        "search_hits": [{"video_id": "gone"}],
+        "video_comments": [comment(name, video_id=video_id) for name, video_id in written],
+        "comment_labels": [{"comment_id": name} for name in ("lost", "moved", "unknown")],
+    }
+    stored = {name: table(spark, name, listed) for name, listed in records.items()}
+    pages = table(spark, "comment_pages", landed)
+    job, delete = partial(purge.purge_removed_videos, str(tmp_path), pages), purge._delete
+
+    def stop_at_one_table(target, ids):
+        (stop if target.path.endswith(stopped_at) else delete)(target, ids)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(purge, "_delete", stop_at_one_table)
+        job(stored)
+    job(stored)
+    files = set(tmp_path.rglob("*"))
+    assert rows(job()) == [
+        ("comment_labels", "moved", 1, 1),
+        ("comment_labels", "unknown", 1, 1),
+        ("video_comments", "moved", 1, 1),
+        ("videos", "Gone", 1, 1),
+        ("videos", "closed", 2, 2),
+    ]
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_scorer_changes_only_the_sentiment_of_the_report(spark, odd_dir):
+    found = rows(named_queries()["analyze_with_scorer"](spark, odd_dir))
+    by_lexicon = rows(run_sql(odd_dir, sql_statements()["analyze_corpus"]))
+    days = "SELECT date::VARCHAR, list(coalesce(clean_text, '')) FROM comment_rows GROUP BY date"
+    means = {day: fmean(map(word_balance_scorer(), said)) for day, said in sql_rows(odd_dir, days)}
+    assert found == [
+        (section, day, label, pytest.approx(means[day]) if section == "daily_sentiment" else value)
+        for section, day, label, value in by_lexicon
+    ]
+
+
 def test_command_line_merges_a_run(spark, odd_dir, tmp_path):
     assert main(["merge", f"--pages={odd_dir}", f"--start={odd_dir}", f"--output={tmp_path}"]) == 0
     stored = merging.upsert_videos(f"{tmp_path}/videos", table(spark, "video_pages", []))

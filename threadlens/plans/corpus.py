@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.analyses import quality
+from threadlens.functions.sentiment import word_balance_scorer
 from threadlens.jobs import datasets, report
 from threadlens.operators.annotations import with_stance
 from threadlens.sources import schemas
@@ -21,6 +22,15 @@ def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.as_long_table(results)
 
 
+def analyze_with_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's figures, with sentiment by a Python scorer and not by the lexicon."""
+    tables = Tables(spark, data_dir)
+    corpus_dir, output_dir = new_folder(spark, "corpus"), new_folder(spark, "report")
+    CorpusFolder(spark, corpus_dir).save(tables.read("videos"), tables.spread("video_comments"))
+    results = report.analyze_with_scorer(spark, corpus_dir, output_dir, word_balance_scorer())
+    return report.as_long_table(results)
+
+
 def collect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect a corpus from the raw pages, save and analyse it, and list the report's figures."""
     tables = Tables(spark, data_dir)

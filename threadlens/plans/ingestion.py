@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.jobs import collection, datasets, merging
+from threadlens.jobs import collection, datasets, merging, purge
 from threadlens.sources import pages
 from threadlens.sources.files import write_table
 from threadlens.sources.tables import Tables
@@ -74,3 +74,10 @@ def refresh_monthly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a run's pages and items were accepted, empty, or lost to each kind of fault."""
     return collection.collection_health(Tables(spark, data_dir).raw_pages())
+
+
+def purge_removed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's rows before and after a copy of the corpus is purged of removed videos."""
+    tables = Tables(spark, data_dir)
+    stored, path = {name: tables.read(name) for name in purge.RECORD_IDS}, new_folder(spark, "kept")
+    return purge.purge_removed_videos(path, tables.read("comment_pages"), stored)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.analyses import accuracy, reception, stance
+from threadlens.analyses import accuracy, reception, stance, uncertainty
 from threadlens.functions.stance import CONFLICT_STANCE
 from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.sources.tables import Tables
@@ -97,3 +97,8 @@ def top_comments_per_stance(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that were edited between two fetches, and whether that changed their stance."""
     return stance.comment_edits(_labelled(spark, data_dir))
+
+
+def stance_share_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's stance shares, with 95% intervals from resampling its videos."""
+    return uncertainty.stance_share_intervals(_labelled(spark, data_dir))
