@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, rows, sql_rows
+from tests.support import frame, rows, session_settings, sql_rows
 from threadlens.graph.communities import find_communities
 from threadlens.graph.components import connected_components
-from threadlens.graph.pagerank import pagerank
+from threadlens.graph.pagerank import Transitions, pagerank
 from threadlens.plans.channels import channel_communities
 
 EDGES = "source string, target string, weight bigint"
@@ -48,6 +49,24 @@ def test_pagerank_with_dead_ends_and_isolated_nodes(spark, iterations):
     assert dict(rows(pagerank(*graph, iterations))) == pytest.approx(ranks, abs=1e-14)
 
 
+def node_names(plan) -> list[str]:
+    children = [plan.children().apply(at) for at in range(plan.children().size())]
+    return [plan.nodeName(), *(name for child in children for name in node_names(child))]
+
+
+def test_a_pagerank_round_neither_moves_nor_sorts_the_edges_and_splits_a_hub(spark):
+    star = [("hub", f"n{n}", 1) for n in range(900)] + [(f"n{n}", "hub", 1) for n in range(300)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        transitions = Transitions.of(frame(spark, EDGES, star), 0.85)
+        wave = frame(spark, "node string, rank double", [("hub", 1.0)])
+        plan = transitions.carry(wave)._jdf.queryExecution().executedPlan().initialPlan()
+        of_hub = transitions.edges.where("node = 'hub'").groupBy(F.spark_partition_id()).count()
+        assert max(n for _, n in rows(of_hub)) <= 600 and transitions.edges.count() == len(star)
+    transitions.edges.unpersist()
+    # One shuffle and one sort bring the ranks to the edges, and one shuffle sums what arrives.
+    assert (node_names(plan).count("Exchange"), node_names(plan).count("Sort")) == (2, 1)
+
+
 def modularity(edges, community: dict) -> float:
     total = sum(weight for *_, weight in edges)
     inside, strengths = 0, Counter()
@@ -116,3 +135,48 @@ def test_symmetric_graphs_do_not_make_nodes_chase_each_other(spark, edges):
 
 def test_no_edges_give_no_communities(spark):
     assert rows(find_communities(frame(spark, EDGES, []))) == []
+
+
+def louvain_modularity(edges) -> float:
+    """What the sequential Louvain method reaches, over all its levels."""
+    while True:
+        ties = defaultdict(Counter)
+        for source, target, weight in edges:
+            ties[source][target] += weight
+            ties[target][source] += weight
+        community = {node: node for node in ties}
+        strength = {node: own.total() for node, own in ties.items()}
+        size, total, moved = dict(strength), sum(strength.values()), True
+        while moved:
+            moved = False
+            for node, own in ties.items():
+                home, to = community[node], Counter({community[node]: 0})
+                for other, weight in own.items():
+                    to[community[other]] += weight * (other != node)
+                size[home] -= strength[node]
+                community[node] = max(to, key=lambda c: to[c] * total - size[c] * strength[node])
+                size[community[node]] += strength[node]
+                moved |= community[node] != home
+        if len(set(community.values())) == len(community):
+            return modularity(edges, community)
+        edges = [(community[source], community[target], weight) for source, target, weight in edges]
+
+
+def test_two_large_cliques_are_two_communities(spark):
+    cliques = [[f"{name}{number:03d}" for number in range(300)] for name in "ab"]
+    edges = [(*pair, 1) for clique in cliques for pair in combinations(clique, 2)]
+    found = rows(find_communities(frame(spark, EDGES, edges)))
+    assert found == [(node, 299, clique[0]) for clique in cliques for node in clique]
+
+
+def test_a_dense_noisy_graph_comes_near_the_louvain_method(spark):
+    draw = random.Random(1)
+    edges = [
+        (str(a), str(b), 1)
+        for a, b in combinations(range(1_500), 2)
+        if draw.random() < (0.85 if a % 3 == b % 3 else 0.15)
+    ]
+    found = rows(find_communities(frame(spark, EDGES, edges)))
+    assert min(strength for _, strength, _ in found) > 500
+    reached = modularity(edges, {node: label for node, _, label in found})
+    assert reached >= louvain_modularity(edges) - 0.02

@@ -7,18 +7,24 @@ spoil one another, so a sweep counts only if modularity rose and is otherwise re
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import or_zero
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import lookup, salted_lookup
+from threadlens.operators.skew import HotKeys, hot_keys
 from threadlens.sources.workspace import materialize, materialize_with_totals, scratch_folder
 
-# Holding back most moves into lighter communities keeps two nodes from trading places.
+# Holding back most moves into lighter communities keeps two nodes from trading places. That isn't
+# needed if the community is this many times as heavy as the node.
 LIGHTER_MOVE_CHANCE = 0.3
-_NOISE = 1e-12
+STABLE_FROM = 10
+# A phase ends once a sweep adds less than this share of what the phase has gained.
+SETTLED_SHARE = 0.2
+_NOISE = 1e-13
 _DRAWS = 2**32
 
 
@@ -51,6 +57,10 @@ class _Graph:
         stored, totals = materialize_with_totals(summed, scratch, weight=F.sum("weight"))
         return cls(stored, float(totals["weight"] or 1), scratch)
 
+    @cached_property
+    def hubs(self) -> HotKeys:
+        return hot_keys(self.ties, ["node"])
+
     def singletons(self) -> DataFrame:
         strengths = self.ties.groupBy("node").agg(F.sum("weight").alias("strength"))
         return strengths.withColumn("community", F.xxhash64("node"))
@@ -60,7 +70,8 @@ class _Graph:
         ties = self.ties
         for end in ("node", "neighbour"):
             communities = members.select(F.col("node").alias(end), "community")
-            ties = lookup(ties, communities, [end]).drop(end).withColumnRenamed("community", end)
+            ties = lookup(ties, communities, [end], hot=self.hubs)
+            ties = ties.drop(end).withColumnRenamed("community", end)
         return replace(self, ties=materialize(_summed(ties), self.scratch))
 
 
@@ -82,10 +93,10 @@ def _options(graph: _Graph, members: DataFrame) -> DataFrame:
     node itself as a member too, and adds up to modularity over all homes.
     """
     sizes = members.groupBy("community").agg(F.sum("strength").alias("size"))
-    neighbours = lookup(members, sizes, ["community"]).withColumnRenamed("node", "neighbour")
+    neighbours = salted_lookup(members, sizes, ["community"]).withColumnRenamed("node", "neighbour")
     is_loop = F.col("node") == F.col("neighbour")
     tied = (
-        lookup(graph.ties, neighbours, ["neighbour"])
+        lookup(graph.ties, neighbours, ["neighbour"], hot=graph.hubs)
         .groupBy("node", "community", "size")
         .agg(
             F.max(is_loop).alias("is_home"),
@@ -95,7 +106,7 @@ def _options(graph: _Graph, members: DataFrame) -> DataFrame:
     )
     chance = F.col("strength") / graph.total_weight
     others = F.col("size") - F.when(F.col("is_home"), F.col("strength")).otherwise(0)
-    return lookup(tied, members.select("node", "strength"), ["node"]).withColumns(
+    return lookup(tied, members.select("node", "strength"), ["node"], hot=graph.hubs).withColumns(
         {
             "appeal": F.col("to_others") - chance * others,
             "surplus": F.col("to_all") - chance * F.col("size"),
@@ -106,6 +117,7 @@ def _options(graph: _Graph, members: DataFrame) -> DataFrame:
 def _sweep(graph: _Graph, members: DataFrame) -> _Sweep:
     """Measure a grouping and find each node's best move; a null ``target`` means to stand alone."""
     is_home, option = F.col("is_home"), F.struct("appeal", "size", "community")
+    stable_size = F.least("home.size", STABLE_FROM * F.col("strength"))
     choices = (
         _options(graph, members)
         .groupBy("node", "strength")
@@ -120,7 +132,7 @@ def _sweep(graph: _Graph, members: DataFrame) -> _Sweep:
             "home.community",
             "surplus",
             F.col("away.community").alias("target"),
-            (F.col("away.size") > F.col("home.size")).alias("is_heavier"),
+            (F.col("away.size") > stable_size).alias("is_safe"),
             (or_zero("away.appeal") - F.col("home.appeal")).alias("advantage"),
         )
         .withColumn("gain", 2 * F.greatest("advantage", F.lit(0.0)) / graph.total_weight)
@@ -140,7 +152,7 @@ def _moved(sweep: _Sweep, chance: float, attempt: int) -> DataFrame:
     """The grouping after the best move and, by a repeatable draw, a part of the other good ones."""
     fresh_number = F.xxhash64("node", F.lit(attempt))
     draw = F.pmod(fresh_number, F.lit(_DRAWS)) / _DRAWS
-    drawn = draw < chance * F.when(F.col("is_heavier"), 1.0).otherwise(LIGHTER_MOVE_CHANCE)
+    drawn = draw < chance * F.when(F.col("is_safe"), 1.0).otherwise(LIGHTER_MOVE_CHANCE)
     moves = (F.col("gain") > _NOISE) & (drawn | (F.col("node") == F.lit(sweep.best_node)))
     community = F.when(moves, F.coalesce("target", fresh_number)).otherwise(F.col("community"))
     return sweep.members.select("node", "strength", community.alias("community"))
@@ -149,28 +161,36 @@ def _moved(sweep: _Sweep, chance: float, attempt: int) -> DataFrame:
 def _improve(
     graph: _Graph, members: DataFrame, tolerance: float, attempts: Iterator[int]
 ) -> tuple[DataFrame, bool]:
-    """Sweep until neither a move nor a sweep gains more than ``tolerance``; tell if any moved."""
+    """Sweep while any move gains, until the gains level off; tell whether any node moved.
+
+    The gain of a move shrinks as degrees grow, so it is judged only against what this phase has
+    gained. ``tolerance`` can prolong a phase but never ends one.
+    """
     first = current = _sweep(graph, members)
-    chance, last_rise = 1.0, 1.0
-    while current.best_gain > tolerance or min(chance * current.total_gain, last_rise) > tolerance:
+    chance = 1.0
+    while current.best_gain > 2 * _NOISE:
         trial = _sweep(graph, _moved(current, chance, next(attempts)))
-        if trial.modularity > current.modularity + _NOISE:
-            current, last_rise = trial, trial.modularity - current.modularity
-        else:
+        rise = trial.modularity - current.modularity
+        if rise <= _NOISE:
             chance /= 2
+            continue
+        current, gained = trial, trial.modularity - first.modularity
+        settled = min(rise, current.total_gain) < min(SETTLED_SHARE * gained, tolerance)
+        if settled and current.best_gain <= tolerance:
+            break
     return current.members.select("node", "strength", "community"), current is not first
 
 
 def _relabelled(members: DataFrame, old_and_new: DataFrame) -> DataFrame:
-    labelled = lookup(members, old_and_new.toDF("community", "label"), ["community"])
+    labelled = salted_lookup(members, old_and_new.toDF("community", "label"), ["community"])
     return labelled.select("node", "strength", F.col("label").alias("community"))
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.008) -> DataFrame:
     """Each ``node`` of the weighted edges with its ``strength`` and its ``community``'s least node.
 
-    Direction is ignored. In the result, neither moving one node nor merging two communities raises
-    modularity by more than ``tolerance``.
+    Direction is ignored. In the result, no merge of two communities raises modularity, and no move
+    of one node raises it by more than ``tolerance``.
     """
     attempts = count()
     with scratch_folder(edges.sparkSession) as scratch:

@@ -1,40 +1,67 @@
-"""Weighted PageRank with one join and one aggregation per iteration.
+"""Weighted PageRank as a series of sparse products over edges that are partitioned once.
 
-Rank that is spread evenly, by damping or by nodes without outgoing edges, passes through an extra
-node, the pool. That makes an iteration a plain product with a fixed sparse matrix, with no separate
-pass to total that rank.
+Every round, some rank is spread evenly, by damping and by nodes without outgoing edges. Since a
+round is linear, it is enough to follow one even *wave* of rank along the edges. The ranks are the
+sum of that wave's stages, each times the amount that was spread so many rounds ago, and those
+amounts follow from the stages' totals. So no round needs a total or a node that all others feed.
 """
 
+import math
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import lookup, stack
-from threadlens.sources.workspace import materialize, materialize_with_totals
+from threadlens.functions.columns import constant
+from threadlens.operators.joins import append_batches, lookup
+from threadlens.operators.skew import HotKeys, hot_keys, parts_of, shuffle_width
+from threadlens.sources.workspace import materialize, scratch_folder
+
+ROUNDS_PER_TABLE = 3
 
-ITERATIONS_PER_TABLE = 7
 
+@dataclass(frozen=True)
+class Transitions:
+    """The ``share`` that each ``node`` gives each ``target``. Only the hubs' edges are salted."""
 
-def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its value that each ``source`` gives each ``target``; null is the pool."""
-    sent = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("sent"))
-    nodes, totals = materialize_with_totals(nodes.join(sent, "node", "left"), n=F.count("*"))
+    edges: DataFrame
+    hubs: HotKeys
 
-    along_edges = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
-    )
-    even_share = F.lit(1 / max(totals["n"], 1))
-    from_pool = nodes.select(F.col("node").alias("target"), even_share.alias("share"))
-    to_nodes = stack(along_edges, from_pool)
+    @classmethod
+    def of(cls, edges: DataFrame, damping: float) -> "Transitions":
+        edges = edges.select(F.col("source").alias("node"), "target", "weight")
+        hubs = hot_keys(edges, ["node"])
+        sent = edges.groupBy("node").agg(F.sum("weight").alias("sent"))
+        shares = lookup(edges, sent, ["node"], hot=hubs).select(
+            "node",
+            F.pmod(F.hash("target"), parts_of(edges, ["node"], hubs)).alias("salt"),
+            "target",
+            (damping * F.col("weight") / F.col("sent")).alias("share"),
+        )
+        placed = shares.repartition(shuffle_width(edges.sparkSession), "node", "salt")
+        kept = placed.sortWithinPartitions("node", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+        # Spark relies on the layout of cached rows only once they are computed.
+        kept.count()
+        return cls(kept, hubs)
 
-    # The part of a node's rank that it will spread evenly enters the pool as the node receives it.
-    spread = F.when(F.col("sent").isNull(), 1.0).otherwise(1 - damping)
-    receivers = nodes.select(F.col("node").alias("target"), spread.alias("spread"))
-    to_pool = (
-        lookup(to_nodes, receivers, ["target"])
-        .groupBy("source")
-        .agg(F.sum(F.col("share") * F.col("spread")).alias("share"))
-    )
-    return materialize(stack(to_nodes, to_pool))
+    def carry(self, wave: DataFrame) -> DataFrame:
+        """What each node receives when all pass on their ``rank``."""
+        salts = F.sequence(F.lit(0), parts_of(wave, ["node"], self.hubs) - 1)
+        return (
+            self.edges.join(wave.withColumn("salt", F.explode(salts)), ["node", "salt"])
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("share") * F.col("rank")).alias("rank"))
+        )
+
+
+def _amounts_by_age(remaining: dict[int, float], iterations: int) -> list[float]:
+    """How much was spread 0, 1, ... rounds ago, given how much of a wave remains at each age."""
+    amounts = [1.0]
+    for _ in range(iterations):
+        on_edges = math.fsum(a * remaining.get(age, 0) for age, a in enumerate(amounts, 1))
+        amounts.insert(0, 1 - on_edges)
+    return amounts
 
 
 def pagerank(
@@ -42,16 +69,21 @@ def pagerank(
 ) -> DataFrame:
     """Each ``node``'s ``rank`` after exactly ``iterations`` from an even start; ranks sum to 1.
 
-    ``edges`` has a ``weight`` and joins only the distinct, non-null ``nodes``.
+    ``edges`` is a stored table with a ``weight`` and joins only the distinct, non-null ``nodes``.
     """
-    transitions = _transitions(nodes, edges, damping)
-    ranks = transitions.where(F.isnull("source")).select("target", F.col("share").alias("rank"))
-    for done in range(1, iterations + 1):
-        ranks = (
-            lookup(transitions, ranks.withColumnRenamed("target", "source"), ["source"])
-            .groupBy("target")
-            .agg(F.sum(F.col("share") * F.col("rank")).alias("rank"))
-        )
-        if done % ITERATIONS_PER_TABLE == 0:
-            ranks = materialize(ranks)
-    return ranks.dropna(subset="target").withColumnRenamed("target", "node")
+    with scratch_folder(edges.sparkSession) as scratch:
+        nodes = materialize(nodes.select("node"), scratch)
+        tables = [nodes.withColumns({"rank": F.lit(1 / max(nodes.count(), 1)), "age": F.lit(0)})]
+        transitions = Transitions.of(edges, damping)
+        try:
+            for done in range(0, iterations, ROUNDS_PER_TABLE):
+                waves = [tables[-1].where(F.col("age") == done)]
+                for age in range(done + 1, min(done + ROUNDS_PER_TABLE, iterations) + 1):
+                    waves.append(transitions.carry(waves[-1]).withColumn("age", F.lit(age)))
+                tables.append(materialize(append_batches(*waves[1:]), scratch))
+        finally:
+            transitions.edges.unpersist()
+        stages = append_batches(*tables)
+        amounts = _amounts_by_age(dict(stages.groupBy("age").sum("rank").collect()), iterations)
+        rank = F.sum(F.col("rank") * constant(amounts, "array<double>")[F.col("age")])
+        return materialize(stages.groupBy("node").agg(rank.alias("rank")))
