@@ -14,7 +14,7 @@ from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import first_per_key
 from threadlens.operators.records import current_comments, has_author
 from threadlens.operators.sequences import trailing_counts
-from threadlens.sources.workspace import materialize
+from threadlens.sources.workspace import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -97,14 +97,15 @@ def coordinated_author_groups(
     occasion = ["digest", "date"]
     messages = _with_message(with_calendar(with_clean_text(comments)), min_words)
     signed = current_comments(messages).where(has_author())
-    posts = materialize(signed.select(*occasion, "author").dropna())
-    shared = (
-        posts.groupBy(*occasion)
-        .agg(F.min("author").alias("first"), F.max("author").alias("last"))
-        .where(F.col("first") != F.col("last"))
-    )
-    links = salted_lookup(posts, shared, occasion).select("author", "first")
-    members = connected_components(links.toDF("source", "target"))
+    with scratch_folder(comments.sparkSession) as scratch:
+        posts = materialize(signed.select(*occasion, "author").dropna(), scratch)
+        shared = (
+            posts.groupBy(*occasion)
+            .agg(F.min("author").alias("first"), F.max("author").alias("last"))
+            .where(F.col("first") != F.col("last"))
+        )
+        links = salted_lookup(posts, shared, occasion).select("author", "first")
+        members = connected_components(links.toDF("source", "target"))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     return salted_lookup(members, sizes, ["component"], "left").select(
         F.col("node").alias("author"), F.col("component").alias("group_id"), "group_size"

@@ -40,8 +40,11 @@ def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return joined.select(attached, "least").toDF("high", "low")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is linked to another, with its ``component``'s least node."""
+def connected_components(links: DataFrame, result_folder: str | None = None) -> DataFrame:
+    """Each ``node`` that is linked to another, with its ``component``'s least node.
+
+    A caller that needs the result only for a while passes its scratch folder as ``result_folder``.
+    """
     edges = links.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
@@ -52,5 +55,6 @@ def connected_components(links: DataFrame) -> DataFrame:
                 _neighbourhoods(edges), scratch, unsettled=F.count_if(~F.col("in_star"))
             )
             if not totals["unsettled"]:
-                return materialize(nodes.select("node", F.col("least").alias("component")))
+                components = nodes.select("node", F.col("least").alias("component"))
+                return materialize(components, result_folder)
             edges = _small_star(_large_star(edges, nodes).distinct(), hot_keys(edges, ["high"]))
