@@ -77,7 +77,8 @@ def _join(
         if count_links:
             links = product.all_links()
             degrees = links.groupBy("source").sum("links").toDF("doc_id", "links")
-            found = connected_components(links).toDF("doc_id", "least").join(degrees, "doc_id")
+            components = connected_components(links, scratch).toDF("doc_id", "least")
+            found = components.join(degrees, "doc_id")
             results["n_links"] = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
         else:
             found = product.components().toDF("doc_id", "least")

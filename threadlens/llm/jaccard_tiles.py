@@ -130,7 +130,8 @@ class BlockedProduct:
         sizes = seats.groupBy("block").agg(self._panels(F.lit(True)).alias("panels"))
         seats = materialize(salted_lookup(seats, sizes, ["block"]), self.scratch)
         is_probe = F.pmod(F.xxhash64("doc_id", "block"), "panels") == 0
-        connected = connected_components(self._multiply(seats.withColumn("lead", is_probe)))
+        probed = self._multiply(seats.withColumn("lead", is_probe))
+        connected = connected_components(probed, self.scratch)
         if (unfinished := seats.where("panels > 1")).isEmpty():
             return connected
 
@@ -141,4 +142,4 @@ class BlockedProduct:
         is_outside = ~F.coalesce(F.col("component") == F.col("main.component"), F.lit(False))
         judged = salted_lookup(labelled, main, ["block"]).withColumn("lead", is_outside)
         further = self._multiply(materialize(judged, self.scratch)).select("source", "target")
-        return connected_components(further.union(connected))
+        return connected_components(further.union(connected), self.scratch)
