@@ -64,7 +64,8 @@ def test_a_word_cache_that_overflows_and_collides_changes_nothing(monkeypatch):
     encoder = token_ids.Encoder(Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).to_str())
     chance = random.Random(2)
     for _ in range(20):
-        texts = pa.array([prose(chance, chance.randint(0, 40)), *TRICKY_TEXTS])
+        separators = chance.choice(["", "", "a\x01 \x01"])
+        texts = pa.array([prose(chance, chance.randint(0, 40)), separators, *TRICKY_TEXTS])
         cached, direct = encoder.encode_by_word(texts), encoder.encode(texts)
         assert [part.tolist() for part in cached] == [part.tolist() for part in direct]
 

@@ -6,12 +6,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from threadlens.llm.arrays import from_binaries, offsets_of, ranges, spans
+from threadlens.llm.arrays import from_binaries, offsets_of, ranges, spans, to_binaries
 from threadlens.llm.words import hash_strings, words_of
 
 _CALL_BYTES = 100_000
+_LINE_BYTES = 4_000
+# A rare character that is one token, to find the ends of words that are tokenized in one line.
+_SEPARATOR = "\x01"
 _CACHED_WORDS = 1 << 21
 _CACHED_IDS = 1 << 23
 
@@ -25,6 +29,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator_ids, _ = self.encode(pa.array([_SEPARATOR]))
         self._forget()
 
     def _forget(self) -> None:
@@ -42,6 +47,17 @@ class Encoder:
             sizes.extend(map(len, lists))
         return np.concatenate(ids), np.array(sizes, np.int64)
 
+    def _encode_in_lines(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` without the tokenizer's cost per text, unless a word holds the separator."""
+        separated = pc.binary_join_element_wise(words.cast(pa.string()), _SEPARATOR, "", " ")
+        content, sizes = from_binaries(separated)
+        lines = to_binaries(content, [sizes[span].sum() for span in spans(sizes, _LINE_BYTES)])
+        ids, _ = self.encode(lines.cast(pa.large_string()))
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self.encode(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``encode`` for a tokenizer that drops white space and joins nothing across it."""
         if self._used >= _CACHED_IDS:
@@ -52,7 +68,7 @@ class Encoder:
         entries = self._slots[slots]
         new = np.flatnonzero(entries["hash"] != hashes)
 
-        ids, sizes = self.encode(words.distinct.take(new))
+        ids, sizes = self._encode_in_lines(words.distinct.take(new))
         offsets = self._used + offsets_of(sizes)
         if offsets[-1] > len(self._ids):
             self._ids = np.pad(self._ids, (0, offsets[-1] - len(self._ids)))
