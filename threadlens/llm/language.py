@@ -5,6 +5,7 @@ sum, over its own profile, of how far out of place each n-gram is in the languag
 """
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import mix, places, runs, totals
-from threadlens.llm.tasks import ROW_BITS, Columns, map_chunks, text_or_empty, with_computed
+from threadlens.llm.tasks import ROW_BITS, Columns, map_partitions, text_or_empty, with_computed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 _GRAM_BITS = 63 - ROW_BITS
+# Counting takes about 100 bytes of memory per character.
 _CHUNK_BYTES = 1 << 18
 
 
@@ -75,15 +77,17 @@ def fit_profiles(
     such text there are no profiles. More than ``MAX_LANGUAGES`` full profiles raise a ValueError.
     """
 
-    def count(chunk: pa.RecordBatch) -> Columns:
-        languages = chunk["lang"].dictionary_encode()
-        groups, grams, counts = _count_grams(chunk["text"], np.asarray(languages.indices), max_n)
-        return {"lang": languages.dictionary.take(groups), "gram": grams, "n": counts}
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            coded = chunk["lang"].dictionary_encode()
+            groups, grams, counts = _count_grams(chunk["text"], np.asarray(coded.indices), max_n)
+            yield {"lang": coded.dictionary.take(groups), "gram": grams, "n": counts}
 
-    texts = docs.select(F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col))
+    language = F.col(lang_col).cast("string")
+    texts = docs.where(language.isNotNull()).select(language.alias("lang"), text_or_empty(text_col))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = (
-        map_chunks(texts.where("lang is not null"), count, "lang string, gram long, n long")
+        map_partitions(texts, count, "lang string, gram long, n long", _CHUNK_BYTES)
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("rank", rank)
