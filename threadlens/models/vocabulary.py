@@ -48,7 +48,8 @@ class Vocabulary:
     @cached_property
     def counter(self) -> CountVectorizerModel:
         """Turns ``terms`` into the sparse count vector ``raw_features``."""
-        return CountVectorizerModel.from_vocabulary(self.terms, "terms", "raw_features")
+        # MLlib refuses an empty vocabulary. A blank stands in for it, as no cleaned word is one.
+        return CountVectorizerModel.from_vocabulary(self.terms or [" "], "terms", "raw_features")
 
     @cached_property
     def weigher(self) -> ElementwiseProduct:
