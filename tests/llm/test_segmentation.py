@@ -45,6 +45,8 @@ def drawn(samples):
 def test_samples_are_distinct_and_decode_to_the_text(spark, model, processor):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, "  two  spaces ", "a▁b <s> 𓀀", prose(chance, 300, "east"), LONG_TEXT]
+    # This text has no spaces, and only its last word can be spelled in several ways.
+    texts.append("".join(chance.choices("的一是不了人我在有他。", k=200_000)) + "ending")
     docs = with_clashes(documents(spark, texts), "key seed ids sample")
     samples = drawn(sample_segmentations(docs, model, k=3))
     assert len(samples) == len(texts)

@@ -1,6 +1,7 @@
 """A SentencePiece vocabulary, and the lattice of all the ways in which it can spell a word."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,10 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces by id, and a trie of their bytes: branch i leads to state i + 1."""
+    """The pieces by id, and a trie of their bytes: branch i leads to state i + 1.
+
+    ``separable`` marks the pairs of bytes, as first * 256 + second, that no piece holds together.
+    """
 
     surfaces: pa.Array
     log_probs: np.ndarray
@@ -36,6 +40,7 @@ class PieceModel:
     adds_space: bool
     branches: pd.Index
     piece_at: np.ndarray
+    separable: np.ndarray
 
     @classmethod
     def parse(cls, model_file: bytes) -> "PieceModel":
@@ -44,8 +49,10 @@ class PieceModel:
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = [i for i in range(len(model)) if not any(test(i) for test in special)]
         spelled = {i: model.id_to_piece(i).replace("▁", " ").encode() for i in ordinary}
-        if model.unk_id() in byte_ids or any(b" " in s.lstrip(b" ") for s in spelled.values()):
-            raise ValueError("The model needs byte fallback and no piece that spans two words")
+        if model.unk_id() in byte_ids:
+            raise ValueError("The model needs byte fallback, so that it can spell every text")
+        separable = np.tile(_CHARACTER_BYTES > 0, 256)
+        separable[[a << 8 | b for piece in spelled.values() for a, b in pairwise(piece)]] = False
 
         branches, piece_at = {}, [-1]
         for piece, surface in spelled.items():
@@ -68,16 +75,17 @@ class PieceModel:
             model.normalize("a").startswith("▁"),
             pd.Index(list(branches)),
             np.array(piece_at),
+            separable,
         )
 
     def words(self, texts: pa.Array) -> Tokens:
-        """The texts cut before each run of spaces, where no piece can cross."""
+        """The texts cut wherever no piece can cross, which also serves scripts without spaces."""
         content, sizes = from_binaries(texts)
         if self.adds_space:
             content = np.insert(content, offsets_of(sizes)[:-1][sizes > 0], _SPACE)
             sizes = sizes + (sizes > 0)
-        offsets, begins = offsets_of(sizes), content == _SPACE
-        begins[1:] &= content[:-1] != _SPACE
+        offsets, begins = offsets_of(sizes), np.zeros(len(content), bool)
+        begins[1:] = self.separable[content[:-1].astype(np.uint16) << 8 | content[1:]]
         begins[offsets[:-1][sizes > 0]] = True
         starts = np.flatnonzero(begins)
         words = to_binaries(content, np.diff(starts, append=len(content)))
