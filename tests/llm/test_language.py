@@ -43,9 +43,13 @@ def test_out_of_place_distances_of_a_worked_example(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("abÉé漢 .1", max_size=12), min_size=1, max_size=4), st.integers(1, 5))
-def test_gram_counts_equal_brute_force(texts, max_n):
-    rows, _, counts = _count_grams(pa.array(texts), np.arange(len(texts)), max_n)
+@given(
+    st.lists(st.text("abÉé漢 .1", max_size=12), min_size=1, max_size=4),
+    st.integers(1, 5),
+    st.integers(1, 60),
+)
+def test_gram_counts_equal_brute_force(texts, max_n, window):
+    rows, _, counts = _count_grams(pa.array(texts), np.arange(len(texts)), max_n, window)
     for row, text in enumerate(texts):
         words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
         grams = Counter(

@@ -54,6 +54,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def summed_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and their summed counts. Keys in sorted stretches merge quickly."""
+    order = np.argsort(keys, kind="stable")
+    starts, sizes = runs(keys := keys[order])
+    return keys[starts], totals(counts[order], sizes)
+
+
 def places(groups: np.ndarray) -> np.ndarray:
     """Each row's place, from 0, in its run of equal ``groups``."""
     return ranges(0, runs(groups)[1])

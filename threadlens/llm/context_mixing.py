@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from threadlens.llm.arrays import owners, runs, totals
+from threadlens.llm.arrays import owners, runs, summed_by_key
 from threadlens.llm.bit_models import Contexts, Mixer, Predictors, byte_events
 from threadlens.llm.tasks import ROW_BITS, Columns, text_or_empty, with_computed
 from threadlens.llm.vector_sums import sum_over_partitions
@@ -36,9 +36,7 @@ class MixingModel:
 def _merged(tallies: list[Tally]) -> Tally:
     events, counts = map(np.concatenate, zip(*tallies))
     tallies.clear()
-    order = np.argsort(events, kind="stable")
-    starts, sizes = runs(events := events[order])
-    return events[starts], totals(counts[order], sizes)
+    return summed_by_key(events, counts)
 
 
 def _tallies(chunks: Iterator[pa.RecordBatch], order: int) -> Iterator[Tally]:

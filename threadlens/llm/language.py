@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.arrays import mix, places, runs, totals
+from threadlens.llm.arrays import mix, places, runs, summed_by_key, totals
 from threadlens.llm.tasks import ROW_BITS, Columns, map_partitions, text_or_empty, with_computed
 
 UNDETERMINED = "und"
@@ -45,27 +45,42 @@ def _letters() -> np.ndarray:
     return table
 
 
-def _count_grams(texts: pa.Array, groups: np.ndarray, max_n: int) -> tuple[np.ndarray, ...]:
-    """The group, hash and count of the n-grams of each group of texts, by group and hash.
+def _tally_window(
+    symbols: np.ndarray, groups: np.ndarray, max_n: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (group, hash) keys and counts of the n-grams that start where ``groups`` reach.
 
     An n-gram lies within one run of letters, and may include the gap at either end of the run.
     """
-    joined = " ".join(["", *texts.to_pylist(), ""])
-    symbols = _letters()[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
-    spread = np.repeat(groups.astype(np.uint64), np.asarray(pc.utf8_length(texts)) + 1)
-    owner, is_letter = spread << _GRAM_BITS, symbols > 0
-
-    hashes = mix(symbols)
-    keys = [(owner | hashes[:-1] >> 64 - _GRAM_BITS)[is_letter[:-1]]]
-    valid = is_letter[:-1] | is_letter[1:]
+    size, is_letter = len(groups), symbols > 0
+    owner, hashes = groups.astype(np.uint64) << _GRAM_BITS, mix(symbols[:size])
+    keys = [(owner | hashes >> 64 - _GRAM_BITS)[is_letter[:size]]]
+    valid = is_letter[:size] | is_letter[1:][:size]
     for n in range(2, max_n + 1):
-        hashes = mix(hashes[:-1] + symbols[n - 1 :] + (n << 32))
-        keys.append((owner[: len(hashes)] | hashes >> 64 - _GRAM_BITS)[valid])
-        valid = valid[:-1] & is_letter[n - 1 : -1]
+        hashes = mix(hashes + symbols[n - 1 :][:size] + (n << 32))
+        keys.append((owner | hashes >> 64 - _GRAM_BITS)[valid])
+        valid &= is_letter[n - 1 :][:size]
     keys = np.concatenate(keys).view(np.int64)
     keys.sort()
     starts, counts = runs(keys)
-    return keys[starts] >> _GRAM_BITS, keys[starts] & (1 << _GRAM_BITS) - 1, counts
+    return keys[starts], counts
+
+
+def _count_grams(
+    texts: pa.Array, groups: np.ndarray, max_n: int, window: int = 2 * _CHUNK_BYTES
+) -> tuple[np.ndarray, ...]:
+    """The group, hash and count of the n-grams of each group of texts, by group and hash."""
+    joined = " ".join(["", *texts.to_pylist(), " " * max_n])
+    symbols = _letters()[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
+    groups = np.repeat(groups.astype(np.uint16), np.asarray(pc.utf8_length(texts)) + 1)
+    tallies = [
+        _tally_window(symbols[start:][: window + max_n], groups[start:][:window], max_n)
+        for start in range(0, len(groups), window)
+    ]
+    keys, counts = map(np.concatenate, zip(*tallies))
+    if len(tallies) > 1:
+        keys, counts = summed_by_key(keys, counts)
+    return keys >> _GRAM_BITS, keys & (1 << _GRAM_BITS) - 1, counts
 
 
 def fit_profiles(
