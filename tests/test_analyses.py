@@ -183,3 +183,11 @@ def test_frequent_terms_among_more_terms_than_the_sketch_tracks(spark):
     assert rows(terms.frequent_terms(comments)) == [
         (2024, "often", pytest.approx(2_000, abs=400), 400_000)
     ]
+
+
+def test_a_low_threshold_gets_a_larger_sketch_or_is_refused(spark):
+    word = F.translate(F.concat(F.lit("x"), "id"), "0123456789", "abcdefghij").alias("text")
+    comments = spark.range(12_000).select(word, F.lit("2024-01-01").alias("published_at"))
+    assert terms.frequent_terms(comments, min_share=0.00008).count() == 12_000
+    with pytest.raises(ValueError, match="No sketch"):
+        terms.frequent_terms(comments, min_share=0.00001)

@@ -63,6 +63,11 @@ def test_previous_row_is_found_across_range_boundaries(spark, partitions):
     assert dict(found) == expected
 
 
+def test_previous_rows_without_a_hot_key_take_one_shuffle(spark):
+    given = spark.range(1_000).withColumn("key", F.col("id") % 100)
+    assert executed_plan(with_previous(given, "key", ["id"], ["id"])).count("Exchange") == 1
+
+
 def test_trailing_counts_include_both_ends(spark):
     def time(draw):
         return moment(seconds=150 * draw.randint(-60, 60), microseconds=draw.choice([0, 0, 1, -1]))

@@ -139,7 +139,7 @@ def channel_moves(videos: DataFrame, comments: DataFrame) -> DataFrame:
     timed = _signed_comments(videos, comments.withColumn("time", instant("published_at")))
     visits = timed.select("author", "time", "comment_id", "channel_id").dropna(subset="time")
     return (
-        with_previous(visits, "author", ["time", "comment_id"], ["channel_id"])
+        with_previous(visits, "author", ["time", "comment_id"], ["channel_id"], keys_like=comments)
         .select(F.col("previous.channel_id").alias("source"), F.col("channel_id").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")

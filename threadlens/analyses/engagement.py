@@ -131,7 +131,7 @@ def video_view_growth(videos: DataFrame) -> DataFrame:
     gained = F.col("view_count") - F.col("previous.view_count")
     days = seconds_between("previous.fetched_at", "fetched_at") / SECONDS_PER_DAY
     return (
-        with_previous(fetches, "video_id", ["fetched_at"], seen)
+        with_previous(fetches, "video_id", ["fetched_at"], seen, keys_like=videos)
         .dropna(subset="previous")
         .select(
             "video_id",

@@ -186,7 +186,7 @@ def comment_edits(annotated: DataFrame) -> DataFrame:
     fetches = annotated.withColumn("digest", digest("text")).select("comment_id", *state).distinct()
     edited = F.col("previous").isNotNull() & ~F.col("digest").eqNullSafe(F.col("previous.digest"))
     return (
-        with_previous(fetches, "comment_id", ["fetched_at"], state)
+        with_previous(fetches, "comment_id", ["fetched_at"], state, keys_like=annotated)
         .where(edited)
         .select(
             "comment_id",

@@ -2,25 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import or_zero
 from threadlens.functions.dates import MICROS_PER_SECOND
+from threadlens.operators.skew import hot_keys, parts_of
 
 SPANS_PER_BUCKET = 6
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    carry: Sequence[str],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous``: the ``carry`` columns of the key's preceding row, null for its first row.
 
-    ``order`` must be unique within a key. The rows are cut into ranges of equal size, whatever
-    their keys. Most rows find their predecessor within their range; only the first and last row of
-    each range then meet the others of their key.
+    ``order`` must be unique within a key. Most keys take one shuffle. Only the hot ones, which are
+    counted in ``keys_like`` if that is cheaper to read than ``rows``, are split into ranges.
+    """
+    hot, carried = hot_keys(rows if keys_like is None else keys_like, [key]), F.struct(*carry)
+    is_hot = parts_of(rows, [key], hot) > 1
+    in_key = Window.partitionBy(key).orderBy(*order)
+    plain = rows.where(~is_hot).withColumn("previous", F.lag(carried).over(in_key))
+    return plain.union(_by_ranges(rows.where(is_hot), key, order, carried)) if hot else plain
+
+
+def _by_ranges(rows: DataFrame, key: str, order: Sequence[str], carried: Column) -> DataFrame:
+    """Cut the rows into ranges of equal size, whatever their keys.
+
+    Most rows find their predecessor within their range; only the first and last row of each range
+    then meet the others of their key.
     """
-    carried = F.struct(*carry)
     in_range = Window.partitionBy(key, "_range").orderBy(*order)
     across_ranges = Window.partitionBy(key, "_inner_range").orderBy(*order)
     is_inner = F.col("previous").isNotNull() & F.col("_has_next")
