@@ -4,6 +4,8 @@ A written table cuts lineage, survives the loss of any executor, and tells Spark
 which the choice between a broadcast and a shuffle rests.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import AbstractContextManager
@@ -23,7 +25,9 @@ def _shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise NoSharedFolderError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="threadlens-"))
+    made = tempfile.mkdtemp(prefix="threadlens-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
