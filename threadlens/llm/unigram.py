@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import to_lists
-from threadlens.llm.tables import one_per_id
+from threadlens.llm.tables import collect_heaviest, one_per_id
 from threadlens.llm.tasks import Columns, map_chunks, text_or_empty
 from threadlens.llm.words import Tokens, hash_strings, words_of
 from threadlens.sources.workspace import materialize, materialize_with_totals, scratch_folder
@@ -69,10 +69,8 @@ def unigram_scores(
             tokens=F.zeroifnull(F.sum("n")),
             words=F.count("*"),
         )
-        commonest = vocabulary.orderBy(F.desc("n"), "word").limit(broadcast_words).toArrow()
-        common = docs.sparkSession.sparkContext.broadcast(
-            commonest.to_pandas().set_index("word")["n"]
-        )
+        commonest = collect_heaviest(vocabulary, F.col("n"), broadcast_words)
+        common = docs.sparkSession.sparkContext.broadcast(commonest.set_index("word")["n"])
         scored = map_chunks(
             one_per_id(texts, "doc_id", "text"),
             lambda chunk: _score_common(chunk, common.value),
