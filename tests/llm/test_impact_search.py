@@ -59,9 +59,8 @@ def test_a_proof_leaves_the_lowest_impacts_unread():
     assert (np.diff(impacts) <= 0).all()
     # Reading one of these postings would raise an IndexError.
     shard["postings"][np.repeat(impacts == impacts[-1], shard["segment_sizes"])] = 10**6
-    block = {"ids": np.arange(20), "components": matrix[:20]}
     expected = brute_force(dict(enumerate(matrix.tolist())), range(20), 5)
-    best = impact_search._search_tile(shard, block, 5)
+    best = impact_search._search_shard(shard, np.arange(20), matrix[:20], 5)
     assert best["vec_id"].tolist() == [row[2] for row in expected]
 
 

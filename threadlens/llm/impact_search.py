@@ -24,7 +24,8 @@ from threadlens.operators.skew import shuffle_width
 from threadlens.sources.workspace import materialize
 
 SHARD_VECTORS = 4_096
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 8_192
+_QUERIES_AT_ONCE = 512
 _IMPACT_LEVELS = 16
 # A proof is tried once this little of the vectors' length is unread, and accepted if it leaves
 # this share of the shard to rescore.
@@ -147,19 +148,21 @@ def _traverse(
     yield row, waiting[query]
 
 
-def _search_tile(shard: dict[str, np.ndarray], block: dict[str, np.ndarray], k: int) -> Columns:
-    vectors, queries = (part["components"].reshape(len(part["ids"]), -1) for part in (shard, block))
+def _search_shard(
+    shard: dict[str, np.ndarray], query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> Columns:
+    vectors = shard["components"].reshape(len(shard["ids"]), -1)
     width = vectors.shape[1]
     queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
     # A vector with more than k earlier copies loses every tie to them.
-    excluded = (shard["ids"][:, None] == block["ids"]) | (shard["earlier_copies"] > k)[:, None]
+    excluded = (shard["ids"][:, None] == query_ids) | (shard["earlier_copies"] > k)[:, None]
     sums = np.where(excluded, np.float32(-np.inf), np.float32(0))
     row, query = map(np.concatenate, zip(*_traverse(shard, vectors, queries, sums, k)))
     scores = _exact(vectors, queries, row, query)
     order = np.lexsort((row, -scores, query))
     best = order[places(query[order]) < k]
     return {
-        "query_id": block["ids"][query[best]],
+        "query_id": query_ids[query[best]],
         "vec_id": shard["ids"][row[best]],
         "score": scores[best],
     }
@@ -170,8 +173,11 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns
         return {name: np.asarray(value.values) for name, value in part.items() if name != "part"}
 
     for batch in batches:
-        for shard, block in zip(batch["shard"], batch["block"]):
-            yield _search_tile(arrays(shard), arrays(block), k)
+        for shard, block in zip(map(arrays, batch["shard"]), map(arrays, batch["block"])):
+            ids, slices = block["ids"], -(-len(block["ids"]) // _QUERIES_AT_ONCE)
+            queries = block["components"].reshape(len(ids), -1)
+            for first in range(slices):
+                yield _search_shard(shard, ids[first::slices], queries[first::slices], k)
 
 
 def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
