@@ -69,13 +69,15 @@ def labelled_examples(
     The sample consists of the least hashes of the ids, so it doesn't depend on partitioning. Null
     labels are no examples, and a document with several labels takes the greatest.
     """
-    chosen = (
+    usable = (
         labels.select("doc_id", (F.col(label_col).cast("int") > 0).cast("int").alias("label"))
         .dropna()
-        .join(texts.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
+        .join(texts.select("doc_id").distinct(), "doc_id")
     )
+    # A generous cut on the hash comes first, or every task would send its own full sample.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = usable.where(draw * usable.count() <= 1.2 * max_examples + 200)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_examples)
     return one_per_id(texts, "doc_id", "text").join(F.broadcast(chosen), "doc_id")

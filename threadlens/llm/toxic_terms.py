@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import from_binaries, mix, offsets_of, owners, places, runs, to_binaries
+from threadlens.llm.tables import collect_heaviest
 from threadlens.llm.tasks import ROW_BITS, Columns, map_chunks
 from threadlens.llm.words import Tokens, hash_strings, read_bytes, words_of
+from threadlens.sources.workspace import materialize, scratch_folder
 
 FOLDS = 4
 FULL_VIEW = FOLDS
@@ -130,10 +132,10 @@ def _candidates(examples: DataFrame) -> Lexicon:
         .where(sum(map(F.col, _COUNTS[FOLDS:])) >= _MIN_EXPLAINED)
         .select("term", *(weight.alias(name) for name, weight in views.items()))
         .where(F.greatest(*views) > 0)
-        .orderBy(F.greatest(*views).desc(), "term")
-        .limit(MAX_TERMS)
     )
-    return Lexicon(weighted.toArrow().to_pandas().set_index("term").rename(columns=int))
+    with scratch_folder(examples.sparkSession) as scratch:
+        best = collect_heaviest(materialize(weighted, scratch), F.greatest(*views), MAX_TERMS)
+    return Lexicon(best.set_index("term").rename(columns=int))
 
 
 def _explanations(chunk: pa.RecordBatch, candidates: Lexicon) -> Columns:
