@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents, frame, prose, with_clashes
+from threadlens.llm import jaccard_blocks
 from threadlens.llm.incidence import overlaps
 from threadlens.llm.jaccard import drop_near_duplicates, jaccard_components
 
@@ -68,8 +69,9 @@ def test_groups_and_link_counts_equal_brute_force(spark, n, threshold, panel_row
     assert found == brute_force(texts, n, threshold)
 
 
-@pytest.mark.parametrize("panel_rows", [4, 60])
-def test_skipping_settled_tiles_finds_the_same_groups(spark, panel_rows):
+@pytest.mark.parametrize("panel_rows", [10, 60])
+def test_skipping_settled_tiles_finds_the_same_groups(spark, monkeypatch, panel_rows):
+    monkeypatch.setattr(jaccard_blocks, "BUCKET_ENTRIES", 500)
     texts = tangled_texts(panel_rows)
     kept = by_id(drop_near_duplicates(documents(spark, texts), panel_rows=panel_rows))
     assert kept.keys() == {component for _, component, _ in brute_force(texts).values()}

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import from_lists, owners, runs, to_lists
 from threadlens.llm.tables import collect_heaviest
-from threadlens.llm.tasks import ROW_BITS, Columns, deal, map_chunks, map_groups, parts_for
+from threadlens.llm.tasks import ROW_BITS, Columns, map_chunks, map_groups
 from threadlens.operators.joins import salted_lookup
+from threadlens.operators.skew import shuffle_width
 from threadlens.sources.workspace import materialize
 
 SIGHTINGS = "array<struct<column: long, documents: long>>"
@@ -143,14 +144,16 @@ def candidate_blocks(
 ) -> DataFrame:
     """The ``blocks`` of each of the distinct sets that may be similar to another."""
     common = texts.sparkSession.sparkContext.broadcast(_common_columns(sets, scratch))
-    buckets = parts_for(texts, sets.agg(F.sum("n_shingles")).first()[0] or 0, BUCKET_ENTRIES)
+    entries, width = sets.agg(F.sum("n_shingles")).first()[0], shuffle_width(texts.sparkSession)
+    buckets = max(width, -(-(entries or 0) // BUCKET_ENTRIES))
     cells = map_chunks(
         texts,
         lambda chunk: _cells(chunk, shingler, common.value, buckets),
         "bucket int, doc_ids array<long>, sizes array<int>, columns array<int>,"
         f" settled array<struct<{_GROUPS}>>",
     )
-    shared = map_groups(deal(cells, "bucket", buckets), ["bucket"], _shared_in_bucket, _GROUPS)
+    dealt = cells.repartitionById(min(buckets, 4 * width), F.col("bucket"))
+    shared = map_groups(dealt, ["bucket"], _shared_in_bucket, _GROUPS)
 
     from_here = Window.partitionBy("doc_id").orderBy(F.desc("rarity"), F.desc("leader"))
     memberships = (

@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadlens.llm.arrays import spans
-from threadlens.operators.skew import shuffle_width
 from threadlens.sources.shipping import ship_library
 
 CHUNK_BYTES = 2 << 20
@@ -80,16 +79,6 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def deal(rows: DataFrame, part: str, parts: int) -> DataFrame:
-    """Give each value of ``part``, a number below ``parts``, a partition of its own."""
-    return rows.repartitionById(parts, F.col(part))
-
-
-def parts_for(rows: DataFrame, load: int, part_load: int) -> int:
-    """Enough parts to hold ``load``, and at least as many as a shuffle has partitions."""
-    return max(shuffle_width(rows.sparkSession), -(-load // part_load))
-
-
 def with_computed(
     rows: DataFrame,
     source: Column,
