@@ -230,3 +230,14 @@ def test_sentiment_rule_accuracy(answer):
         ("positive", "neutral", 1, 1 / 3, 0.5),
         ("positive", "positive", 2, 2 / 3, 1.0),
     ]
+
+
+def test_channel_title_conflicts(answer):
+    uploads = [("News", "a", 1), ("News", "a", 1), ("News", "b", None), ("Old", "b", 5)]
+    uploads += [("news", "c", 7), (None, "c", 7), ("news", None, 7)]
+    videos = [video("v", channel_title=t, channel_id=c, view_count=n) for t, c, n in uploads]
+    assert answer("channel_title_conflicts", videos=videos) == [
+        ("News", "a", 2, 2, 2, 1),
+        ("News", "b", 1, None, 2, 2),
+        ("Old", "b", 1, 5, 1, 2),
+    ]
