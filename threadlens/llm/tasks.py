@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -36,6 +37,19 @@ def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]
         yield batch[span]
 
 
+@contextmanager
+def _lean_worker() -> Iterator[None]:
+    """Let Arrow share NumPy's heap, and hand its free pages back when the task ends.
+
+    Workers outlive their tasks. With two heaps, each would keep the peak of every earlier job.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.system_memory_pool().release_unused()
+
+
 def _layout(rows: DataFrame, schema: str) -> pa.Schema:
     ship_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -54,8 +68,10 @@ def map_partitions(
     layout = _layout(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(chunk for batch in batches for chunk in _chunks(batch, chunk_bytes)):
-            yield pa.RecordBatch.from_pydict(columns, layout)
+        chunks = (chunk for batch in batches for chunk in _chunks(batch, chunk_bytes))
+        with _lean_worker():
+            for columns in work(chunks):
+                yield pa.RecordBatch.from_pydict(columns, layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -95,8 +111,9 @@ def with_computed(
 
     @F.arrow_udf(schema)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for chunk in _chunks(pa.record_batch({name: values}), chunk_bytes):
+        named = (pa.record_batch({name: values}) for values in batches)
+        with _lean_worker():
+            for chunk in (chunk for batch in named for chunk in _chunks(batch, chunk_bytes)):
                 yield pa.RecordBatch.from_pydict(work(chunk[name]), layout).to_struct_array()
 
     # Marked so that the optimizer doesn't copy the call into filters on its result.
