@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, frame, moment, rows, session_settings
+from threadlens.operators import joins
 from threadlens.operators.joins import lookup, salted_lookup
 from threadlens.operators.quantiles import exact_quantiles, histogram
 from threadlens.operators.ranking import top_per_group
@@ -132,6 +133,16 @@ def test_salted_lookup_deals_out_identical_rows(spark, how):
     assert max(loads.values()) < 5_000
 
 
+@pytest.mark.parametrize(("table_rows", "counts"), [(100, 0), (10**9, 1)])
+def test_hot_keys_are_counted_only_if_the_table_is_too_large_to_broadcast(
+    spark, monkeypatch, table_rows, counts
+):
+    calls = []
+    monkeypatch.setattr(joins, "hot_keys", lambda *given: calls.append(given))
+    salted_lookup(spark.range(10**10), spark.range(table_rows), ["id"], "left")
+    assert len(calls) == counts
+
+
 @pytest.mark.parametrize("join", [lookup, salted_lookup])
 def test_integer_keys_of_any_width_match_and_other_mixtures_raise(spark, join):
     narrow = frame(spark, "key int", [(1,), (1,), (2,), (None,)])

@@ -1,5 +1,6 @@
 """Joins and unions."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -42,6 +43,12 @@ def lookup(
     return joined.drop("_salt") if hot else joined
 
 
+def _is_broadcast(joined: DataFrame) -> bool:
+    """Whether Spark, from the sizes that it knows beforehand, plans every join as a broadcast."""
+    plan = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).collect()[0][0]
+    return set(re.findall(r"\b(\w+Join)\b", plan)) == {"BroadcastHashJoin"}
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -53,7 +60,10 @@ def salted_lookup(
 
     Adaptive execution goes by compressed bytes and so overlooks masses of near-identical rows.
     Here the hot keys are counted first, in ``keys_like`` if that is cheaper to read than ``rows``.
+    A broadcast join moves no row, and is spared that count.
     """
+    if _is_broadcast(plain := lookup(rows, table, keys, how)):
+        return plain
     return lookup(rows, table, keys, how, hot_keys(rows if keys_like is None else keys_like, keys))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import salted_lookup
 from threadlens.sources.workspace import materialize
 
 MAX_INLINE_WORDS = 10_000
@@ -27,7 +27,7 @@ def with_entries(rows: DataFrame, probes: Column, table: DataFrame, key: Column)
     wanted = numbered.select("_row", F.explode(F.array_distinct(probes)).alias("_probe"))
     offered = table.distinct().select(key.alias("_probe"), F.struct("*").alias("_entry"))
     found = (
-        lookup(wanted, offered, ["_probe"])
+        salted_lookup(wanted, offered, ["_probe"])
         .groupBy("_row")
         .agg(F.collect_list("_entry").alias("entries"))
     )
