@@ -12,6 +12,7 @@ QUERIES = named_queries()
 TEXT_STAYS_PUT = [
     "author_stance_changes",
     "channel_audience_stance",
+    "copy_paste_campaigns",
     "daily_sentiment",
     "frequent_terms_approx",
     "monthly_stance_trend",

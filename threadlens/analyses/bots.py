@@ -63,12 +63,21 @@ def _campaigns(posts: DataFrame, key: str, rule: CampaignRule, *more: Column) ->
 
 
 def copy_paste_campaigns(comments: DataFrame, rule: CampaignRule = DEFAULT_RULE) -> DataFrame:
-    """The messages that several authors posted under several videos, with their reach and dates."""
-    cleaned = with_calendar(with_clean_text(current_comments(comments)))
-    messages = _with_message(cleaned, rule.min_words)
-    posts = materialize(messages.select("digest", "message", "author", "video_id", "date"))
+    """The messages that several authors posted under several videos, with their reach and dates.
+
+    Campaigns are found among digests. Each one's wording is then read from one of its comments.
+    """
+    fetch = ["comment_id", "fetched_at"]
+    messages = _with_message(with_calendar(with_clean_text(comments)), rule.min_words)
+    current = current_comments(messages).select(*fetch, "digest", "author", "video_id", "date")
     dates = F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    return _campaigns(posts, "message", rule, *dates)
+    example = F.min(F.struct(*fetch)).alias("example")
+    with scratch_folder(comments.sparkSession) as scratch:
+        found = _campaigns(materialize(current, scratch), "digest", rule, *dates, example)
+        campaigns = materialize(found.select("*", "example.*").drop("digest", "example"))
+    examples = salted_lookup(comments.select(*fetch, "text"), campaigns, fetch)
+    worded = _with_message(with_clean_text(examples), rule.min_words)
+    return worded.select("message", *campaigns.drop(*fetch).columns).distinct()
 
 
 def stance_trend_without_campaigns(

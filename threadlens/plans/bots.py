@@ -9,7 +9,7 @@ from threadlens.sources.tables import Tables
 
 def copy_paste_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that several accounts pasted under several videos."""
-    return bots.copy_paste_campaigns(Tables(spark, data_dir).read("video_comments"))
+    return bots.copy_paste_campaigns(Tables(spark, data_dir).spread("video_comments"))
 
 
 def stance_trend_without_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
