@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents, frame, prose, with_clashes
-from threadlens.llm import jaccard_blocks
+from threadlens.llm import jaccard_blocks, jaccard_tiles
 from threadlens.llm.incidence import overlaps
 from threadlens.llm.jaccard import drop_near_duplicates, jaccard_components
+from threadlens.llm.tasks import map_groups
 
 
 def brute_force(texts, n=5, threshold=Fraction(4, 5)):
@@ -77,6 +78,30 @@ def test_skipping_settled_tiles_finds_the_same_groups(spark, monkeypatch, panel_
     assert kept.keys() == {component for _, component, _ in brute_force(texts).values()}
 
 
+def test_links_within_between_and_around_cores_equal_brute_force(spark):
+    chance = random.Random(6)
+    first = prose(chance, 200)
+    originals = [first, edited(chance, first, 7), prose(chance, 150)]
+    texts = [edited(chance, chance.choice(originals), chance.randint(0, 6)) for _ in range(450)]
+    assert joined(documents(spark, texts), panel_rows=25) == brute_force(texts)
+
+
+def test_a_tight_group_is_counted_without_multiplying_it(spark, monkeypatch):
+    multiplied = []
+
+    def counting(rows, keys, *rest):
+        multiplied.append(rows.count() if "low" in keys else 0)
+        return map_groups(rows, keys, *rest)
+
+    monkeypatch.setattr(jaccard_tiles, "map_groups", counting)
+    text = " ".join(f"w{n}" for n in range(104))
+    # With 100 of 125 shingles in common, the last text just links to each of the others.
+    texts = [*(f"{text} v{n}" for n in range(2_000)), text + "".join(f" x{n}" for n in range(24))]
+    found = joined(documents(spark, texts), panel_rows=50)
+    assert {row[1:] for row in found.values()} == {(0, 2_000)}
+    assert sum(multiplied) < 2_100
+
+
 def test_odd_texts_long_texts_and_the_threshold_itself(spark):
     words = [f"w{n}x" for n in range(15)]
     # 8 of 10 shingles link, and 8 of 11 don't.

@@ -2,6 +2,10 @@
 
 A block's rows are cut into *panels*, and a *tile* is the product of two of them. A tile returns one
 row per document, never its pairs.
+
+Most rows of a large block are near copies of one text. Two sets that hold a and b of the c shingles
+of the block's *consensus* share at least a + b - c. The sets for which that proves every link are
+the block's *core*. Their links to one another are counted from the core's size, without a product.
 """
 
 from dataclasses import dataclass
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.graph.components import connected_components
+from threadlens.llm.arrays import from_lists, to_lists
 from threadlens.llm.incidence import overlaps
 from threadlens.llm.tasks import Columns, map_groups
 from threadlens.operators.joins import salted_lookup
@@ -44,11 +49,21 @@ def _partners_by_size(sizes: np.ndarray, others: np.ndarray, threshold: Fraction
     return np.searchsorted(others * part, sizes * whole, "right") - too_small
 
 
+def _consensus(panel: pa.Table) -> Columns:
+    """The shingles that most rows of one panel of a block hold."""
+    shingles, holders = np.unique(from_lists(panel["shingles"])[0], return_counts=True)
+    usual = shingles[2 * holders > len(panel)]
+    return {"block": panel["block"][:1], "consensus": to_lists(usual, [len(usual)])}
+
+
 def _link_tile(tile: pa.Table, threshold: Fraction) -> Columns:
-    """Each linked set's number of links in this tile, and the least set that they lead to."""
+    """Each linked set's number of links in this tile, and the least set that they lead to.
+
+    Links between sets of the same ``group`` are accounted for elsewhere, and are left out.
+    """
     tile = tile.sort_by("doc_id")
-    ids, sizes, copies, panel = (
-        np.asarray(tile[name]) for name in ("doc_id", "n_shingles", "copies", "panel")
+    ids, sizes, copies, panel, group = (
+        np.asarray(tile[name]) for name in ("doc_id", "n_shingles", "copies", "panel", "group")
     )
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(panel == low), np.flatnonzero(panel == high)
@@ -59,6 +74,7 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> Columns:
     shared = overlaps(tile["shingles"].take(left), tile["shingles"].take(right))
     union = sizes[left, None] + sizes[right] - shared
     linked = shared * threshold.denominator >= union * threshold.numerator
+    linked &= group[left, None] != group[right]
     if len(pc.list_flatten(tile["earlier"])):
         # A pair that meets in several blocks counts in the first of them.
         linked &= overlaps(tile["earlier"].take(left), tile["earlier"].take(right)) == 0
@@ -72,6 +88,11 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> Columns:
     return {"source": ids[found], "target": least[found], "links": links[found]}
 
 
+def _is_probe() -> Column:
+    """Whether a seat is among about one panel's worth of its block, drawn by a hash."""
+    return F.pmod(F.xxhash64("doc_id", "block"), "panels") == 0
+
+
 @dataclass(frozen=True)
 class BlockedProduct:
     """``matrix`` holds the ``shingles`` of the ``members``, which list their ``blocks``."""
@@ -95,51 +116,90 @@ class BlockedProduct:
         )
         panel = F.when(lead, F.pmod(draw, leading)).otherwise(leading + F.pmod(draw, following))
         partners = F.when(lead, leading + following).otherwise(leading)
+        tile = ["block", "low", "high"]
         tiles = (
             salted_lookup(seats, blocks.where(leading > 0), ["block"])
             .withColumn("panel", panel)
             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumns({"low": F.least("panel", "other"), "high": F.greatest("panel", "other")})
-            .select("doc_id", "n_shingles", "copies", "earlier", "panel", "block", "low", "high")
+            .select("doc_id", "n_shingles", "copies", "earlier", "group", "panel", *tile)
         )
         links = map_groups(
             self.matrix.join(tiles, "doc_id"),
-            ["block", "low", "high"],
+            tile,
             partial(_link_tile, threshold=self.threshold),
             "source long, target long, links long",
         )
         return materialize(links, self.scratch)
 
     def _seats(self, earlier: Column) -> DataFrame:
+        """A row for each set in each of its blocks, with the ``panels`` that the block fills."""
         seats = self.members.withColumn("block", F.explode("blocks"))
-        return seats.withColumn("earlier", earlier).drop("blocks")
+        seats = seats.withColumns({"earlier": earlier, "group": F.col("doc_id")}).drop("blocks")
+        sizes = seats.groupBy("block").agg(self._panels(F.lit(True)).alias("panels"))
+        return materialize(salted_lookup(seats, sizes, ["block"]), self.scratch)
+
+    def _multiply_across(self, seats: DataFrame, groups: DataFrame) -> DataFrame:
+        """The links between different groups, given as sets with the least set of their group.
+
+        Every such link has an end outside its block's largest group, so only those rows lead.
+        """
+        grouped = seats.drop("group").join(groups.toDF("doc_id", "group"), "doc_id", "left")
+        grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
+        grouped = materialize(grouped, self.scratch)
+        sizes = grouped.groupBy("block", "group").count()
+        main = sizes.groupBy("block").agg(F.max(F.struct("count", "group")).alias("main"))
+        # A block of one panel is cheapest as one tile.
+        lead = (F.col("group") != F.col("main.group")) | (F.col("panels") == 1)
+        judged = salted_lookup(grouped, main, ["block"]).withColumn("lead", lead)
+        return self._multiply(materialize(judged, self.scratch))
+
+    def _cores(self, crowded: DataFrame) -> DataFrame:
+        """Each set in a core (``source``), the least set there and its ``links`` within it.
+
+        A set is tried in its largest block only, so no two cores overlap.
+        """
+        largest = F.max(F.struct("panels", "block")).alias("home")
+        homes = crowded.groupBy("doc_id", "copies").agg(largest).select("*", "home.*").drop("home")
+        rows = self.matrix.join(materialize(homes, self.scratch), "doc_id")
+        rows = materialize(rows, self.scratch)
+        usual = map_groups(
+            rows.where(_is_probe()), ["block"], _consensus, "block long, consensus array<long>"
+        )
+        # Two sets link if they share part / (part + whole) of their summed sizes. Each set of a
+        # core meets its own half of that inequality.
+        part, whole = self.threshold.as_integer_ratio()
+        held = F.size(F.array_intersect("shingles", "consensus")).cast("long")
+        size = F.size("shingles").cast("long")
+        inside = salted_lookup(rows, materialize(usual, self.scratch), ["block"]).where(
+            (2 * held - F.size("consensus")) * (part + whole) >= 2 * size * part
+        )
+        inside = materialize(inside.select("block", "doc_id", "copies"), self.scratch)
+        cores = inside.groupBy("block").agg(
+            F.min("doc_id").alias("target"), F.sum("copies").alias("documents")
+        )
+        links = (F.col("documents") - F.col("copies")).alias("links")
+        linked = salted_lookup(inside, cores, ["block"]).withColumnRenamed("doc_id", "source")
+        return materialize(linked.select("source", "target", links), self.scratch)
 
     def all_links(self) -> DataFrame:
-        """Per tile, each linked set (``source``), its ``links`` and a set that they lead to."""
+        """Per tile or core, each linked set (``source``), its ``links`` and a set they lead to."""
         seats = self._seats(F.filter("blocks", lambda block: block < F.col("block")))
-        return self._multiply(seats.withColumn("lead", F.lit(True)))
+        if (crowded := seats.where("panels > 1")).isEmpty():
+            return self._multiply(seats.withColumn("lead", F.lit(True)))
+        cores = self._cores(crowded)
+        return self._multiply_across(seats, cores.drop("links")).union(cores)
 
     def components(self) -> DataFrame:
         """The components of ``all_links``, without the tiles that can't change them.
 
         A large block is first multiplied with one panel of its rows, which connects most of a group
-        of near copies. Every further link has an end outside the block's main component, so only
-        those rows are then multiplied with all others.
+        of near copies. Only links between the components found so far are then looked for.
         """
         seats = self._seats(F.array().cast("array<long>"))
-        sizes = seats.groupBy("block").agg(self._panels(F.lit(True)).alias("panels"))
-        seats = materialize(salted_lookup(seats, sizes, ["block"]), self.scratch)
-        is_probe = F.pmod(F.xxhash64("doc_id", "block"), "panels") == 0
-        probed = self._multiply(seats.withColumn("lead", is_probe))
+        probed = self._multiply(seats.withColumn("lead", _is_probe()))
         connected = connected_components(probed, self.scratch)
         if (unfinished := seats.where("panels > 1")).isEmpty():
             return connected
-
-        labelled = unfinished.join(connected.toDF("doc_id", "component"), "doc_id", "left")
-        labelled = materialize(labelled, self.scratch)
-        sizes = labelled.groupBy("block", "component").agg(F.count("component").alias("size"))
-        main = sizes.groupBy("block").agg(F.max(F.struct("size", "component")).alias("main"))
-        is_outside = ~F.coalesce(F.col("component") == F.col("main.component"), F.lit(False))
-        judged = salted_lookup(labelled, main, ["block"]).withColumn("lead", is_outside)
-        further = self._multiply(materialize(judged, self.scratch)).select("source", "target")
+        further = self._multiply_across(unfinished, connected).drop("links")
         return connected_components(further.union(connected), self.scratch)
