@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents, frame, prose, with_clashes
+from threadlens.llm import context_mixing
 from threadlens.llm.bit_models import BOUNDARY, Mixer, byte_events
 from threadlens.llm.context_mixing import MixingModel, fit_mixing_model, score_by_mixing
 from threadlens.llm.unigram import unigram_scores
@@ -74,6 +75,36 @@ def test_without_training_rows_a_byte_costs_eight_bits(spark):
     assert rates(documents(spark, []), empty) == []
 
 
+@pytest.mark.parametrize(("order", "table_bits"), [(5, 10), (2, 1)])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch, order, table_bits):
+    monkeypatch.setattr(context_mixing, "_SHARD_EVENTS", 2_000, raising=False)
+    chance = random.Random(5)
+    texts = [prose(chance, 200) for _ in range(30)]
+    scored = [*texts[:3], texts[0], *ODD_TEXTS, prose(chance, 200), prose(chance, 200, "south")]
+    training = documents(spark, texts)
+    docs = with_clashes(documents(spark, scored), "score digest bits event")
+    whole, split = (fit_mixing_model(training, order, bits) for bits in (22, table_bits))
+    expected, found = (by_id(score_by_mixing(docs, model)) for model in (whole, split))
+    assert len(found) == len(scored)
+    for doc_id, row in found.items():
+        assert row.asDict() == pytest.approx(expected[doc_id].asDict())
+    assert len(split.predictors.value.by_length[-1].keys) <= 2**table_bits < split.overflow.count()
+
+
+def test_every_context_has_its_own_exact_counts(spark):
+    texts = [prose(random.Random(6), 300), "y" * 70_000]
+    predictors = fit_mixing_model(documents(spark, texts)).predictors.value
+    seen = byte_events(pa.array(texts), 5)[0]
+    asked = byte_events(pa.array([texts[0][:40], "yyyyyyx ño kari"]), 5)[0]
+    for length, counts in enumerate(predictors.by_length):
+        known, keys = (predictors.contexts.keys(events, length) for events in (seen, asked))
+        for bit, found in enumerate(counts.zeros_and_ones(keys)):
+            assert found.tolist() == [
+                [(known >> low == key >> low & -2 | bit).sum() for low in range(7, -1, -1)]
+                for key in keys
+            ]
+
+
 def test_vectors_are_summed_through_several_levels(spark):
     def histogram(chunks):
         ids = [number for chunk in chunks for number in chunk["id"].to_pylist()]

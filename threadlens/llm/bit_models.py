@@ -1,16 +1,16 @@
-"""The parts of a context-mixing model (Mahoney, 2005): hashed bit predictors and their mixer.
+"""The parts of a context-mixing model (Mahoney, 2005): bit predictors and their mixer.
 
 An *event* is a byte with the bytes before it, read as one little-endian number. Sorting events
-therefore brings together those that agree in the byte and in any shorter context.
+therefore brings together those that agree in the byte and in any shorter context. Its *stem* is the
+last three bytes of its context: the events of one stem hold all counts of its long contexts.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from threadlens.llm.arrays import from_binaries, mix, offsets_of, ranges, runs, totals
+from threadlens.llm.arrays import from_binaries, offsets_of, ranges, runs, summed_by_key
 from threadlens.llm.words import read_bytes
 
 # No UTF-8 text holds this byte. It stands before a text's start and marks its end.
@@ -18,10 +18,10 @@ BOUNDARY = 0xFF
 
 _BYTES, _POSITIONS = np.arange(256)[:, None], np.arange(8)
 _BITS = (_BYTES >> 7 - _POSITIONS & 1).astype(np.int8)
-# The bits of the byte, and of its current half, that precede each bit, behind a leading 1.
+# The bits of the byte that precede each bit, behind a leading 1.
 _BYTE_SO_FAR = (256 | _BYTES) >> 8 - _POSITIONS
-_HALF_SO_FAR = _BYTE_SO_FAR & (1 << _POSITIONS % 4) - 1 | 1 << _POSITIONS % 4
 
+_STEM_BYTES = 3
 _PRIOR = np.float32(0.3)
 _GATING_ORDERS = 3
 _CONFIDENCE_FROM = (1, 4, 32)
@@ -40,61 +40,86 @@ def byte_events(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Contexts:
-    """The last 0 to ``order`` bytes as contexts, hashed into one table of ``2 ** bits`` slots."""
+    """The last 0 to ``order`` bytes as contexts. The long ones hold the whole stem."""
 
     order: int
-    bits: int
 
     @property
-    def n_slots(self) -> int:
-        return (1 << self.bits) + 16
+    def stem_bytes(self) -> int:
+        return min(self.order, _STEM_BYTES)
 
     def predicted(self, events: np.ndarray) -> np.ndarray:
         return (events >> 8 * self.order).view(np.int64)
 
-    def slots(self, events: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """From the longest context down: the runs of events that agree in it, as their sizes, the
-        slots of their eight bits and those bits. Half a byte shares a cache line."""
-        for length in range(self.order, -1, -1):
-            starts, sizes = runs(shortened := events >> 8 * (self.order - length))
-            byte = self.predicted(events[starts])
-            first = mix(shortened[starts] & (1 << 8 * length) - 1 | length + 1 << 56)
-            halves = np.column_stack([first, mix(first + (byte >> 4).view(np.uint64))])
-            buckets = (halves >> 64 - self.bits).view(np.int64).repeat(4, axis=1)
-            yield sizes, buckets + _HALF_SO_FAR.take(byte, axis=0), _BITS.take(byte, axis=0)
+    def keys(self, events: np.ndarray, length: int) -> np.ndarray:
+        """Each event's context of ``length`` bytes, with its byte in the lowest eight bits."""
+        context = events.view(np.int64) >> 8 * (self.order - length) & (1 << 8 * length) - 1
+        return context << 8 | self.predicted(events)
 
-    def count(self, table: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
-        """Add the events to a flat table of each slot's zeros and ones."""
-        for sizes, slots, bits in self.slots(events):
-            repeats = totals(counts, sizes).astype(table.dtype).repeat(8)
-            np.add.at(table, (2 * slots + bits).ravel(), repeats)
+
+@dataclass(frozen=True)
+class ByteCounts:
+    """How often each byte follows each context of one length, as sorted keys and running totals.
+
+    Bytes that begin with the same bits lie together, so a bit's count is a difference of totals.
+    """
+
+    keys: np.ndarray
+    running: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> "ByteCounts":
+        keys, counts = summed_by_key(keys, counts)
+        return cls(keys, offsets_of(counts))
+
+    def zeros_and_ones(self, keys: np.ndarray) -> np.ndarray:
+        """For each of a key's eight bits, what followed its context and the bits before it."""
+        keys, back = np.unique(keys, return_inverse=True)
+        counts = np.zeros((2, 8, len(keys)), np.float32)
+        low, high = self.keys.searchsorted(keys & -256), self.keys.searchsorted(keys | 255, "right")
+        for position in range(8 if len(self.keys) else 0):
+            bit = 128 >> position
+            first_one, is_one = keys & -bit | bit, keys & bit > 0
+            # Most ranges hold only zeros or only ones, and need no search.
+            has_zeros = self.keys.take(low, mode="clip") < first_one
+            middle = np.where(has_zeros, high, low)
+            both = np.flatnonzero(has_zeros & (self.keys.take(high - 1) >= first_one))
+            middle[both] = self.keys.searchsorted(first_one[both])
+            counts[:, position] = np.diff(self.running.take([low, middle, high]), axis=0)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts.transpose(0, 2, 1).take(back, axis=1)
 
 
 @dataclass(frozen=True)
 class Predictors:
-    """Each slot's zeros and ones as two 16-bit halves, scaled down together if they don't fit."""
+    """Exact counts by length of context, from 0 upwards. No two contexts share a count."""
 
     contexts: Contexts
-    packed: np.ndarray
+    by_length: tuple[ByteCounts, ...]
 
     @classmethod
-    def from_counts(cls, contexts: Contexts, table: np.ndarray) -> "Predictors":
-        pairs = table.reshape(-1, 2)
-        large = np.unique(np.flatnonzero(table > 0xFFFF) // 2)
-        scaled = np.ceil(pairs[large] / pairs[large].max(axis=1, keepdims=True) * 0xFFFF)
-        packed = pairs.clip(max=0xFFFF, out=np.empty(pairs.shape, "<u2"), casting="unsafe")
-        packed[large] = scaled
-        return cls(contexts, packed.view("<u4").ravel())
+    def of_short(cls, contexts: Contexts, events: np.ndarray, counts: np.ndarray) -> "Predictors":
+        """The contexts that are shorter than a stem, whose number the alphabet bounds."""
+        lengths = range(contexts.stem_bytes)
+        short = (ByteCounts.of(contexts.keys(events, n), counts) for n in lengths)
+        return cls(contexts, tuple(short))
+
+    def with_long(self, events: np.ndarray, counts: np.ndarray) -> "Predictors":
+        """The same short contexts, with the long ones of some stems, given all their events."""
+        lengths = range(self.contexts.stem_bytes, self.contexts.order + 1)
+        long = (ByteCounts.of(self.contexts.keys(events, n), counts) for n in lengths)
+        return Predictors(self.contexts, (*self.by_length[: lengths.start], *long))
 
     def predict(self, events: np.ndarray, counted: bool) -> tuple[list[np.ndarray], np.ndarray]:
         """Each context's log-odds for every bit, and the bit's gate: its position in the byte and
         how often the longest contexts were seen. A ``counted`` event is left out of its own counts.
         """
         log_odds, confidence = [], np.zeros((len(events), 8), np.uint8)
-        for sizes, slots, bits in self.contexts.slots(events):
-            pairs = self.packed.take(slots).view("<u2").astype(np.float32)
-            zeros, ones = pairs[:, 0::2], pairs[:, 1::2]
+        for length in range(self.contexts.order, -1, -1):
+            starts, sizes = runs(keys := self.contexts.keys(events, length))
+            zeros, ones = self.by_length[length].zeros_and_ones(keys[starts])
             if counted:
+                bits = _BITS.take(keys[starts] & 255, axis=0)
                 zeros, ones = (zeros - (1 - bits)).clip(0), (ones - bits).clip(0)
             if len(log_odds) < _GATING_ORDERS:
                 seen = zeros + ones

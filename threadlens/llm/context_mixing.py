@@ -1,36 +1,61 @@
 """Language-model scoring by logistic context mixing, in bits per byte.
 
-Training makes two passes over all texts. The first counts the bits that follow each hashed context;
-counts add up across partitions, so the predictors equal those of one sequential pass. In the
-second, each partition trains the gated weights and the refiner online, and the results are averaged
-(McDonald, Hall and Mann, 2010). Scoring learns nothing, so no text affects another's score.
+Training counts the events of all texts into a table, which grows with the corpus. That table is cut
+into shards by the hash of the stem; each trains the gated weights and the refiner online, and the
+results are averaged (McDonald, Hall and Mann, 2010). The busiest stems are broadcast and scored
+where the text is read, and all others by a join with their shards. Scoring learns nothing, so no
+text affects another's score.
 """
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from threadlens.llm.arrays import owners, runs, summed_by_key
+from threadlens.llm.arrays import from_lists, owners, runs, summed_by_key, to_lists
 from threadlens.llm.bit_models import Contexts, Mixer, Predictors, byte_events
-from threadlens.llm.tasks import ROW_BITS, Columns, text_or_empty, with_computed
+from threadlens.llm.tables import filter_by_ids
+from threadlens.llm.tasks import (
+    ROW_BITS,
+    Columns,
+    map_groups,
+    map_partitions,
+    text_or_empty,
+    with_computed,
+)
 from threadlens.llm.vector_sums import sum_over_partitions
+from threadlens.sources.workspace import materialize, materialize_with_totals, scratch_folder
 
 MAX_ORDER = 5
 _BATCH_EVENTS = 4_096
 _TALLY_EVENTS = 2_000_000
+_SHARD_EVENTS = 1_000_000
 
 Tally = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class MixingModel:
+    """``overflow`` holds the ``event`` and ``n`` of the stems that ``predictors`` lacks, if any."""
+
     predictors: Broadcast
     mixer_parameters: np.ndarray
+    overflow: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class _Prices:
+    """The sorted broadcast events with their costs, and their stems unless there are no others."""
+
+    events: np.ndarray
+    costs: np.ndarray
+    stems: np.ndarray | None
 
 
 def _merged(tallies: list[Tally]) -> Tally:
@@ -45,29 +70,86 @@ def _tallies(chunks: Iterator[pa.RecordBatch], order: int) -> Iterator[Tally]:
     for chunk in chunks:
         pending.append(np.unique(byte_events(chunk["text"], order)[0], return_counts=True))
         if sum(len(events) for events, _ in pending) >= _TALLY_EVENTS:
-            yield _merged(pending)
+            pending.append(_merged(pending))
+            if len(pending[0][0]) >= _TALLY_EVENTS // 2:
+                yield pending.pop()
     if pending:
         yield _merged(pending)
 
 
-def _count_bits(chunks: Iterator[pa.RecordBatch], contexts: Contexts) -> np.ndarray:
-    table = np.zeros(2 * contexts.n_slots, np.uint32)
-    for events, counts in _tallies(chunks, contexts.order):
-        for start in range(0, len(events), _BATCH_EVENTS):
-            batch = slice(start, start + _BATCH_EVENTS)
-            contexts.count(table, events[batch], counts[batch])
-    return table
+def _batches(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_BATCH_EVENTS, len(values), _BATCH_EVENTS))
+
+
+def _count_events(chunks: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
+    for tally in _tallies(chunks, order):
+        for events, counts in zip(*map(_batches, tally)):
+            yield {"event": events.view(np.int64), "n": counts}
+
+
+def _tally_of(rows: pa.Table) -> Tally:
+    return summed_by_key(rows["event"].to_numpy(), rows["n"].to_numpy())
+
+
+def _stem(contexts: Contexts) -> Column:
+    shortened = F.shiftright("event", 8 * (contexts.order - contexts.stem_bytes))
+    return shortened % (1 << 8 * contexts.stem_bytes)
+
+
+def _stems(contexts: Contexts, events: np.ndarray) -> np.ndarray:
+    return contexts.keys(events, contexts.stem_bytes) >> 8
+
+
+def _map_shards(
+    counted: DataFrame, contexts: Contexts, work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Turn stored events into new rows, in as many shards of whole stems as their number needs."""
+    shard = F.pmod(F.xxhash64(_stem(contexts)), counted.count() // _SHARD_EVENTS + 1)
+    return map_groups(counted.withColumn("shard", shard), ["shard"], work, schema)
+
+
+def _short_predictors(counted: DataFrame, contexts: Contexts) -> Predictors:
+    shortened = F.col("event").bitwiseAND(-1 << 8 * (contexts.order - contexts.stem_bytes + 1))
+    summed = counted.groupBy(shortened.alias("event")).agg(F.sum("n").alias("n"))
+    return Predictors.of_short(contexts, *_tally_of(summed.toArrow()))
+
+
+def _train_mixer(shard: pa.Table, short: Predictors) -> Columns:
+    """The shard's number of bytes, followed by its parameters times that number."""
+    events, counts = _tally_of(shard)
+    mixer = Mixer(short.with_long(events, counts), Mixer.initial_parameters(short.contexts))
+    batches = -(-len(events) // _BATCH_EVENTS)
+    for batch in range(batches):
+        mixer.learn(events[batch::batches].copy(), counts[batch::batches])
+    return {"weighted": [np.append(1.0, mixer.parameters) * counts.sum()]}
+
+
+def _fit_mixer(counted: DataFrame, short: Predictors) -> np.ndarray:
+    initial = Mixer.initial_parameters(short.contexts)
+    shared, length = counted.sparkSession.sparkContext.broadcast(short), 1 + len(initial)
 
+    def add(chunks: Iterator[pa.RecordBatch]) -> np.ndarray:
+        vectors = (from_lists(chunk["weighted"])[0].reshape(-1, length) for chunk in chunks)
+        return sum((some.sum(axis=0) for some in vectors), np.zeros(length))
 
-def _train_mixer(chunks: Iterator[pa.RecordBatch], predictors: Predictors) -> np.ndarray:
-    """The partition's number of bytes, followed by its parameters times that number."""
-    mixer, n_bytes = Mixer(predictors, Mixer.initial_parameters(predictors.contexts)), 0.0
-    for events, counts in _tallies(chunks, predictors.contexts.order):
-        n_bytes += counts.sum()
-        batches = -(-len(events) // _BATCH_EVENTS)
-        for batch in range(batches):
-            mixer.learn(events[batch::batches].copy(), counts[batch::batches])
-    return np.append(1.0, mixer.parameters) * n_bytes
+    trained = _map_shards(
+        counted,
+        short.contexts,
+        lambda shard: _train_mixer(shard, shared.value),
+        "weighted array<double>",
+    )
+    summed = sum_over_partitions(trained, add, length)
+    return summed[1:] / summed[0] if summed[0] else initial
+
+
+def _split(counted: DataFrame, contexts: Contexts, at_most: int) -> list[DataFrame]:
+    """Up to ``at_most`` events, of the stems that serve most bytes per event, and all the rest."""
+    counted = counted.withColumn("stem", _stem(contexts))
+    stems = counted.groupBy("stem").agg(F.count("*").alias("events"), F.avg("n").alias("use"))
+    stems = stems.toArrow().sort_by([("use", "descending"), ("stem", "ascending")])
+    fitting = stems["events"].to_numpy().cumsum() <= at_most
+    busiest = counted.sparkSession.createDataFrame(stems.select(["stem"]).filter(fitting))
+    return [filter_by_ids(counted, busiest, keep).drop("stem") for keep in (True, False)]
 
 
 def fit_mixing_model(
@@ -75,34 +157,95 @@ def fit_mixing_model(
 ) -> MixingModel:
     """Learn from every byte of every row, with contexts of 0 to ``order`` bytes.
 
-    The predictors take ``4 * 2 ** table_bits`` bytes whatever the corpus; contexts that share a
-    slot share its counts. A null text is an empty one and repeated rows count each time. Without
-    rows, every byte costs eight bits. The mixer's weights depend slightly on the partitioning.
+    Every context has its own exact counts. Those of up to ``2 ** table_bits`` distinct events are
+    broadcast and the rest stay a table; neither that bound nor the partitioning affects a score
+    beyond rounding. A null text is an empty one and repeated rows count each time. Without rows,
+    every byte costs eight bits.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
-    texts, contexts = docs.select(text_or_empty(text_col)), Contexts(order, table_bits)
-    table = sum_over_partitions(
-        texts, lambda chunks: _count_bits(chunks, contexts), 2 * contexts.n_slots
-    )
-    predictors = docs.sparkSession.sparkContext.broadcast(Predictors.from_counts(contexts, table))
-    initial = Mixer.initial_parameters(contexts)
-    summed = sum_over_partitions(
-        texts, lambda chunks: _train_mixer(chunks, predictors.value), 1 + len(initial)
-    )
-    return MixingModel(predictors, summed[1:] / summed[0] if summed[0] else initial)
+    texts, contexts = docs.select(text_or_empty(text_col)), Contexts(order)
+    counted = map_partitions(texts, lambda rows: _count_events(rows, order), "event long, n long")
+    with scratch_folder(docs.sparkSession) as scratch:
+        counted, size = materialize_with_totals(
+            counted.groupBy("event").agg(F.sum("n").alias("n")), scratch, events=F.count("*")
+        )
+        short = _short_predictors(counted, contexts)
+        parameters, overflow = _fit_mixer(counted, short), None
+        if size["events"] > 1 << table_bits:
+            counted, rest = _split(counted, contexts, 1 << table_bits)
+            overflow = materialize(rest)
+        predictors = short.with_long(*_tally_of(counted.toArrow()))
+    return MixingModel(docs.sparkSession.sparkContext.broadcast(predictors), parameters, overflow)
+
 
+def _costs(mixer: Mixer, events: np.ndarray) -> np.ndarray:
+    return np.concatenate([mixer.cost(batch) for batch in _batches(events)])
 
-def _code_lengths(texts: pa.Array, mixer: Mixer) -> Columns:
-    events, sizes = byte_events(texts, mixer.predictors.contexts.order)
+
+def _prices(model: MixingModel) -> _Prices:
+    """Mix each broadcast event once, instead of in every chunk that holds it."""
+    predictors = model.predictors.value
+    contexts, keys = predictors.contexts, predictors.by_length[-1].keys
+    events = np.sort((keys & 255) << 8 * contexts.order | keys >> 8)
+    stems = None if model.overflow is None else np.unique(_stems(contexts, events))
+    return _Prices(events, _costs(Mixer(predictors, model.mixer_parameters), events), stems)
+
+
+def _code_lengths(texts: pa.Array, mixer: Mixer, prices: _Prices) -> Columns:
+    """Each text's ``bits`` as far as the broadcast tells them, and its ``remaining`` events."""
+    contexts = mixer.predictors.contexts
+    events, sizes = byte_events(texts, contexts.order)
     events = events.view(np.int64) << ROW_BITS | owners(sizes)
     events.sort()
     starts, repeats = runs(events >> ROW_BITS)
-    distinct = (events[starts] >> ROW_BITS).view(np.uint64)
-    batches = np.split(distinct, range(_BATCH_EVENTS, len(distinct), _BATCH_EVENTS))
-    costs = np.concatenate([mixer.cost(batch) for batch in batches])
-    bits = np.bincount(events & (1 << ROW_BITS) - 1, costs.repeat(repeats))
-    return {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
+    distinct, rows = events[starts] >> ROW_BITS, events & (1 << ROW_BITS) - 1
+
+    places = prices.events.searchsorted(distinct)
+    priced = places < len(prices.events)
+    priced[priced] = prices.events[places[priced]] == distinct[priced]
+    elsewhere = np.zeros(len(distinct), bool)
+    if prices.stems is not None:
+        elsewhere[~priced] = ~np.isin(_stems(contexts, distinct[~priced]), prices.stems)
+    costs, unseen = np.zeros(len(distinct)), ~priced & ~elsewhere
+    costs[priced], costs[unseen] = prices.costs[places[priced]], _costs(mixer, distinct[unseen])
+
+    left = np.flatnonzero(elsewhere.repeat(repeats))
+    remaining = events[left[np.argsort(rows[left], kind="stable")]] >> ROW_BITS
+    return {
+        "n_bytes": sizes,
+        "bits": np.bincount(rows, costs.repeat(repeats)),
+        "remaining": to_lists(remaining, np.bincount(rows[left], minlength=len(sizes))),
+    }
+
+
+def _cost_in_shard(shard: pa.Table, short: Predictors, parameters: np.ndarray) -> Columns:
+    """The cost of the events that are asked for, which are the rows with a count of 0."""
+    asked = np.sort(shard["event"].to_numpy()[shard["n"].to_numpy() == 0])
+    mixer = Mixer(short.with_long(*_tally_of(shard)), parameters)
+    return {"event": asked, "cost": _costs(mixer, asked)}
+
+
+def _add_overflow(parts: DataFrame, model: MixingModel) -> DataFrame:
+    """Per ``digest``: ``n_bytes`` and ``bits``, now with the cost of the ``remaining`` events."""
+    predictors, parameters = model.predictors, model.mixer_parameters
+    with scratch_folder(parts.sparkSession) as scratch:
+        parts = materialize(parts.dropDuplicates(["digest"]), scratch)
+        remaining = parts.select("digest", F.explode("remaining").alias("event"))
+        asked = materialize(remaining.select("event").distinct(), scratch)
+        costs = _map_shards(
+            model.overflow.unionByName(asked.withColumn("n", F.lit(0))),
+            predictors.value.contexts,
+            lambda shard: _cost_in_shard(shard, predictors.value, parameters),
+            "event long, cost double",
+        )
+        added = remaining.join(costs, "event").groupBy("digest").agg(F.sum("cost").alias("cost"))
+        bits = (F.col("bits") + F.zeroifnull("cost")).alias("bits")
+        return materialize(parts.join(added, "digest", "left").select("digest", "n_bytes", bits))
+
+
+def _scores(bits: np.ndarray | Column, n_bytes: np.ndarray | Column) -> Columns:
+    return {"score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes}
 
 
 def score_by_mixing(docs: DataFrame, model: MixingModel, text_col: str = "text") -> DataFrame:
@@ -110,11 +253,30 @@ def score_by_mixing(docs: DataFrame, model: MixingModel, text_col: str = "text")
 
     The end counts as one byte, so an empty text has a finite score; a null text scores as an empty
     one. Every row gets its own result, whatever its other columns hold, and equal texts get equal
-    results. Columns of those two names are replaced.
+    results. Columns of those two names are replaced. A model with an overflow reads the rows twice.
     """
-    return with_computed(
-        docs,
-        text_or_empty(text_col),
-        lambda texts: _code_lengths(texts, Mixer(model.predictors.value, model.mixer_parameters)),
-        "score double, bits_per_byte double",
+    predictors, parameters = model.predictors, model.mixer_parameters
+    text, prices = text_or_empty(text_col), docs.sparkSession.sparkContext.broadcast(_prices(model))
+
+    def measure(texts: pa.Array) -> Columns:
+        return _code_lengths(texts, Mixer(predictors.value, parameters), prices.value)
+
+    def score(texts: pa.Array) -> Columns:
+        lengths = measure(texts)
+        return _scores(lengths["bits"], lengths["n_bytes"])
+
+    if model.overflow is None:
+        return with_computed(docs, text, score, "score double, bits_per_byte double")
+
+    digest = F.unhex(F.sha2(text, 256))
+    parts = with_computed(
+        docs.select(digest.alias("digest"), text),
+        F.col("text"),
+        measure,
+        "n_bytes long, bits double, remaining array<long>",
     )
+    key, found = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "found"))
+    whole = _add_overflow(parts.drop("text"), model)
+    whole = whole.select(F.col("digest").alias(key), F.struct("bits", "n_bytes").alias(found))
+    joined = docs.withColumn(key, digest).join(whole, key, "left")
+    return joined.withColumns(_scores(F.col(found).bits, F.col(found).n_bytes)).drop(key, found)
