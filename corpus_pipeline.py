@@ -14,7 +14,8 @@ from threadlens.llm.tables import read
 from threadlens.llm.toxicity import fit_toxicity, score_toxicity
 from threadlens.sources.workspace import materialize, scratch_folder
 
-MIN_LANGUAGE_SCORE = 0.05
+# A line of random letters scores about 0.2, and even a few words of a learned language over 0.3.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the documents that resemble none of the languages named in column ``lang``.
 
     Each row is judged by its whole text alone and keeps all its columns. Null texts and texts
-    without a letter go. If no language can be learned, every row stays.
+    without a letter go. Junk of few letters, or a language spelled much like a learned one, can
+    stay. If no language can be learned, every row stays.
     """
     profiles = fit_profiles(docs)
     least = MIN_LANGUAGE_SCORE if profiles.grams else 0

@@ -1,4 +1,6 @@
+import base64
 import random
+import string
 
 import pytest
 
@@ -47,6 +49,22 @@ def test_each_filter_drops_its_own_cases_and_keeps_all_columns(spark, planted, s
     assert {row[5:] for row in rows} == {("mine",) * 4}
 
 
+def test_gibberish_and_an_unlearned_language_go_and_short_texts_stay(spark, data_dir):
+    chance, docs = random.Random(2), read(spark, data_dir, "documents")
+    # Junk and a Polish sentence, all made up for the test.
+    junk = [
+        "".join(chance.choices(string.ascii_lowercase + "    ", k=400)),
+        base64.b64encode(chance.randbytes(300)).decode(),
+        chance.randbytes(1_000).hex(" "),
+        "Wszyscy mieszkańcy przyszli wczoraj pod główny budynek, żeby zobaczyć występ młodzieży.",
+    ]
+    short = [" ".join(row.text.split()[:3]) for row in docs.orderBy("doc_id").take(50)]
+    added = [(-1 - n, text, None, None, None) for n, text in enumerate([*junk, *short])]
+    docs = docs.union(frame(spark, SCHEMAS["documents"], added))
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, data_dir)
+    assert ids(docs) - ids(kept) == set(range(-len(junk), 0))
+
+
 def test_only_the_clean_documents_are_packed(spark, planted):
     assert ids(corpus_pipeline.run(spark, planted)) == set(CLEAN)
 
