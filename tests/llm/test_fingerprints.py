@@ -34,6 +34,24 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
     assert of_pair(spark, half_quoted, LONG_TEXT, containment) == pytest.approx((0.5,), abs=0.1)
 
 
+def test_short_texts_are_compared_exactly(spark):
+    words, sizes = LONG_TEXT.split()[:40], range(5, 41)
+    texts = [(" ".join(words[:n]), " ".join([*words[: n - 1], "other"])) for n in sizes]
+    pairs = frame(spark, "a string, b string", texts)
+    sketches = pairs.select(*(SKETCHER.sketch(F.col(name)).alias(name) for name in "ab"))
+    found = sketches.select(*(of(F.col("a"), F.col("b")) for of in (resemblance, containment)))
+    assert found.collect() == [((n - 5) / (n - 3), (n - 5) / (n - 4)) for n in sizes]
+
+
+def test_a_short_quotation_is_contained_or_unknown_but_never_absent(spark):
+    words = LONG_TEXT.split()[:1_000]
+    texts = [(" ".join(words[n : n + 8]), " ".join(words)) for n in range(0, 400, 10)]
+    pairs = frame(spark, "a string, b string", texts)
+    sketches = pairs.select(*(SKETCHER.sketch(F.col(name)).alias(name) for name in "ab"))
+    found = sketches.select(containment(F.col("a"), F.col("b"))).collect()
+    assert {row[0] for row in found} == {1, None}
+
+
 @pytest.mark.parametrize("words", [3, 600])
 def test_merged_sketches_are_the_sketch_of_all_the_shingles(spark, words):
     texts = [prose(random.Random(seed), words) for seed in (3, 4)]

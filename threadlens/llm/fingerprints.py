@@ -3,7 +3,8 @@
 A sketch keeps every shingle hash in the lowest ``1 / scale`` of the range, so it grows with the
 text. Whether a shingle is kept doesn't depend on the text around it. Sketches can therefore be
 merged, and a short text's can be looked for in a long one's, which sketches of fixed size can't do.
-A text with no hash under the threshold keeps its least one, so that short texts still differ.
+A sketch also keeps its ``min_hashes`` least hashes, so short texts are held whole. Two sketches are
+compared over the range of hashes in which both are complete.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ class ScaledSketcher:
 
     n: int = 5
     scale: int = 8
+    min_hashes: int = 64
 
     @property
     def threshold(self) -> int:
@@ -30,11 +32,20 @@ class ScaledSketcher:
     def _retain(self, hashes: Column) -> Column:
         def of(all_hashes: Column) -> Column:
             kept = F.filter(all_hashes, lambda value: value < self.threshold)
-            least = F.array_compact(F.array(F.array_min(all_hashes)))
-            return F.sort_array(F.array_union(kept, least))
+            least = F.slice(F.sort_array(F.array_distinct(all_hashes)), 1, self.min_hashes)
+            return bind(
+                F.sort_array(F.array_distinct(kept)),
+                lambda under: F.when(F.size(under) >= self.min_hashes, under).otherwise(least),
+            )
 
         return bind(hashes, of)
 
+    def comparable(self, sketch: Column, other: Column) -> Column:
+        """How many of a sketch's hashes the other would hold if its text had their shingles."""
+        cut = F.greatest(F.array_max(other), F.lit(self.threshold - 1))
+        reach = F.when(F.size(other) < self.min_hashes, 1 << _HASH_BITS).otherwise(cut)
+        return bind(reach, lambda last: F.size(F.filter(sketch, lambda value: value <= last)))
+
     def sketch(self, text: Column) -> Column:
         """The whole text's sketch. Fewer than ``n`` words are one shingle, and null has none."""
 
@@ -66,14 +77,25 @@ def _share(part: Column, whole: Column) -> Column:
     return F.when(whole == 0, 1.0).otherwise(part / whole)
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another holds; 1 if it has none."""
-    return _share(_shared(part, whole), F.size(part))
+def containment(part: Column, whole: Column, sketcher: ScaledSketcher = ScaledSketcher()) -> Column:
+    """The estimated share of one text's shingles that another holds; 1 if it has none.
+
+    It is null, for unknown, if all the part's hashes lie beyond what the whole's sketch covers.
+    ``sketcher`` is the one that made the sketches.
+    """
+    share = F.try_divide(_shared(part, whole), sketcher.comparable(part, whole))
+    return F.when(F.size(part) == 0, 1.0).otherwise(share)
+
 
+def resemblance(
+    first: Column, second: Column, sketcher: ScaledSketcher = ScaledSketcher()
+) -> Column:
+    """The estimated Jaccard similarity of two texts' shingles; 1 if neither has any.
 
-def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles; 1 if neither has any."""
-    return bind(_shared(first, second), lambda n: _share(n, F.size(first) + F.size(second) - n))
+    ``sketcher`` is the one that made the sketches.
+    """
+    both = sketcher.comparable(first, second) + sketcher.comparable(second, first)
+    return bind(_shared(first, second), lambda n: _share(n, both - n))
 
 
 def with_fingerprints(
