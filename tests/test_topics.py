@@ -6,13 +6,15 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF
 
 from tests.support import column, comment, frame, rows, sql_rows, table, texts, write_tables
 from threadlens.errors import EmptyVocabularyError
 from threadlens.models import topics
 from threadlens.models.lineage import topic_lineage, trace_topics
-from threadlens.models.vocabulary import build_vocabulary, tf_idf
+from threadlens.models.topic_count import choose_topic_count
+from threadlens.models.vocabulary import build_vocabulary, tf_idf, with_terms
 from threadlens.plans import topics as queries
 
 SEA = "wave tide coral reef shore gull".split()
@@ -43,6 +45,28 @@ def documents_with(data_dir) -> dict[str, set[int]]:
     return {term: set(documents) for term, documents in sql_rows(data_dir, statement)}
 
 
+@pytest.fixture
+def mllib_iterations(monkeypatch) -> list[int]:
+    """The iterations that each fit leaves to MLlib, which infers one document at a time."""
+    asked, fit = [], LDA._fit
+
+    def recording(lda, documents):
+        asked.append(lda.getMaxIter())
+        return fit(lda, documents)
+
+    monkeypatch.setattr(LDA, "_fit", recording)
+    return asked
+
+
+@pytest.fixture(scope="module")
+def mixed(spark):
+    """Texts of very different lengths, each of which mixes a few words of any themes."""
+    draw = random.Random(3)
+    lengths = [*draw.choices(range(25), k=300), 5_000]
+    written = [" ".join(draw.choices(draw.sample(SEA + FARM + SKY, 9), k=n)) for n in lengths]
+    return texts(spark, [*written, None, "the"]).repartition(3)
+
+
 def count_of(folder: str, source: str) -> int:
     return sql_rows(folder, f"SELECT count(*) FROM {source}")[0][0]
 
@@ -78,6 +102,38 @@ def test_a_large_corpus_is_fitted_at_the_full_rate(spark):
     assert documents.count() > 50_000 and fitted.lda.getSubsamplingRate() == 1
 
 
+@pytest.mark.parametrize(
+    ("settings", "kept"),
+    [
+        (topics.TopicSettings(k=3), "true"),
+        (topics.TopicSettings(k=8, max_iter=3, seed=-(2**40), features="raw_features"), "true"),
+        # Of only two documents, some batches are empty and some weigh nothing.
+        (topics.TopicSettings(k=2), "text is null or length(text) > 1000"),
+    ],
+)
+def test_fitting_in_blocks_gives_the_model_of_mllib(mixed, mllib_iterations, settings, kept):
+    vocabulary = build_vocabulary(with_terms(mixed))
+    vectors = tf_idf(with_terms(mixed.where(kept)), vocabulary)
+    ours = topics.fit_topics(vectors, vocabulary, settings).lda
+    assert not any(mllib_iterations)
+    theirs = LDA(
+        k=settings.k,
+        maxIter=settings.max_iter,
+        seed=settings.seed,
+        featuresCol=settings.features,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+    ).fit(vectors)
+    for part in ("topicsMatrix", "estimatedDocConcentration"):
+        assert getattr(ours, part)().toArray() == pytest.approx(getattr(theirs, part)().toArray())
+
+
+def test_all_candidate_counts_are_fitted_in_blocks(mixed, mllib_iterations):
+    candidates = [topics.TopicSettings(k=k, max_iter=1) for k in (2, 3)]
+    assert column(choose_topic_count(mixed, None, candidates), "n_topics") == [2, 2, 3, 3, 3]
+    assert mllib_iterations == [0, 0]
+
+
 def test_given_filtered_words_are_used_as_they_are(spark):
     words = [["Kept", "the", "", None], ["Kept", "the", ""], None]
     documents = frame(spark, "filtered_words array<string>", zip(words))

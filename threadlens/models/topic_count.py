@@ -62,7 +62,8 @@ def choose_topic_count(
     weighted = tf_idf(prepared, vocabulary).select("raw_features", "features")
     with scratch_folder(spark) as scratch:
         vectors = materialize(weighted, scratch)
-        fits = [partial(fit_topics, vectors, vocabulary, settings) for settings in candidates]
+        fit = partial(fit_topics, vectors, vocabulary, cache=False)
+        fits = [partial(fit, settings) for settings in candidates]
         topics = [
             {"n_topics": model.k, "topic_id": topic_id, "top_terms": terms}
             for model in run_together(spark, *fits)

@@ -1,16 +1,17 @@
 """Topic models: latent Dirichlet allocation on TF-IDF weights."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import array_sum, constant
+from threadlens.models.lda import fit_lda
 from threadlens.models.vocabulary import Vocabulary, build_vocabulary, tf_idf, with_terms
 from threadlens.operators.annotations import prepare_text
 from threadlens.operators.terms import StopWords
@@ -83,18 +84,17 @@ class TopicModel:
 
 
 def fit_topics(
-    vectors: DataFrame, vocabulary: Vocabulary, settings: TopicSettings = DEFAULT_SETTINGS
+    vectors: DataFrame,
+    vocabulary: Vocabulary,
+    settings: TopicSettings = DEFAULT_SETTINGS,
+    cache: bool = True,
 ) -> TopicModel:
-    """Fit on the output of ``tf_idf``. Every iteration runs at the full size of the corpus."""
-    lda = LDA(
-        k=settings.k,
-        maxIter=settings.max_iter,
-        seed=settings.seed,
-        featuresCol=settings.features,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-    )
-    stages = [vocabulary.counter, vocabulary.weigher, lda.fit(vectors.select(settings.features))]
+    """Fit on the output of ``tf_idf``. Every iteration runs at the full size of the corpus.
+
+    Vectors that come from a stored table need no ``cache`` between the iterations.
+    """
+    lda = fit_lda(vectors, len(vocabulary.terms), **asdict(settings), cache=cache)
+    stages = [vocabulary.counter, vocabulary.weigher, lda]
     return TopicModel(PipelineModel(stages), vocabulary.terms)
 
 
