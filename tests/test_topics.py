@@ -6,7 +6,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import IDF
 
 from tests.support import column, comment, frame, rows, sql_rows, table, texts, write_tables
@@ -58,6 +58,14 @@ def mllib_iterations(monkeypatch) -> list[int]:
     return asked
 
 
+@pytest.fixture
+def no_mllib_scoring(monkeypatch) -> None:
+    def refuse(*_):
+        pytest.fail("MLlib was asked to score, which it does one document at a time")
+
+    monkeypatch.setattr(LocalLDAModel, "_transform", refuse)
+
+
 @pytest.fixture(scope="module")
 def mixed(spark):
     """Texts of very different lengths, each of which mixes a few words of any themes."""
@@ -128,6 +136,14 @@ def test_fitting_in_blocks_gives_the_model_of_mllib(mixed, mllib_iterations, set
         assert getattr(ours, part)().toArray() == pytest.approx(getattr(theirs, part)().toArray())
 
 
+def test_scoring_in_blocks_gives_the_mixtures_of_mllib(mixed, model, request):
+    theirs = model.stages.transform(with_terms(mixed)).select("text", "topicDistribution").collect()
+    request.getfixturevalue("no_mllib_scoring")
+    ours = dict(model.with_mixtures(mixed).select("text", "mixture").collect())
+    for text, mixture in theirs:
+        assert ours[text] == pytest.approx(mixture.toArray())
+
+
 def test_all_candidate_counts_are_fitted_in_blocks(mixed, mllib_iterations):
     candidates = [topics.TopicSettings(k=k, max_iter=1) for k in (2, 3)]
     assert column(choose_topic_count(mixed, None, candidates), "n_topics") == [2, 2, 3, 3, 3]

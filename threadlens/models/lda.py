@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.models.mixtures import Topics, chunks, expected_logs
-from threadlens.models.seeds import first_guess, seed_sequence
+from threadlens.models.seeds import SCORING_SEED, first_guess, seed_sequence
 from threadlens.sources.shipping import ship_library
 from threadlens.sources.workspace import new_folder, scratch_folder
 
@@ -137,3 +137,17 @@ def fit_lda(
         documents = cells.withColumn("id", F.monotonically_increasing_id())
         topics = _learn(documents, lda, _topics_of(untrained))
     return _with_topics(spark, untrained, topics)
+
+
+def with_topic_distribution(vectors: DataFrame, model: LocalLDAModel, name: str) -> DataFrame:
+    """Add the topic probabilities of ``model.transform`` as the array ``name``."""
+    ship_library(vectors.sparkSession)
+    topics, guess = _topics_of(model), first_guess(SCORING_SEED, model.getK())
+
+    @F.arrow_udf("array<double>")
+    def infer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in chunks(batches):
+            found = topics.mixtures(chunk, guess).ravel()
+            yield pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * len(guess), found)
+
+    return vectors.withColumn(name, infer(F.struct(*_cells(model.getFeaturesCol()))))

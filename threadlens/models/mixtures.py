@@ -132,6 +132,13 @@ class Topics:
     term_weights: np.ndarray
     prior: np.ndarray
 
+    def mixtures(self, documents: pa.StructArray, guess: np.ndarray) -> np.ndarray:
+        """One row of topic probabilities per document; zeros if it weighs nothing."""
+        chunk, found = _Chunk(documents, self.term_weights), np.zeros((len(documents), len(guess)))
+        topic_weights = chunk.settle(self.prior, guess).take(chunk.rows, axis=1)
+        found[chunk.rows] = (topic_weights / topic_weights.sum(axis=0)).T
+        return found
+
     def evidence(
         self, documents: pa.StructArray, repeats: np.ndarray, guess: np.ndarray
     ) -> np.ndarray:

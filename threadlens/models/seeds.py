@@ -6,6 +6,8 @@ from itertools import islice
 
 import numpy as np
 
+# MLlib scores with the default seed of its model class, whichever seed the fit had.
+SCORING_SEED = 1_421_925_485
 _GAMMA_SHAPE = 100
 
 

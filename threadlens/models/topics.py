@@ -6,12 +6,11 @@ from functools import cached_property
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.columns import array_sum, constant
-from threadlens.models.lda import fit_lda
+from threadlens.models.lda import fit_lda, with_topic_distribution
 from threadlens.models.vocabulary import Vocabulary, build_vocabulary, tf_idf, with_terms
 from threadlens.operators.annotations import prepare_text
 from threadlens.operators.terms import StopWords
@@ -74,12 +73,14 @@ class TopicModel:
         mixture = F.when(weightless, F.lit([1 / self.k] * self.k)).otherwise(F.col("_inferred"))
         top_topic = F.array_position("mixture", F.col("probability")).cast("int") - 1
         return (
-            self.stages.transform(with_terms(documents, text_col))
-            .withColumns({"n_terms": n_terms, "_inferred": vector_to_array("topicDistribution")})
+            PipelineModel(self.stages.stages[:-1])
+            .transform(with_terms(documents, text_col))
+            .withColumn("n_terms", n_terms)
+            .transform(with_topic_distribution, self.lda, "_inferred")
             .withColumn("mixture", mixture)
             .withColumn("probability", F.when(F.col("n_terms") > 0, F.array_max("mixture")))
             .withColumn("top_topic", top_topic)
-            .drop("raw_features", "features", "topicDistribution", "_inferred")
+            .drop("raw_features", "features", "_inferred")
         )
 
 
