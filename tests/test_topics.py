@@ -75,6 +75,12 @@ def mixed(spark):
     return texts(spark, [*written, None, "the"]).repartition(3)
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory) -> str:
+    written = [comment(str(at), text) for at, text in enumerate(planted_texts(SEA, FARM))]
+    return write_tables(tmp_path_factory.mktemp("planted"), {"video_comments": written})
+
+
 def count_of(folder: str, source: str) -> int:
     return sql_rows(folder, f"SELECT count(*) FROM {source}")[0][0]
 
@@ -299,3 +305,8 @@ def test_five_unchanged_themes_continue_and_a_thin_year_is_flagged(spark, tmp_pa
     lineage = queries.topic_lineage(spark, write_tables(tmp_path, {"video_comments": written}))
     assert column(lineage.where("year in (2021, 2022)"), "origin") == ["continued"] * 10
     assert column(lineage.where("thin_year"), "year") == [2023] * 5
+
+
+def test_each_year_is_fitted_in_blocks(spark, planted_dir, mllib_iterations):
+    assert column(queries.topic_lineage(spark, planted_dir), "year_documents") == [200] * 5
+    assert mllib_iterations == [0]

@@ -91,7 +91,8 @@ def topic_lineage(
         sizes = dict(vectors.where(has_terms).groupBy("year").count().collect())
 
         def fit(year: int) -> TopicModel:
-            return fit_topics(vectors.where(F.col("year") == year), vocabulary, settings)
+            of_year = vectors.where(F.col("year") == year)
+            return fit_topics(of_year, vocabulary, settings, cache=False)
 
         years = sorted(sizes, key=sizes.get, reverse=True)
         models = dict(zip(years, run_together(spark, *(partial(fit, year) for year in years))))
