@@ -307,6 +307,13 @@ def test_five_unchanged_themes_continue_and_a_thin_year_is_flagged(spark, tmp_pa
     assert column(lineage.where("thin_year"), "year") == [2023] * 5
 
 
+def test_shares_of_groups_are_scored_in_blocks(planted, model, no_mllib_scoring):
+    mixtures = model.with_mixtures(planted, "body")
+    grouped = mixtures.withColumn("at_sea", mixtures["body"].rlike("|".join(SEA)))
+    leading = topics.topic_shares(grouped, model.k, "at_sea").where("share > 0.9")
+    assert rows(leading, "at_sea", "n_documents") == [(False, 100), (True, 100)]
+
+
 def test_each_year_is_fitted_in_blocks(spark, planted_dir, mllib_iterations):
     assert column(queries.topic_lineage(spark, planted_dir), "year_documents") == [200] * 5
     assert mllib_iterations == [0]
