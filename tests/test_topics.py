@@ -314,6 +314,13 @@ def test_shares_of_groups_are_scored_in_blocks(planted, model, no_mllib_scoring)
     assert rows(leading, "at_sea", "n_documents") == [(False, 100), (True, 100)]
 
 
+def test_overall_shares_clean_and_score_each_document_once(mixed, model, no_mllib_scoring):
+    shares = topics.topic_shares(model.with_mixtures(mixed), model.k)
+    plan = shares._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("regexp_replace(lower(text") == 1
+    assert sum(column(shares, "share")) == pytest.approx(1)
+
+
 def test_each_year_is_fitted_in_blocks(spark, planted_dir, mllib_iterations):
     assert column(queries.topic_lineage(spark, planted_dir), "year_documents") == [200] * 5
     assert mllib_iterations == [0]
