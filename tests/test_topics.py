@@ -147,7 +147,7 @@ def test_scoring_in_blocks_gives_the_mixtures_of_mllib(mixed, model, request):
     request.getfixturevalue("no_mllib_scoring")
     ours = dict(model.with_mixtures(mixed).select("text", "mixture").collect())
     for text, mixture in theirs:
-        assert ours[text] == pytest.approx(mixture.toArray())
+        assert ours[text] == pytest.approx(mixture.toArray(), rel=1e-9)
 
 
 def test_all_candidate_counts_are_fitted_in_blocks(mixed, mllib_iterations):
@@ -321,6 +321,12 @@ def test_overall_shares_clean_and_score_each_document_once(mixed, model, no_mlli
     assert sum(column(shares, "share")) == pytest.approx(1)
 
 
+def test_a_saved_model_scores_in_blocks(spark, model, tmp_path, no_mllib_scoring):
+    topics.save_topic_model(model, frame(spark, "word string", [("the",)]), str(tmp_path))
+    scored = topics.score_with_saved_model(texts(spark, ["wave reef", "goat hay"]), str(tmp_path))
+    assert column(scored, "top_topic") == [0, 1]
+
+
 def test_each_year_is_fitted_in_blocks(spark, planted_dir, mllib_iterations):
     assert column(queries.topic_lineage(spark, planted_dir), "year_documents") == [200] * 5
     assert mllib_iterations == [0]

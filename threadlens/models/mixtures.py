@@ -30,21 +30,28 @@ _DIGAMMA_SERIES = (
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
-    """The derivative of ln Gamma for positive numbers, by its series at x + 6, to within 1e-12."""
+    """The derivative of ln Gamma for positive numbers, within 1e-12 of the value in MLlib."""
     middle, ends = x + 5.5, x * (x + 5)
     inverse_square, total = 1 / (middle * middle), 0.0
     for coefficient in _DIGAMMA_SERIES:
         total += coefficient
         total *= inverse_square
     total += np.log(middle)
-    # The six terms 1 / x to 1 / (x + 5), paired from both ends.
+    # From the series at x + 6 back to x: the terms 1 / x to 1 / (x + 5), paired from both ends.
     total -= (2 * x + 5) * (1 / ends + 1 / (ends + 4) + 1 / (ends + 6))
+    # MLlib's series, taken at 49 or above, falls short by this much, which shows in the mixtures.
+    far = x - np.floor(x)
+    far += 49
+    np.maximum(far, x, out=far)
+    far *= far
+    far *= far
+    total -= np.divide(1 / 60, far, out=far)
     return total
 
 
 def expected_logs(weights: np.ndarray) -> np.ndarray:
     """The mean logarithm of each share, under one Dirichlet distribution per column."""
-    return digamma(weights) - digamma(weights.sum(axis=0))
+    return digamma(weights) - digamma(weights.sum(axis=0, keepdims=True))
 
 
 def chunks(batches: Iterable[pa.StructArray]) -> Iterator[pa.StructArray]:
