@@ -330,3 +330,10 @@ def test_a_saved_model_scores_in_blocks(spark, model, tmp_path, no_mllib_scoring
 def test_each_year_is_fitted_in_blocks(spark, planted_dir, mllib_iterations):
     assert column(queries.topic_lineage(spark, planted_dir), "year_documents") == [200] * 5
     assert mllib_iterations == [0]
+
+
+def test_discovery_fits_in_blocks_and_frees_its_cache(spark, planted_dir, mllib_iterations):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    assert queries.discover_topics(spark, planted_dir).count() == 25
+    assert mllib_iterations == [0] and set(cached()) <= before
