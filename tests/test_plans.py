@@ -65,6 +65,11 @@ def test_only_the_texts_of_the_most_liked_comments_are_shuffled(plan_of):
     assert "text" not in shuffled_columns(node)
 
 
+def test_phrases_are_counted_without_an_entry_for_each_comment(plan_of):
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of("top_phrases").toString())
+    assert groupings and not any("comment_id" in keys for keys in groupings)
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert "struct<channel_title:string,view_count:bigint>" in plan_of("top_channels").toString()
     assert "struct<text:string>" in plan_of("stance_distribution").toString()

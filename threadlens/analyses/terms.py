@@ -16,7 +16,12 @@ from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import top_per_group
 from threadlens.operators.records import current_comments
 from threadlens.operators.skew import salt
-from threadlens.operators.terms import StopWords, one_row_per_term, without_stop_words
+from threadlens.operators.terms import (
+    StopWords,
+    is_first_occurrence,
+    one_row_per_term,
+    without_stop_words,
+)
 from threadlens.sources.workspace import materialize
 
 # A frequent-items sketch of this many terms per possible result errs by under 7% of the threshold.
@@ -76,24 +81,32 @@ def monthly_rising_terms(
     return top.select("year", "month", "term_rank", "term", "n_comments", "n_previous", "growth")
 
 
+def _phrases(words: str, length: int) -> Column:
+    """Every run of ``length`` consecutive words, joined by spaces."""
+
+    def starting_with(word: Column, position: Column) -> Column:
+        return F.concat_ws(" ", word, *(F.get(words, position + at) for at in range(1, length)))
+
+    n_runs = F.greatest(F.size(words) - length + 1, F.lit(0))
+    return F.transform(F.slice(words, 1, n_runs), starting_with)
+
+
 def top_phrases(
     comments: DataFrame, stop_words: StopWords = None, lengths: Sequence[int] = (2, 3), n: int = 100
 ) -> DataFrame:
     """Per length, the ``n`` phrases in most current comments; no stop word at either end."""
-    ahead = F.slice("terms", F.col("position") + 1, max(lengths))
-    phrase = F.array_join(F.slice("ahead", 1, F.col("n_words")), " ")
+    words = current_comments(comments).select(clean_words("text").alias("words"))
+    # A comment's repeats lie side by side once sorted, so no task keeps counts per comment.
+    phrases = F.sort_array(F.concat(*(_phrases("words", length) for length in lengths)))
+    ends = {"first": F.substring_index("term", " ", 1), "last": F.substring_index("term", " ", -1)}
     counts = (
-        one_row_per_term(current_comments(comments), clean_words("text"), "comment_id")
-        .select("comment_id", "term", ahead.alias("ahead"))
-        .withColumn("n_words", F.explode(F.lit(list(lengths))))
-        .where(F.col("n_words") <= F.size("ahead"))
-        .withColumn("last", F.get("ahead", F.col("n_words") - 1))
-        .transform(without_stop_words, stop_words, "term", "last")
-        # The rows are still partitioned by comment, so this first grouping needs no shuffle.
-        .groupBy("comment_id", "n_words", phrase.alias("phrase"))
-        .count()
-        .groupBy("n_words", "phrase")
-        .agg(F.count("*").alias("n_comments"), F.sum("count").alias("n_occurrences"))
+        one_row_per_term(words, phrases)
+        .select("term", is_first_occurrence().alias("is_first"))
+        .withColumns(ends)
+        .transform(without_stop_words, stop_words, *ends)
+        .groupBy(F.col("term").alias("phrase"))
+        .agg(F.count_if("is_first").alias("n_comments"), F.count("*").alias("n_occurrences"))
+        .withColumn("n_words", F.size(F.split("phrase", " ")))
     )
     top = top_per_group(counts, ["n_words"], [F.desc("n_comments")], "phrase", n, "phrase_rank")
     return top.select("n_words", "phrase_rank", "phrase", "n_comments", "n_occurrences")

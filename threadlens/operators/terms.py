@@ -34,13 +34,18 @@ def one_row_per_term(documents: DataFrame, terms: Column, *keep: str) -> DataFra
     )
 
 
+def is_first_occurrence() -> Column:
+    """Whether a row of ``one_row_per_term`` on sorted terms is its document's first of the term."""
+    return ~F.col("term").eqNullSafe(F.get("terms", F.col("position") - 1))
+
+
 def term_frequencies(documents: DataFrame, terms: ColumnOrName) -> DataFrame:
     """Per ``term``, its occurrences (``term_count``) and the documents with it (``doc_count``).
 
     Sorting each document's terms shows which occurrence is the first, so documents need no id and
     only the tasks' totals per term are shuffled.
     """
-    is_first = ~F.col("term").eqNullSafe(F.get("terms", F.col("position") - 1))
+    is_first = is_first_occurrence()
     return (
         one_row_per_term(documents, F.sort_array(terms))
         .groupBy("term")
