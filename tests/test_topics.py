@@ -5,12 +5,14 @@ from itertools import combinations
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import IDF
 
 from tests.support import column, comment, frame, rows, sql_rows, table, texts, write_tables
 from threadlens.errors import EmptyVocabularyError
+from threadlens.models import mixtures as inference
 from threadlens.models import topics
 from threadlens.models.lineage import topic_lineage, trace_topics
 from threadlens.models.topic_count import choose_topic_count
@@ -337,3 +339,18 @@ def test_discovery_fits_in_blocks_and_frees_its_cache(spark, planted_dir, mllib_
     before = set(cached())
     assert queries.discover_topics(spark, planted_dir).count() == 25
     assert mllib_iterations == [0] and set(cached()) <= before
+
+
+def test_the_table_of_digamma_agrees_with_its_series():
+    x = np.concatenate([np.geomspace(1e-9, 1e14, 20_001), np.arange(1.0, 100)])
+    expected = np.exp(inference.digamma(x))
+    np.testing.assert_allclose(inference.exp_digamma(x), expected, rtol=1e-11, atol=1e-30)
+
+
+def test_the_steps_of_an_inference_sum_no_series(monkeypatch):
+    fitted = inference.Topics(np.array([[9.0, 2], [3, 8], [5, 5]]), np.array([0.5, 0.5]))
+    documents = pa.array([{"indices": [0, 1, 2], "values": [4.0, 3.0, 9.0]}])
+    expected, shapes, series = fitted.mixtures(documents, np.ones(2)), [], inference.digamma
+    monkeypatch.setattr(inference, "digamma", lambda x: shapes.append(x.shape) or series(x))
+    assert (fitted.mixtures(documents, np.ones(2)) == expected).all()
+    assert shapes == [(3, 2), (1, 2)]

@@ -6,6 +6,7 @@ block with one column each, so that one array operation advances thousands of th
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ TOLERANCE = 1e-3
 # A task holds this many bytes of documents at a time, and a block this many term-topic pairs.
 CHUNK_BYTES = 16 << 20
 BLOCK_SIZE = 1 << 16
-# Once fewer than this share of a block's documents still move, they join those of other blocks.
-REGROUP_SHARE = 0.8
+# Putting a document into a new block costs about as much as this many steps.
+REGROUP_STEPS = 2
 _LEAST_LIKELIHOOD = 1e-100
 _DIGAMMA_SERIES = (
     8191 / 98304,
@@ -27,6 +28,10 @@ _DIGAMMA_SERIES = (
     -7 / 960,
     1 / 24,
 )
+# Without its last bits, a double numbers one of 512 equal pieces between two powers of two.
+_PIECE_SHIFT = 43
+# Below this range exp(digamma) rounds to 0, and no text weighs as much as its upper end.
+_FIRST_PIECE, _LAST_PIECE = np.array([2.0**-10, 2.0**50]).view(np.int64) >> _PIECE_SHIFT
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
@@ -49,6 +54,32 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return total
 
 
+@cache
+def _digamma_cubics() -> np.ndarray:
+    """A row per piece with the coefficients of x^0 to x^3, through four Chebyshev points."""
+    edges = (np.arange(_FIRST_PIECE, _LAST_PIECE + 2) << _PIECE_SHIFT).view(np.float64)
+    points = edges[:-1] + np.diff(edges) * np.sin(np.pi / 16 * np.arange(1, 8, 2)[:, None]) ** 2
+    cubics = digamma(points)
+    for order in (1, 2, 3):
+        cubics[order:] = np.diff(cubics[order - 1 :], axis=0) / (points[order:] - points[:-order])
+    for order in (2, 1, 0):
+        cubics[order:-1] -= points[order] * cubics[order + 1 :]
+    return cubics.T.copy()
+
+
+def exp_digamma(x: np.ndarray) -> np.ndarray:
+    """``exp(digamma(x))`` from a table of cubics, as the series is too slow for every step."""
+    pieces = x.view(np.int64) >> _PIECE_SHIFT
+    pieces -= _FIRST_PIECE
+    cubics = _digamma_cubics().take(pieces, axis=0, mode="clip")
+    total = cubics[..., 3] * x
+    for power in (2, 1):
+        total += cubics[..., power]
+        total *= x
+    total += cubics[..., 0]
+    return np.exp(total, out=total)
+
+
 def expected_logs(weights: np.ndarray) -> np.ndarray:
     """The mean logarithm of each share, under one Dirichlet distribution per column."""
     return digamma(weights) - digamma(weights.sum(axis=0, keepdims=True))
@@ -85,16 +116,21 @@ class _Block:
     def advance(self, topic_weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
         """Improve the block's columns of ``topic_weights``, and return the rows that still move."""
         current, moving = topic_weights.take(self.rows, axis=1), np.ones(len(self.rows), bool)
-        while np.count_nonzero(moving) >= REGROUP_SHARE * len(moving):
-            previous, shares = current, np.exp(digamma(current))
+        n_settled = idle_steps = 0
+        # Settled documents are carried along until that has cost as much as regrouping the rest.
+        while idle_steps < REGROUP_STEPS * (len(moving) - n_settled):
+            previous, shares = current, exp_digamma(current)
             current = np.einsum("ktd,td->kd", self.likelihoods, self.scaled_weights(shares))
             current *= shares
             current += prior[:, None]
-            changed = np.abs(current - previous).sum(axis=0) > len(prior) * TOLERANCE
+            previous -= current
+            changed = np.abs(previous, out=previous).sum(axis=0) > len(prior) * TOLERANCE
             (settled,) = (moving & ~changed).nonzero()
             if len(settled):
                 topic_weights[:, self.rows[settled]] = current.take(settled, axis=1)
                 moving[settled] = False
+                n_settled += len(settled)
+            idle_steps += n_settled
         topic_weights[:, self.rows[moving]] = current.compress(moving, axis=1)
         return self.rows[moving]
 
@@ -161,8 +197,9 @@ class Topics:
             shares, times = np.exp(log_shares), repeats[block.rows]
             scaled = block.scaled_weights(shares) * times
             for topic_id in range(k):
-                taken = block.likelihoods[topic_id] * shares[topic_id] * scaled
+                taken = shares[topic_id] * scaled
                 sums[:-2, topic_id] += np.bincount(block.term_ids.ravel(), taken.ravel(), n_terms)
             sums[-2] += (log_shares * times).sum(axis=1)
             sums[-1] += times.sum()
+        sums[:-2] *= chunk.likelihoods.T
         return sums
