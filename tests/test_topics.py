@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import IDF
+from pyspark.ml.feature import IDF, CountVectorizerModel
 
 from tests.support import column, comment, frame, rows, sql_rows, table, texts, write_tables
 from threadlens.errors import EmptyVocabularyError
@@ -68,6 +68,14 @@ def no_mllib_scoring(monkeypatch) -> None:
     monkeypatch.setattr(LocalLDAModel, "_transform", refuse)
 
 
+@pytest.fixture
+def no_mllib_counting(monkeypatch) -> None:
+    def refuse(*_):
+        pytest.fail("MLlib was asked to count terms, which it does one document at a time")
+
+    monkeypatch.setattr(CountVectorizerModel, "_transform", refuse)
+
+
 @pytest.fixture(scope="module")
 def mixed(spark):
     """Texts of very different lengths, each of which mixes a few words of any themes."""
@@ -354,3 +362,16 @@ def test_the_steps_of_an_inference_sum_no_series(monkeypatch):
     monkeypatch.setattr(inference, "digamma", lambda x: shapes.append(x.shape) or series(x))
     assert (fitted.mixtures(documents, np.ones(2)) == expected).all()
     assert shapes == [(3, 2), (1, 2)]
+
+
+@pytest.mark.parametrize("features", ["features", "raw_features"])
+def test_scoring_counts_and_weighs_terms_in_batches(mixed, features, request):
+    settings = replace(TWO_TOPICS, max_iter=1, features=features)
+    fitted = topics.discover_topics(mixed, settings=settings)
+    theirs = fitted.stages.transform(with_terms(mixed)).collect()
+    request.getfixturevalue("no_mllib_counting")
+    ours = {row["text"]: row for row in fitted.with_mixtures(mixed).collect()}
+    for row in theirs:
+        scored = ours[row["text"]]
+        assert scored["n_terms"] == row["raw_features"].values.sum()
+        assert scored["mixture"] == pytest.approx(row["topicDistribution"].toArray(), rel=1e-9)

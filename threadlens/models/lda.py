@@ -11,6 +11,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseMatrix, DenseVector
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from threadlens.models.mixtures import Topics, chunks, expected_logs
 from threadlens.models.seeds import SCORING_SEED, first_guess, seed_sequence
+from threadlens.operators.counting import count_terms
 from threadlens.sources.shipping import ship_library
 from threadlens.sources.workspace import new_folder, scratch_folder
 
@@ -139,15 +141,25 @@ def fit_lda(
     return _with_topics(spark, untrained, topics)
 
 
-def with_topic_distribution(vectors: DataFrame, model: LocalLDAModel, name: str) -> DataFrame:
-    """Add the topic probabilities of ``model.transform`` as the array ``name``."""
-    ship_library(vectors.sparkSession)
+def with_topic_distribution(documents: DataFrame, stages: PipelineModel, name: str) -> DataFrame:
+    """Add the topic probabilities of ``stages.transform`` as the array ``name``, and ``n_terms``.
+
+    The stages count, weigh and infer. All three run on whole batches of the column ``terms``.
+    """
+    ship_library(documents.sparkSession)
+    counter, weigher, model = stages.stages
+    vocabulary = pa.array(counter.vocabulary, pa.string())
+    is_weighted = model.getFeaturesCol() == weigher.getOutputCol()
+    weights = weigher.getScalingVec().toArray() if is_weighted else None
     topics, guess = _topics_of(model), first_guess(SCORING_SEED, model.getK())
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("n_terms int, mixture array<double>")
     def infer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(batches):
+        for chunk in chunks(count_terms(batch, vocabulary, weights) for batch in batches):
             found = topics.mixtures(chunk, guess).ravel()
-            yield pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * len(guess), found)
+            mixtures = pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * len(guess), found)
+            fields = {"n_terms": chunk.field("n_terms"), "mixture": mixtures}
+            yield pa.record_batch(fields).to_struct_array()
 
-    return vectors.withColumn(name, infer(F.struct(*_cells(model.getFeaturesCol()))))
+    scores = {"n_terms": F.col("_scores.n_terms"), name: F.col("_scores.mixture")}
+    return documents.withColumn("_scores", infer("terms")).withColumns(scores).drop("_scores")

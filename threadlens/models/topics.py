@@ -9,7 +9,7 @@ from pyspark.ml.clustering import LDAModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import array_sum, constant
+from threadlens.functions.columns import constant
 from threadlens.models.lda import fit_lda, with_topic_distribution
 from threadlens.models.vocabulary import Vocabulary, build_vocabulary, tf_idf, with_terms
 from threadlens.operators.annotations import prepare_text
@@ -67,20 +67,17 @@ class TopicModel:
 
         A document without vocabulary terms has a mixture of zeros and no top topic.
         """
-        n_terms = array_sum(F.unwrap_udt("raw_features")["values"]).cast("int")
         # Terms that every document holds weigh 0, which leaves all topics equally likely.
         weightless = (F.col("n_terms") > 0) & (F.array_max("_inferred") == 0)
         mixture = F.when(weightless, F.lit([1 / self.k] * self.k)).otherwise(F.col("_inferred"))
         top_topic = F.array_position("mixture", F.col("probability")).cast("int") - 1
         return (
-            PipelineModel(self.stages.stages[:-1])
-            .transform(with_terms(documents, text_col))
-            .withColumn("n_terms", n_terms)
-            .transform(with_topic_distribution, self.lda, "_inferred")
+            with_terms(documents, text_col)
+            .transform(with_topic_distribution, self.stages, "_inferred")
             .withColumn("mixture", mixture)
             .withColumn("probability", F.when(F.col("n_terms") > 0, F.array_max("mixture")))
             .withColumn("top_topic", top_topic)
-            .drop("raw_features", "features", "_inferred")
+            .drop("_inferred")
         )
 
 
