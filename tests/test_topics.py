@@ -16,7 +16,8 @@ from threadlens.models import mixtures as inference
 from threadlens.models import topics
 from threadlens.models.lineage import topic_lineage, trace_topics
 from threadlens.models.topic_count import choose_topic_count
-from threadlens.models.vocabulary import build_vocabulary, tf_idf, with_terms
+from threadlens.models.vocabulary import build_vocabulary, term_counts, tf_idf, with_terms
+from threadlens.operators.terms import term_frequencies
 from threadlens.plans import topics as queries
 
 SEA = "wave tide coral reef shore gull".split()
@@ -375,3 +376,19 @@ def test_scoring_counts_and_weighs_terms_in_batches(mixed, features, request):
         scored = ours[row["text"]]
         assert scored["n_terms"] == row["raw_features"].values.sum()
         assert scored["mixture"] == pytest.approx(row["topicDistribution"].toArray(), rel=1e-9)
+
+
+def test_counting_in_batches_gives_the_vectors_of_mllib(mixed, request):
+    documents = with_terms(mixed)
+    vocabulary = build_vocabulary(documents, size=10)
+    theirs = dict(vocabulary.counter.transform(documents).select("text", "raw_features").collect())
+    request.getfixturevalue("no_mllib_counting")
+    ours = term_counts(documents, vocabulary).select("text", "raw_features")
+    assert dict(ours.collect()) == theirs
+
+
+def test_frequencies_are_counted_without_a_row_for_each_occurrence(spark):
+    terms = [["b", "a", None, "b"], None, [], ["b", "é"], [None]]
+    counts = term_frequencies(frame(spark, "terms array<string>", zip(terms)), "terms")
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert rows(counts) == [("a", 1, 1), ("b", 3, 2), ("é", 1, 1)]

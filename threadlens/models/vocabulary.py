@@ -6,14 +6,16 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.errors import EmptyVocabularyError
 from threadlens.functions.columns import constant, non_empty
 from threadlens.functions.text import clean_words
+from threadlens.operators.counting import count_terms
 from threadlens.operators.terms import StopWords, term_frequencies, without_stop_words
+from threadlens.sources.shipping import ship_library
 
 VOCABULARY_SIZE = 5_000
 MIN_DOCUMENTS = 2
@@ -98,8 +100,26 @@ def build_vocabulary(
 
 
 def term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``raw_features``, the sparse vector of how often each vocabulary term is in ``terms``."""
-    return vocabulary.counter.transform(documents)
+    """Add ``raw_features``, the sparse vector of how often each vocabulary term is in ``terms``.
+
+    The vectors are those of ``vocabulary.counter``, but made for a batch of documents at once.
+    """
+    ship_library(documents.sparkSession)
+    known = pa.array(vocabulary.terms or [" "], pa.string())
+
+    @F.arrow_udf(VectorUDT())
+    def count(terms: pa.Array) -> pa.Array:
+        counted = count_terms(terms, known)
+        sparse = {
+            "type": pa.repeat(pa.scalar(0, pa.int8()), len(terms)),
+            "size": pa.repeat(pa.scalar(len(known), pa.int32()), len(terms)),
+            "indices": counted.field("indices"),
+            "values": counted.field("values"),
+        }
+        return pa.record_batch(sparse).to_struct_array()
+
+    vectors = documents.withColumn("raw_features", count("terms"))
+    return vectors.withMetadata("raw_features", {"ml_attr": {"num_attrs": len(known)}})
 
 
 def hashed_terms(documents: DataFrame, width: int = HASH_WIDTH) -> DataFrame:

@@ -28,3 +28,12 @@ def count_terms(
     lists = [pa.ListArray.from_arrays(starts, cells) for cells in (term_ids, values)]
     n_terms = np.bincount(rows, counts, len(documents)).astype(np.int32)
     return pa.StructArray.from_arrays([*lists, n_terms], ["indices", "values", "n_terms"])
+
+
+def term_totals(documents: pa.ListArray) -> pa.RecordBatch:
+    """Per ``term`` of these lists, its occurrences and the number of lists that hold it."""
+    encoded = documents.flatten().dictionary_encode()
+    _, term_ids, counts = _cells(documents, encoded.indices)
+    totals = {"term_count": np.bincount(term_ids, counts), "doc_count": np.bincount(term_ids)}
+    whole = {name: total.astype(np.int64) for name, total in totals.items()}
+    return pa.record_batch({"term": encoded.dictionary, **whole})

@@ -1,12 +1,16 @@
 """Counting the terms of documents."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.columns import ColumnOrName
+from threadlens.functions.columns import ColumnOrName, as_column
 from threadlens.functions.text import default_stop_words
+from threadlens.operators.counting import term_totals
 from threadlens.operators.word_lists import MAX_INLINE_WORDS, short_list
+from threadlens.sources.shipping import ship_library
 
 # A table with the column ``word``, a list of words, or None for Spark's English list.
 StopWords = DataFrame | list[str] | None
@@ -42,12 +46,16 @@ def is_first_occurrence() -> Column:
 def term_frequencies(documents: DataFrame, terms: ColumnOrName) -> DataFrame:
     """Per ``term``, its occurrences (``term_count``) and the documents with it (``doc_count``).
 
-    Sorting each document's terms shows which occurrence is the first, so documents need no id and
-    only the tasks' totals per term are shuffled.
+    Each batch of documents is counted at once, and only the tasks' totals per term are shuffled.
     """
-    is_first = is_first_occurrence()
+    ship_library(documents.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (term_totals(batch["terms"]) for batch in batches)
+
     return (
-        one_row_per_term(documents, F.sort_array(terms))
+        documents.select(as_column(terms).alias("terms"))
+        .mapInArrow(count, "term string, term_count bigint, doc_count bigint")
         .groupBy("term")
-        .agg(F.count("*").alias("term_count"), F.count_if(is_first).alias("doc_count"))
+        .agg(F.sum("term_count").alias("term_count"), F.sum("doc_count").alias("doc_count"))
     )
