@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import session_settings
+from tests.support import comment, executed_plan, rows, session_settings, table
+from threadlens.analyses import terms
 from threadlens.plans.catalog import named_queries
 
 QUERIES = named_queries()
@@ -70,6 +71,23 @@ def test_phrases_are_counted_without_an_entry_for_each_comment(plan_of):
     assert groupings and not any("comment_id" in keys for keys in groupings)
 
 
+def test_more_text_is_counted_by_more_tasks_not_by_larger_ones(spark, monkeypatch):
+    text = "red fox red fox"
+    monkeypatch.setattr(terms, "PHRASE_TEXT_PER_TASK", 2 * len(text), raising=False)
+    for growth in (2, 4):
+        n_tasks = growth * spark.sparkContext.defaultParallelism
+        written = [comment(str(at), text) for at in range(n_tasks)] * 2
+        top = terms.top_phrases(table(spark, "video_comments", written), [])
+        shuffles = re.findall(r" Exchange \w+\((?!n_words).*?, (\d+)\), [A-Z]", executed_plan(top))
+        assert shuffles == [str(n_tasks)] * 2
+        assert rows(top) == [
+            (2, 1, "fox red", n_tasks, n_tasks),
+            (2, 2, "red fox", n_tasks, 2 * n_tasks),
+            (3, 1, "fox red fox", n_tasks, n_tasks),
+            (3, 2, "red fox red", n_tasks, n_tasks),
+        ]
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert "struct<channel_title:string,view_count:bigint>" in plan_of("top_channels").toString()
     assert "struct<text:string>" in plan_of("stance_distribution").toString()

@@ -15,7 +15,7 @@ from threadlens.operators.annotations import with_calendar, with_stance
 from threadlens.operators.joins import salted_lookup
 from threadlens.operators.ranking import top_per_group
 from threadlens.operators.records import current_comments
-from threadlens.operators.skew import salt
+from threadlens.operators.skew import salt, tasks_for_text
 from threadlens.operators.terms import (
     StopWords,
     is_first_occurrence,
@@ -28,6 +28,8 @@ from threadlens.sources.workspace import materialize
 TRACKED_PER_RESULT = 45
 # Spark's limit for such a sketch.
 MAX_TRACKED_TERMS = 1_000_000
+# Most phrases are rare, so their counts take many times the memory of the text they come from.
+PHRASE_TEXT_PER_TASK = 8 << 20
 
 
 def _smoothed_ratio(count: str, other_count: str) -> Column:
@@ -94,18 +96,28 @@ def _phrases(words: str, length: int) -> Column:
 def top_phrases(
     comments: DataFrame, stop_words: StopWords = None, lengths: Sequence[int] = (2, 3), n: int = 100
 ) -> DataFrame:
-    """Per length, the ``n`` phrases in most current comments; no stop word at either end."""
-    words = current_comments(comments).select(clean_words("text").alias("words"))
+    """Per length, the ``n`` phrases in most current comments; no stop word at either end.
+
+    The number of tasks follows the amount of text, so a task's memory doesn't grow with the corpus.
+    """
+    n_tasks = tasks_for_text(comments, "text", PHRASE_TEXT_PER_TASK)
+    part = F.pmod(F.hash("comment_id"), n_tasks)
+    dealt = comments.withColumn("_part", part).repartitionById(n_tasks, "_part")
+    words = current_comments(dealt, "_part").select("_part", clean_words("text").alias("words"))
     # A comment's repeats lie side by side once sorted, so no task keeps counts per comment.
     phrases = F.sort_array(F.concat(*(_phrases("words", length) for length in lengths)))
     ends = {"first": F.substring_index("term", " ", 1), "last": F.substring_index("term", " ", -1)}
     counts = (
-        one_row_per_term(words, phrases)
-        .select("term", is_first_occurrence().alias("is_first"))
+        one_row_per_term(words, phrases, "_part")
+        .select("_part", "term", is_first_occurrence().alias("is_first"))
         .withColumns(ends)
         .transform(without_stop_words, stop_words, *ends)
-        .groupBy(F.col("term").alias("phrase"))
+        # Each part is counted where it lies, so even the commonest phrase leaves it as one row.
+        .groupBy("_part", F.col("term").alias("phrase"))
         .agg(F.count_if("is_first").alias("n_comments"), F.count("*").alias("n_occurrences"))
+        .repartition(n_tasks, "phrase")
+        .groupBy("phrase")
+        .agg(*(F.sum(count).alias(count) for count in ("n_comments", "n_occurrences")))
         .withColumn("n_words", F.size(F.split("phrase", " ")))
     )
     top = top_per_group(counts, ["n_words"], [F.desc("n_comments")], "phrase", n, "phrase_rank")

@@ -22,9 +22,13 @@ def current_videos(videos: DataFrame) -> DataFrame:
     return first_per_key(videos, ["video_id"], [F.desc("fetched_at")])
 
 
-def current_comments(comments: DataFrame) -> DataFrame:
-    """Each comment's row with the latest ``fetched_at``."""
-    return first_per_key(comments, ["comment_id"], [F.desc("fetched_at")])
+def current_comments(comments: DataFrame, *dealt_by: str) -> DataFrame:
+    """Each comment's row with the latest ``fetched_at``.
+
+    Rows that are partitioned by the columns ``dealt_by``, which must follow from ``comment_id``,
+    are not shuffled again.
+    """
+    return first_per_key(comments, [*dealt_by, "comment_id"], [F.desc("fetched_at")])
 
 
 def judged_comments(comments: DataFrame, labels: DataFrame) -> DataFrame:

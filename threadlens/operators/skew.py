@@ -22,6 +22,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for_text(rows: DataFrame, text_col: str, bytes_per_task: int) -> int:
+    """The number of tasks that leaves each about so much text, and at least one for each core."""
+    n_bytes = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(n_bytes / bytes_per_task))
+
+
 def salt(parts: Column | int = SALTS) -> Column:
     """A number below ``parts`` that depends on the partition a row is in.
 
